@@ -32,6 +32,7 @@ def ingest_events(job: StreamingJob, events: DataFrame) -> EventStore:
     )
 
     def sort_out(batch: DataFrame, batch_id: int) -> None:
+        batch = job.working_copy("events", batch)
         store.stored.append(batch.where(is_attributable()), batch_id)
         store.rejected.append(batch.where(~is_attributable()), batch_id)
 

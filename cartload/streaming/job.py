@@ -1,7 +1,6 @@
 """A streaming job: a chain of queries that share one folder for their tables and progress."""
 
 from collections.abc import Callable
-from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,16 +51,29 @@ class StreamingJob:
         handle: BatchHandler,
         mode: Literal["update", "append"] = "update",
     ) -> None:
-        """Start a query that gives each batch to `handle`. Add it after those that feed it."""
+        """Start a query that gives each batch to `handle`. Add it after those that feed it.
+
+        Computing a batch is what saves its state, so `handle` must read all of it, and once.
+        """
         writer = (
             stream.writeStream.outputMode(mode)
-            .foreachBatch(partial(_handle_batch, handle))
+            .foreachBatch(handle)
             .trigger(processingTime=self.interval)
             .option("checkpointLocation", files.join(self.root, "progress", name))
         )
         with overridden(self.spark, self._settings):
             self.queries.append(writer.start())
 
+    def working_copy(self, name: str, batch: DataFrame) -> DataFrame:
+        """The batch as a table, for a handler that joins it or reads it more than once.
+
+        The table belongs to the job's own session, in which adaptive execution can split skewed
+        joins; a stateful query turns that off. The next batch of the same `name` replaces it.
+        """
+        path = files.join(self.root, "current_batch", name)
+        batch.write.parquet(path, mode="overwrite")
+        return self.spark.read.schema(batch.schema).parquet(path)
+
     def catch_up(self) -> None:
         """Wait until everything that has arrived so far has passed through the whole chain."""
         for query in self.queries:
@@ -73,16 +85,3 @@ class StreamingJob:
     def __exit__(self, *_: object) -> None:
         for query in self.queries:
             query.stop()
-
-
-def _handle_batch(handle: BatchHandler, batch: DataFrame, batch_id: int) -> None:
-    # State is saved only for the partitions that are computed, so the batch is computed in full
-    # first, whether the handler then reads it twice or not at all.
-    batch.persist()
-    try:
-        batch.count()
-        # Stateful streams turn adaptive execution off, but the handler's joins rely on it.
-        with overridden(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            handle(batch, batch_id)
-    finally:
-        batch.unpersist()

@@ -46,7 +46,8 @@ def keep_daily_sales(job: StreamingJob, raw_lines: DataFrame, orders: DataFrame)
     dates = orders.select("order_id", F.to_date(PURCHASED_AT).alias("order_date")).dropna()
 
     def date_sales(lines: DataFrame, batch_id: int) -> None:
-        increments.append(_per_order(lines).join(dates, "order_id"), batch_id)
+        per_order = job.working_copy("sales", _per_order(lines))
+        increments.append(per_order.join(dates, "order_id"), batch_id)
 
     job.add("daily_increments", _new_lines(raw_lines), date_sales)
 
@@ -81,7 +82,7 @@ def keep_customer_segments(
     segments = UpsertTable(spark, job.path("customer_segments"), SEGMENT_SCHEMA, ["customer_id"])
 
     def note_orders(orders: DataFrame, batch_id: int) -> None:
-        placed.append(known(orders, customers, "customer_id"), batch_id)
+        placed.append(known(job.working_copy("orders", orders), customers, "customer_id"), batch_id)
 
     def note_lines(lines: DataFrame, batch_id: int) -> None:
         sold.append(_per_order(lines), batch_id)
@@ -129,14 +130,11 @@ def keep_purchase_graph(
     )
 
     def merge(lines: DataFrame, batch_id: int) -> None:
-        purchases = purchases_of(lines, orders, customers, products).persist()
-        try:
-            graph = purchase_graph(purchases, customers, products)
-            # Nodes first, so that no reader ever sees an edge without its ends.
-            store.nodes.upsert(graph.nodes, batch_id)
-            store.edges.upsert(graph.edges, batch_id)
-        finally:
-            purchases.unpersist()
+        purchases = purchases_of(job.working_copy("lines", lines), orders, customers, products)
+        graph = purchase_graph(job.working_copy("purchases", purchases), customers, products)
+        # Nodes first, so that no reader ever sees an edge without its ends.
+        store.nodes.upsert(graph.nodes, batch_id)
+        store.edges.upsert(graph.edges, batch_id)
 
     job.add("purchase_graph", _new_lines(raw_lines), merge)
     return store

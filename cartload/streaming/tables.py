@@ -22,10 +22,13 @@ class AppendTable:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Write the batch out of readers' sight, then publish it by renaming its folder."""
         published = files.join(self.folder, f"{BATCH}={batch_id}")
-        if not files.exists(self.spark, published):
-            draft = files.join(self.folder, f"_draft-{uuid.uuid4().hex}")
-            rows.write.parquet(draft)
-            files.rename(self.spark, draft, published)
+        if files.exists(self.spark, published):
+            # A repeated batch still has to be computed, so that its query saves its state.
+            rows.write.format("noop").mode("append").save()
+            return
+        draft = files.join(self.folder, f"_draft-{uuid.uuid4().hex}")
+        rows.write.parquet(draft)
+        files.rename(self.spark, draft, published)
 
     def read(self) -> DataFrame:
         """All published rows, with the number of their `batch`."""
