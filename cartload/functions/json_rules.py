@@ -44,9 +44,13 @@ class Rule:
 
 def parse_document(body: Column) -> Column:
     """The JSON text as a variant, or a JSON null if it is not exactly one well-formed value."""
-    # The parser stops after the first value. Inside a wrapper, trailing text is an error too.
-    wrapped = F.try_parse_json(F.concat(F.lit('[{"body":'), body, F.lit("}]")))
-    return F.coalesce(F.variant_get(wrapped, "$[0].body", "variant"), F.parse_json(F.lit("null")))
+    # The parser ignores whatever follows the first value. So the text is parsed inside an array,
+    # ahead of a seal that it cannot contain, and counts only if the seal comes directly after it.
+    seal = F.xxhash64(body)
+    sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal, F.lit("]")))
+    intact = F.filter(F.array(sealed), lambda pair: F.try_variant_get(pair, "$[1]", "long") == seal)
+    document = F.variant_get(F.get(intact, 0), "$[0]", "variant")
+    return F.coalesce(document, F.parse_json(F.lit("null")))
 
 
 def violations(document: Column, rule: Rule) -> Column:

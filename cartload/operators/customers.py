@@ -117,10 +117,11 @@ def merge_accounts(customers: DataFrame, orders: DataFrame) -> tuple[DataFrame,
     """Customers and orders with the person's id in place of the account's as `customer_id`.
 
     One person may hold several accounts and so look like several one-time buyers. A person takes
-    the address of their first account; an account that names no person stands for itself.
+    the address of their first account; an account that names no person stands for itself. Orders
+    of unknown accounts belong to nobody.
     """
     person = F.coalesce("customer_unique_id", "customer_id")
     people = first_by_key(customers.withColumn("customer_id", person), ["customer_id"])
-    holders = customers.select("customer_id", "customer_unique_id")
+    holders = customers.select("customer_id", person.alias("person_id"))
     placed = balanced_join(orders, holders, "customer_id", "left")
-    return people, placed.withColumn("customer_id", person).select(*orders.columns)
+    return people, placed.withColumn("customer_id", F.col("person_id")).select(*orders.columns)

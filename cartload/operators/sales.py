@@ -156,15 +156,18 @@ def sales_summary(daily: DataFrame) -> DataFrame:
 
 def daily_anomalies(rollup: DataFrame, sigmas: float = 2) -> DataFrame:
     """Each date's mean amount, flagged if over `sigmas` sample deviations from the dates' mean."""
+    # Divided as decimals, so that equal means are equal doubles and have no spread at all.
+    mean = (total("revenue") / F.sum("fact_rows")).cast("double")
     daily = (
         _dated(rollup)
         .groupBy("order_date")
-        .agg(F.sum("fact_rows").alias("orders"), _mean("revenue").alias("avg_amount"))
+        .agg(F.sum("fact_rows").alias("orders"), mean.alias("avg_amount"))
     )
     # This window holds one row per date, however many orders there are.
     all_dates = Window.partitionBy()
     distance = F.abs(F.col("avg_amount") - F.avg("avg_amount").over(all_dates))
-    unusual = distance > sigmas * F.stddev_samp("avg_amount").over(all_dates)
+    spread = F.stddev_samp("avg_amount").over(all_dates)
+    unusual = (spread > 0) & (distance > sigmas * spread)
     return daily.withColumn("status", F.when(unusual, "ANOMALY").otherwise("NORMAL"))
 
 

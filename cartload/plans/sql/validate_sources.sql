@@ -4,10 +4,12 @@ WITH records AS (
     FROM export_cells
     GROUP BY table_name, row_no
 ), profiles AS (
-    SELECT table_name, count(*) AS row_count, max(len(cells))::INTEGER AS column_count,
-        sum(blanks)::BIGINT AS null_cells, count(*) - count(DISTINCT cells) AS duplicate_rows
-    FROM records
-    GROUP BY table_name
+    SELECT table_name, count(cells) AS row_count, column_count,
+        coalesce(sum(blanks), 0)::BIGINT AS null_cells,
+        count(cells) - count(DISTINCT cells) AS duplicate_rows
+    FROM (SELECT table_name, count(*)::INTEGER AS column_count FROM export_fields GROUP BY ALL)
+    LEFT JOIN records USING (table_name)
+    GROUP BY table_name, column_count
 )
 SELECT * FROM profiles
 UNION ALL

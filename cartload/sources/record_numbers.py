@@ -30,6 +30,8 @@ def number_records(scan: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("_records"), F.max("_counter").alias("_last"))
         .select(*SPLIT, (records_so_far - F.col("_last")).alias("_shift"))
     )
-    return counted.join(shifts, SPLIT).select(
-        (F.col("_counter") + F.col("_shift")).alias(ROW_NO), *scan.columns
+    return (
+        counted.join(shifts, SPLIT)
+        .select((F.col("_counter") + F.col("_shift")).alias(ROW_NO), "*")
+        .drop(*SPLIT, "_counter", "_shift")
     )
