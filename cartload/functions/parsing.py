@@ -37,7 +37,7 @@ def is_negative(text: Column) -> Column:
 
 
 def is_between(text: Column, lowest: int, highest: int) -> Column:
-    """Whether the text is a number within positive whole bounds, judged unrounded. Never null."""
+    """Whether the unrounded number lies within positive whole bounds. Never null."""
     whole = to_whole(text)
     has_fraction = text.rlike(r"[.]0*[1-9]").cast("int")
     return F.coalesce((whole >= lowest) & (whole + has_fraction <= highest), F.lit(False))

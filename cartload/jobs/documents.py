@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartload.marketplace import Marketplace
 from cartload.operators import documents
 from cartload.operators.ml.sentiment import review_sentiment
-from cartload.operators.validation import judge_writes
+from cartload.operators.validation import check_writes
 from cartload.session import overridden
 from cartload.sources.datasets import (
     CUSTOMER_DOCUMENTS,
@@ -45,7 +45,7 @@ def load_customers(shop: Marketplace, root: str, as_of: date) -> DataFrame:
 def screen_writes(writes: DataFrame, collection: str, root: str) -> DataFrame:
     """Store a collection's valid writes, and return the others, set aside with their violations."""
     with overridden(writes.sparkSession, LENIENT_JSON):
-        judged = materialize(judge_writes(writes, collection), "judged-writes")
+        checked = materialize(check_writes(writes, collection), "checked-writes")
     is_valid = F.size("violations") == 0
-    accepted_writes(collection).replace(judged.where(is_valid), root)
-    return rejected_writes(collection).replace(judged.where(~is_valid), root)
+    accepted_writes(collection).replace(checked.where(is_valid), root)
+    return rejected_writes(collection).replace(checked.where(~is_valid), root)

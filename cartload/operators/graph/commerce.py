@@ -184,5 +184,5 @@ def _address(party: str) -> list[Column]:
 
 
 def _city_key() -> Column:
-    """City and state together, because a name may occur in two states. Null if either is missing."""
+    """City and state together, as a name may occur in two states. Null if either is missing."""
     return F.concat(null_if_empty("city"), F.lit("|"), null_if_empty("state"))

@@ -39,7 +39,9 @@ def node_key(node: Column | str) -> Column:
     return F.substr(node, F.instr(node, ":") + 1)
 
 
-def as_nodes(rows: DataFrame, label: str, key: Column | str, *properties: Column | str) -> DataFrame:
+def as_nodes(
+    rows: DataFrame, label: str, key: Column | str, *properties: Column | str
+) -> DataFrame:
     """One node for each row."""
     return rows.select(
         node_id(label, key).alias("node_id"), F.lit(label).alias("label"), *properties

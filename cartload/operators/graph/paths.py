@@ -7,17 +7,22 @@ from cartload.operators.graph.model import both_ways
 from cartload.operators.joins import balanced_join, stack
 from cartload.sources.scratch import materialize
 
+ENDS = ("src", "dst")
 
-def shortest_paths(edges: DataFrame, requests: DataFrame) -> DataFrame:
+# A ring with no more edges than this leaving it is widened even if the other one has fewer.
+FEW_EDGES = 10_000
+
+
+def shortest_paths(edges: DataFrame, requests: DataFrame, few_edges: int = FEW_EDGES) -> DataFrame:
     """One shortest undirected `path`, and its `hops`, for each connected request.
 
     `requests` has a unique `request_id` and the node ids `src` and `dst`. A search keeps a ring of
     nodes around each end and widens the ring with fewer edges leaving it, which keeps clear of
     hubs such as a best-seller or a large city for as long as possible. It ends when the rings
-    touch or one of them runs out; there is no limit on length.
+    touch or one of them runs out; there is no limit on length. `edges` is read once per step and
+    should be a stored table.
     """
-    pairs = materialize(edges.select("src", "dst"), "path-edges")
-    adjacency = both_ways(pairs).toDF("node", "neighbour")
+    adjacency = both_ways(edges.select(*ENDS)).toDF("node", "neighbour")
     degrees = materialize(adjacency.groupBy("node").agg(F.count("*").alias("degree")), "degrees")
     rings = stack(
         requests.select(
@@ -27,49 +32,53 @@ def shortest_paths(edges: DataFrame, requests: DataFrame) -> DataFrame:
             F.array(end).alias("path"),
             F.lit(0).alias("age"),
         )
-        for end in ("src", "dst")
+        for end in ENDS
     )
     found = []
     while True:
         searches = materialize(_progress(rings, degrees), "path-searches")
         found.append(searches.where(F.col("path").isNotNull()))
-        running = searches.where(F.col("path").isNull() & F.col("widen").isNotNull())
+        running = searches.where(F.col("path").isNull()).drop("path").dropna()
         if running.isEmpty():
             return stack(found).select("request_id", (F.size("path") - 1).alias("hops"), "path")
-        rings = materialize(_widen(rings, running, adjacency), "path-rings")
+        rings = materialize(_widen(rings, running, adjacency, few_edges), "path-rings")
 
 
 def _progress(rings: DataFrame, degrees: DataFrame) -> DataFrame:
-    """Per search: a `path` if its outer rings touch, and the end to `widen` if both can grow."""
+    """Per search: a `path` if its rings touch, and the edges leaving each outer ring, if any."""
 
-    def from_end(end: str) -> Column:
-        return F.max(F.when(F.col("end") == end, F.col("path"))).alias(end)
+    def at(end: str, value: Column) -> Column:
+        return F.max(F.when(F.col("end") == end, value))
 
-    def edges_leaving(end: str) -> Column:
-        return F.sum(F.when(F.col(end).isNotNull(), F.col("degree")))
-
-    outer = balanced_join(rings.where(F.col("age") == 0), degrees, "node")
+    outward = F.when(F.col("age") == 0, F.col("degree"))
     through_node = F.concat("src", F.reverse(F.array_remove("dst", F.col("node"))))
-    src_is_cheaper = edges_leaving("src") <= edges_leaving("dst")
     return (
-        outer.groupBy("request_id", "node", "degree")
-        .agg(from_end("src"), from_end("dst"))
+        balanced_join(rings, degrees, "node")
+        .groupBy("request_id", "node")
+        .agg(
+            *(at(end, F.col("path")).alias(end) for end in ENDS),
+            *(at(end, outward).alias(f"{end}_edges") for end in ENDS),
+        )
+        .withColumn("path", through_node)
         .groupBy("request_id")
         .agg(
-            F.min(through_node).alias("path"),
-            F.when(src_is_cheaper, "src").when(~src_is_cheaper, "dst").alias("widen"),
+            _shortest(F.col("path")).alias("path"),
+            *(F.sum(f"{end}_edges").alias(f"{end}_edges") for end in ENDS),
         )
     )
 
 
-def _widen(rings: DataFrame, searches: DataFrame, adjacency: DataFrame) -> DataFrame:
-    """Add a ring at the chosen end of each search. `age` counts rings inwards from the outer one.
+def _widen(
+    rings: DataFrame, searches: DataFrame, adjacency: DataFrame, few_edges: int
+) -> DataFrame:
+    """Add a ring at the cheap ends of each search. `age` counts rings inwards from the outer one.
 
     In an undirected graph a ring only touches the rings next to it, so the outer two are all that
     must be kept to avoid visiting a node twice.
     """
-    current = balanced_join(rings, searches.select("request_id", "widen"), "request_id")
-    is_widened = F.col("end") == F.col("widen")
+    current = balanced_join(rings, searches, "request_id")
+    leaving = F.when(F.col("end") == "src", F.col("src_edges")).otherwise(F.col("dst_edges"))
+    is_widened = (leaving <= few_edges) | (leaving == F.least("src_edges", "dst_edges"))
     outer = current.where(is_widened & (F.col("age") == 0))
     reached = balanced_join(adjacency, outer, "node").withColumns(
         {"node": F.col("neighbour"), "path": F.array_append("path", F.col("neighbour"))}
@@ -81,3 +90,8 @@ def _widen(rings: DataFrame, searches: DataFrame, adjacency: DataFrame) -> DataF
         .agg(F.min("path").alias("path"), F.max("age").alias("age"))
         .where(F.col("age") <= 1)
     )
+
+
+def _shortest(path: Column) -> Column:
+    """Aggregate: the shortest of the paths that are not null, ties by their nodes."""
+    return F.min(F.when(path.isNotNull(), F.struct(F.size(path), path.alias("path"))))["path"]

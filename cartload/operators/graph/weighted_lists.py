@@ -1,32 +1,36 @@
 """The best items of weighted sums of lists, exactly, without reading long lists to their end.
 
-`lists` has (`list`, `item`, `value`) and `weights` has (`owner`, `list`, `weight`), all of them
-whole positive numbers. An owner's score for an item sums weight times value over the owner's lists.
-A list that holds most items and belongs to most owners would make that product quadratic, so this
-is the threshold algorithm (Fagin, Lotem and Naor, 2001), run for all owners at once:
+`lists` has (`list`, `item`, `value`) and `weights` has (`owner`, `list`, `weight`), with whole
+positive values and weights. An owner's score for an item sums weight times value over the owner's
+lists. A list that holds most items and belongs to most owners would make that product quadratic,
+so this is the threshold algorithm (Fagin, Lotem and Naor, 2001), run for all owners at once:
 
-1. Read short lists whole. Of a long list read only the head, its `depth` highest values; the last
-   of them, the cut, bounds every value left unread.
+1. Read short lists whole. Of a long list read only its `depth` highest values; the last of them,
+   the cut, bounds every value left unread.
 2. Shortlist each owner's `depth` items with the highest possible score, and complete their scores
    by looking them up in the long lists.
 3. An owner whose `k`-th best beats the bound on everything off the shortlist is done. The others
-   go again with a greater depth, until at the latest no list is long.
+   go again with a greater depth, until at the latest every list is read whole.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartload.functions.money import or_zero
+from cartload.operators.graph.sparse_sums import highest_sums_by_shuffle, highest_sums_in_tasks
 from cartload.operators.joins import balanced_join, known, stack
 from cartload.operators.ranking import top_per_group
 from cartload.sources.scratch import materialize
 
 # The first depth as a multiple of `k`, and the factor by which it grows.
-FIRST_DEPTH_FACTOR = 3
-DEPTH_GROWTH = 5
+FIRST_DEPTH_FACTOR = 5
+DEPTH_GROWTH = 4
 
-# A list is long if it has more than this many times `depth` items.
-LONG_FACTOR = 32
+# Lists up to this length are always read whole.
+SHORT_LIST = 999
+
+# An owner with more list entries to read than this is summed across tasks, not inside one.
+ENTRIES_PER_TASK = 1_000_000
 
 
 def best_items(
@@ -34,7 +38,8 @@ def best_items(
     weights: DataFrame,
     excluded: DataFrame,
     k: int,
-    long_factor: int = LONG_FACTOR,
+    short_list: int = SHORT_LIST,
+    entries_per_task: int = ENTRIES_PER_TASK,
 ) -> DataFrame:
     """Each owner's `k` best items as (`owner`, `rank`, `item`, `score`), ties by ascending item.
 
@@ -43,93 +48,118 @@ def best_items(
     """
     finished = []
     depth = FIRST_DEPTH_FACTOR * k
+    packed = _pack(lists, max(depth, short_list))
     while True:
-        heads = _heads(lists, depth, longer_than=long_factor * depth)
-        cuts = heads.where(F.col("rank") == depth).select(
-            "list", F.col("value").alias("cut"), F.col("item").alias("cut_item")
-        )
-        unread = balanced_join(weights, cuts, "list")
-        shortlist = _shortlist(_read_part(lists, heads, cuts), weights, excluded, depth)
-        scored = _complete(shortlist, unread, known(lists, cuts, "list"), depth)
-        undecided = materialize(_undecided(scored, unread, k, depth), "undecided-owners")
-        best = scored.where(F.col("rank") <= k).select("owner", "rank", "item", "score")
+        read = _read_to_depth(packed, depth)
+        shortlists = _shortlists(read, weights, excluded, depth, entries_per_task)
+        has_unread = F.col("slack").isNotNull()
+        finished.append(shortlists.where(~has_unread))
+        completed = _complete(shortlists.where(has_unread), read, weights, lists, k, depth)
+        finished.append(completed.where("is_certain"))
+        undecided = completed.where(~F.col("is_certain"))
         if undecided.isEmpty():
-            return stack([*finished, best])
-        finished.append(best.join(undecided, "owner", "left_anti"))
+            break
         weights = materialize(known(weights, undecided, "owner"), "undecided-weights")
         excluded = materialize(known(excluded, undecided, "owner"), "undecided-exclusions")
         depth *= DEPTH_GROWTH
+        if depth > short_list:
+            packed = _pack(known(lists, weights.select("list").distinct(), "list"), depth)
+    best = F.arrays_zip(F.slice("items", 1, k).alias("item"), F.slice("sums", 1, k).alias("score"))
+    return (
+        stack(finished)
+        .select("owner", F.posexplode(best).alias("position", "best"))
+        .select("owner", (F.col("position") + 1).alias("rank"), "best.item", "best.score")
+    )
 
 
-def _heads(lists: DataFrame, depth: int, longer_than: int) -> DataFrame:
-    long_lists = lists.groupBy("list").count().where(F.col("count") > longer_than)
-    by_value = [F.desc("value"), "item"]
-    heads = top_per_group(known(lists, long_lists, "list"), ["list"], by_value, depth)
-    return materialize(heads, "list-heads")
+def _pack(lists: DataFrame, length: int) -> DataFrame:
+    """One row per list with its highest entries in order, and whether it has over `length`."""
+    highest = top_per_group(lists, ["list"], [F.desc("value"), "item"], length + 1)
+    entries = F.sort_array(F.collect_list(F.struct("rank", "item", "value")))
+    packed = (
+        highest.groupBy("list")
+        .agg(entries.alias("entries"))
+        .select("list", "entries.item", "entries.value", F.size("entries") > length)
+    )
+    return materialize(packed.toDF("list", "items", "values", "is_long"), "packed-lists")
 
 
-def _read_part(lists: DataFrame, heads: DataFrame, cuts: DataFrame) -> DataFrame:
-    """The short lists, and the heads of the long ones with only what their values exceed the cut by.
+def _read_to_depth(packed: DataFrame, depth: int) -> DataFrame:
+    """Cut long lists after `depth` entries, and keep only what their values exceed the cut by.
 
     An item's highest possible score is then what is read of it plus the owner's weighted cuts.
     """
-    above_cut = (F.col("value") - F.col("cut")).alias("value")
-    short_lists = balanced_join(lists, cuts, "list", "left_anti")
-    return stack([short_lists, heads.join(cuts, "list").select("list", "item", above_cut)])
+    is_long, items, values = F.col("is_long"), F.col("items"), F.col("values")
+    above_cut = F.transform(F.slice(values, 1, depth), lambda value: value - values[depth - 1])
+    return packed.select(
+        "list",
+        F.when(is_long, F.slice(items, 1, depth)).otherwise(items).alias("items"),
+        F.when(is_long, above_cut).otherwise(values).alias("values"),
+        F.when(is_long, values[depth - 1]).alias("cut"),
+        F.when(is_long, items[depth - 1]).alias("cut_item"),
+    )
+
 
+def _shortlists(
+    read: DataFrame, weights: DataFrame, excluded: DataFrame, depth: int, entries_per_task: int
+) -> DataFrame:
+    """Per owner: the `depth` eligible `items` with the highest `sums` of what was read.
 
-def _shortlist(read: DataFrame, weights: DataFrame, excluded: DataFrame, depth: int) -> DataFrame:
-    """Each owner's `depth` eligible items with the highest `seen` score, numbered by `place`."""
-    terms = balanced_join(weights, read, "list").select(
-        "owner", "item", (F.col("weight") * F.col("value")).alias("term")
+    `slack` sums the owner's weighted cuts and is null if all their lists were read whole.
+    """
+    weight = F.col("weight")
+    terms = F.when(weight == 1, F.col("values")).otherwise(
+        F.transform("values", lambda value: weight * value)
     )
-    # Exclusions ride through the aggregation as negative terms, which spares this table a join.
-    seen = (
-        stack([terms, excluded.withColumn("term", F.lit(-1))])
-        .groupBy("owner", "item")
-        .agg(F.sum("term").alias("seen"), F.min("term").alias("lowest"))
-        .where(F.col("lowest") >= 0)
-        .drop("lowest")
+    bars = excluded.select("owner", F.array("item").alias("items"), F.lit([-1]).alias("terms"))
+    vectors = stack([balanced_join(weights, read, "list").withColumn("terms", terms), bars])
+    owners = vectors.groupBy("owner").agg(
+        (F.sum(F.size("items")) > entries_per_task).alias("is_large"),
+        F.sum(weight * F.col("cut")).alias("slack"),
+        F.max("cut_item").alias("cut_item"),
     )
-    return top_per_group(seen, ["owner"], [F.desc("seen"), "item"], depth, rank="place")
+    special = materialize(owners.where("is_large OR slack IS NOT NULL"), "special-owners")
+    large = special.where("is_large").select("owner")
+    if large.isEmpty():
+        sums = highest_sums_in_tasks(vectors, depth)
+    else:
+        ordinary = balanced_join(vectors, large, "owner", "left_anti")
+        sums = highest_sums_in_tasks(ordinary, depth).union(
+            highest_sums_by_shuffle(known(vectors, large, "owner"), depth)
+        )
+    return materialize(sums.join(special.drop("is_large"), "owner", "left"), "shortlists")
 
 
 def _complete(
-    shortlist: DataFrame, unread: DataFrame, long_lists: DataFrame, depth: int
+    shortlists: DataFrame, read: DataFrame, weights: DataFrame, lists: DataFrame, k: int, depth: int
 ) -> DataFrame:
-    """Add each shortlisted item's exact `score`, and its `rank` by that score."""
-    probes = balanced_join(shortlist, unread, "owner", "left")
+    """The shortlists with exact sums, sorted anew, and whether their first `k` are certain."""
+    cuts = read.select("list", "cut").dropna()
+    listed = shortlists.select("owner", F.inline(F.arrays_zip("items", "sums")))
+    probes = balanced_join(
+        listed.toDF("owner", "item", "seen"), balanced_join(weights, cuts, "list"), "owner"
+    )
     up_to_cut = F.col("weight") * F.least(or_zero("value"), "cut")
     exact = (
-        balanced_join(probes, long_lists, ["list", "item"], "left")
-        .groupBy("owner", "item", "seen", "place")
-        .agg((F.col("seen") + or_zero(F.sum(up_to_cut))).alias("score"))
+        balanced_join(probes, known(lists, cuts, "list"), ["list", "item"], "left")
+        .groupBy("owner", "item", "seen")
+        .agg(_standing(F.col("seen") + F.sum(up_to_cut), F.col("item")).alias("standing"))
+        .groupBy("owner")
+        .agg(F.slice(F.sort_array(F.collect_list("standing")), 1, k).alias("best"))
     )
-    ranked = top_per_group(exact, ["owner"], [F.desc("score"), "item"], depth)
-    return materialize(ranked, "shortlists")
-
-
-def _undecided(scored: DataFrame, unread: DataFrame, k: int, depth: int) -> DataFrame:
-    """The owners for whom an item off the shortlist could still be among the best `k`."""
+    slack, kth = F.col("slack"), F.get("best", k - 1)
+    never_read = _standing(slack, F.col("cut_item"))
+    passed_over = _standing(F.get("sums", depth - 1) + slack, F.get("items", depth - 1))
+    is_certain = (kth <= never_read) & ((F.size("items") < depth) | (kth <= passed_over))
+    completed = shortlists.join(exact, "owner", "left").select(
+        "owner",
+        F.col("best.item").alias("items"),
+        F.transform("best.negated_score", lambda negated: -negated).alias("sums"),
+        F.coalesce(is_certain, F.lit(False)).alias("is_certain"),
+    )
+    return materialize(completed, "completed-shortlists")
 
-    def standing(score: Column, item: Column) -> Column:
-        return F.struct(score.alias("score"), (-item).alias("tie_break"))
 
-    bounds = unread.groupBy("owner").agg(
-        F.sum(F.col("weight") * F.col("cut")).alias("slack"), F.max("cut_item").alias("cut_item")
-    )
-    marks = scored.groupBy("owner").agg(
-        F.max(F.when(F.col("rank") == k, F.col("score"))).alias("kth_score"),
-        F.max(F.when(F.col("rank") == k, F.col("item"))).alias("kth_item"),
-        F.max(F.when(F.col("place") == depth, F.col("seen"))).alias("last_seen"),
-        F.max(F.when(F.col("place") == depth, F.col("item"))).alias("last_item"),
-    )
-    # A standing of nulls is below all others: no `k`-th item fails, a short shortlist passes.
-    kth = standing(F.col("kth_score"), F.col("kth_item"))
-    never_read = standing(F.col("slack"), F.col("cut_item"))
-    passed_over = standing(F.col("last_seen") + F.col("slack"), F.col("last_item"))
-    return (
-        bounds.join(marks, "owner", "left")
-        .where((kth < never_read) | (kth < passed_over))
-        .select("owner")
-    )
+def _standing(score: Column, item: Column) -> Column:
+    """A value that sorts lower the better the item ranks."""
+    return F.struct((-score).alias("negated_score"), item.alias("item"))

@@ -14,7 +14,7 @@ from cartload.functions.money import or_zero, percentage, ratio, rounded_ratio,
 from cartload.functions.periods import month_label, month_number, month_start
 from cartload.functions.text import UNKNOWN, or_unknown
 from cartload.operators.facts import PURCHASED_AT, with_state
-from cartload.operators.joins import balanced_join, known, stack
+from cartload.operators.joins import known, stack
 
 SCORE = "decimal(3,2)"
 
@@ -81,11 +81,17 @@ def approx_kpis(rollup: DataFrame) -> DataFrame:
 def approx_active_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders and estimated buyers by state and month, with 'all' for each roll-up of the two.
 
-    Each order is sketched once; the roll-ups merge the sketches of their cells.
+    Only the cells are sketched from the orders; the roll-ups merge the sketches of their cells.
     """
-    placed = with_state(orders.dropna(subset=["customer_id", PURCHASED_AT]), customers)
-    cells = placed.groupBy("customer_state", month_label(PURCHASED_AT).alias("order_month")).agg(
-        F.count("*").alias("orders"), _customer_sketch().alias("sketch")
+    visits = (
+        orders.dropna(subset=["customer_id", PURCHASED_AT])
+        .groupBy("customer_id", month_label(PURCHASED_AT).alias("order_month"))
+        .count()
+    )
+    cells = (
+        with_state(visits, customers)
+        .groupBy("customer_state", "order_month")
+        .agg(F.sum("count").alias("orders"), _customer_sketch().alias("sketch"))
     )
     return (
         cells.cube("customer_state", "order_month")
@@ -193,7 +199,7 @@ def monthly_revenue(rollup: DataFrame) -> DataFrame:
 def top_states_by_volume(rollup: DataFrame, customers: DataFrame, k: int = 10) -> DataFrame:
     """The `k` states with the most fact rows. A row without a review lowers the mean score as 0."""
     return (
-        with_state(rollup, customers)
+        _per_customer(rollup, customers, "score_sum", "item_revenue")
         .where(F.col("customer_state") != UNKNOWN)
         .groupBy("customer_state")
         .agg(
@@ -208,16 +214,17 @@ def top_states_by_volume(rollup: DataFrame, customers: DataFrame, k: int = 10) -
 
 def state_delivery_stats(rollup: DataFrame, customers: DataFrame) -> DataFrame:
     """Customers, revenue and mean days to delivery per state, over sales with a delivery time."""
-    delivered = rollup.where(F.col("delivery_time_days").isNotNull())
+    days = F.col("delivery_time_days")
+    delivered = rollup.where(days.isNotNull()).withColumn("days", days * F.col("fact_rows"))
     return (
-        with_state(delivered, customers)
+        _per_customer(delivered, customers, "revenue", "days")
         .groupBy("customer_state")
         .agg(
-            F.count_distinct("customer_id").alias("customers"),
+            F.count("customer_id").alias("customers"),
             F.sum("fact_rows").alias("orders"),
             total("revenue").alias("revenue"),
             _mean("revenue").alias("avg_order"),
-            _mean(F.col("delivery_time_days") * F.col("fact_rows")).alias("avg_delivery_days"),
+            _mean("days").alias("avg_delivery_days"),
         )
     )
 
@@ -230,18 +237,29 @@ def on_time_rate(rollup: DataFrame, customers: DataFrame) -> DataFrame:
     """
     arrived = F.col("order_delivered_timestamp")
     punctual_rows = F.when(arrived <= F.col("order_estimated_delivery_date"), F.col("fact_rows"))
-    rows, punctual = F.sum("fact_rows"), or_zero(F.sum(punctual_rows))
+    delivered = rollup.where(arrived.isNotNull()).withColumn("punctual", or_zero(punctual_rows))
     return (
-        with_state(rollup.where(arrived.isNotNull()), customers)
+        _per_customer(delivered, customers, "punctual")
         .groupBy("customer_state")
         .agg(
-            rows.alias("total_orders"),
-            punctual.alias("on_time_deliveries"),
-            percentage(punctual, rows).alias("on_time_rate"),
+            F.sum("fact_rows").alias("total_orders"),
+            F.sum("punctual").alias("on_time_deliveries"),
+            percentage(F.sum("punctual"), F.sum("fact_rows")).alias("on_time_rate"),
         )
     )
 
 
+def _per_customer(rollup: DataFrame, customers: DataFrame, *measures: str) -> DataFrame:
+    """`fact_rows` and `measures` summed per customer id, with the fact's `customer_state`."""
+    sums = [F.sum(name).alias(name) for name in ("fact_rows", *measures)]
+    return (
+        rollup.groupBy("customer_id")
+        .agg(*sums)
+        .join(customers, "customer_id", "left")
+        .withColumn("customer_state", or_unknown("customer_state"))
+    )
+
+
 def _line_totals(sold: DataFrame, *keys: Column | str) -> DataFrame:
     return sold.groupBy(*keys).agg(
         F.sum("line_count").alias("lines"), total("total_amount").alias("amount")
@@ -252,7 +270,7 @@ def _dated(rollup: DataFrame) -> DataFrame:
     return rollup.where(F.col("order_date").isNotNull())
 
 
-def _mean(summed: Column | str) -> Column:
+def _mean(summed: str) -> Column:
     """Aggregate: the mean per fact row of a measure that is already summed per order."""
     return ratio(F.sum(summed), F.sum("fact_rows"))
 

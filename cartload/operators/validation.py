@@ -72,7 +72,7 @@ COLLECTION_RULES = {
 }
 
 
-def judge_writes(writes: DataFrame, collection: str) -> DataFrame:
+def check_writes(writes: DataFrame, collection: str) -> DataFrame:
     """The writes meant for `collection`, each with its `violations`; none means it is valid."""
     return (
         writes.where(F.col("collection_name") == collection)

@@ -1,19 +1,15 @@
 """Queries that train and apply the recommender and the sentiment model."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartload.jobs.recommendations import build_recommendations
+from cartload.jobs.recommendations import build_recommendations, report_evaluation
 from cartload.marketplace import Marketplace
 from cartload.operators.ml import interactions, sentiment
-from cartload.operators.ml.recommender import evaluate, train_recommender
+from cartload.operators.ml.recommender import train_recommender
 from cartload.plans.defaults import output_root
 from cartload.sources.datasets import RECOMMENDATION_STATS, RECOMMENDATIONS
 
-log = logging.getLogger(__name__)
-
 
 def rating_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases and their reviews as the ratings that the recommender learns from."""
@@ -26,11 +22,10 @@ def index_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return interactions.index_ids(rating_interactions(spark, data_dir))
 
 
-def als_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def als_evaluation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every rating with its split and the model's prediction, and the error on held-out ones."""
     predictions = train_recommender(rating_interactions(spark, data_dir)).predictions()
-    evaluation = evaluate(predictions)
-    log.info("recommender trained: %s", evaluation)
+    evaluation = report_evaluation(predictions, output_root(spark, output_dir))
     return predictions.select(
         "line_row_no",
         "review_id",

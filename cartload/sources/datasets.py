@@ -283,7 +283,7 @@ CATALOG = (
 
 
 def register_stored(spark: SparkSession, root: str) -> list[str]:
-    """Make every dataset stored in `root` joinable by name, whatever its format; return the names."""
+    """Make each dataset in `root` joinable by name, whatever its format, and return the names."""
     stored = [dataset for dataset in CATALOG if dataset.is_stored(spark, root)]
     for dataset in stored:
         dataset.read(spark, root).createOrReplaceTempView(dataset.view_name)

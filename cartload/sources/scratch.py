@@ -25,11 +25,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once and return them as a scan of a written table.
 
     This cuts lineage as a checkpoint does. Later steps also read only the columns they need, and
-    Spark plans their joins from the table's true size.
+    Spark plans their joins from the table's true size. The table lasts as long as the application.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
     rows.write.parquet(path)
+    files.discard_on_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -39,7 +39,7 @@ def replay(
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """In update mode, each key once: its row with the lowest `row_no` in the batch that first has it.
+    """In update mode, each key once: its lowest `row_no` in the batch that first has it.
 
     `dropDuplicates` would keep any one of a batch's rows, and would send all copies of a key to one
     task. An aggregate does neither, but reports a key whenever it is seen. All rows of a batch

@@ -146,7 +146,8 @@ def awkward_shop(seed: int = 7) -> dict[str, list[dict]]:
             for review_id in own_ids(180)
         ],
         "payments": [
-            {"order_id": id_among(210, nullable=False), "payment_type": pick([None, "card", "slip"])}
+            {"order_id": id_among(210, nullable=False)}
+            | {"payment_type": pick([None, "card", "slip"])}
             | {"payment_installments": number("0", "2.9"), "payment_value": number("10.5", "10.50")}
             for _ in range(250)
         ],

@@ -16,7 +16,9 @@ from cartload.functions.money import rounded_ratio
 from cartload.functions.sampling import train_or_test
 
 NUMBER_LIKE = st.from_regex(r"[ \t]?[+-]?[0-9]{0,10}([.,e][0-9]{0,45})?[ \n]?", fullmatch=True)
-TIME_LIKE = st.from_regex(r"20[01][0-9]-[01][0-9]-[0-3][0-9][ T][012][0-9]:[056]0:[056]0Z?", fullmatch=True)
+TIME_LIKE = st.from_regex(
+    r"20[01][0-9]-[01][0-9]-[0-3][0-9][ T][012][0-9]:[056]0:[056]0Z?", fullmatch=True
+)
 
 few_batches = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
@@ -111,7 +113,8 @@ def test_a_quarter_of_the_equator(spark):
         return geo.distance_m(lon, lat, geo.Point(0, 0))
 
     quarter = pytest.approx(geo.EARTH_RADIUS_M * math.pi / 2)
-    assert evaluate(spark, distance, [90.0, 0.0, None], [0.0, 90.0, 0.0]) == [quarter, quarter, None]
+    distances = evaluate(spark, distance, [90.0, 0.0, None], [0.0, 90.0, 0.0])
+    assert distances == [quarter, quarter, None]
 
 
 @pytest.mark.parametrize("centre", [(-46.6, -23.5), (179.5, 10), (20, 88), (0, -70)])

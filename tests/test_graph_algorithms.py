@@ -91,15 +91,18 @@ def test_requested_paths_are_real_and_shortest(spark, request, folder):
     assert not found
 
 
-def test_long_trivial_and_impossible_paths(spark):
+@pytest.mark.parametrize("few_edges", [0, 100])
+def test_long_trivial_and_impossible_paths(spark, few_edges):
     ring = [(f"n{number}", f"n{(number + 1) % 17}") for number in range(17)]
-    edges = spark.createDataFrame([*ring, ("x", "y"), ("y", "z"), ("z", "x")], ["src", "dst"])
+    island = [("x", "y"), ("y", "z"), ("z", "x")]
+    edges = spark.createDataFrame([*ring, ("n1", "dead end"), *island], ["src", "dst"])
     ends = [("n0", "n9"), ("n3", "n3"), ("n0", "x"), ("n0", "nowhere"), (None, "x")]
     requests = spark.createDataFrame(
         [(number, *pair) for number, pair in enumerate(ends)], ["request_id", "src", "dst"]
     )
     backwards = ["n0", *(f"n{number}" for number in range(16, 8, -1))]
-    assert tuples(shortest_paths(edges, requests)) == [(0, 8, backwards), (1, 0, ["n3"])]
+    found = shortest_paths(edges, requests, few_edges)
+    assert tuples(found) == [(0, 8, backwards), (1, 0, ["n3"])]
 
 
 @pytest.mark.parametrize(("side", "iterations"), [(LEFT, 3), (RIGHT, 11)])

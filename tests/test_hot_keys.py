@@ -74,7 +74,8 @@ def test_ties_share_a_running_total(skewed):
 
 
 def test_top_rows_are_cut_before_the_shuffle(skewed, capsys):
-    assert "row_number(), 3, Partial" in plan_of(top_per_group(skewed, ["key"], ["value"], 3), capsys)
+    plan = plan_of(top_per_group(skewed, ["key"], ["value"], 3), capsys)
+    assert "row_number(), 3, Partial" in plan
 
 
 def test_very_many_top_rows_are_still_exact(skewed):

@@ -150,7 +150,9 @@ def test_a_delivery_stopped_while_replacing_a_month_loses_nothing(
     ],
 )
 def test_serving_tables_are_stored_in_reading_order(spark, tiny_dir, tmp_path, query, layout):
-    keys = [(key.lstrip("-"), "descending" if "-" in key else "ascending") for key in layout.split()]
+    keys = [
+        (key.lstrip("-"), "descending" if "-" in key else "ascending") for key in layout.split()
+    ]
     stored = query(spark, tiny_dir, str(tmp_path)).count()
     assert query(spark, tiny_dir, str(tmp_path)).count() == stored > 0
     for path in data_files(tmp_path):

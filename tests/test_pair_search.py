@@ -11,6 +11,7 @@ from cartload.marketplace import Marketplace
 from cartload.operators.graph.pairs import pair_scores, top_pairs
 from cartload.operators.graph.recommendations import recommend_to_all
 from cartload.operators.graph.weighted_lists import best_items
+from cartload.operators.joins import stack
 from tests.comparison import expected, tuples
 
 ENTRIES = "member bigint, group bigint, weight bigint"
@@ -56,12 +57,12 @@ def test_tiles_neither_lose_nor_repeat_a_pair(spark):
     assert tuples(found) == sorted(every_pair(entries))
 
 
-@pytest.mark.parametrize("highest_value", [1, 3, 40])
-def test_best_items_equal_the_best_of_the_full_sums(spark, highest_value):
+@pytest.mark.parametrize(("highest_value", "entries_per_task"), [(1, 10_000), (3, 90), (40, 30)])
+def test_best_items_equal_the_best_of_the_full_sums(spark, highest_value, entries_per_task):
     chance, k = random.Random(highest_value), 2
     lists = {
         name: {item: chance.randint(1, highest_value) for item in chance.sample(range(90), length)}
-        for name, length in enumerate([80, 70, 60, 40, 20, 7, 6, 5, 3, 1])
+        for name, length in enumerate([80, 70, 60, 41, 40, 20, 11, 10, 9, 3, 1])
     }
     weights = [
         (owner, name, chance.randint(1, 3))
@@ -89,7 +90,8 @@ def test_best_items_equal_the_best_of_the_full_sums(spark, highest_value):
         spark.createDataFrame(weights, "owner bigint, list bigint, weight bigint"),
         spark.createDataFrame(sorted(excluded), "owner bigint, item bigint"),
         k,
-        long_factor=1,
+        short_list=1,
+        entries_per_task=entries_per_task,
     )
     assert tuples(found) == wanted
 
@@ -105,8 +107,8 @@ def test_a_best_seller_and_a_buyer_of_everything_stay_cheap(spark):
     """Each of 20,000 customers has a path to each of 20,000 products."""
     number = F.lpad(F.col("id").cast("string"), 5, "0")
     pairs = [(number, number), (number, F.lit("best-seller")), (F.lit("wholesaler"), number)]
-    purchases = spark.range(20_000).select(
-        F.inline(F.array(*(F.struct(c.alias("customer_id"), p.alias("product_id")) for c, p in pairs)))
+    purchases = stack(
+        spark.range(20_000).select(*pair).toDF("customer_id", "product_id") for pair in pairs
     )
     found = recommend_to_all(purchases, k=2)
     assert found.count() == 2 * 20_000 + 1

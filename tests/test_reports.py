@@ -39,8 +39,8 @@ def test_a_later_valid_copy_does_not_replace_an_invalid_first_record(spark, tmp_
 
 
 def test_a_measure_that_the_export_lacks_is_skipped(spark):
-    schema = "row_no bigint, product_id string, product_category_name string, product_weight_g string"
-    raw = spark.createDataFrame([(1, "p", None, "12.7")], schema)
+    fields = "product_id string, product_category_name string, product_weight_g string"
+    raw = spark.createDataFrame([(1, "p", None, "12.7")], f"row_no bigint, {fields}")
     assert tuples(cleaning.clean_products(raw)) == [(1, "p", "sem_categoria", 12)]
 
 

@@ -81,7 +81,8 @@ def test_a_missing_export_is_named(spark, tmp_path):
 
 
 def months(spark, *labels):
-    return spark.createDataFrame([(label, 1, Decimal(1), 1) for label in labels], SALES_BY_MONTH.ddl)
+    rows = [(label, 1, Decimal(1), 1) for label in labels]
+    return spark.createDataFrame(rows, SALES_BY_MONTH.ddl)
 
 
 def test_replacing_a_dataset_leaves_no_stale_partition(spark, tmp_path):

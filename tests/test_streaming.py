@@ -117,7 +117,8 @@ def test_a_very_late_event_corrects_its_minute(tracked, run, crash):
 def test_daily_sales_ignore_later_copies_and_count_an_order_once(shop, lines, run, crash):
     lines.deliver(line("o", 1, "p", "10"), line("o", 1, "p", "99"), line("u", 1, "p", "-1"))
     crash(sales.keep_daily_sales, lines, shop.orders)
-    lines.deliver(line("u", 1, "p", "99"), line("o", 2, "p", "5", "1"), line("undated", 1, "p", "9"))
+    lines.deliver(line("u", 1, "p", "99"), line("o", 2, "p", "5", "1"))
+    lines.deliver(line("undated", 1, "p", "9"))
     daily = run(sales.keep_daily_sales, lines, shop.orders)
     assert tuples(daily.read()) == [(date(2018, 5, 1), 2, 1, 16)]
 
