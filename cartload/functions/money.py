@@ -17,21 +17,6 @@ def total(amount: Column | str) -> Column:
     return F.sum(amount).cast(TOTAL)
 
 
-def or_zero(value: Column | str) -> Column:
-    """The amount or count, with zero in place of null."""
-    return F.coalesce(value, F.lit(0))
-
-
-def ratio(numerator: Column, denominator: Column) -> Column:
-    """The quotient as a double, null where the denominator is zero."""
-    return F.try_divide(numerator.cast("double"), denominator.cast("double"))
-
-
-def percentage(part: Column, whole: Column) -> Column:
-    """`part` per hundred of `whole`, null where `whole` is zero."""
-    return ratio(part * 100, whole)
-
-
 def rounded_ratio(numerator: Column, count: Column, result_type: str = PRICE) -> Column:
     """The exact quotient rounded to two decimals, halves up, with no detour through doubles."""
     return F.try_divide(numerator.cast(TOTAL), count).cast(result_type)

@@ -1,11 +1,19 @@
 """Calendar periods of zone-free times. None depends on the session's time zone."""
 
+import calendar
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def month_bounds(label: str) -> tuple[date, date]:
+    """The first and the last day of a `yyyy-MM` month."""
+    first = date.fromisoformat(f"{label}-01")
+    _, days = calendar.monthrange(first.year, first.month)
+    return first, first.replace(day=days)
+
+
 def month_start(time: Column | str) -> Column:
     """The first day of the month."""
     return F.trunc(F.to_date(time), "month")

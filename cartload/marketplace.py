@@ -1,11 +1,13 @@
 """One marketplace's cleaned tables, and the models that several reports share."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartload.operators import facts
-from cartload.operators.cleaning import CLEANERS
+from cartload.operators.cleaning import CLEANERS, clean_order_items
 from cartload.operators.customers import customer_spend, merge_accounts
 from cartload.operators.graph.baskets import order_baskets
 from cartload.operators.graph.purchases import offers_of, purchases_of
@@ -30,7 +32,7 @@ class Marketplace:
     def table(self, name: str) -> DataFrame:
         """The cleaned table of the export `name`."""
         if name not in self._tables:
-            if CLEANED[name].is_stored(self.spark, self.folder):
+            if self._has_cleaned(name):
                 self._tables[name] = CLEANED[name].read(self.spark, self.folder)
                 self._stored.add(name)
             else:
@@ -52,6 +54,20 @@ class Marketplace:
         variant._stored = self._stored - tables.keys()
         return variant
 
+    def purchased_between(self, first_day: date, last_day: date = date.max) -> "Marketplace":
+        """The marketplace of the orders purchased on these days, and of their lines.
+
+        All copies of a line have the same order, so other orders' lines are dropped while still
+        raw, before they are parsed and shuffled for cleaning.
+        """
+        orders = self.orders.where(F.to_date(facts.PURCHASED_AT).between(first_day, last_day))
+        if "order_items" in self._tables or self._has_cleaned("order_items"):
+            lines = known(self.lines, orders, "order_id")
+        else:
+            raw_lines = read_input(self.spark, self.folder, "order_items")
+            lines = clean_order_items(known(raw_lines, orders, "order_id"))
+        return self.with_tables(orders=orders, order_items=lines)
+
     def by_person(self) -> "Marketplace":
         """The marketplace with each person's accounts merged into one customer."""
         people, orders = merge_accounts(self.customers, self.orders)
@@ -96,6 +112,11 @@ class Marketplace:
         """The cleaned payments."""
         return self.table("payments")
 
+    @property
+    def ordered_lines(self) -> DataFrame:
+        """The lines whose order is known."""
+        return known(self.lines, self.orders, "order_id")
+
     @property
     def delivery_fact(self) -> DataFrame:
         """The sales fact with its delivery columns."""
@@ -142,3 +163,6 @@ class Marketplace:
     def baskets(self) -> DataFrame:
         """The distinct known products of each known order."""
         return order_baskets(self.lines, self.orders, self.products)
+
+    def _has_cleaned(self, name: str) -> bool:
+        return CLEANED[name].is_stored(self.spark, self.folder)

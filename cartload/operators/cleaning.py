@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartload.functions import parsing
-from cartload.functions.money import or_zero
+from cartload.functions.arithmetic import or_zero
 from cartload.functions.text import NO_CATEGORY, NO_PAYMENT_TYPE, or_unknown, pad_zip, strip
 from cartload.operators.ranking import first_by_key
 from cartload.sources import inputs

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartload.functions.money import line_amount, or_zero, ratio, total
+from cartload.functions.arithmetic import or_zero, ratio
+from cartload.functions.money import line_amount, total
 from cartload.operators.facts import at_least_once, review_totals
 from cartload.operators.graph.model import PURCHASED, node_key
 from cartload.operators.joins import balanced_join

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartload.functions import geo
-from cartload.functions.money import or_zero, ratio, total
+from cartload.functions.arithmetic import or_zero, ratio
+from cartload.functions.money import total
 from cartload.functions.periods import days_since
 from cartload.functions.segments import churn_label, loyalty_segment, value_segment
 from cartload.operators.facts import PURCHASED_AT

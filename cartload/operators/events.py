@@ -1,9 +1,10 @@
 """Tracking events as a time series per customer."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartload.functions.periods import minute_start
+from cartload.operators.ranking import number_rows
 
 
 def is_attributable() -> Column:
@@ -24,6 +25,5 @@ def customer_event_series(events: DataFrame) -> DataFrame:
             F.max("event_time").alias("last_event_time"),
         )
     )
-    # However many events a crawler sends, it has at most one row here per minute on the clock.
-    newest_first = Window.partitionBy("customer_id").orderBy(F.desc("minute_start"))
-    return minutes.withColumn("bucket_rank", F.row_number().over(newest_first))
+    series = number_rows(minutes, [F.desc("minute_start")], "bucket_rank", group_by=["customer_id"])
+    return series.sortWithinPartitions("customer_id", "bucket_rank")

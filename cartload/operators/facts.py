@@ -9,7 +9,8 @@ reviews separately and multiply, which gives the same figures from far smaller j
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartload.functions.money import line_amount, or_zero, total
+from cartload.functions.arithmetic import or_zero
+from cartload.functions.money import line_amount, total
 from cartload.functions.periods import days_between
 from cartload.functions.text import category_label, or_unknown
 from cartload.operators.joins import balanced_join, pad_children
@@ -77,6 +78,7 @@ def order_rollup(orders: DataFrame, lines: DataFrame, reviews: DataFrame) -> Dat
             "customer_id",
             F.to_date(PURCHASED_AT).alias("order_date"),
             *_delivery_columns(),
+            "line_count",
             (per_line * per_review).alias("fact_rows"),
             (F.col("item_total") * per_review).alias("item_revenue"),
             (F.col("total_amount") * per_review).alias("revenue"),
@@ -146,6 +148,21 @@ def sales_lines(orders: DataFrame, lines: DataFrame, customers: DataFrame) -> Da
     )
 
 
+def reviewed_lines(lines: DataFrame, products: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each line of a known product with its category, once per review of its order or just once."""
+    categorised = balanced_join(lines, products.drop(ROW_NO), "product_id")
+    scores = pad_children(reviews.drop(ROW_NO), lines.select("order_id").distinct(), "order_id")
+    return balanced_join(categorised, scores, "order_id").select(
+        F.col(ROW_NO).alias("line_row_no"),
+        "review_id",
+        "order_id",
+        "product_id",
+        "product_category_name",
+        "price",
+        "review_score",
+    )
+
+
 def with_state(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """Add `customer_state`: 'unknown' if the customer is not known or has no state."""
     states = customers.select("customer_id", "customer_state")

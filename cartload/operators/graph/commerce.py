@@ -8,7 +8,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartload.functions.money import or_zero, ratio, total
+from cartload.functions.arithmetic import or_zero, ratio
+from cartload.functions.money import total
 from cartload.functions.text import NO_CATEGORY, category_label, null_if_empty, or_unknown
 from cartload.operators.customers import customer_profiles
 from cartload.operators.facts import PURCHASED_AT, first_payments, order_totals, review_totals

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartload.functions.money import or_zero
+from cartload.functions.arithmetic import or_zero
 from cartload.functions.sampling import draw
 from cartload.operators.graph.bipartite import LEFT, RIGHT, Bipartite, bipartite
 from cartload.operators.graph.model import CUSTOMER, PRODUCT, node_id, node_key

@@ -10,7 +10,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartload.functions.money import or_zero
+from cartload.functions.arithmetic import or_zero
 from cartload.operators.joins import balanced_join, stack
 from cartload.operators.ranking import top_per_group
 from cartload.sources.scratch import materialize

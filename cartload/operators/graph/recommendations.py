@@ -9,7 +9,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartload.functions.money import or_zero
+from cartload.functions.arithmetic import or_zero
 from cartload.operators.graph.bipartite import LEFT, RIGHT, bipartite
 from cartload.operators.graph.model import both_ways
 from cartload.operators.graph.pairs import PAIR, pair_scores

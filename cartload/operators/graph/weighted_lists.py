@@ -16,7 +16,7 @@ so this is the threshold algorithm (Fagin, Lotem and Naor, 2001), run for all ow
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartload.functions.money import or_zero
+from cartload.functions.arithmetic import or_zero
 from cartload.operators.graph.sparse_sums import highest_sums_by_shuffle, highest_sums_in_tasks
 from cartload.operators.joins import balanced_join, known, stack
 from cartload.operators.ranking import top_per_group

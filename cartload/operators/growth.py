@@ -6,7 +6,8 @@ Here a purchase is any order with a customer id and a purchase time, whatever it
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartload.functions.money import or_zero, percentage, total
+from cartload.functions.arithmetic import or_zero, percentage
+from cartload.functions.money import total
 from cartload.functions.periods import days_between, month_start
 from cartload.operators.facts import PURCHASED_AT
 from cartload.operators.joins import known, stack

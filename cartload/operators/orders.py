@@ -48,11 +48,8 @@ def orders_by_customer(totals: DataFrame) -> DataFrame:
         "total_amount",
     )
     newest_first = [F.desc_nulls_last("purchase_timestamp"), "order_id"]
-    return (
-        number_rows(placed, newest_first, "order_rank", group_by=["customer_id"])
-        .withColumn("order_rank", F.col("order_rank").cast("int"))
-        .sortWithinPartitions("customer_id", "order_rank")
-    )
+    numbered = number_rows(placed, newest_first, "order_rank", group_by=["customer_id"])
+    return numbered.sortWithinPartitions("customer_id", "order_rank")
 
 
 def product_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartload.functions.money import or_zero, percentage, ratio
+from cartload.functions.arithmetic import or_zero, percentage, ratio
 
 HIGHEST_NEGATIVE_SCORE = 2
 LOWEST_POSITIVE_SCORE = 4

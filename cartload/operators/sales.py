@@ -5,12 +5,11 @@ count fact rows unless a function says otherwise. `sold` is `facts.sold_orders`,
 lines and reviews play no part.
 """
 
-from datetime import date, timedelta
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartload.functions.money import or_zero, percentage, ratio, rounded_ratio, total
+from cartload.functions.arithmetic import or_zero, percentage, ratio
+from cartload.functions.money import rounded_ratio, total
 from cartload.functions.periods import month_label, month_number, month_start
 from cartload.functions.text import UNKNOWN, or_unknown
 from cartload.operators.facts import PURCHASED_AT, with_state
@@ -54,13 +53,18 @@ def sales_by_month(sold: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def global_kpis(rollup: DataFrame, product_rollup: DataFrame) -> DataFrame:
-    """One row: distinct orders, customers and products, revenue and the mean amount."""
-    products = product_rollup.select(or_unknown("product_id").alias("product_id")).distinct()
+def global_kpis(rollup: DataFrame, ordered_lines: DataFrame) -> DataFrame:
+    """One row: distinct orders, customers and products, revenue and the mean amount.
+
+    As in the fact, orders without lines and lines without a product count as one more product.
+    """
+    product = F.col("product_id")
+    products = ordered_lines.select(or_unknown(product).alias("product_id")).distinct()
+    has_unknown = F.count_if((product == UNKNOWN) | (F.col("line_count") == 0)) > 0
     return stack([rollup, products]).agg(
         F.count("order_id").alias("total_orders"),
         F.count_distinct("customer_id").alias("total_customers"),
-        F.count("product_id").alias("total_products"),
+        (F.count_if(product != UNKNOWN) + has_unknown.cast("int")).alias("total_products"),
         total("revenue").alias("total_revenue"),
         _mean("revenue").alias("avg_order_value"),
     )
@@ -103,17 +107,13 @@ def approx_active_customers(orders: DataFrame, customers: DataFrame) -> DataFram
     )
 
 
-def recent_daily_sales(rollup: DataFrame, as_of: date, days: int = 30) -> DataFrame:
-    """Rows, revenue and customers for each date from `days` before `as_of` onwards."""
-    return (
-        rollup.where(F.col("order_date") >= as_of - timedelta(days))
-        .groupBy("order_date")
-        .agg(
-            F.sum("fact_rows").alias("orders"),
-            total("revenue").alias("revenue"),
-            _mean("revenue").alias("avg_order_value"),
-            F.count_distinct("customer_id").alias("unique_customers"),
-        )
+def sales_by_date(rollup: DataFrame) -> DataFrame:
+    """Rows, revenue, mean amount and customers for each purchase date."""
+    return rollup.groupBy("order_date").agg(
+        F.sum("fact_rows").alias("orders"),
+        total("revenue").alias("revenue"),
+        _mean("revenue").alias("avg_order_value"),
+        F.count_distinct("customer_id").alias("unique_customers"),
     )
 
 

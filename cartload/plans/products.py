@@ -1,12 +1,20 @@
 """Queries on products, categories and reviews."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cartload.functions.periods import month_bounds
 from cartload.marketplace import Marketplace
-from cartload.operators import products, reviews
+from cartload.operators import facts, products, reviews
 from cartload.plans.defaults import REPORT_MONTH
 
 
+def reviewed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unit of a known product with its category, and with each review of its order."""
+    shop = Marketplace(spark, data_dir)
+    return facts.reviewed_lines(shop.lines, shop.products, shop.reviews)
+
+
 def category_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, revenue, mean price and mean rating of each category."""
     shop = Marketplace(spark, data_dir)
@@ -28,9 +36,9 @@ def top_categories_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -
 def top_products_in_month(
     spark: SparkSession, data_dir: str, month: str = REPORT_MONTH, k: int = 20
 ) -> DataFrame:
-    """The best-selling products of one month."""
-    shop = Marketplace(spark, data_dir)
-    return products.top_products_in_month(shop.orders, shop.lines, month, k)
+    """The best-selling products of one month, given as `yyyy-MM`."""
+    shop = Marketplace(spark, data_dir).purchased_between(*month_bounds(month))
+    return products.best_sellers(shop.lines, k).select(F.lit(month).alias("year_month"), "*")
 
 
 def abc_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Queries on sales, orders and deliveries."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,7 +35,7 @@ def sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def global_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures: orders, customers, products, revenue and the mean amount."""
     shop = Marketplace(spark, data_dir)
-    return sales.global_kpis(shop.order_rollup, shop.product_rollup)
+    return sales.global_kpis(shop.order_rollup, shop.ordered_lines)
 
 
 def approx_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,8 @@ def recent_daily_sales(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = 30
 ) -> DataFrame:
     """Sales and customers for each of the most recent days."""
-    return sales.recent_daily_sales(Marketplace(spark, data_dir).order_rollup, as_of, days)
+    recent = Marketplace(spark, data_dir).purchased_between(as_of - timedelta(days))
+    return sales.sales_by_date(recent.order_rollup)
 
 
 def daily_sales_trend(spark: SparkSession, data_dir: str, span: int = 7) -> DataFrame:

@@ -1,7 +1,5 @@
 SELECT product_category_name, count(*) AS total_sales, sum(price)::DECIMAL(22, 2) AS total_revenue,
     avg(price) AS avg_price, avg(review_score) AS avg_rating
-FROM clean_order_items
-JOIN clean_products USING (product_id)
-LEFT JOIN clean_reviews USING (order_id)
+FROM reviewed_lines
 WHERE product_category_name <> 'sem_categoria'
 GROUP BY product_category_name

@@ -4,17 +4,17 @@ import csv
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cartload.errors import InvalidSourceError
 from cartload.sources import files
-from cartload.sources.inputs import ROW_NO
-from cartload.sources.record_numbers import number_records
 
-# Quotes are doubled inside quoted fields, and white space around a value belongs to it.
+# Quotes are doubled inside quoted fields, no other character escapes anything, and white space
+# around a value belongs to it.
 DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
@@ -24,14 +24,10 @@ DIALECT = {
 SPLIT_ABOVE_BYTES = 256 * 1024 * 1024
 
 
-def read_numbered_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Like `read_csv`, with the records numbered in file order unless they bring a `row_no`."""
-    records = read_csv(spark, path)
-    return records if ROW_NO in records.columns else number_records(records)
-
-
-def read_csv(spark: SparkSession, path: str, split_above: int = SPLIT_ABOVE_BYTES) -> DataFrame:
-    """Every column that the header names, as text, apart from the number in `row_no`.
+def read_csv(
+    spark: SparkSession, path: str, declared: str, split_above: int = SPLIT_ABOVE_BYTES
+) -> DataFrame:
+    """The columns that the header names, in any order: typed as `declared`, or else as text.
 
     Types are never inferred. A malformed record, or a part whose header differs from the first
     one's, fails the read instead of shifting values into the wrong columns.
@@ -41,12 +37,9 @@ def read_csv(spark: SparkSession, path: str, split_above: int = SPLIT_ABOVE_BYTE
     if first_line is None:
         raise InvalidSourceError(f"{path} has no header")
     header = first_line.value.removeprefix("\N{BYTE ORDER MARK}")
-    schema = StructType(
-        [
-            StructField(name, LongType() if name == ROW_NO else StringType())
-            for name in next(csv.reader([header]))
-        ]
-    )
+    types = {field.name: field.dataType for field in StructType.fromDDL(declared)}
+    names = next(csv.reader([header]))
+    schema = StructType([StructField(name, types.get(name, StringType())) for name in names])
     reader = spark.read.schema(schema).options(**DIALECT, enforceSchema=False, mode="FAILFAST")
     if _has_file_above(spark, path, split_above) and _has_one_record_per_line(lines):
         return reader.csv(path)

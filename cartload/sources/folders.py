@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cartload.errors import MissingDataError
 from cartload.session import run_together
 from cartload.sources import files
-from cartload.sources.csv_files import read_numbered_csv, write_csv
-from cartload.sources.inputs import EXPORTS, FEED_SCHEMAS
+from cartload.sources.csv_files import read_csv, write_csv
+from cartload.sources.inputs import EXPORTS, FEED_SCHEMAS, ROW_NO
+from cartload.sources.record_numbers import number_records
 
 
 def csv_path(folder: str, name: str) -> str:
@@ -37,7 +38,7 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An export or feed. Parquet is read by its declared schema, without opening any file yet."""
     path = locate(spark, folder, name)
     if path.endswith(".csv"):
-        return read_numbered_csv(spark, path)
+        return _read_as_it_is(spark, name, path)
     schema = EXPORTS[name].schema if name in EXPORTS else FEED_SCHEMAS[name]
     return spark.read.schema(schema).parquet(path)
 
@@ -46,14 +47,21 @@ def read_exports(
     spark: SparkSession, folder: str, names: Iterable[str] = EXPORTS
 ) -> dict[str, DataFrame]:
     """Exports by name with exactly the columns they have, so that they can be checked."""
-
-    def read(path: str) -> DataFrame:
-        return read_numbered_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
-
-    return run_together(spark, {name: partial(read, locate(spark, folder, name)) for name in names})
+    reads = {
+        name: partial(_read_as_it_is, spark, name, locate(spark, folder, name)) for name in names
+    }
+    return run_together(spark, reads)
 
 
 def write_csv_exports(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
     """Lay tables down as a data folder of CSV exports."""
     writes = {name: partial(write_csv, tables[name], csv_path(folder, name)) for name in tables}
     run_together(spark, writes)
+
+
+def _read_as_it_is(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """An export with the columns in its files. CSV records without a `row_no` are given one."""
+    if not path.endswith(".csv"):
+        return spark.read.parquet(path)
+    records = read_csv(spark, path, EXPORTS[name].schema)
+    return records if ROW_NO in records.columns else number_records(records)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartload.functions.periods import minute_start
 from cartload.operators.events import is_attributable
-from cartload.operators.joins import stack
+from cartload.operators.joins import known, stack
 from cartload.sources.inputs import FEED_SCHEMAS
 from cartload.streaming.arrivals import first_arrivals
 from cartload.streaming.job import StreamingJob
@@ -25,7 +25,11 @@ class EventStore(NamedTuple):
 
 
 def ingest_events(job: StreamingJob, events: DataFrame) -> EventStore:
-    """Store each event exactly once, however late it or a copy of it comes."""
+    """Store each event exactly once, however late it or a copy of it comes.
+
+    Only ids pass through the state, which keeps it small. The events travel beside them and are
+    picked out by the ids that prove to be new.
+    """
     store = EventStore(
         AppendTable(job.spark, job.path("events"), EVENT_SCHEMA),
         AppendTable(job.spark, job.path("rejected_events"), EVENT_SCHEMA),
@@ -33,10 +37,14 @@ def ingest_events(job: StreamingJob, events: DataFrame) -> EventStore:
 
     def sort_out(batch: DataFrame, batch_id: int) -> None:
         batch = job.working_copy("events", batch)
-        store.stored.append(batch.where(is_attributable()), batch_id)
-        store.rejected.append(batch.where(~is_attributable()), batch_id)
-
-    job.add("events", events.dropDuplicates(["event_id"]), sort_out, mode="append")
+        delivered = batch.where(~F.col("is_new_id")).drop("is_new_id").distinct()
+        new = job.working_copy("new_events", known(delivered, batch.where("is_new_id"), "event_id"))
+        store.stored.append(new.where(is_attributable()), batch_id)
+        store.rejected.append(new.where(~is_attributable()), batch_id)
+
+    new_ids = first_arrivals(events.select("event_id"), ["event_id"])
+    parts = [new_ids.withColumn("is_new_id", F.lit(True)), events]
+    job.add("events", stack(parts).fillna({"is_new_id": False}), sort_out)
     return store
 
 

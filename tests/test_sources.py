@@ -3,24 +3,23 @@
 import csv
 from datetime import datetime
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from cartload.errors import IntegrityError, InvalidSourceError, MissingDataError
 from cartload.session import overridden, run_together
 from cartload.sources import database, scratch
-from cartload.sources.csv_files import read_csv, read_numbered_csv, write_csv
+from cartload.sources.csv_files import read_csv, write_csv
 from cartload.sources.database import Database
 from cartload.sources.datasets import SALES_BY_MONTH, register_stored
-from cartload.sources.folders import read_exports
+from cartload.sources.folders import read_exports, read_input
 from cartload.sources.record_numbers import number_records
 from tests.comparison import tuples
 
-TRICKY_TEXT = st.text(",\"'\\\r\n\t #aN\xe9\N{GRINNING FACE}", min_size=1, max_size=8) | st.none()
+TRICKY = ",\"'\\\r\n\t #aN\0\x85\xe9\N{LINE SEPARATOR}\N{BYTE ORDER MARK}\N{GRINNING FACE}"
 
 
 def write_file(path, rows, line_end="\n"):
@@ -29,21 +28,21 @@ def write_file(path, rows, line_end="\n"):
     return str(path)
 
 
-@settings(max_examples=8, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.tuples(TRICKY_TEXT, TRICKY_TEXT), min_size=80, max_size=80))
-def test_any_text_survives_a_trip_through_csv(spark, tmp_path_factory, cells):
+def test_any_text_survives_a_trip_through_csv(spark, tmp_path):
+    texts = ["".join(mix) for length in (1, 2, 3) for mix in product(TRICKY, repeat=length)]
+    cells = [*zip(texts, texts), *product(texts, [None]), *product([None], texts)]
     rows = [(number, *pair) for number, pair in enumerate([*cells, ("NaN", "x" * 40_000)])]
     table = pa.table(list(zip(*rows)), names=["row_no", "title", "message"])
-    path = str(tmp_path_factory.mktemp("csv"))
+    path = str(tmp_path / "csv")
     write_csv(spark.createDataFrame(table), path)
-    assert tuples(read_csv(spark, path)) == rows
+    assert tuples(read_csv(spark, path, "row_no bigint")) == rows
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_a_foreign_file_is_read_by_header_and_numbered(spark, tmp_path, line_end):
     records = [("one\r\ntwo", "5", "x"), ('a "b",\nc', "007", None)]
-    path = write_file(tmp_path / "r.csv", [("message", "score", "ex.tra"), *records], line_end)
-    read = read_numbered_csv(spark, path)
+    write_file(tmp_path / "reviews.csv", [("message", "score", "ex.tra"), *records], line_end)
+    read = read_input(spark, str(tmp_path), "reviews")
     assert read.columns == ["row_no", "message", "score", "ex.tra"]
     assert tuples(read) == [(1, *records[0]), (2, *records[1])]
 
@@ -52,27 +51,28 @@ def test_records_keep_their_order_across_splits_and_files(spark, tmp_path):
     for name, places in (("b.csv", range(3001, 9001)), ("a.csv", range(1, 3001))):
         write_file(tmp_path / name, [["place"], *([place] for place in places)])
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        scan = read_csv(spark, str(tmp_path), split_above=1000)
+        scan = read_csv(spark, str(tmp_path), "place int", split_above=1000)
         assert scan.rdd.getNumPartitions() > 2
-        assert tuples(number_records(scan)) == [(place, str(place)) for place in range(1, 9001)]
+        assert tuples(number_records(scan)) == [(place, place) for place in range(1, 9001)]
 
 
 def test_a_large_file_with_quoted_line_breaks_is_not_split(spark, tmp_path):
     path = write_file(tmp_path / "r.csv", [["message"], *(["one\ntwo"] for _ in range(2000))])
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        assert tuples(read_csv(spark, path, split_above=1000)) == [("one\ntwo",)] * 2000
+        scan = read_csv(spark, path, "message string", split_above=1000)
+        assert tuples(scan) == [("one\ntwo",)] * 2000
 
 
 def test_parts_with_different_headers_are_refused(spark, tmp_path):
     write_file(tmp_path / "a.csv", [("price", "freight"), ("1", "2")])
     write_file(tmp_path / "b.csv", [("freight", "price"), ("2", "1")])
     with pytest.raises(Exception, match="header does not conform"):
-        read_csv(spark, str(tmp_path)).collect()
+        read_csv(spark, str(tmp_path), "price int, freight int").collect()
 
 
 def test_a_file_without_a_header_is_refused(spark, tmp_path):
     with pytest.raises(InvalidSourceError, match="empty.csv"):
-        read_csv(spark, write_file(tmp_path / "empty.csv", []))
+        read_csv(spark, write_file(tmp_path / "empty.csv", []), "price int")
 
 
 def test_a_missing_export_is_named(spark, tmp_path):
