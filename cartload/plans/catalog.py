@@ -42,7 +42,11 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 def sql_files() -> dict[str, str]:
     """The text of each SQL file by name. A file may select from another by that name."""
     folder = resources.files(__package__) / "sql"
-    return {entry.name.removesuffix(".sql"): entry.read_text("utf-8") for entry in folder.iterdir()}
+    return {
+        entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8")
+        for entry in folder.iterdir()
+        if entry.name.endswith(".sql")
+    }
 
 
 def plain_sql(name: str) -> str:

@@ -1,4 +1,7 @@
-"""Queries that backfill a streaming job by replaying tables through it, and return its result."""
+"""Queries that backfill a streaming job by replaying tables through it, and return its result.
+
+Given the `output_dir` of a stopped run, each resumes where that run left off.
+"""
 
 import math
 
@@ -8,12 +11,12 @@ from pyspark.sql import functions as F
 from cartload.marketplace import Marketplace
 from cartload.operators.graph.model import node_key
 from cartload.operators.joins import stack
+from cartload.plans.defaults import output_root
 from cartload.sources import files
 from cartload.sources.folders import locate, read_input
 from cartload.sources.inputs import EXPORTS, ROW_NO
-from cartload.sources.scratch import scratch_folder
 from cartload.streaming import events, sales
-from cartload.streaming.arrivals import replay
+from cartload.streaming.arrivals import MOST_FILES_PER_BATCH, replay
 from cartload.streaming.job import StreamingJob
 from cartload.streaming.tables import BATCH
 
@@ -21,9 +24,11 @@ BYTES_PER_REPLAYED_FILE = 128 * 1024 * 1024
 FEWEST_BYTES_PER_STATE_PARTITION = 1024 * 1024
 
 
-def stream_customer_events(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_customer_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Every tracking event once, as 'stored' or, lacking a customer or a time, as 'rejected'."""
-    with _backfill_job(spark, data_dir, "customer_events") as job:
+    with _backfill_job(spark, data_dir, output_dir, "customer_events") as job:
         store = events.ingest_events(job, _replayed(job, data_dir, "customer_events", batches))
         job.catch_up()
     return stack(
@@ -32,31 +37,37 @@ def stream_customer_events(spark: SparkSession, data_dir: str, batches: int = 3)
     )
 
 
-def stream_event_minute_counts(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_event_minute_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Events and active customers for each minute of the tracking stream."""
-    with _backfill_job(spark, data_dir, "customer_events") as job:
+    with _backfill_job(spark, data_dir, output_dir, "customer_events") as job:
         tracked = _replayed(job, data_dir, "customer_events", batches)
         counts = events.keep_minute_counts(job, tracked)
         job.catch_up()
     return counts.read()
 
 
-def stream_daily_sales(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_daily_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Lines, orders and revenue per purchase date, kept current as order lines arrive."""
     shop = Marketplace(spark, data_dir)
     shop.save("orders")
-    with _backfill_job(spark, data_dir, "order_items") as job:
+    with _backfill_job(spark, data_dir, output_dir, "order_items") as job:
         lines = _replayed(job, data_dir, "order_items", batches)
         daily = sales.keep_daily_sales(job, lines, shop.orders)
         job.catch_up()
     return daily.read()
 
 
-def stream_customer_segments(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_customer_segments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Customers' value segments, kept current as orders and lines arrive on two streams."""
     shop = Marketplace(spark, data_dir)
     shop.save("customers")
-    with _backfill_job(spark, data_dir, "order_items") as job:
+    with _backfill_job(spark, data_dir, output_dir, "order_items") as job:
         orders = _replayed(job, data_dir, "orders", batches)
         lines = _replayed(job, data_dir, "order_items", batches)
         segments = sales.keep_customer_segments(job, orders, lines, shop.customers)
@@ -64,11 +75,13 @@ def stream_customer_segments(spark: SparkSession, data_dir: str, batches: int =
     return segments.read()
 
 
-def stream_purchase_edges(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_purchase_edges(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """The edges of the purchase graph, created and updated as order lines arrive."""
     shop = Marketplace(spark, data_dir)
     shop.save("orders", "customers", "products")
-    with _backfill_job(spark, data_dir, "order_items") as job:
+    with _backfill_job(spark, data_dir, output_dir, "order_items") as job:
         lines = _replayed(job, data_dir, "order_items", batches)
         graph = sales.keep_purchase_graph(job, lines, shop.orders, shop.customers, shop.products)
         job.catch_up()
@@ -82,19 +95,22 @@ def stream_purchase_edges(spark: SparkSession, data_dir: str, batches: int = 3)
     )
 
 
-def _backfill_job(spark: SparkSession, data_dir: str, largest_input: str) -> StreamingJob:
-    """A job in scratch space, with no more state partitions than its input can fill."""
+def _backfill_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None, largest_input: str
+) -> StreamingJob:
+    """A job with no more state partitions than its input can fill."""
     most = int(spark.conf.get("spark.sql.shuffle.partitions"))
     filled = math.ceil(_size(spark, data_dir, largest_input) / FEWEST_BYTES_PER_STATE_PARTITION)
-    return StreamingJob(spark, scratch_folder(spark, "stream"), state_partitions=min(most, filled))
+    return StreamingJob(spark, output_root(spark, output_dir), state_partitions=min(most, filled))
 
 
 def _replayed(job: StreamingJob, data_dir: str, name: str, batches: int) -> DataFrame:
-    """An input as a stream in its order of arrival."""
+    """An input in its order of arrival, in `batches` batches, or more if those are too large."""
     order_by = [ROW_NO] if name in EXPORTS else ["received_at", "event_id"]
-    per_batch = math.ceil(_size(job.spark, data_dir, name) / batches / BYTES_PER_REPLAYED_FILE)
-    rows = read_input(job.spark, data_dir, name)
-    return replay(rows, order_by, job.path(f"replayed_{name}"), batches, per_batch)
+    file_count = _size(job.spark, data_dir, name) / BYTES_PER_REPLAYED_FILE
+    batches = max(batches, math.ceil(file_count / MOST_FILES_PER_BATCH))
+    rows, folder = read_input(job.spark, data_dir, name), job.path(f"replayed_{name}")
+    return replay(rows, order_by, folder, batches, math.ceil(file_count / batches))
 
 
 def _size(spark: SparkSession, data_dir: str, name: str) -> int:

@@ -1,6 +1,5 @@
 """Streams of arriving files, replaying a table as one, and dropping the repeats in them."""
 
-import math
 import time
 from collections.abc import Sequence
 
@@ -10,9 +9,11 @@ from pyspark.sql import functions as F
 from cartload.sources import files
 from cartload.sources.inputs import ROW_NO
 
+MOST_FILES_PER_BATCH = 1000
+
 
 def arrivals(
-    spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1000
+    spark: SparkSession, folder: str, schema: str, files_per_batch: int = MOST_FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that are put into `folder`, as a stream, the oldest first."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
@@ -24,18 +25,20 @@ def replay(
 ) -> DataFrame:
     """A table as a stream of `batches` batches in order, to backfill a job from history.
 
-    The rows are written to the new `folder` in consecutive ranges, and the files are dated in that
-    order, which is the order in which Spark then picks them up.
+    The rows are written to `folder` in consecutive ranges, and the files are dated in that order,
+    which is the order in which Spark then picks them up. A folder that is already prepared is used
+    as it is, so that a stopped backfill can resume.
     """
-    spark = rows.sparkSession
-    rows.repartitionByRange(batches * files_per_batch, *order_by).write.parquet(folder)
-    parts = [name for name in files.names_in(spark, folder) if name.startswith("part-")]
-    parts.sort(key=lambda name: int(name.split("-")[1]))
-    first_second = int(time.time()) - len(parts)
-    for second, name in enumerate(parts, first_second):
-        files.set_modified(spark, files.join(folder, name), second * 1000)
-    per_batch = max(1, math.ceil(len(parts) / batches))
-    return arrivals(spark, folder, rows.schema.toDDL(), per_batch)
+    spark, ready = rows.sparkSession, files.join(folder, "_READY")
+    if not files.exists(spark, ready):
+        ranges = rows.repartitionByRange(batches * files_per_batch, *order_by)
+        ranges.write.parquet(folder, mode="overwrite")
+        parts = [name for name in files.names_in(spark, folder) if name.startswith("part-")]
+        parts.sort(key=lambda name: int(name.split("-")[1]))
+        for second, name in enumerate(parts, int(time.time()) - len(parts)):
+            files.set_modified(spark, files.join(folder, name), second * 1000)
+        files.write_note(spark, ready, "")
+    return arrivals(spark, folder, rows.schema.toDDL(), files_per_batch)
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

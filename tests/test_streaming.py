@@ -9,12 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cartload.marketplace import Marketplace
+from cartload.plans import streams
 from cartload.sources.inputs import EXPORTS, FEED_SCHEMAS
 from cartload.streaming import events, sales
 from cartload.streaming.arrivals import arrivals, replay
 from cartload.streaming.job import StreamingJob
 from cartload.streaming.tables import AppendTable, UpsertTable
-from tests.comparison import tuples
+from tests.comparison import assert_same_rows, expected, records, tuples
 from tests.shops import as_table, line, order, write_shop
 
 MAY_DAY = "2018-05-01 10:00:00"
@@ -147,6 +148,20 @@ def test_a_later_line_overwrites_its_edge_and_nodes_appear_once(shop, lines, run
     assert tuples(graph.nodes.read(), "node_id") == [("Customer:c",), ("Product:p",)]
 
 
+def test_a_stopped_backfill_resumes(spark, awkward_dir, tmp_path, monkeypatch):
+    upsert = UpsertTable.upsert
+
+    def die_in_the_third_batch(table, rows, batch_id):
+        assert batch_id < 2
+        upsert(table, rows, batch_id)
+
+    with monkeypatch.context() as outage, pytest.raises(StreamingQueryException):
+        outage.setattr(UpsertTable, "upsert", die_in_the_third_batch)
+        streams.stream_purchase_edges(spark, awkward_dir, str(tmp_path), batches=5)
+    resumed = streams.stream_purchase_edges(spark, awkward_dir, str(tmp_path), batches=5)
+    assert_same_rows(records(resumed), expected("stream_purchase_edges", awkward_dir))
+
+
 def test_snapshots_and_repeated_batches_change_nothing(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), "key int, value string", ["key"], snapshot_every=2)
     current = {}
