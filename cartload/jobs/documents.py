@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from cartload.marketplace import Marketplace
 from cartload.operators import documents
+from cartload.operators.customers import customer_profiles
+from cartload.operators.facts import PURCHASED_AT
 from cartload.operators.ml.sentiment import review_sentiment
 from cartload.operators.validation import check_writes
 from cartload.session import overridden
 from cartload.sources.datasets import (
     CUSTOMER_DOCUMENTS,
+    CUSTOMER_HISTORY_PAGES,
     PRODUCT_DOCUMENTS,
     REVIEW_DOCUMENTS,
     accepted_writes,
@@ -36,10 +39,17 @@ def load_reviews(shop: Marketplace, root: str, score_sentiment: bool = False) ->
     return REVIEW_DOCUMENTS.replace(reviews, root)
 
 
-def load_customers(shop: Marketplace, root: str, as_of: date) -> DataFrame:
-    """Replace the customer collection and return it."""
-    customers = documents.customer_documents(shop.customers, shop.order_totals, as_of)
-    return CUSTOMER_DOCUMENTS.replace(customers, root)
+def load_customers(
+    shop: Marketplace, root: str, as_of: date, page_size: int = documents.ORDERS_PER_PAGE
+) -> DataFrame:
+    """Replace the customer collection and its overflow pages; return the whole documents."""
+    entry = ("order_id", "customer_id", PURCHASED_AT, "total_amount", "order_status")
+    totals = materialize(shop.order_totals.select(*entry), "order-totals")
+    pages = documents.history_pages(totals, page_size)
+    later_pages = CUSTOMER_HISTORY_PAGES.replace(pages.where(F.col("page") > 0), root)
+    profiles = customer_profiles(shop.customers, totals, as_of)
+    stored = CUSTOMER_DOCUMENTS.replace(documents.customer_documents(profiles, pages), root)
+    return documents.with_whole_history(stored, later_pages)
 
 
 def screen_writes(writes: DataFrame, collection: str, root: str) -> DataFrame:

@@ -117,20 +117,23 @@ REVIEW_DOCUMENTS = Dataset(
         delivery_status: string>""",
     format="json",
 )
+ORDER_HISTORY = """order_history array<struct<
+    order_id: string, purchase_date: timestamp_ntz, total_amount: decimal(22,2), status: string>>"""
 CUSTOMER_DOCUMENTS = Dataset(
     "documents",
     "customers",
-    """_id string, customer_id string, customer_unique_id string,
+    f"""_id string, customer_id string, customer_unique_id string,
     customer_zip_code_prefix string, customer_city string, customer_state string,
     location struct<type: string, coordinates: array<double>>,
     profile struct<
         segment: string, lifetime_value: decimal(22,2), total_orders: bigint,
         avg_order_value: double, last_purchase_date: timestamp_ntz, signup_date: timestamp_ntz>,
-    order_history array<struct<
-        order_id: string, purchase_date: timestamp_ntz, total_amount: decimal(22,2),
-        status: string>>""",
+    {ORDER_HISTORY}""",
     format="json",
 )
+CUSTOMER_HISTORY_PAGES = Dataset(
+    "documents", "customer_history", f"customer_id string, page int, {ORDER_HISTORY}", format="json"
+)
 
 SALES_FACT = Dataset(
     "warehouse",
@@ -261,6 +264,7 @@ CATALOG = (
     PRODUCT_DOCUMENTS,
     REVIEW_DOCUMENTS,
     CUSTOMER_DOCUMENTS,
+    CUSTOMER_HISTORY_PAGES,
     SALES_FACT,
     CUSTOMER_SPEND,
     PURCHASE_NODES,

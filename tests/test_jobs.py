@@ -105,6 +105,18 @@ def test_one_failing_store_does_not_hold_up_the_others(spark, tiny_dir, tmp_path
     ]
 
 
+def test_long_histories_are_stored_in_pages_and_read_back_whole(spark, awkward_dir, tmp_path):
+    root = str(tmp_path)
+    whole = documents.load_customers(Marketplace(spark, awkward_dir), root, AS_OF, page_size=4)
+    for collection in (datasets.CUSTOMER_DOCUMENTS, datasets.CUSTOMER_HISTORY_PAGES):
+        assert tuples(collection.read(spark, root).agg(F.max(F.size("order_history")))) == [(4,)]
+    got, wanted = (
+        {row["customer_id"]: row["order_history"] for row in rows}
+        for rows in (records(whole), expected("load_customer_documents", awkward_dir))
+    )
+    assert got == wanted
+
+
 def test_a_delivery_rewrites_only_its_months_and_keeps_files_sorted(spark, fact, is_late, tmp_path):
     root, table = str(tmp_path), datasets.SALES_FACT.path(str(tmp_path))
     warehouse.load_sales_fact(fact.where(~is_late), root)
