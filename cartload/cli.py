@@ -9,6 +9,7 @@ from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartload.errors import DataError
 from cartload.jobs import cleaning, marts, recommendations, refresh, stores
 from cartload.plans.catalog import named_queries
 from cartload.session import build_session
@@ -40,7 +41,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    result = options.command(build_session(), options)
+    try:
+        result = options.command(build_session(), options)
+    except DataError as error:
+        raise SystemExit(f"cartload: {error}") from error
     if isinstance(result, str):
         print(result)
     elif options.save:
@@ -107,7 +111,10 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     for name, _, text in (setting.partition("=") for setting in options.set):
         if name not in defaults:
             raise SystemExit(f"{options.name} has no parameter {name}, only {list(defaults)}")
-        chosen[name] = CONVERTERS.get(type(defaults[name]), str)(text)
+        try:
+            chosen[name] = CONVERTERS.get(type(defaults[name]), str)(text)
+        except ValueError as error:
+            raise SystemExit(f"{name} needs a value like {defaults[name]}, not {text}") from error
     return query(spark, options.data_dir, **chosen)
 
 

@@ -29,6 +29,13 @@ def test_a_query_takes_parameters_and_saves_its_result(spark, cartload, tiny_dir
     assert [row.year_month for row in spark.read.parquet(path).collect()] == ["2018-06"] * 3
     with pytest.raises(SystemExit, match="no parameter colour"):
         cartload("query", "top_products", tiny_dir, "--set", "colour=red")
+    with pytest.raises(SystemExit, match="k needs a value like 20"):
+        cartload("query", "top_products", tiny_dir, "--set", "k=many")
+
+
+def test_missing_data_ends_with_a_message(cartload, tmp_path):
+    with pytest.raises(SystemExit, match="missing source.*orders.csv"):
+        cartload("marts", tmp_path, tmp_path)
 
 
 def test_jobs_build_on_each_others_output(spark, cartload, tiny_dir, tmp_path):
