@@ -1,10 +1,12 @@
 """Communities by the Louvain method (Blondel et al., 2008), with every level run as joins.
 
 On each level, nodes move to the neighbouring community that raises modularity most, and the
-communities then become the nodes of the next level. Neighbours that move at the same moment would
-chase each other, so the nodes take turns in two halves: on the first level the graph's two sides,
-later two halves drawn from the node numbers. Nothing depends on partitioning or on chance, so the
-same graph always gives the same division.
+communities then become the nodes of the next level. Finally the original nodes may move once more,
+between the finished communities.
+
+Neighbours that move at the same moment would chase each other, so the nodes take turns in two
+halves: the graph's two sides, or on merged levels two halves drawn from the node numbers. All
+draws are hashes of those numbers, so the same graph always gives the same division.
 """
 
 from collections.abc import Callable
@@ -21,9 +23,8 @@ from cartload.operators.joins import balanced_join, stack
 from cartload.operators.ranking import top_per_group
 from cartload.sources.scratch import materialize
 
-# How often each node may move on the first level, and on each later one.
-FIRST_LEVEL_SWEEPS = 3
-LATER_LEVEL_SWEEPS = 2
+# How often each node may move on a level.
+SWEEPS = 2
 
 # A level that adds less than this share to the modularity is the last.
 LEAST_RELATIVE_GAIN = 0.01
@@ -77,13 +78,15 @@ def louvain(graph: Bipartite, max_levels: int = 10) -> DataFrame:
     left_nodes, total_degree = graph.nodes.agg(
         F.count_if(F.col("side") == LEFT), F.sum("degree")
     ).first()
-    level = _first_level(graph)
-    divisions = []
-    modularity = float("-inf")
-    for depth in range(max_levels if total_degree else 0):
-        members = _alone(level.nodes)
-        for turn in _turns(depth, left_nodes):
-            members = _move(level.links, members, turn, total_degree)
+    level = original = _first_level(graph)
+    if not total_degree:
+        return _alone(level.nodes).select("node", "community")
+
+    sides = [lambda node: node > left_nodes, lambda node: node <= left_nodes] * SWEEPS
+    divisions, modularity = [], float("-inf")
+    for depth in range(max_levels):
+        turns = _drawn_halves(depth) if depth else sides
+        members = _settle(level.links, _alone(level.nodes), turns, total_degree)
         merged = _merge(level.links, members)
         reached = _modularity(merged, total_degree)
         gain = reached - modularity
@@ -94,7 +97,9 @@ def louvain(graph: Bipartite, max_levels: int = 10) -> DataFrame:
         level, modularity = merged, reached
         if gain <= LEAST_RELATIVE_GAIN * abs(modularity):
             break
-    return _compose(divisions) if divisions else _alone(level.nodes).select("node", "community")
+
+    members = _with_volumes(original.nodes.join(_compose(divisions), "node"))
+    return _settle(original.links, members, sides, total_degree).select("node", "community")
 
 
 def _first_level(graph: Bipartite) -> _Level:
@@ -111,19 +116,34 @@ def _alone(nodes: DataFrame) -> DataFrame:
     return nodes.withColumns({"community": F.col("node"), "volume": F.col("degree")})
 
 
-def _turns(depth: int, left_nodes: int) -> list[Turn]:
-    if depth == 0:
-        sides = [lambda node: node > left_nodes, lambda node: node <= left_nodes]
-        return sides * FIRST_LEVEL_SWEEPS
+def _with_volumes(members: DataFrame) -> DataFrame:
+    members = materialize(members, "louvain-members")
+    volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
+    return balanced_join(members, volumes, "community", "left")
+
 
+def _drawn_halves(depth: int) -> list[Turn]:
     def half(sweep: int, lower: bool) -> Turn:
         return lambda node: (draw(node, F.lit(depth), seed=sweep) < 0.5) == lower
 
-    return [half(sweep, lower) for sweep in range(LATER_LEVEL_SWEEPS) for lower in (True, False)]
+    return [half(sweep, lower) for sweep in range(SWEEPS) for lower in (True, False)]
+
+
+def _settle(
+    links: DataFrame, members: DataFrame, turns: list[Turn], total_degree: int
+) -> DataFrame:
+    """The members (node, degree, community, volume) after the nodes have taken these turns."""
+    for number, turn in enumerate(turns):
+        wishes = materialize(_wishes(links, members, turn, total_degree), "louvain-wishes")
+        members = _with_volumes(_admit(wishes, seed=number))
+    return members
+
 
+def _wishes(links: DataFrame, members: DataFrame, turn: Turn, total_degree: int) -> DataFrame:
+    """Each node's best community as its `target`: its own on a tie, or if it is not its turn.
 
-def _move(links: DataFrame, members: DataFrame, turn: Turn, total_degree: int) -> DataFrame:
-    """Move each node whose turn it is to its best community, staying put on a tie."""
+    `tolerance` is how much the target's volume could grow before the move stopped paying.
+    """
     node, degree = F.col("node"), F.col("degree")
     community, volume = F.col("community"), F.col("volume")
     neighbours = members.select(
@@ -133,19 +153,33 @@ def _move(links: DataFrame, members: DataFrame, turn: Turn, total_degree: int) -
     offers = balanced_join(links.where(turn(node)), neighbours, "neighbour").where(
         ~F.col("loose") | (F.col("neighbour") < node)
     )
+    is_own = F.count("is_own")
+    gain = or_zero(F.sum("weight")) - degree * ((volume - is_own * degree) / total_degree)
     options = (
         stack([offers, members.withColumn("is_own", F.lit(True))])
         .groupBy(node, degree, community, volume)
-        .agg(or_zero(F.sum("weight")).alias("weight"), F.count("is_own").alias("is_own"))
+        .agg(gain.alias("gain"), is_own.alias("is_own"))
+    )
+    advantage = F.max("gain") - F.max_by("gain", "is_own")
+    return options.groupBy(node, degree).agg(
+        F.max_by(community, "is_own").alias("community"),
+        F.max_by(community, F.struct("gain", "is_own", community)).alias("target"),
+        (advantage * total_degree / degree).alias("tolerance"),
     )
-    volume_without_node = volume - F.col("is_own") * degree
-    gain = F.col("weight") - degree * (volume_without_node / total_degree)
-    moved = options.groupBy(node, degree).agg(
-        F.max_by(community, F.struct(gain, "is_own", community)).alias("community")
+
+
+def _admit(wishes: DataFrame, seed: int) -> DataFrame:
+    """Grant wishes, but only a share of those for a community that too many want to join at once.
+
+    Each node wished as if it moved alone. Without this, all of a hub's neighbours would join it.
+    """
+    degree, target = F.col("degree"), F.col("target")
+    movers = wishes.where(target != F.col("community"))
+    inflows = movers.groupBy(target).agg(F.sum(degree).alias("inflow"))
+    is_admitted = draw("node", seed=seed) * (F.col("inflow") - degree) <= F.col("tolerance")
+    return balanced_join(wishes, inflows, "target", "left").select(
+        "node", degree, F.when(is_admitted, target).otherwise(F.col("community")).alias("community")
     )
-    moved = materialize(moved, "louvain-members")
-    volumes = moved.groupBy(community).agg(F.sum(degree).alias("volume"))
-    return balanced_join(moved, volumes, "community", "left")
 
 
 def _merge(links: DataFrame, members: DataFrame) -> _Level:

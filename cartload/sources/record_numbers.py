@@ -31,7 +31,7 @@ def number_records(scan: DataFrame) -> DataFrame:
         .select(*SPLIT, (records_so_far - F.col("_last")).alias("_shift"))
     )
     return (
-        counted.join(shifts, SPLIT)
+        counted.join(materialize(shifts, "split-shifts"), SPLIT)
         .select((F.col("_counter") + F.col("_shift")).alias(ROW_NO), "*")
         .drop(*SPLIT, "_counter", "_shift")
     )

@@ -15,6 +15,7 @@ from cartload.operators.graph.paths import shortest_paths
 from cartload.plans import graph
 from cartload.session import overridden
 from tests.comparison import expected, records, run_sql, tuples
+from tests.shops import awkward_shop, write_shop
 
 PURCHASES = "customer_id string, product_id string"
 
@@ -121,7 +122,13 @@ def test_pagerank_equals_updating_all_nodes_every_time(spark, side, iterations):
     assert dict(tuples(found, "key", "score")) == pytest.approx(wanted)
 
 
-@pytest.mark.parametrize("folder", ["tiny_dir", "sample_dir", "awkward_dir"])
+@pytest.fixture
+def hub_dir(tmp_path):
+    """A shop in which nearly every product would join the busiest customer at the same moment."""
+    return write_shop(tmp_path, **awkward_shop(seed=1))
+
+
+@pytest.mark.parametrize("folder", ["tiny_dir", "sample_dir", "awkward_dir", "hub_dir"])
 def test_communities_come_close_to_a_sequential_run(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     neighbours = weighted_neighbours(
