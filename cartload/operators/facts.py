@@ -45,8 +45,8 @@ def delivery_fact(
     paid = orders.join(first_payments(payments), "order_id", "left")
     scores = pad_children(reviews.select("order_id", "review_score"), orders, "order_id")
     reviewed = with_state(balanced_join(scores, paid, "order_id"), customers)
-    sold = balanced_join(_lines_of_every_order(orders, lines), reviewed, "order_id")
-    filled = with_category(sold, products).withColumns(
+    sold = with_category(_lines_of_every_order(orders, lines), products)
+    filled = balanced_join(sold, reviewed, "order_id").withColumns(
         {
             "product_id": or_unknown("product_id"),
             "price": or_zero("price"),

@@ -27,7 +27,7 @@ from cartload.sources.scratch import materialize
 SWEEPS = 2
 
 # A level that adds less than this share to the modularity is the last.
-LEAST_RELATIVE_GAIN = 0.01
+LEAST_RELATIVE_GAIN = 0.03
 
 # Says of a node number whether that node may move now.
 Turn = Callable[[Column], Column]

@@ -47,9 +47,9 @@ def read_csv(
     return reader.csv(path, multiLine=True, lineSep="\r\n" if header.endswith("\r") else "\n")
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace `path` with a folder of CSV parts, one per partition."""
-    rows.write.mode("overwrite").options(**DIALECT).csv(path)
+def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
+    """Write a folder of CSV parts, one per partition. `mode` is one of Spark's save modes."""
+    rows.write.mode(mode).options(**DIALECT).csv(path)
 
 
 def _has_file_above(spark: SparkSession, path: str, size: int) -> bool:

@@ -54,7 +54,7 @@ def read_exports(
 
 
 def write_csv_exports(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
-    """Lay tables down as a data folder of CSV exports."""
+    """Lay tables down as a data folder of CSV exports. An existing export is never replaced."""
     writes = {name: partial(write_csv, tables[name], csv_path(folder, name)) for name in tables}
     run_together(spark, writes)
 
