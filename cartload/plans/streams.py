@@ -16,12 +16,12 @@ from cartload.sources import files
 from cartload.sources.folders import locate, read_input
 from cartload.sources.inputs import EXPORTS, ROW_NO
 from cartload.streaming import events, sales
-from cartload.streaming.arrivals import MOST_FILES_PER_BATCH, replay
+from cartload.streaming.arrivals import replay
 from cartload.streaming.job import StreamingJob
 from cartload.streaming.tables import BATCH
 
-BYTES_PER_REPLAYED_FILE = 128 * 1024 * 1024
-FEWEST_BYTES_PER_STATE_PARTITION = 1024 * 1024
+FEWEST_BYTES_PER_TASK = 512 * 1024
+MOST_BYTES_PER_TASK = 128 * 1024 * 1024
 
 
 def stream_customer_events(
@@ -99,18 +99,24 @@ def _backfill_job(
     spark: SparkSession, data_dir: str, output_dir: str | None, largest_input: str
 ) -> StreamingJob:
     """A job with no more state partitions than its input can fill."""
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    filled = math.ceil(_size(spark, data_dir, largest_input) / FEWEST_BYTES_PER_STATE_PARTITION)
-    return StreamingJob(spark, output_root(spark, output_dir), state_partitions=min(most, filled))
+    partitions = _useful_tasks(spark, _size(spark, data_dir, largest_input))
+    return StreamingJob(spark, output_root(spark, output_dir), state_partitions=partitions)
 
 
 def _replayed(job: StreamingJob, data_dir: str, name: str, batches: int) -> DataFrame:
     """An input in its order of arrival, in `batches` batches, or more if those are too large."""
     order_by = [ROW_NO] if name in EXPORTS else ["received_at", "event_id"]
-    file_count = _size(job.spark, data_dir, name) / BYTES_PER_REPLAYED_FILE
-    batches = max(batches, math.ceil(file_count / MOST_FILES_PER_BATCH))
-    rows, folder = read_input(job.spark, data_dir, name), job.path(f"replayed_{name}")
-    return replay(rows, order_by, folder, batches, math.ceil(file_count / batches))
+    size = _size(job.spark, data_dir, name)
+    files_per_batch = _useful_tasks(job.spark, size / batches)
+    batches = max(batches, math.ceil(size / files_per_batch / MOST_BYTES_PER_TASK))
+    rows = read_input(job.spark, data_dir, name)
+    return replay(rows, order_by, job.path(f"replayed_{name}"), batches, files_per_batch)
+
+
+def _useful_tasks(spark: SparkSession, size: float) -> int:
+    """The session's shuffle partitions, or fewer if `size` bytes would leave them nearly idle."""
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(most, math.ceil(size / FEWEST_BYTES_PER_TASK))
 
 
 def _size(spark: SparkSession, data_dir: str, name: str) -> int:

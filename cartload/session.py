@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# No result depends on these settings; they only affect speed.
+# No result depends on these settings, so any other session works too.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

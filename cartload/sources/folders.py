@@ -8,6 +8,7 @@ from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartload.errors import MissingDataError
 from cartload.session import run_together
@@ -37,10 +38,13 @@ def locate(spark: SparkSession, folder: str, name: str) -> str:
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An export or feed. Parquet is read by its declared schema, without opening any file yet."""
     path = locate(spark, folder, name)
+    if name in FEED_SCHEMAS:
+        return spark.read.schema(FEED_SCHEMAS[name]).parquet(path)
     if path.endswith(".csv"):
         return _read_as_it_is(spark, name, path)
-    schema = EXPORTS[name].schema if name in EXPORTS else FEED_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(path)
+    # A column that the files lack reads as null, and without `row_no` no record is the first.
+    place = F.coalesce(ROW_NO, F.raise_error(f"{path} has records without a {ROW_NO}"))
+    return spark.read.schema(EXPORTS[name].schema).parquet(path).withColumn(ROW_NO, place)
 
 
 def read_exports(

@@ -17,8 +17,8 @@ class Export:
 
     @property
     def required(self) -> tuple[str, ...]:
-        """The fields without which the export cannot be used."""
-        return tuple(field for field in self.fields if field not in self.optional)
+        """The columns without which the export cannot be used."""
+        return (ROW_NO, *(field for field in self.fields if field not in self.optional))
 
     @property
     def schema(self) -> str:

@@ -7,6 +7,7 @@ from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from cartload.errors import IntegrityError, InvalidSourceError, MissingDataError
@@ -80,6 +81,12 @@ def test_a_missing_export_is_named(spark, tmp_path):
         read_exports(spark, str(tmp_path))
 
 
+def test_a_parquet_export_must_say_which_record_came_first(spark, tmp_path):
+    pq.write_table(pa.table({"seller_id": ["s"]}), tmp_path / "raw_sellers.parquet")
+    with pytest.raises(Exception, match="records without a row_no"):
+        read_input(spark, str(tmp_path), "sellers").collect()
+
+
 def months(spark, *labels):
     rows = [(label, 1, Decimal(1), 1) for label in labels]
     return spark.createDataFrame(rows, SALES_BY_MONTH.ddl)
