@@ -1,70 +1,8 @@
 """Every dataset that the batch jobs store: its place, format, declared schema and partitioning."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
-
-from cartload.errors import MissingDataError
-from cartload.sources import files
-
-JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "lineSep": "\n", "mode": "FAILFAST"}
-
-
-@dataclass(frozen=True)
-class Dataset:
-    """A table or document collection kept at `<root>/<store>/<name>`."""
-
-    store: str
-    name: str
-    ddl: str
-    format: str = "parquet"
-    partition_by: tuple[str, ...] = ()
-
-    @property
-    def schema(self) -> StructType:
-        """The declared columns and types."""
-        return StructType.fromDDL(self.ddl)
-
-    @property
-    def view_name(self) -> str:
-        """The name under which SQL finds the dataset after `register_stored`."""
-        return f"{self.store}_{self.name}"
-
-    def path(self, root: str) -> str:
-        """The dataset's folder."""
-        return files.join(root, self.store, self.name)
-
-    def is_stored(self, spark: SparkSession, root: str) -> bool:
-        """Whether a write of the dataset has run to its end."""
-        return files.is_complete(spark, self.path(root))
-
-    def read(self, spark: SparkSession, root: str) -> DataFrame:
-        """The stored rows. What an interrupted write left behind is never served."""
-        if not self.is_stored(spark, root):
-            raise MissingDataError(f"missing or incomplete dataset: {self.path(root)}")
-        schema = self.schema
-        reader = spark.read.format(self.format).schema(schema).options(**self._options)
-        return reader.load(self.path(root)).select(*schema.names)
-
-    def replace(self, rows: DataFrame, root: str) -> DataFrame:
-        """Store `rows` in place of everything the dataset held, and return what is stored."""
-        self._writer(rows, overwrite="static").save(self.path(root))
-        return self.read(rows.sparkSession, root)
-
-    def replace_partitions(self, rows: DataFrame, root: str) -> None:
-        """Replace the partitions that `rows` fall into and leave the others' files alone."""
-        self._writer(rows, overwrite="dynamic").save(self.path(root))
-
-    @property
-    def _options(self) -> dict[str, str]:
-        return JSON_OPTIONS if self.format == "json" else {}
-
-    def _writer(self, rows: DataFrame, overwrite: str) -> DataFrameWriter:
-        writer = rows.to(self.schema).write.format(self.format).mode("overwrite")
-        writer = writer.options(**self._options, partitionOverwriteMode=overwrite)
-        return writer.partitionBy(*self.partition_by)
+from pyspark.sql import SparkSession
 
+from cartload.sources.storage import Dataset
 
 CLEANED_SCHEMAS = {
     "orders": """
@@ -143,6 +81,7 @@ SALES_FACT = Dataset(
     freight_value decimal(12,2), customer_state string, product_category string,
     review_score int, payment_type string, order_month string""",
     partition_by=("order_month",),
+    sort_by=("order_purchase_timestamp", "order_id"),
 )
 CUSTOMER_SPEND = Dataset(
     "warehouse",

@@ -17,6 +17,7 @@ from cartload.plans.defaults import AS_OF, LOADED_AT
 from cartload.sources import datasets
 from cartload.sources.folders import read_exports, write_csv_exports
 from cartload.sources.scratch import materialize
+from cartload.sources.storage import Dataset
 from tests.comparison import assert_same_rows, expected, records, tuples
 
 
@@ -125,7 +126,7 @@ def test_a_delivery_rewrites_only_its_months_and_keeps_files_sorted(spark, fact,
         assert set(warehouse.add_delivery(fact.where(is_late), root)) == {"2018-12", None}
     changed = {path.parent.name.partition("=")[2] for path in before ^ set(data_files(table))}
     assert changed == {"2018-12", "__HIVE_DEFAULT_PARTITION__"}
-    assert tuples(warehouse.read_sales_fact(spark, root), *FACT_COLUMNS) == tuples(fact)
+    assert tuples(datasets.SALES_FACT.read(spark, root), *FACT_COLUMNS) == tuples(fact)
     for path in data_files(table):
         rows = pq.ParquetFile(path).read([PURCHASED_AT, "order_id"])
         assert rows == rows.sort_by([(name, "ascending") for name in rows.column_names])
@@ -136,20 +137,23 @@ def test_a_delivery_stopped_while_replacing_a_month_loses_nothing(
 ):
     root = str(tmp_path)
     warehouse.load_sales_fact(fact.where(~is_late), root)
+    write = Dataset._write
 
-    def stop_half_way(*_):
+    def stop_half_way(dataset, rows, root, overwrite):
+        if dataset != datasets.SALES_FACT:
+            return write(dataset, rows, root, overwrite)
         for path in data_files(f"{datasets.SALES_FACT.path(root)}/order_month=2018-12"):
             path.unlink()
-        fail()
+        return fail()
 
     with monkeypatch.context() as outage:
-        outage.setattr(datasets.Dataset, "replace_partitions", stop_half_way)
+        outage.setattr(Dataset, "_write", stop_half_way)
         with pytest.raises(OSError):
             warehouse.add_delivery(fact.where(is_late), root)
     with pytest.raises(MissingDataError):
-        warehouse.read_sales_fact(spark, root)
+        datasets.SALES_FACT.read(spark, root)
     warehouse.add_delivery(fact.where(is_late), root)
-    assert tuples(warehouse.read_sales_fact(spark, root), *FACT_COLUMNS) == tuples(fact)
+    assert tuples(datasets.SALES_FACT.read(spark, root), *FACT_COLUMNS) == tuples(fact)
 
 
 @pytest.mark.parametrize(
