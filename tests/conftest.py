@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "2m",
         "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
         # A zone whose clocks change at midnight shows up any time that is not zone-free.
         "spark.sql.session.timeZone": "America/Sao_Paulo",

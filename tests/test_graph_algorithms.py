@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict, deque
+from functools import partial
 from itertools import pairwise, product
 
 import pytest
@@ -13,7 +14,7 @@ from cartload.operators.graph.louvain import community_summary, purchase_communi
 from cartload.operators.graph.pagerank import pagerank
 from cartload.operators.graph.paths import shortest_paths
 from cartload.plans import graph
-from cartload.session import overridden
+from cartload.session import run_together
 from tests.comparison import expected, records, run_sql, tuples
 from tests.shops import awkward_shop, write_shop
 
@@ -122,20 +123,31 @@ def test_pagerank_equals_updating_all_nodes_every_time(spark, side, iterations):
     assert dict(tuples(found, "key", "score")) == pytest.approx(wanted)
 
 
-@pytest.fixture
-def hub_dir(tmp_path):
-    """A shop in which nearly every product would join the busiest customer at the same moment."""
-    return write_shop(tmp_path, **awkward_shop(seed=1))
+@pytest.fixture(scope="module")
+def divisions(spark, tiny_dir, sample_dir, awkward_dir, tmp_path_factory):
+    """Data folders with their communities, all computed side by side."""
+    # In this shop nearly every product would join the busiest customer at the same moment.
+    hub_dir = write_shop(tmp_path_factory.mktemp("hub"), **awkward_shop(seed=1))
+    scattered = spark.newSession()
+    scattered.conf.set("spark.sql.shuffle.partitions", "3")
+    scattered.conf.set("spark.sql.adaptive.enabled", "false")
 
+    def divide(session, data_dir):
+        communities = graph.louvain_communities(session, data_dir)
+        return data_dir, tuples(communities, "node_id", "community_id")
 
-@pytest.mark.parametrize("folder", ["tiny_dir", "sample_dir", "awkward_dir", "hub_dir"])
-def test_communities_come_close_to_a_sequential_run(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
+    folders = {"tiny": tiny_dir, "sample": sample_dir, "awkward": awkward_dir, "hub": hub_dir}
+    runs = {name: partial(divide, spark, folder) for name, folder in folders.items()}
+    return run_together(spark, runs | {"tiny, scattered": partial(divide, scattered, tiny_dir)})
+
+
+@pytest.mark.parametrize("shop", ["tiny", "sample", "awkward", "hub"])
+def test_communities_come_close_to_a_sequential_run(divisions, shop):
+    data_dir, division = divisions[shop]
     neighbours = weighted_neighbours(
         (f"Customer:{edge['customer_id']}", f"Product:{edge['product_id']}")
         for edge in expected("load_purchase_graph", data_dir)
     )
-    division = tuples(graph.louvain_communities(spark, data_dir), "node_id", "community_id")
     assert [node for node, _ in division] == sorted(neighbours)
     for name in {community for _, community in division}:
         members = {node for node, community in division if community == name}
@@ -155,11 +167,8 @@ def test_planted_communities_are_found_and_summed_up(spark):
     ]
 
 
-def test_communities_do_not_depend_on_partitioning(spark, tiny_dir):
-    usual = tuples(graph.louvain_communities(spark, tiny_dir))
-    scattered = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}
-    with overridden(spark, scattered):
-        assert tuples(graph.louvain_communities(spark, tiny_dir)) == usual
+def test_communities_do_not_depend_on_partitioning(divisions):
+    assert divisions["tiny, scattered"] == divisions["tiny"]
 
 
 def test_a_graph_without_edges_has_no_communities(spark, unopened_dir):

@@ -1,30 +1,39 @@
 """Every named query that SQL can state returns exactly what that SQL does."""
 
 import json
+from functools import partial
 
 import pytest
 
 from cartload.plans import loads, sales
 from cartload.plans.catalog import named_queries, sql_files
+from cartload.session import run_together
 from tests.comparison import assert_same_rows, expected, records
 
 STATED_IN_SQL = sorted(named_queries().keys() & sql_files().keys())
 
 SLOW_AT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+FOLDERS = ("sample_dir", "awkward_dir", "unopened_dir")
 
-@pytest.fixture(params=["sample_dir", "awkward_dir", "unopened_dir"])
+
+@pytest.fixture(params=FOLDERS)
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql(spark, data_dir, name, capsys):
-    result = named_queries()[name](spark, data_dir)
-    assert_same_rows(records(result), expected(name, data_dir))
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [step for step in SLOW_AT_SCALE if step in plan]
+def test_query_matches_its_sql(spark, request, capsys, name):
+    def compare(data_dir):
+        result = named_queries()[name](spark.newSession(), data_dir)
+        assert_same_rows(records(result), expected(name, data_dir))
+        result.explain()
+
+    checks = {folder: partial(compare, request.getfixturevalue(folder)) for folder in FOLDERS}
+    run_together(spark, checks)
+    plans = capsys.readouterr().out
+    assert plans.count("== Physical Plan ==") == len(FOLDERS)
+    assert not [step for step in SLOW_AT_SCALE if step in plans]
 
 
 def test_quick_figures_are_exact_but_for_a_close_customer_count(spark, data_dir):
