@@ -15,7 +15,8 @@ def balanced_join(
     Spark splits an oversized join partition only if both sides come straight from a shuffle and
     no later step relies on the join's partitioning. A side that was just grouped by the key, as
     every cleaned table is, gets no new shuffle, and the hot key silently lands in one task.
-    Matching on the key's hash as well changes no result but gives the join shuffles of its own.
+    Matching on the key's hash as well changes no result but gives the join shuffles of its own, as
+    Spark by default partitions both sides by all of a join's keys.
 
     An inner join may be skewed on either side; for the other kinds, put the skewed side left.
     Spark still broadcasts a side that it has measured to be small.
