@@ -2,6 +2,7 @@
 
 from datetime import date
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ class Marketplace:
         self.spark, self.folder = spark, folder
         self._tables: dict[str, DataFrame] = {}
         self._stored: set[str] = set()
+        self._saving = Lock()
 
     def table(self, name: str) -> DataFrame:
         """The cleaned table of the export `name`."""
@@ -41,11 +43,12 @@ class Marketplace:
 
     def save(self, *names: str) -> None:
         """Clean these tables once and for all, ahead of a job that reads them several times."""
-        tables = {name: self.table(name) for name in names}
-        unsaved = [name for name in names if name not in self._stored]
-        saves = {name: partial(materialize, tables[name], name) for name in unsaved}
-        self._tables.update(run_together(self.spark, saves))
-        self._stored.update(unsaved)
+        with self._saving:
+            tables = {name: self.table(name) for name in names}
+            unsaved = [name for name in names if name not in self._stored]
+            saves = {name: partial(materialize, tables[name], name) for name in unsaved}
+            self._tables.update(run_together(self.spark, saves))
+            self._stored.update(unsaved)
 
     def with_tables(self, **tables: DataFrame) -> "Marketplace":
         """The same marketplace with some cleaned tables exchanged, by their export's name."""

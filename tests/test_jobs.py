@@ -16,6 +16,7 @@ from cartload.plans import loads, sales
 from cartload.plans.defaults import AS_OF, LOADED_AT
 from cartload.sources import datasets
 from cartload.sources.folders import read_exports, write_csv_exports
+from cartload.sources.inputs import EXPORTS
 from cartload.sources.scratch import materialize
 from cartload.sources.storage import Dataset
 from tests.comparison import assert_same_rows, expected, records, tuples
@@ -96,7 +97,7 @@ def test_a_refresh_fails_on_a_missing_output(spark, csv_dir, tmp_path, monkeypat
 
 def test_one_failing_store_does_not_hold_up_the_others(spark, tiny_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(documents, "load_products", fail)
-    with pytest.raises(ExceptionGroup, match="product documents"):
+    with pytest.raises(ExceptionGroup, match="product_documents"):
         stores.load_all_stores(spark, tiny_dir, str(tmp_path), LOADED_AT)
     assert datasets.register_stored(spark, str(tmp_path)) == [
         "documents_reviews",
@@ -106,6 +107,16 @@ def test_one_failing_store_does_not_hold_up_the_others(spark, tiny_dir, tmp_path
     ]
 
 
+def test_a_missing_source_fails_only_the_stores_that_need_it(spark, tiny_dir, tmp_path):
+    folder, root = str(tmp_path / "exports"), str(tmp_path / "stores")
+    without_reviews = read_exports(spark, tiny_dir, EXPORTS.keys() - {"reviews"})
+    write_csv_exports(spark, without_reviews, folder)
+    with pytest.raises(ExceptionGroup, match="sales_fact, review_documents"):
+        stores.load_all_stores(spark, folder, root, LOADED_AT)
+    loaded = datasets.register_stored(spark, root)
+    assert loaded == ["documents_products", "graph_nodes", "graph_edges"]
+
+
 def test_long_histories_are_stored_in_pages_and_read_back_whole(spark, awkward_dir, tmp_path):
     root = str(tmp_path)
     whole = documents.load_customers(Marketplace(spark, awkward_dir), root, AS_OF, page_size=4)
