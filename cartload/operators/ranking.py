@@ -47,12 +47,14 @@ def running_total(
 
     A plain window would sort a whole group, or the whole table, in one task. Here the rows are
     cut into evenly sized ranges; each range is summed on its own and adds what the group's
-    earlier ranges carry into it. The columns in `group_by` must not be null.
+    earlier ranges carry into it. Each range stays a partition of the result. The columns in
+    `group_by` must not be null.
     """
     ranged = materialize(
         rows.repartitionByRange(*group_by, *order_by).withColumn("_range", F.spark_partition_id()),
         "ranges",
     )
+    range_count = len(ranged.inputFiles())
     piece = [*group_by, "_range"]
     earlier_ranges = (
         Window.partitionBy(*group_by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -67,7 +69,8 @@ def running_total(
     # Only one group can run across the start of a range, so `carried` has fewer rows than the
     # shuffle has partitions, however large the table is.
     return (
-        ranged.join(F.broadcast(carried), piece, "left")
+        ranged.repartitionById(range_count, "_range")
+        .join(F.broadcast(carried), piece, "left")
         .withColumn(name, within_range + F.coalesce("_carried", F.lit(0)))
         .select(*rows.columns, name)
     )

@@ -63,7 +63,7 @@ def test_rows_are_numbered_as_by_a_window_but_spread_over_tasks(skewed):
     numbered = number_rows(skewed, [F.desc("value")], "place", group_by=["key"])
     window = Window.partitionBy("key").orderBy(F.desc("value"))
     assert tuples(numbered) == tuples(skewed.withColumn("place", F.row_number().over(window)))
-    assert largest_task_share(numbered) < 0.2
+    assert largest_task_share(numbered) < 0.1
 
 
 def test_ties_share_a_running_total(skewed):
