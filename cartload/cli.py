@@ -55,7 +55,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run the whole daily job, resuming it if it was stopped."""
-    return refresh.daily_refresh(spark, options.input_dir, options.output_dir, options.as_of)
+    return refresh.daily_refresh(
+        spark, options.input_dir, options.output_dir, options.as_of, options.retry_after
+    )
 
 
 def _clean(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -133,8 +135,10 @@ def _parser() -> ArgumentParser:
         return subparser
 
     folders = ("input_dir", "output_dir")
-    for name, command in (("refresh", _refresh), ("load", _load), ("marts", _marts)):
-        add(name, command, *folders).add_argument(
+    daily = add("refresh", _refresh, *folders)
+    daily.add_argument("--retry-after", type=float, default=0, metavar="SECONDS")
+    for dated in (daily, add("load", _load, *folders), add("marts", _marts, *folders)):
+        dated.add_argument(
             "--as-of", type=date.fromisoformat, default=date.today(), help="default: today"
         )
     add("clean", _clean, *folders)

@@ -57,12 +57,14 @@ def test_a_refresh_retries_resumes_and_reports_truthfully(
     spark, csv_dir, tiny_dir, tmp_path, monkeypatch
 ):
     root, build_marts = str(tmp_path), refresh.build_marts
-    mart_attempts = iter([fail, build_marts])
+    mart_attempts, pauses = iter([fail, build_marts]), []
     with monkeypatch.context() as outage:
+        outage.setattr(refresh, "sleep", pauses.append)
         outage.setattr(refresh, "build_marts", lambda *arguments: next(mart_attempts)(*arguments))
         outage.setattr(refresh, "build_recommendations", fail)
         with pytest.raises(ExceptionGroup, match="model"):
-            refresh.daily_refresh(spark, csv_dir, root, AS_OF)
+            refresh.daily_refresh(spark, csv_dir, root, AS_OF, retry_after_s=120)
+    assert pauses == [120, 120]
     written = data_files(root)
     resumed = tuples(refresh.daily_refresh(spark, csv_dir, root, AS_OF))
     assert set(written) < set(data_files(root))
