@@ -1,3 +1,10 @@
 """Marketplace analytics on Spark: from raw shop exports to marts, graphs and recommendations."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Functions that run inside tasks travel with the task, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
