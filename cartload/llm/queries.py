@@ -7,12 +7,65 @@ toxic), `pages` (page_id, url, html) and `benchmark` (item_id, text), each as `<
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartload.llm import packing, token_files
+from cartload.llm import packing, token_files, toxicity
+from cartload.llm.decontamination import contamination
+from cartload.llm.html_extraction import extract_articles
+from cartload.llm.labelled import is_held_out
+from cartload.llm.quality import classify_quality
 from cartload.llm.secret_scan import RULES, scan_documents
+from cartload.llm.simhash import near_duplicates
 from cartload.llm.tokenizing import Encoder
+from cartload.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from cartload.sources import files
 from cartload.sources.scratch import scratch_folder
 
+URL_RULES = (
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
+
+# What `benchmark_contamination` returns, stated for DuckDB with no regard for scale.
+BENCHMARK_CONTAMINATION_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, NULL AS item_id, true AS is_document, text FROM documents
+    UNION ALL
+    SELECT NULL, item_id::VARCHAR, false, text FROM benchmark
+), split AS (
+    SELECT *, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words
+    FROM texts
+), windows AS (
+    SELECT item_id, size, words[first:first + size - 1] AS passage
+    FROM (
+        SELECT *, least(len(words), 13) AS size, unnest(range(1, len(words) - size + 2)) AS first
+        FROM split WHERE NOT is_document AND len(words) > 0
+    )
+), stretches AS (
+    SELECT doc_id, size, unnest(range(1, len(words) - size + 2)) AS first,
+        unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS passage
+    FROM split JOIN (SELECT DISTINCT size FROM windows) ON size <= len(words)
+    WHERE is_document
+), hits AS (
+    SELECT doc_id, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
+        string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS items
+    FROM (
+        SELECT doc_id, item_id, unnest(range(first, first + size)) AS place
+        FROM stretches JOIN windows USING (size, passage)
+    )
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+    sha256(coalesce(items, '')) AS items_sha256,
+    coalesce(20 * hits.n_hit >= len(words), false) AS contaminated
+FROM split LEFT JOIN hits USING (doc_id)
+WHERE is_document
+"""
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder."""
@@ -24,6 +77,18 @@ def packing_encoder(spark: SparkSession, tokenizer_dir: str | None = None) -> En
     return Encoder.load(spark, "word_bpe_49k.json", 0, tokenizer_dir)
 
 
+def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    """One column of the labels as `label`, without the fifth of the ids that is held out."""
+    labels = table(spark, data_dir, "labels").where(~is_held_out())
+    return labels.select("doc_id", F.col(column).alias("label"))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.SubwordModel:
+    """The toxicity classifier that the folder's training labels give."""
+    docs = table(spark, data_dir, "documents")
+    return toxicity.fit_toxicity(docs, training_labels(spark, data_dir, "toxic"))
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets: counts and a digest of the plain ones, and the spans of all."""
 
@@ -61,6 +126,42 @@ def addressable_tokens(
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether its label was held out of training."""
+    docs = table(spark, data_dir, "documents")
+    return _as_predictions(toxicity.score_documents(docs, toxicity_model(spark, data_dir)))
+
+
+def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without menus, adverts, comments or markup."""
+    articles = extract_articles(table(spark, data_dir, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash, and the smallest id in its group of near duplicates."""
+    components = near_duplicates(table(spark, data_dir, "documents"))
+    return components.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by a rule or else by the character models."""
+    return judge_urls(table(spark, data_dir, "pages"), URL_RULES)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in benchmark passages, and of which items."""
+    docs, benchmark = table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
+    return contamination(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -68,3 +169,15 @@ def packed_sequences(
     docs = table(spark, data_dir, "documents")
     pieces = packing.cut_into_pieces(docs, packing_encoder(spark, tokenizer_dir))
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality, overall and by each view."""
+    labels = training_labels(spark, data_dir, "quality")
+    return _as_predictions(classify_quality(table(spark, data_dir, "documents"), labels))
+
+
+def _as_predictions(scores: DataFrame) -> DataFrame:
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    details = scores.drop("doc_id", "score").columns
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted, *details)
