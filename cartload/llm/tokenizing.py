@@ -34,9 +34,11 @@ PROBE = "It's 1,234.5 km:  don't  stop!\n\nCafé (déjà-vu), x_y\tпривет,
 _BYTES = np.arange(256)
 _ASCII_ALNUM = np.array([byte < 128 and chr(byte).isalnum() for byte in _BYTES])
 _ASCII_BREAK = (_BYTES < 128) & ~_ASCII_ALNUM
-# First bytes of the two-byte characters that are all Latin or Cyrillic letters, but for × and ÷.
-_LETTER_LEAD = np.isin(_BYTES, [*range(0xC3, 0xCA), 0xD0, 0xD1])
-_LETTER_TAIL = ~np.isin(_BYTES, [0x97, 0xB7])
+# The two-byte characters, by their bytes, that are letters and stay letters in lower case.
+_TWO_BYTE_LETTER = np.zeros(1 << 16, bool)
+_TWO_BYTE_LETTER[
+    [int.from_bytes(chr(code).encode()) for code in range(128, 2048) if chr(code).lower().isalpha()]
+] = True
 
 
 @dataclass(frozen=True)
@@ -166,4 +168,4 @@ def _is_cut(data: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 def _ends_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     last, lead = data[places - 1], data[places - 2]
-    return _ASCII_ALNUM[last] | _LETTER_LEAD[lead] & _LETTER_TAIL[last]
+    return _ASCII_ALNUM[last] | _TWO_BYTE_LETTER[lead.astype(np.uint16) << 8 | last]
