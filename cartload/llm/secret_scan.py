@@ -75,16 +75,21 @@ def find_secrets(
 ) -> list[Secret]:
     """The secrets in all layers of one text, by start and then in the order of the rules.
 
-    A span that several layers show is reported once, for the shallowest.
+    A span that several layers show is reported once, for the shallowest. An encoded secret that
+    lies inside another of its kind is left out.
     """
-    found = {}
+    kinds, found = [*(rule.kind for rule in rules), OPAQUE], {}
     for layer in unwrap(text, max_decoded_chars):
-        spans = [(order, span) for order, rule in enumerate(rules) for span in rule.spans(layer.text)]
-        for order, span in [(len(rules), layer.extent)] if layer.opaque else spans:
+        spans = [(kind, span) for kind, rule in enumerate(rules) for span in rule.spans(layer.text)]
+        for kind, span in [(len(rules), layer.extent)] if layer.opaque else spans:
             start, end = layer.origin(*span)
-            kind = OPAQUE if layer.opaque else rules[order].kind
-            found.setdefault((start, order, end), Secret(kind, start, end, layer.encodings()))
-    return [found[place] for place in sorted(found)]
+            found.setdefault((start, kind, -end), Secret(kinds[kind], start, end, layer.encodings()))
+    secrets, covered_to = [], dict.fromkeys(kinds, 0)
+    for _, secret in sorted(found.items()):
+        if secret.end > covered_to[secret.kind] or not secret.encodings:
+            secrets.append(secret)
+        covered_to[secret.kind] = max(covered_to[secret.kind], secret.end)
+    return secrets
 
 
 def secrets_in(text: Column | str, rules: Sequence[Rule] = RULES) -> Column:
