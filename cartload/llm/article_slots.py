@@ -8,7 +8,9 @@ furniture. Since the figures are the host's, a short article still wins over a l
 from collections.abc import Iterator
 
 from cartload.llm.html_tokens import FURNITURE_MARK, HEADINGS, LAYOUT, PROSE, TEXT, tokens
-from cartload.llm.wrappers import GROUP, Term, generalise, page_expression
+from cartload.llm.wrappers import GROUP, ROOT, Term, generalise, page_expression
+
+BODY_TEXT = PROSE - HEADINGS | {TEXT}
 
 TEMPLATE_WEIGHT = 0.05
 DECLARED_WEIGHT = 10
@@ -24,42 +26,46 @@ def main_text(page: str, wrapper: Term | None = None) -> str:
 
 
 def _article_blocks(box: Term) -> Iterator[int]:
-    """Go down into the heaviest box until one has prose of its own, keeping titles on the way."""
+    """Go down into the heaviest box until one has prose of its own, keeping a title on the way."""
     parts = [term for term in _parts(box) if not _is_furniture(term)]
     boxes = [term for term in parts if term.tag not in PROSE and term.label != TEXT]
     heaviest = max(boxes, key=_weight, default=None)
-    titles = [term for term in parts if term.tag == "h1" and not _is_template(term)]
-    prose = sum(_weight(term) for term in parts if term.tag in (TEXT, *PROSE - HEADINGS))
-    if (
-        heaviest is None
-        or box.tag == "article"
-        or box.repeated
-        or (prose > (0 if titles else OWN_PROSE_SHARE * _weight(heaviest)) and not _declares(heaviest))
-    ):
+    if not heaviest or box.tag == "article" or box.repeated or _has_own_prose(parts, heaviest):
         yield from _kept_blocks(box, box)
         return
     if not any(term.tag == "h1" and term.blocks is not None for term in heaviest.walk()):
-        for term in parts:
-            yield from _title_blocks(term)
+        yield from (block for term in parts for block in _title_blocks(term, heaviest))
     yield from _article_blocks(heaviest)
 
 
+def _has_own_prose(parts: list[Term], heaviest: Term) -> bool:
+    prose = sum(_weight(term) for term in parts if term.tag in BODY_TEXT)
+    has_title = any(term.tag == "h1" and not _is_template(term) for term in parts)
+    least = 0 if has_title else OWN_PROSE_SHARE * _weight(heaviest)
+    return prose > least and not _declares(heaviest)
+
+
 def _kept_blocks(term: Term, article: Term) -> Iterator[int]:
     yield from term.blocks
     for part in _parts(term):
-        on_most_pages = 2 * part.pages >= article.pages
-        is_plain = part.label in PROSE or part.label == TEXT or part.tag in ("td", "tr", "tbody")
-        is_notice = not is_plain and _is_template(part) and article.constant is None
-        is_menu = part.tag in ("ul", *LAYOUT) and part.linked > MENU_LINK_SHARE * part.chars
         if _is_furniture(part):
-            yield from _title_blocks(part)
-        elif not (on_most_pages and (is_notice or is_menu and part.tag not in ("td", "tr"))):
+            yield from _title_blocks(part, article) if article.label != ROOT else ()
+        elif not _is_inserted(part, article):
             yield from _kept_blocks(part, article)
 
 
-def _title_blocks(term: Term) -> Iterator[int]:
+def _is_inserted(part: Term, article: Term) -> bool:
+    """Whether the host puts this into most articles, as a fixed notice or a list of links."""
+    if 2 * part.pages < article.pages or part.tag in (TEXT, "table", "tbody", "tr", "td"):
+        return False
+    is_notice = part.label not in PROSE and _is_template(part) and article.constant is None
+    return is_notice or part.tag in ("ul", *LAYOUT) and part.linked > MENU_LINK_SHARE * part.chars
+
+
+def _title_blocks(term: Term, article: Term) -> Iterator[int]:
+    """The top headings in a term, but for the site's name, which stays while articles change."""
     for title in term.walk():
-        if title.tag == "h1" and not _is_template(title):
+        if title.tag == "h1" and (_is_template(article) or not _is_template(title)):
             yield from (block for inner in title.walk() for block in inner.blocks or ())
 
 
@@ -75,7 +81,8 @@ def _parts(term: Term) -> Iterator[Term]:
 def _weight(term: Term) -> float:
     """Unlinked characters on an average page. A list of records, such as comments, counts as one."""
     if term.label == TEXT:
-        return (term.chars - term.linked) / term.pages * (TEMPLATE_WEIGHT if _is_template(term) else 1)
+        unlinked = (term.chars - term.linked) / term.pages
+        return unlinked * TEMPLATE_WEIGHT if _is_template(term) else unlinked
     if _is_furniture(term):
         return 0
     weight = sum(_weight(part) * part.pages for part in term.body) / term.pages

@@ -142,7 +142,9 @@ def _enclose(label: str, body: Sequence[Term]) -> Term:
     if label == GROUP:
         key = f"({' '.join(_keys(body))})"
     else:
-        key = f"{label}>{body[0].label}" if label in ("div", "td") and body else label
+        # A box without a name is known by what it starts with.
+        firsts = (inner.label for term in body for inner in term.walk() if inner.label != GROUP)
+        key = f"{label}>{next(firsts, '')}" if label in ("div", "td") else label
     checksums = [term.constant for term in body]
     return Term(
         label,
