@@ -79,7 +79,7 @@ def _parts(term: Term) -> Iterator[Term]:
 
 
 def _weight(term: Term) -> float:
-    """Unlinked characters on an average page. A list of records, such as comments, counts as one."""
+    """Unlinked characters on an average page. A list of records, like comments, counts as one."""
     if term.label == TEXT:
         unlinked = (term.chars - term.linked) / term.pages
         return unlinked * TEMPLATE_WEIGHT if _is_template(term) else unlinked

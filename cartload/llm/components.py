@@ -36,7 +36,8 @@ def _small_stars(edges: DataFrame) -> DataFrame:
     """Tie each node and its lower neighbours to the lowest of them."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
     tied = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return balanced_join(edges, lowest, "high").select(tied, "lowest").toDF("high", "low").distinct()
+    stars = balanced_join(edges, lowest, "high").select(tied, "lowest")
+    return stars.toDF("high", "low").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

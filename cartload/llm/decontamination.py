@@ -135,7 +135,7 @@ def window_prefixes(windows: DataFrame, texts: DataFrame, min_containment: float
 
 @dataclass(frozen=True)
 class _ShingleFilter:
-    """A Bloom filter of at most `MAX_FILTER_BYTES`, with three bits of one cell for each shingle."""
+    """A Bloom filter of at most `MAX_FILTER_BYTES`. A shingle sets three bits of one cell."""
 
     cells: Broadcast
     sizes: list[int]
@@ -225,7 +225,8 @@ def _probes(texts: DataFrame, wanted: _ShingleFilter, window_words: int) -> Data
                     base = words.offsets[row]
                     low = np.maximum(firsts[part] - reach, base)
                     high = np.minimum(firsts[part] + size + reach, words.offsets[row + 1])
-                    own = [hashes[part], firsts[part] - base, words.joined(low, high - low), low - base]
+                    context = words.joined(low, high - low)
+                    own = [hashes[part], firsts[part] - base, context, low - base]
                     yield pa.record_batch([*(column.take(row) for column in docs), *own], names)
 
     names = [column.split()[0] for column in PROBE_DDL.split(",")]
@@ -237,7 +238,8 @@ def _occurrences(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     start, length, size = F.col("position") - F.col("offset"), F.col("length"), F.col("size")
     length_bound = length <= F.col("n_words")
     position_bound = (start >= 0) & (start + length <= F.col("n_words"))
-    stretch = F.slice(F.split("context", " "), F.greatest(start - F.col("context_start"), F.lit(0)) + 1, length)
+    skipped = F.greatest(start - F.col("context_start"), F.lit(0))
+    stretch = F.slice(F.split("context", " "), skipped + 1, length)
 
     def shared_shingles(agreeing: Column) -> Column:
         places = F.sequence(F.lit(1), length - size + 1)
@@ -249,7 +251,8 @@ def _occurrences(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     return (
         balanced_join(candidates, prefixes, "shingle")
         .where(length_bound & position_bound & (overlap >= F.col("needs")))
-        .select("text_key", "n_words", "window", start.alias("start"), (start + length).alias("end"))
+        .withColumns({"start": start, "end": start + length})
+        .select("text_key", "n_words", "window", "start", "end")
     )
 
 

@@ -62,7 +62,7 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
                 main_text(html, wrapper and parsed(wrapper))
                 for html, wrapper in _values(rows, "html", "wrapper")
             ]
-            yield rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+            yield pa.record_batch({"page_id": rows["page_id"], "url": rows["url"], "text": texts})
 
     wrapped = balanced_join(_hosts_and_html(pages, "page_id", "url"), wrappers, "host", "left")
     return wrapped.mapInArrow(extract, pages.select("page_id", "url").schema.add("text", "string"))
@@ -99,7 +99,9 @@ def _merge_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _as_batches(wrappers: Iterable[tuple[tuple[str, int], Term]]) -> Iterator[pa.RecordBatch]:
-    rows = ({"host": host, "part": part, "wrapper": to_json(term)} for (host, part), term in wrappers)
+    rows = (
+        {"host": host, "part": part, "wrapper": to_json(term)} for (host, part), term in wrappers
+    )
     return (pa.RecordBatch.from_pylist(some) for some in batched(rows, ROWS_PER_BATCH))
 
 

@@ -68,7 +68,8 @@ def co_train(views: DataFrame, labels: DataFrame, how: CoTraining = CoTraining()
         models, left_out = {}, {}
         for view, parts in lessons.items():
             model, odds = logistic.fit(*map(np.concatenate, zip(*parts)), RIDGES[view])
-            models[view], left_out[view] = logistic.calibrate(model, odds[: len(truth)], truth, weights)
+            seed_odds = odds[: len(truth)]
+            models[view], left_out[view] = logistic.calibrate(model, seed_odds, truth, weights)
         return models, np.column_stack(list(left_out.values()))
 
     models, left_out = refit()

@@ -1,6 +1,6 @@
-"""Two descriptions of a document that share no feature: what its text says, and its page's metadata.
+"""Two views of a document that share no feature: what its text says, and its page's metadata.
 
-Both are short vectors of bytes, so a corpus is read once and the views are stored for all later use.
+Both are short vectors of bytes, so a corpus is read once and its views are stored for later use.
 """
 
 import zlib
@@ -50,7 +50,8 @@ def as_matrices(rows: pa.RecordBatch | pa.Table) -> dict[str, np.ndarray]:
     """Each view of some rows as a matrix of features from 0 to 1."""
     columns = {view: pa.table(rows)[view].combine_chunks() for view in WIDTHS}
     return {
-        view: text_bytes(columns[view])[0].reshape(-1, width) / 255 for view, width in WIDTHS.items()
+        view: text_bytes(column)[0].reshape(-1, WIDTHS[view]) / 255
+        for view, column in columns.items()
     }
 
 

@@ -83,7 +83,8 @@ def find_secrets(
         spans = [(kind, span) for kind, rule in enumerate(rules) for span in rule.spans(layer.text)]
         for kind, span in [(len(rules), layer.extent)] if layer.opaque else spans:
             start, end = layer.origin(*span)
-            found.setdefault((start, kind, -end), Secret(kinds[kind], start, end, layer.encodings()))
+            secret = Secret(kinds[kind], start, end, layer.encodings())
+            found.setdefault((start, kind, -end), secret)
     secrets, covered_to = [], dict.fromkeys(kinds, 0)
     for _, secret in sorted(found.items()):
         if secret.end > covered_to[secret.kind] or not secret.encodings:

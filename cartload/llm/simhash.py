@@ -94,7 +94,8 @@ def spanning_links(
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for values, groups in _whole_groups(batches):
             first = values[GrayIndex(values.view(np.uint64), groups).components(max_distance)]
-            yield pa.record_batch({"left": values[first != values], "right": first[first != values]})
+            linked = first != values
+            yield pa.record_batch({"left": values[linked], "right": first[linked]})
 
     return (
         stack([*settled, members])

@@ -38,7 +38,7 @@ class Training:
 
 @dataclass(frozen=True)
 class Bags:
-    """For text i, entries `offsets[i]` to `offsets[i + 1]`: vocabulary `rows` and their `shares`."""
+    """Vocabulary `rows` and their `shares`. Those of text i lie between offsets i and i + 1."""
 
     offsets: np.ndarray
     rows: np.ndarray
@@ -140,17 +140,19 @@ def text_counts(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.nda
 def train(
     vocabulary: Vocabulary, bags: Bags, labels: np.ndarray, weights: np.ndarray, how: Training
 ) -> SubwordModel:
-    """Fit embeddings and output layer jointly. Without any subword, only the labels' shares count."""
+    """Fit embeddings and output layer jointly. Without subwords, only the labels' shares count."""
     random = np.random.default_rng(how.seed)
     embeddings = np.zeros((len(vocabulary.keys), how.dimensions))
     # A telling word is a tiny share of a mean, so the output layer starts large.
     output = random.normal(0, 20, (how.dimensions, 2))
     bias = np.log(np.bincount(labels, weights, 2) + [2, 1])
-    model, parameters = SubwordModel(vocabulary, embeddings, output, bias), (embeddings, output, bias)
+    parameters = embeddings, output, bias
+    model = SubwordModel(vocabulary, *parameters)
     means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
     for step in range(1, how.steps + 1) if len(embeddings) else ():
         batch = random.integers(len(labels), size=how.batch_size)
-        gradients = model.gradients(bags.take(batch), labels[batch], weights[batch] / weights[batch].sum())
+        shares = weights[batch] / weights[batch].sum()
+        gradients = model.gradients(bags.take(batch), labels[batch], shares)
         lengths = np.linalg.norm(embeddings, axis=1, keepdims=True)
         gradients[0] += how.sparsity * embeddings / (lengths + 1e-9)
         rate = how.learning_rate * (1 - step / how.steps) * np.sqrt(1 - 0.99**step)

@@ -124,7 +124,7 @@ def tokens_at(positions: DataFrame, path: str) -> DataFrame:
         positions.select(position.cast("long"))
         .distinct()
         .withColumn("stretch", F.floor(position / STRETCH))
-        .join(segments.select("start", "n_tokens", F.explode(stretches).alias("stretch")), "stretch")
+        .join(segments.withColumn("stretch", F.explode(stretches)), "stretch")
         .where(position.between(F.col("start"), last))
         .groupBy("start")
         .agg(F.collect_list(position).alias("positions"))

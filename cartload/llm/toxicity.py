@@ -55,7 +55,7 @@ def fit_toxicity(
 
 
 def toxicity(text: Column | str, model: SubwordModel) -> Column:
-    """The probability that a whole text is toxic. Null and empty texts score as harmless words do."""
+    """The probability that a whole text is toxic. A null or empty one scores as harmless."""
     return map_texts(model.scores, text, "double")
 
 
@@ -81,10 +81,12 @@ def _telling_subwords(sample: DataFrame, size: int) -> Vocabulary:
             yield pa.record_batch([*counts], ["key", "texts", "positives"])
 
     def entropy(texts: Column, positives: Column) -> Column:
-        whole, yes, no = (n * F.log(F.greatest(n, F.lit(1))) for n in (texts, positives, texts - positives))
+        counts = texts, positives, texts - positives
+        whole, yes, no = (count * F.log(F.greatest(count, F.lit(1))) for count in counts)
         return whole - yes - no
 
-    all_texts, all_positives = map(F.lit, sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first())
+    sizes = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    all_texts, all_positives = map(F.lit, sizes)
     texts, positives = F.sum("texts"), F.sum("positives")
     split = entropy(texts, positives) + entropy(all_texts - texts, all_positives - positives)
     best = (

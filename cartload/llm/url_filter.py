@@ -104,7 +104,8 @@ def score_addresses(
     blocked = F.col("blocked")
     calibrates = F.pmod(F.xxhash64("address"), CALIBRATION_FOLDS) == 0
     distinct = addresses.groupBy("address").agg(F.max(blocked).alias("blocked"))
-    distinct = distinct.select("*", calibrates.alias("calibrates"), F.monotonically_increasing_id().alias("number"))
+    number = F.monotonically_increasing_id()
+    distinct = distinct.withColumns({"calibrates": calibrates, "number": number})
     distinct = materialize(distinct, "addresses")
 
     padded = F.concat(F.lit(START * max_order), "address", F.lit(END))

@@ -39,17 +39,20 @@ def prose(seed: int, words: int) -> str:
 
 
 def odd_documents(first_id: int = 1000) -> list[tuple]:
-    """Null, empty, blank, exotic and very long texts; and repeated rows, shared ids and null ids."""
-    texts = [None, "", " \t\n", "one", "Two WORDS", "İK ſ ß 😀\x00\u00a0e\u0301\x1c\x85", "x" * 70_000]
+    """Null, empty, blank, exotic and very long texts; repeated rows, shared ids and null ids."""
+    exotic = "İ\N{KELVIN SIGN} ſ ß 😀\x00 é\x1c\x85"
+    texts = [None, "", " \t\n", "one", "Two WORDS", exotic, "x" * 70_000]
     rows = list(enumerate([*texts, prose(1, 220_000)], first_id))
     twice, shared = (first_id + 20, prose(2, 40)), first_id + 21
-    return [*rows, twice, twice, (shared, prose(3, 40)), (shared, prose(4, 40)), (None, prose(5, 40))]
+    rows += [twice, twice, (shared, prose(3, 40)), (shared, prose(4, 40))]
+    return [*rows, (None, prose(5, 40))]
 
 
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
     """A data folder. Tables not named are empty, and columns that a row lacks are null."""
     for name, schema in SCHEMAS.items():
-        rows = [dict(zip(schema, row)) | dict.fromkeys(CLASHING, "extra") for row in tables.get(name, [])]
+        extras = dict.fromkeys(CLASHING, "extra")
+        rows = [dict(zip(schema, row)) | extras for row in tables.get(name, [])]
         columns = pa.schema(schema | dict.fromkeys(CLASHING, pa.string()))
         pq.write_table(pa.Table.from_pylist(rows, columns), folder / f"{name}.parquet")
     return str(folder)

@@ -44,8 +44,9 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, tmp_path_factory
     rows += odd_documents()
     odd_labels = [(None, 1, 1), (1000, None, None), (777_777, 0, 1), labels[1]]
     flipped = [(n, 1 - a, 1 - b) if is_held_out(n) else (n, a, b) for n, a, b in labels]
+    new_folder = tmp_path_factory.mktemp
     scores, misled = (
-        tuples(query(spark, write_tables(tmp_path_factory.mktemp("rude"), documents=rows, labels=given)))
+        tuples(query(spark, write_tables(new_folder("rude"), documents=rows, labels=given)))
         for given in (labels + odd_labels, flipped + odd_labels)
     )
     assert scores == misled
@@ -126,7 +127,7 @@ def test_each_view_teaches_the_other_what_no_label_shows(spark):
     for doc_id in range(1500):
         gap, source = kinds[doc_id % 2 if doc_id < 200 else doc_id % 5]
         words = prose(doc_id, rng.randint(20, 400)).split()
-        marked = [word + (gap if rng.random() < 0.1 or not n else " ") for n, word in enumerate(words)]
+        marked = [word + (gap if rng.random() < 0.1 else " ") for word in words] + [gap]
         rows.append((doc_id, "".join(marked), "xx", source))
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     views = materialize(document_views(docs), "views")

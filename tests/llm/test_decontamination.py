@@ -108,7 +108,8 @@ def test_texts_of_two_words_equal_brute_force(spark, tmp_path, min_containment):
 def test_the_prefix_is_the_shingle_that_is_rarest_in_the_corpus(spark):
     texts = spark.createDataFrame([("a b c x c d e",)] * 5 + [("b c d",)], "text string")
     windows = spark.createDataFrame([("a b c d e",)], "window string")
-    assert tuples(decontamination.window_prefixes(windows, texts, 1.0), "offset", "needs") == [(1, 3)]
+    prefixes = decontamination.window_prefixes(windows, texts, 1.0)
+    assert tuples(prefixes, "offset", "needs") == [(1, 3)]
 
 
 def test_the_query_matches_its_sql(spark, sample_dir):

@@ -1,4 +1,4 @@
-"""Wrappers accept every page they were inferred from, and yield just the articles. Pages are made up."""
+"""Wrappers accept the made-up pages they were inferred from, and yield just the articles."""
 
 import html
 import random
@@ -23,7 +23,8 @@ LAYOUTS = {
         "<header><h1><a href=/>Site</a></h1></header><nav>{menu}</nav>"
         "<div class=cookie-notice>{aside}</div><main><article><header><h1>{title}</h1></header>"
         "{body}<div class='ad slot'>{aside}</div><form><p>Subscribe<input></form></article>"
-        "<section id=comments>{comments}</section></main><aside><p>{aside}</aside><footer>Bye</footer>"
+        "<section id=comments>{comments}</section></main>"
+        "<aside><p>{aside}</aside><footer>Bye</footer>"
     ),
     "coded": (
         "<div class=xa><ul>{menu}</ul></div><div class=xb><div class=xc><h1>{title}</h1>{body}"
@@ -31,7 +32,8 @@ LAYOUTS = {
         "<div class=xf><p>{aside}</div><div class=xg>" + "All rights reserved. " * 200 + "</div>"
     ),
     "bare": (
-        "<div><ul>{menu}</ul></div><h1>{title}</h1><div>{body}</div><div><p>{aside}</div><div>Bye</div>"
+        "<div><ul>{menu}</ul></div><h1>{title}</h1><div>{body}</div>"
+        "<div><p>{aside}</div><div>Bye</div>"
     ),
     "table": (
         "<form><table><tr><td><ul>{menu}</ul><td><h1>{title}</h1>{body}<td>{aside}</table></form>"
@@ -123,7 +125,7 @@ def test_a_wrapper_accepts_its_pages_and_matching_loses_no_block(pages):
         ("<p>a &amp;amp; <b>b</b>c&nbsp;\n d&#233;&#x1F600;<p><i>e<br>f", "a &amp; bc dé😀\ne f"),
         ('<title>T</title><script>"</p><p>x"</script><!-- <p>y --><STYLE>z</STYLE><P>ok', "ok"),
         ("<p title='a > b'>1 < 2 <span hidden>no<span>ne</span>!</span>&am</p></div>", "1 < 2 &am"),
-        ("<article><p>a<ul><li>b<li>c</ul><table><tr><td>d<td>e</table></article>", "a\nb\nc\nd\ne"),
+        ("<article><p>a<ul><li>b<li>c</ul><table><tr><td>d<td>e</table>", "a\nb\nc\nd\ne"),
         ("<article></article><div>elsewhere</div>", ""),
         ("<nav>only a menu</nav>", ""),
         ("just text <a href='never closed", "just text"),
@@ -142,7 +144,8 @@ def test_copies_of_one_page_are_not_mistaken_for_template():
 
 def test_a_short_article_beats_a_long_sidebar_only_with_the_hosts_wrapper():
     wrapper = wrapper_of(*(made_up_page("coded", seed)[0] for seed in range(10)))
-    page = LAYOUTS["coded"].format(title="Hi", body="<p>Brief", menu="", comments="", aside="x " * 90)
+    parts = {"title": "Hi", "body": "<p>Brief", "menu": "", "comments": "", "aside": "x " * 90}
+    page = LAYOUTS["coded"].format(**parts)
     assert main_text(page, wrapper) == "Hi\nBrief" != main_text(page)
 
 

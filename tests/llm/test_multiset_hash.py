@@ -63,11 +63,12 @@ def test_order_is_ignored_repeats_count_and_edits_are_incremental(spark):
 
 def test_likeness_follows_the_share_of_common_paragraphs(spark):
     shares = [0, 25, 50, 75, 100]
-    rows = [(share / 100, lines(range(100)), lines(range(100 - share, 200 - share))) for share in shares]
+    rows = [(n / 100, lines(range(100)), lines(range(100 - n, 200 - n))) for n in shares]
     rows += [(1.0, None, ""), (0.0, None, "text")]
     pairs = spark.createDataFrame(rows, "vectors double, text string, fingerprint string")
     compared = hashing.compare_texts(pairs, "text", {"other": "fingerprint"})
     assert compared.columns == ["vectors", "text", "fingerprint", "other_fingerprint", "near_other"]
     for row in compared.collect():
         assert 0 <= row.near_other == pytest.approx(row.vectors, abs=0.2)
-        assert (row.near_other == 1) == (row.fingerprint == row.other_fingerprint) == (row.vectors == 1)
+        assert (row.near_other == 1) == (row.fingerprint == row.other_fingerprint)
+        assert (row.near_other == 1) == (row.vectors == 1)

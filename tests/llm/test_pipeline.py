@@ -1,4 +1,4 @@
-"""Each stage of the pipeline acts on its planted cases alone. Insults and credentials are made up."""
+"""Each stage acts on its planted cases alone. Insults and credentials are made up for the tests."""
 
 import base64
 from collections import Counter
@@ -67,7 +67,8 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     }
 
     texts = tuples(docs, "doc_id", "text")
-    assert set(texts) - set(rows) == {(205, f"{prose(904, 50)} token=[REDACTED] and cGFzc3dvcmQ9[REDACTED]=")}
+    redacted = f"{prose(904, 50)} token=[REDACTED] and cGFzc3dvcmQ9[REDACTED]="
+    assert set(texts) - set(rows) == {(205, redacted)}
     pieces = corpus_pipeline.run(spark, folder).collect()
     wanted = [np.array(plain_ids("word_bpe_49k.json", text, 0), "<u4") for _, text in texts]
     cut = [ids[at : at + 2048].tobytes() for ids in wanted for at in range(0, len(ids), 2048)]

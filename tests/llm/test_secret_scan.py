@@ -21,7 +21,10 @@ from tests.comparison import assert_same_rows, records
 from tests.llm.corpora import odd_documents, write_tables
 
 KEY = "AKIA" + "MADEUP00FORTESTS"
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = re.compile(
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+    re.IGNORECASE | re.ASCII,
+)
 
 WRAPPINGS = {
     "url": lambda data: "".join(f"%{byte:02X}" for byte in data).encode(),
@@ -40,11 +43,11 @@ WRAPPINGS = {
 
 def plain_spans(text):
     found = [
-        *((m.start(2), 0, "assign", m.end(2), 6) for m in re.finditer(ASSIGNMENT, text, re.I | re.A)),
+        *((m.start(2), 0, "assign", m.end(2), 6) for m in ASSIGNMENT.finditer(text)),
         *((m.start(), 1, "access", m.end(), 20) for m in re.finditer("AKIA[A-Z0-9]+", text)),
         *((m.start(), 2, "hex", m.end(), 24) for m in re.finditer("[0-9a-f]+", text)),
     ]
-    return [(kind, start, end) for start, _, kind, end, least in sorted(found) if end - start >= least]
+    return [(kind, at, end) for at, _, kind, end, least in sorted(found) if end - at >= least]
 
 
 @given(st.lists(st.sampled_from(sorted(WRAPPINGS)), min_size=1, max_size=4))
@@ -53,7 +56,8 @@ def test_a_key_is_found_under_any_layers_and_located_within_them(layers):
     payload = f"id {KEY}!".encode()
     for name in layers:
         payload = WRAPPINGS[name](payload)
-    (secret,) = [one for one in find_secrets(f"né 😀 {payload.decode()} end") if one.kind == "access"]
+    found = find_secrets(f"né 😀 {payload.decode()} end")
+    (secret,) = [one for one in found if one.kind == "access"]
     assert 5 <= secret.start < secret.end <= 5 + len(payload)
     assert len(secret.encodings) >= len(layers)
 
@@ -83,7 +87,8 @@ def test_there_is_no_depth_limit():
 
 def test_a_cycle_of_decodings_ends():
     def rotations(layer, room):
-        yield Layer(codecs.encode(layer.text.strip(), "rot13"), layer, "rot13", (0, len(layer.text)))
+        rotated = codecs.encode(layer.text.strip(), "rot13")
+        yield Layer(rotated, layer, "rot13", (0, len(layer.text)))
 
     assert [layer.text for layer in unwrap(" abc", decoders=(rotations,))] == [" abc", "nop", "abc"]
 

@@ -60,7 +60,7 @@ def test_the_index_finds_every_link_inside_a_group_once(distance):
     values = clustered(distance, 1500)
     groups = np.arange(len(values)) % 7 // 3
     index = GrayIndex(values, groups)
-    found = [sorted(pair) for batch in index.links(distance) for pair in np.transpose(batch).tolist()]
+    found = [sorted(pair) for left, right in index.links(distance) for pair in zip(left, right)]
     wanted = [[a, b] for a, b in all_links(values, distance) if groups[a] == groups[b]]
     assert sorted(found) == wanted
     lowest = {node: min(group) for group in classes(range(len(values)), wanted) for node in group}
@@ -89,7 +89,8 @@ def test_components_span_long_chains_and_hubs(spark):
     chain = random.Random(0).sample(range(-100, 100), 200)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 700)), (5000, 5000)]
     found = connected_components(spark.createDataFrame(links * 2, "left long, right long"))
-    wanted = [(node, -100) for node in range(-99, 100)] + [(n, 500) for n in [*range(501, 700), 999]]
+    wanted = [(node, -100) for node in range(-99, 100)]
+    wanted += [(node, 500) for node in [*range(501, 700), 999]]
     assert tuples(found) == wanted
 
 

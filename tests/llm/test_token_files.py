@@ -23,7 +23,8 @@ from tests.llm.corpora import odd_documents, plain_ids, prose, write_tables
 
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
 
-FRAGMENTS = [*"ab Z9  \n\t.,'-_<=é×÷Σσςİя你😀\u0301\u0338\u00a0\u2003\x85\x00", "'s", "'ll", "<|endoftext|>"]
+CHARACTERS = "ab Z9  \n\t.,'-_<=é×÷Σσςİя你😀̸́  \x85\x00"
+FRAGMENTS = [*CHARACTERS, "'s", "'ll", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1)
 VALUES = st.lists(st.integers(0, 32).flatmap(lambda bits: st.integers(0, 2**bits - 1)))
 
@@ -86,7 +87,7 @@ def test_access_reads_no_block_but_its_own():
 
 
 def test_documents_and_single_tokens_come_back_from_many_shards(spark, tmp_path):
-    rows = [*odd_documents(), *((number * 7 % 300 - 9, prose(number, number)) for number in range(300))]
+    rows = [*odd_documents(), *((n * 7 % 300 - 9, prose(n, n)) for n in range(300))]
     folder, path = write_tables(tmp_path, documents=rows), str(tmp_path / "tokens")
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         summary = queries.addressable_tokens(spark, folder, path).orderBy("start").collect()
@@ -97,14 +98,16 @@ def test_documents_and_single_tokens_come_back_from_many_shards(spark, tmp_path)
     assert spark.read.parquet(f"{path}/shards").count() > 4
     wanted = [(doc_id, plain_ids(BYTE_BPE, text, 2)) for doc_id, text in rows]
     assert sorted(documents, key=str) == sorted(wanted, key=str)
-    assert [row.doc_id for row in stored] == [None, *sorted(row[0] for row in rows if row[0] is not None)]
+    named = sorted(doc_id for doc_id, _ in rows if doc_id is not None)
+    assert [row.doc_id for row in stored] == [None, *named]
     start = 0
     for row, (doc_id, ids) in zip(summary, documents, strict=True):
         assert tuple(row) == (doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4")))
         start += len(ids)
 
     inside = sorted({*range(0, len(stream), 997), *(row.start for row in stored), len(stream) - 1})
-    asked = spark.createDataFrame([(p,) for p in [*inside, 0, -1, len(stream), None]], "position long")
+    positions = [*inside, 0, -1, len(stream), None]
+    asked = spark.createDataFrame([(position,) for position in positions], "position long")
     assert tuples(token_files.tokens_at(asked, path)) == [(p, stream[p]) for p in inside]
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         queries.addressable_tokens(spark, folder, path)

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from statistics import fmean
 
 import pytest
 
@@ -49,12 +50,12 @@ def language_model(addresses):
                 chance = (seen[character] + len(seen) * chance) / (seen.total() + len(seen))
         return math.log(chance)
 
-    return lambda address: sum(log_probability(*step) for step in steps(address)) / (len(address) + 1)
+    return lambda address: fmean(log_probability(*step) for step in steps(address))
 
 
 def made_up_addresses(count):
     rng = random.Random(0)
-    parts = {True: ["casino", "bets", "pills", "x-win"], False: ["news", "library", "school", "town"]}
+    parts = {True: "casino bets pills x-win".split(), False: "news library school town".split()}
     for number in range(count):
         blocked = rng.random() < 0.3
         yield f"{'-'.join(rng.choices(parts[blocked], k=2))}.test/{number}😀", blocked
@@ -77,13 +78,15 @@ def test_scores_equal_plain_models_and_carry_over_to_unlabelled_addresses(spark)
     truth = dict(made_up_addresses(600))
     labels = {address: blocked for address, blocked in list(truth.items())[:400]}
     rows = [(address, labels.get(address)) for address in truth] + [*labels.items()][:1] * 300
-    scored = score_addresses(spark.createDataFrame(rows, "address string, blocked boolean")).collect()
+    addresses = spark.createDataFrame(rows, "address string, blocked boolean")
+    scored = score_addresses(addresses).collect()
 
     allowed, blocked = (language_model(a for a in labels if labels[a] == kind) for kind in (0, 1))
     wanted = {address: blocked(address) - allowed(address) for address in truth}
     assert {row.address: row.log_ratio for row in scored} == pytest.approx(wanted)
-    errors = [abs(row.block_probability - truth[row.address]) for row in scored if row.address not in labels]
-    assert max(errors) < 0.5 and sum(errors) / len(errors) < 0.06
+    unlabelled = [row for row in scored if row.address not in labels]
+    errors = [abs(row.block_probability - truth[row.address]) for row in unlabelled]
+    assert max(errors) < 0.5 and fmean(errors) < 0.06
 
 
 def test_calibration_recovers_a_known_sigmoid_and_survives_separable_scores():
