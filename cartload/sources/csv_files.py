@@ -1,13 +1,18 @@
-"""CSV files with a header, read and written without splitting or altering any record."""
+"""CSV files with a header, read in parallel and written without splitting or altering any record.
+
+At every file size, a record ends at a line feed outside quotes. A carriage return before it is
+dropped if the header has one too; any other is part of a value. Files are read as splittable text.
+Whether a split starts inside quotes follows from the number of quotes in the splits before it.
+"""
 
 import csv
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from cartload.errors import InvalidSourceError
-from cartload.sources import files
+from cartload.sources.record_numbers import SPLIT, number_records
 
 # Quotes are doubled inside quoted fields, no other character escapes anything, and white space
 # around a value belongs to it.
@@ -19,32 +24,37 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
-
-# A file up to this size is read by one task; a larger one is worth splitting.
-SPLIT_ABOVE_BYTES = 256 * 1024 * 1024
+FIELD_AND_COMMA = r'\G("(?:[^"]++|"")*+"|(?:[^",\n][^,\n]*+)?),'
 
 
 def read_csv(
-    spark: SparkSession, path: str, declared: str, split_above: int = SPLIT_ABOVE_BYTES
+    spark: SparkSession, path: str, declared: str, number_as: str | None = None
 ) -> DataFrame:
     """The columns that the header names, in any order: typed as `declared`, or else as text.
 
-    Types are never inferred. A malformed record, or a part whose header differs from the first
-    one's, fails the read instead of shifting values into the wrong columns.
+    Types are never inferred, and an empty field is null. A malformed record, or a part whose header
+    differs from the first one's, fails the read instead of shifting values into the wrong columns.
+    If the files lack the column `number_as`, it is added with each record's place, from 1.
     """
-    lines = spark.read.text(path, lineSep="\n")
-    first_line = lines.first()
+    text = spark.read.text(path, lineSep="\n")
+    first_line = text.where(F.col("_metadata.file_block_start") == 0).first()
     if first_line is None:
         raise InvalidSourceError(f"{path} has no header")
-    header = first_line.value.removeprefix("\N{BYTE ORDER MARK}")
-    types = {field.name: field.dataType for field in StructType.fromDDL(declared)}
-    names = next(csv.reader([header]))
-    schema = StructType([StructField(name, types.get(name, StringType())) for name in names])
-    reader = spark.read.schema(schema).options(**DIALECT, enforceSchema=False, mode="FAILFAST")
-    if _has_file_above(spark, path, split_above) and _has_one_record_per_line(lines):
-        return reader.csv(path)
-    # Left to guess the line ending, the parser would rewrite line breaks inside quoted fields.
-    return reader.csv(path, multiLine=True, lineSep="\r\n" if header.endswith("\r") else "\n")
+    header = first_line.value
+    lines = text.select(
+        "value",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_split_start"),
+    )
+    if _has_only_whole_records(lines, header):
+        records = lines.where(~F.col("value").isin(header, _line_end(header)))
+        records = records.withColumn("_counter", F.monotonically_increasing_id())
+    else:
+        records = _rejoined(lines, header)
+    rows = _parsed(records, header, StructType.fromDDL(declared))
+    if number_as and number_as not in rows.columns:
+        return number_records(rows, number_as)
+    return rows.drop(*SPLIT, "_counter")
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
@@ -52,13 +62,96 @@ def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
     rows.write.mode(mode).options(**DIALECT).csv(path)
 
 
-def _has_file_above(spark: SparkSession, path: str, size: int) -> bool:
-    if files.size_in_bytes(spark, path) <= size:
-        return False
-    return not files.listing(spark, path).where(F.col("length") > size).isEmpty()
+def _has_only_whole_records(lines: DataFrame, header: str) -> bool:
+    """Check all headers and quotes, and say whether each line that is no header is one record."""
+    is_header = F.col("value") == header
+    splits = (
+        lines.withColumn("line", F.monotonically_increasing_id())
+        .groupBy(*SPLIT)
+        .agg(
+            (F.min(F.when(is_header, F.col("line"))) == F.min("line")).alias("headed"),
+            F.count_if(is_header).alias("headers"),
+            F.sum(_toggles()).alias("toggles"),
+        )
+    )
+    parts = splits.groupBy("_file").agg(
+        (F.count_if(F.col("headed") & (F.col("_split_start") == 0)) == 0).alias("misheaded"),
+        (F.sum("toggles") % 2 == 1).alias("left_open"),
+        ((F.sum("toggles") > 0) | (F.sum("headers") > 1)).alias("needs_order"),
+    )
+    misheaded, left_open, needs_order = parts.agg(
+        *(F.min(F.when(F.col(fault), F.col("_file"))) for fault in ("misheaded", "left_open")),
+        F.max("needs_order"),
+    ).first()
+    if misheaded:
+        raise InvalidSourceError(f"in {misheaded} the header does not conform to {header!r}")
+    if left_open:
+        raise InvalidSourceError(f"{left_open} has a quote that is never closed")
+    return not needs_order
+
+
+def _rejoined(lines: DataFrame, header: str) -> DataFrame:
+    """The records, each with the split in which it starts and its place there as `_counter`."""
+    earlier_splits = Window.partitionBy("_file").orderBy("_split_start")
+    carried = (
+        lines.groupBy(*SPLIT)
+        .agg(F.sum(_toggles()).alias("own"))
+        .select(*SPLIT, (F.sum("own").over(earlier_splits) - F.col("own")).alias("carried"))
+    )
+    in_split = Window.partitionBy(*SPLIT).orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    toggles, before = F.col("toggles"), F.col("before")
+    is_header = (F.col("_split_start") == 0) & (F.col("place") == 1)
+    starts = (before % 2 == 0) & ~is_header & (F.col("value") != _line_end(header))
+    placed = (
+        lines.withColumns({"line": F.monotonically_increasing_id(), "toggles": _toggles()})
+        .join(carried, SPLIT)
+        .withColumn("before", F.col("carried") + F.sum(toggles).over(in_split) - toggles)
+        .withColumn("place", F.row_number().over(in_split))
+        .withColumn("_counter", F.count_if(starts).over(in_split))
+    )
+    pieces = F.sort_array(F.collect_list(F.struct("_split_start", "place", "_counter", "value")))
+    long_records = (
+        placed.where((toggles == 1) | (before % 2 == 1))
+        .groupBy("_file", F.shiftright(before, 1))
+        .agg(pieces[0].alias("first"), F.array_join(pieces["value"], "\n").alias("value"))
+        .select("value", "_file", "first._split_start", "first._counter")
+    )
+    return long_records.union(placed.where(starts & (toggles == 0)).select(*long_records.columns))
+
+
+def _parsed(records: DataFrame, header: str, declared: StructType) -> DataFrame:
+    names, record = next(csv.reader([header])), F.col("value")
+    types = {field.name: field.dataType for field in declared}
+    malformed = F.raise_error(
+        F.format_string("malformed record in %s: %s", "_file", F.left(record, F.lit(200)))
+    )
+
+    def column(place: int, name: str) -> Column:
+        field = F.col("fields")[place]
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        unquoted = F.when(field.startswith('"'), inner).otherwise(field)
+        text = F.when(~field.isin("", '""'), unquoted)
+        if types.get(name, StringType()) == StringType():
+            return text.alias(name)
+        typed = F.coalesce(text.try_cast(types[name]), F.when(text.isNotNull(), malformed))
+        return typed.alias(name)
+
+    if _line_end(header):
+        records = records.withColumn("value", F.regexp_replace(record, r"\r\z", ""))
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(FIELD_AND_COMMA), 1)
+    fields = F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+    is_whole = (F.size("fields") == len(names)) & (F.array_join("fields", ",") == record)
+    return (
+        records.withColumn("fields", fields)
+        .withColumn("fields", F.when(is_whole, F.col("fields")).otherwise(malformed))
+        .select(*(column(place, name) for place, name in enumerate(names)), *SPLIT, "_counter")
+    )
+
+
+def _toggles() -> Column:
+    """1 if a line opens or closes a quoted field that runs over its end, and otherwise 0."""
+    return (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2
 
 
-def _has_one_record_per_line(lines: DataFrame) -> bool:
-    """Whether no line leaves a quote open, so that the file may be split at any line break."""
-    quotes = F.regexp_count("value", F.lit('"'))
-    return lines.where(quotes % 2 == 1).isEmpty()
+def _line_end(header: str) -> str:
+    return "\r" if header.endswith("\r") else ""

@@ -10,12 +10,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartload.errors import MissingDataError
+from cartload.errors import InvalidSourceError, MissingDataError
 from cartload.session import run_together
 from cartload.sources import files
 from cartload.sources.csv_files import read_csv, write_csv
 from cartload.sources.inputs import EXPORTS, FEED_SCHEMAS, ROW_NO
-from cartload.sources.record_numbers import number_records
 
 
 def csv_path(folder: str, name: str) -> str:
@@ -36,15 +35,20 @@ def locate(spark: SparkSession, folder: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """An export or feed. Parquet is read by its declared schema, without opening any file yet."""
+    """A feed by its declared schema, or an export with the columns that its files really have.
+
+    An export that lacks a required column is refused by name, in Parquet as in CSV, since the
+    column would otherwise be taken for empty and its amounts for zero.
+    """
     path = locate(spark, folder, name)
     if name in FEED_SCHEMAS:
         return spark.read.schema(FEED_SCHEMAS[name]).parquet(path)
-    if path.endswith(".csv"):
-        return _read_as_it_is(spark, name, path)
-    # A column that the files lack reads as null, and without `row_no` no record is the first.
+    records = _read_as_it_is(spark, name, path)
+    present = records.columns
+    if lacking := [field for field in EXPORTS[name].required if field not in present]:
+        raise InvalidSourceError(f"{path} lacks the columns {', '.join(lacking)}")
     place = F.coalesce(ROW_NO, F.raise_error(f"{path} has records without a {ROW_NO}"))
-    return spark.read.schema(EXPORTS[name].schema).parquet(path).withColumn(ROW_NO, place)
+    return records.withColumn(ROW_NO, place)
 
 
 def read_exports(
@@ -57,6 +61,12 @@ def read_exports(
     return run_together(spark, reads)
 
 
+def signature(spark: SparkSession, folder: str, names: Iterable[str]) -> str:
+    """A digest of the names, sizes and times of some inputs' files, which changes if they do."""
+    listing = files.listing(spark, *(locate(spark, folder, name) for name in names))
+    return str(listing.agg(F.bit_xor(F.xxhash64(*listing.columns))).first()[0])
+
+
 def write_csv_exports(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
     """Lay tables down as a data folder of CSV exports. An existing export is never replaced."""
     writes = {name: partial(write_csv, tables[name], csv_path(folder, name)) for name in tables}
@@ -67,5 +77,4 @@ def _read_as_it_is(spark: SparkSession, name: str, path: str) -> DataFrame:
     """An export with the columns in its files. CSV records without a `row_no` are given one."""
     if not path.endswith(".csv"):
         return spark.read.parquet(path)
-    records = read_csv(spark, path, EXPORTS[name].schema)
-    return records if ROW_NO in records.columns else number_records(records)
+    return read_csv(spark, path, EXPORTS[name].schema, number_as=ROW_NO)

@@ -3,27 +3,18 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartload.sources.inputs import ROW_NO
 from cartload.sources.scratch import materialize
 
 SPLIT = ["_file", "_split_start"]
 
 
-def number_records(scan: DataFrame) -> DataFrame:
-    """Put `row_no` first, counting from 1 through the files in the order of their names.
+def number_records(records: DataFrame, name: str) -> DataFrame:
+    """Put the column `name` first, counting from 1 through the files in the order of their names.
 
-    Each task counts the records of its own splits. Only those counts, one row per split, are
-    put in order; the records themselves are never sorted.
+    Each record has its `SPLIT`, and a `_counter` that is consecutive there. Only the splits' counts
+    are put in order; the records themselves are never sorted.
     """
-    counted = materialize(
-        scan.select(
-            "*",
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_split_start"),
-            F.monotonically_increasing_id().alias("_counter"),
-        ),
-        "numbered-records",
-    )
+    counted = materialize(records, "numbered-records")
     records_so_far = F.sum("_records").over(Window.orderBy(*SPLIT))
     shifts = (
         counted.groupBy(*SPLIT)
@@ -32,6 +23,6 @@ def number_records(scan: DataFrame) -> DataFrame:
     )
     return (
         counted.join(materialize(shifts, "split-shifts"), SPLIT)
-        .select((F.col("_counter") + F.col("_shift")).alias(ROW_NO), "*")
+        .select((F.col("_counter") + F.col("_shift")).alias(name), "*")
         .drop(*SPLIT, "_counter", "_shift")
     )

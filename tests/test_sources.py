@@ -9,16 +9,18 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cartload.errors import IntegrityError, InvalidSourceError, MissingDataError
+from cartload.plans.catalog import named_queries
 from cartload.session import overridden, run_together
 from cartload.sources import database, scratch
 from cartload.sources.csv_files import read_csv, write_csv
 from cartload.sources.database import Database
 from cartload.sources.datasets import SALES_BY_MONTH, register_stored
 from cartload.sources.folders import read_exports, read_input
-from cartload.sources.record_numbers import number_records
-from tests.comparison import tuples
+from tests.comparison import records, tuples
+from tests.shops import as_table, line, write_shop
 
 TRICKY = ",\"'\\\r\n\t #aN\0\x85\xe9\N{LINE SEPARATOR}\N{BYTE ORDER MARK}\N{GRINNING FACE}"
 
@@ -43,7 +45,7 @@ def test_any_text_survives_a_trip_through_csv(spark, tmp_path):
 def test_a_foreign_file_is_read_by_header_and_numbered(spark, tmp_path, line_end):
     records = [("one\r\ntwo", "5", "x"), ('a "b",\nc', "007", None)]
     write_file(tmp_path / "reviews.csv", [("message", "score", "ex.tra"), *records], line_end)
-    read = read_input(spark, str(tmp_path), "reviews")
+    read = read_exports(spark, str(tmp_path), ["reviews"])["reviews"]
     assert read.columns == ["row_no", "message", "score", "ex.tra"]
     assert tuples(read) == [(1, *records[0]), (2, *records[1])]
 
@@ -52,16 +54,36 @@ def test_records_keep_their_order_across_splits_and_files(spark, tmp_path):
     for name, places in (("b.csv", range(3001, 9001)), ("a.csv", range(1, 3001))):
         write_file(tmp_path / name, [["place"], *([place] for place in places)])
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        scan = read_csv(spark, str(tmp_path), "place int", split_above=1000)
-        assert scan.rdd.getNumPartitions() > 2
-        assert tuples(number_records(scan)) == [(place, place) for place in range(1, 9001)]
+        assert read_csv(spark, str(tmp_path), "place int").rdd.getNumPartitions() > 2
+        numbered = read_csv(spark, str(tmp_path), "place int", number_as="row_no")
+        assert tuples(numbered) == [(place, place) for place in range(1, 9001)]
 
 
-def test_a_large_file_with_quoted_line_breaks_is_not_split(spark, tmp_path):
-    path = write_file(tmp_path / "r.csv", [["message"], *(["one\ntwo"] for _ in range(2000))])
-    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        scan = read_csv(spark, path, "message string", split_above=1000)
-        assert tuples(scan) == [("one\ntwo",)] * 2000
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("split_size", ["4096", "128m"])
+def test_quoted_line_breaks_give_the_same_records_however_a_file_is_split(
+    spark, tmp_path, line_end, split_size
+):
+    messages = ["one\ntwo", "good\rvery, good", 'a\r\n"b"\n\n', "message", '"', "end\r"] * 400
+    messages[777] = "longer than several splits\n" * 600
+    records = [(message, "score") for message in messages]
+    path = write_file(tmp_path / "r.csv", [("message", "score"), *records], line_end)
+    settings = {
+        "spark.sql.files.maxPartitionBytes": split_size,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with overridden(spark, settings):
+        tasks = read_csv(spark, path, "message string").groupBy(F.spark_partition_id()).count()
+        assert split_size == "128m" or max(tuples(tasks, "count")) < (len(records) / 2,)
+        numbered = tuples(read_csv(spark, path, "message string", number_as="row_no"))
+    assert numbered == [(place, *record) for place, record in enumerate(records, 1)]
+
+
+@pytest.mark.parametrize("record", ["1,2,3", "1", '"1"x,2', "x,2", '1,5" a\n2,7" b', '1,"open'])
+def test_a_malformed_record_fails_the_read(spark, tmp_path, record):
+    (tmp_path / "bad.csv").write_text(f"number,text\n{record}\n")
+    with pytest.raises(Exception, match="malformed record in .*bad.csv|bad.csv has a quote"):
+        read_csv(spark, str(tmp_path / "bad.csv"), "number int").collect()
 
 
 def test_parts_with_different_headers_are_refused(spark, tmp_path):
@@ -82,9 +104,31 @@ def test_a_missing_export_is_named(spark, tmp_path):
 
 
 def test_a_parquet_export_must_say_which_record_came_first(spark, tmp_path):
-    pq.write_table(pa.table({"seller_id": ["s"]}), tmp_path / "raw_sellers.parquet")
+    unnumbered = as_table("sellers", [{"seller_id": "s", "row_no": None}])
+    pq.write_table(unnumbered, tmp_path / "raw_sellers.parquet")
     with pytest.raises(Exception, match="records without a row_no"):
         read_input(spark, str(tmp_path), "sellers").collect()
+    pq.write_table(unnumbered.drop_columns("row_no"), tmp_path / "raw_sellers.parquet")
+    with pytest.raises(InvalidSourceError, match="lacks the columns row_no"):
+        read_input(spark, str(tmp_path), "sellers")
+
+
+@pytest.mark.parametrize("name", ["build_marts", "top_products", "stream_daily_sales"])
+def test_an_export_without_prices_is_refused_by_name(spark, tmp_path, name):
+    folder = write_shop(tmp_path)
+    lines = as_table("order_items", [line("o", 1, "p", "10", "2")]).drop_columns("price")
+    pq.write_table(lines, tmp_path / "raw_order_items.parquet")
+    with pytest.raises(InvalidSourceError, match="raw_order_items.parquet lacks the columns price"):
+        named_queries()[name](spark, folder)
+
+
+def test_an_absent_measure_is_skipped_in_parquet_as_in_csv(spark, tmp_path):
+    products = as_table("products", [{"product_id": "p"}]).drop_columns("product_weight_g")
+    write_file(tmp_path / "products.csv", [products.column_names, products.to_pylist()[0].values()])
+    from_csv = records(named_queries()["clean_products"](spark, str(tmp_path)))
+    pq.write_table(products, tmp_path / "raw_products.parquet")
+    assert records(named_queries()["clean_products"](spark, str(tmp_path))) == from_csv
+    assert "product_weight_g" not in from_csv[0]
 
 
 def months(spark, *labels):
