@@ -1,15 +1,16 @@
 """Communities by the Louvain method (Blondel et al., 2008), with every level run as joins.
 
-On each level, nodes move to the neighbouring community that raises modularity most, and the
-communities then become the nodes of the next level. Finally the original nodes may move once more,
-between the finished communities.
+On each level, nodes move to the neighbouring community that raises modularity most, for as long as
+a sweep over all of them raises it. The communities then become the nodes of the next level, until
+a level adds nothing. Finally the original nodes settle once more, between the finished communities.
 
 Neighbours that move at the same moment would chase each other, so the nodes take turns in two
 halves: the graph's two sides, or on merged levels two halves drawn from the node numbers. All
 draws are hashes of those numbers, so the same graph always gives the same division.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import count, repeat
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -23,12 +24,6 @@ from cartload.operators.joins import balanced_join, stack
 from cartload.operators.ranking import top_per_group
 from cartload.sources.scratch import materialize
 
-# How often each node may move on a level.
-SWEEPS = 2
-
-# A level that adds less than this share to the modularity is the last.
-LEAST_RELATIVE_GAIN = 0.03
-
 # Says of a node number whether that node may move now.
 Turn = Callable[[Column], Column]
 
@@ -82,21 +77,16 @@ def louvain(graph: Bipartite, max_levels: int = 10) -> DataFrame:
     if not total_degree:
         return _alone(level.nodes).select("node", "community")
 
-    sides = [lambda node: node > left_nodes, lambda node: node <= left_nodes] * SWEEPS
-    divisions, modularity = [], float("-inf")
+    sides = repeat([lambda node: node > left_nodes, lambda node: node <= left_nodes])
+    divisions = []
     for depth in range(max_levels):
-        turns = _drawn_halves(depth) if depth else sides
-        members = _settle(level.links, _alone(level.nodes), turns, total_degree)
-        merged = _merge(level.links, members)
-        reached = _modularity(merged, total_degree)
-        gain = reached - modularity
-        if gain < 0:
-            # Simultaneous moves undid each other; the next level draws other halves.
-            continue
+        alone = _alone(level.nodes)
+        sweeps = _drawn_halves(depth) if depth else sides
+        members = _settle(level.links, alone, sweeps, total_degree)
         divisions.append(members.select("node", "community"))
-        level, modularity = merged, reached
-        if gain <= LEAST_RELATIVE_GAIN * abs(modularity):
+        if members is alone:
             break
+        level = _merge(level.links, members)
 
     members = _with_volumes(original.nodes.join(_compose(divisions), "node"))
     return _settle(original.links, members, sides, total_degree).select("node", "community")
@@ -122,21 +112,26 @@ def _with_volumes(members: DataFrame) -> DataFrame:
     return balanced_join(members, volumes, "community", "left")
 
 
-def _drawn_halves(depth: int) -> list[Turn]:
+def _drawn_halves(depth: int) -> Iterator[list[Turn]]:
     def half(sweep: int, lower: bool) -> Turn:
         return lambda node: (draw(node, F.lit(depth), seed=sweep) < 0.5) == lower
 
-    return [half(sweep, lower) for sweep in range(SWEEPS) for lower in (True, False)]
+    return ([half(sweep, True), half(sweep, False)] for sweep in count())
 
 
 def _settle(
-    links: DataFrame, members: DataFrame, turns: list[Turn], total_degree: int
+    links: DataFrame, members: DataFrame, sweeps: Iterator[list[Turn]], total_degree: int
 ) -> DataFrame:
-    """The members (node, degree, community, volume) after the nodes have taken these turns."""
-    for number, turn in enumerate(turns):
-        wishes = materialize(_wishes(links, members, turn, total_degree), "louvain-wishes")
-        members = _with_volumes(_admit(wishes, seed=number))
-    return members
+    """The members (node, degree, community, volume) before the first sweep that gains nothing."""
+    seeds, best = count(), _quality(links, members, total_degree)
+    while True:
+        moved = members
+        for turn in next(sweeps):
+            wishes = materialize(_wishes(links, moved, turn, total_degree), "louvain-wishes")
+            moved = _with_volumes(_admit(wishes, seed=next(seeds)))
+        if (reached := _quality(links, moved, total_degree)) <= best:
+            return members
+        members, best = moved, reached
 
 
 def _wishes(links: DataFrame, members: DataFrame, turn: Turn, total_degree: int) -> DataFrame:
@@ -197,15 +192,16 @@ def _merge(links: DataFrame, members: DataFrame) -> _Level:
     return _Level(nodes, materialize(between, "louvain-links"))
 
 
-def _modularity(level: _Level, total_degree: int) -> float:
-    """The modularity of the division whose communities are this level's nodes."""
-    degree = F.col("degree").cast("decimal(18,0)")
-    crossing, squares = (
-        stack([level.links.select("weight"), level.nodes.select("degree")])
-        .agg(or_zero(F.sum("weight")), F.sum(degree * degree))
-        .first()
-    )
-    return 1 - crossing / total_degree - int(squares) / total_degree**2
+def _quality(links: DataFrame, members: DataFrame, total_degree: int) -> int:
+    """A division's modularity, scaled to a whole number and less a constant of its level."""
+    own = members.select("node", "community")
+    theirs = own.toDF("neighbour", "community")
+    inside = balanced_join(balanced_join(links, own, "node"), theirs, theirs.columns, "left_semi")
+    volume = F.sum("degree").cast("decimal(18,0)")
+    squares = members.groupBy("community").agg((volume * volume).alias("square"))
+    figures = stack([inside.select("weight"), squares])
+    weight, square = figures.agg(or_zero(F.sum("weight")), F.sum("square")).first()
+    return weight * total_degree - int(square)
 
 
 def _compose(divisions: list[DataFrame]) -> DataFrame:
