@@ -7,8 +7,10 @@ from statistics import fmean, pstdev
 import numpy as np
 import pytest
 
+from cartload.operators.ml import least_squares
 from cartload.operators.ml.inner_products import highest_dot_products
 from cartload.plans import documents, models
+from cartload.session import overridden
 from cartload.sources.datasets import RECOMMENDATION_STATS
 from tests.comparison import assert_same_rows, expected, records, tuples
 from tests.shops import review, write_shop
@@ -131,3 +133,34 @@ def test_stored_sentiment_depends_on_the_words_alone(spark, tmp_path):
     assert factual[1] < 0.2
     assert blank[:2] == (0, 0) and blank[2] is not None
     assert silent == (None, None, None)
+
+
+def test_batched_non_negative_solutions_meet_the_optimality_conditions():
+    rng = np.random.default_rng(0)
+    design = rng.normal(size=(500, 4, 10))
+    gram, target = design.mT @ design + 0.01 * np.eye(10), rng.normal(size=(500, 10))
+    solution = least_squares.solve_non_negative(gram, target)
+    slope = np.einsum("nij,nj->ni", gram, solution) - target
+    assert solution.min() == 0 and slope.min() > -1e-7 and np.abs(solution * slope).max() < 1e-6
+
+
+def test_a_best_sellers_factors_are_summed_across_tasks_from_all_its_ratings(spark):
+    rng = np.random.default_rng(0)
+    rows = [(n // 3, int(n % 3 and rng.integers(1, 40)), rng.uniform(1, 5)) for n in range(900)]
+    ratings = spark.createDataFrame(rows, "customer int, product int, rating double")
+    settings = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+
+    def factors(iterations, popular_above):
+        tables = least_squares.factorise(ratings, 3, iterations, 0.1, 1, popular_above)
+        return [np.array([features for _, features in tuples(table)]) for table in tables]
+
+    with overridden(spark, settings):
+        (tastes, _), split, whole = factors(1, 100), factors(2, 100), factors(2, 1000)
+    scores = np.array([rating for _, product, rating in rows if product == 0])
+    gram = tastes.T @ tastes + 0.1 * len(scores) * np.eye(3)
+    by_hand = least_squares.solve_non_negative(gram[None], (scores @ tastes)[None])[0]
+    assert split[1][0] == pytest.approx(by_hand, abs=1e-4)
+    assert np.vstack(split) == pytest.approx(np.vstack(whole), abs=1e-4)
