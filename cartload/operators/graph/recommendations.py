@@ -4,13 +4,11 @@ A product's score for a customer is the number of paths from the customer, throu
 bought and another buyer of it, to that product. What the customer already has is never offered.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartload.functions.arithmetic import or_zero
-from cartload.operators.graph.bipartite import LEFT, RIGHT, bipartite
+from cartload.operators.graph.bipartite import LEFT, RIGHT, Bipartite, bipartite
 from cartload.operators.graph.model import both_ways
 from cartload.operators.graph.pairs import PAIR, pair_scores
 from cartload.operators.graph.purchases import purchase_counts, with_product_category
@@ -30,8 +28,7 @@ def recommend_to_all(purchases: DataFrame, k: int = 10, bulk_above: int | None =
     """
     graph = bipartite(purchases, "customer_id", "product_id")
     if bulk_above is None:
-        # Where a basket's pairs start to outnumber one list head for every customer.
-        bulk_above = math.isqrt(FIRST_DEPTH_FACTOR * k * graph.nodes.count())
+        bulk_above = _cheapest_bulk_limit(graph, FIRST_DEPTH_FACTOR * k)
     is_bulk = F.col("left_degree") > bulk_above
     bought = graph.links.select(LEFT, RIGHT, "weight").toDF("owner", "item", "weight")
     ordinary = graph.links.where(~is_bulk).select(LEFT, RIGHT, "weight")
@@ -113,3 +110,18 @@ def answer_lookups(
             "score",
         )
     )
+
+
+def _cheapest_bulk_limit(graph: Bipartite, head: int) -> int:
+    """The degree up to which pairing baskets off makes fewer entries than keeping them as lists.
+
+    A paired basket costs its size squared. As a list it costs `head` entries for each purchase by
+    anyone of a product in it. Both costs are summed over customers of about the same degree.
+    """
+    size = F.count("*").cast("double")
+    baskets = graph.links.groupBy(LEFT, "left_degree").agg(
+        (size * size - head * F.sum("right_degree")).alias("extra_cost")
+    )
+    classes = baskets.groupBy(F.ceil(F.log2("left_degree"))).agg(F.sum("extra_cost")).collect()
+    costs = {2**top: sum(cost for power, cost in classes if power <= top) for top, _ in classes}
+    return min(costs | {0: 0}, key=lambda limit: costs.get(limit, 0))

@@ -5,33 +5,33 @@ negative term bars its item for that owner. Both functions return one row per ow
 `items` and `sums`: at most `n` entries, the highest sum first, ties by ascending item.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartload.operators.ranking import top_per_group
 
+TERMS_PER_PASS = 1 << 16
+
 
 def highest_sums_in_tasks(vectors: DataFrame, n: int) -> DataFrame:
     """For owners whose vectors fit in memory together. Only whole vectors are shuffled."""
 
-    def highest(items: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        distinct, slots = np.unique(items, return_inverse=True)
-        sums = np.zeros(len(distinct), np.int64)
-        np.add.at(sums, slots, terms)
-        sums[slots[terms < 0]] = -1
-        best = np.argsort(-sums, kind="stable")[:n]
-        best = best[sums[best] >= 0]
-        return distinct[best], sums[best]
-
-    @F.pandas_udf("items array<bigint>, sums array<bigint>")
-    def highest_per_owner(items: pd.Series, terms: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(highest, items, terms), columns=["items", "sums"])
+    def highest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            passes = batch["items"].offsets.to_numpy()[:-1] // TERMS_PER_PASS
+            firsts = np.unique(passes, return_index=True)[1]
+            for first, end in pairwise([*firsts, len(batch)]):
+                yield _highest_sums(batch[first:end], n)
 
     gathered = vectors.groupBy("owner").agg(F.collect_list(F.struct("items", "terms")).alias("all"))
-    best = highest_per_owner(F.flatten("all.items"), F.flatten("all.terms"))
-    return gathered.select("owner", best.alias("best")).select("owner", "best.*")
+    flat = (F.flatten(f"all.{name}").cast("array<long>").alias(name) for name in ("items", "terms"))
+    result = "owner bigint, items array<bigint>, sums array<bigint>"
+    return gathered.select(F.col("owner").cast("bigint"), *flat).mapInArrow(highest, result)
 
 
 def highest_sums_by_shuffle(vectors: DataFrame, n: int) -> DataFrame:
@@ -49,3 +49,20 @@ def highest_sums_by_shuffle(vectors: DataFrame, n: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list(unless_barred)).alias("best"))
         .select("owner", F.col("best.item").alias("items"), F.col("best.sum").alias("sums"))
     )
+
+
+def _highest_sums(owners: pa.RecordBatch, n: int) -> pa.RecordBatch:
+    """Many owners at once: sort their terms by item, add them up, and sort the sums."""
+    row = owners["items"].value_parent_indices().to_numpy()
+    item, term = (owners[name].flatten().to_numpy() for name in ("items", "terms"))
+    order = np.lexsort((item, row))
+    item, term = item[order], term[order]
+    firsts = np.flatnonzero(np.diff(row, prepend=-1) | np.diff(item, prepend=0))
+    eligible = np.minimum.reduceat(term, firsts) >= 0
+    row, item = row[firsts][eligible], item[firsts][eligible]
+    sums = np.add.reduceat(term, firsts)[eligible]
+    is_top = np.arange(len(row)) - np.searchsorted(row, row) < n
+    best = np.lexsort((-sums, row))[is_top]
+    offsets = np.searchsorted(row[is_top], np.arange(len(owners) + 1))
+    lists = (pa.ListArray.from_arrays(offsets, values[best]) for values in (item, sums))
+    return pa.record_batch([owners["owner"], *lists], ["owner", "items", "sums"])
