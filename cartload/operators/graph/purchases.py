@@ -72,6 +72,16 @@ def purchase_graph(purchases: DataFrame, customers: DataFrame, products: DataFra
     return Graph(stack(nodes), edges)
 
 
+def purchases_in(graph: Graph) -> DataFrame:
+    """The edges of a stored or streamed purchase graph, in the form of `purchases_of`."""
+    return graph.edges.select(
+        node_key("src").alias("customer_id"),
+        "order_id",
+        node_key("dst").alias("product_id"),
+        *graph.edges.drop("edge_type", "src", "dst", "order_id").columns,
+    )
+
+
 def purchase_triplets(graph: Graph) -> DataFrame:
     """Every edge of the purchase graph with the properties of both its ends."""
     label = F.col("label")

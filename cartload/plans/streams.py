@@ -1,6 +1,8 @@
 """Queries that backfill a streaming job by replaying tables through it, and return its result.
 
-Given the `output_dir` of a stopped run, each resumes where that run left off.
+Given the `output_dir` of a stopped run, each resumes where that run left off. If an input has
+changed since, the query fails instead of returning old figures. `state_partitions` is fixed by a
+folder's first run; 0 stands for the session's number of shuffle partitions.
 """
 
 import math
@@ -9,28 +11,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.marketplace import Marketplace
-from cartload.operators.graph.model import node_key
+from cartload.operators.graph.purchases import purchases_in
 from cartload.operators.joins import stack
 from cartload.plans.defaults import output_root
 from cartload.sources import files
-from cartload.sources.folders import locate, read_input
+from cartload.sources.folders import locate, read_input, signature
 from cartload.sources.inputs import EXPORTS, ROW_NO
 from cartload.streaming import events, sales
-from cartload.streaming.arrivals import replay
 from cartload.streaming.job import StreamingJob
+from cartload.streaming.replay import Replay, backfill
 from cartload.streaming.tables import BATCH
 
-FEWEST_BYTES_PER_TASK = 512 * 1024
-MOST_BYTES_PER_TASK = 128 * 1024 * 1024
+BYTES_PER_FILE = 128 * 1024 * 1024
 
 
 def stream_customer_events(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = 3,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """Every tracking event once, as 'stored' or, lacking a customer or a time, as 'rejected'."""
-    with _backfill_job(spark, data_dir, output_dir, "customer_events") as job:
-        store = events.ingest_events(job, _replayed(job, data_dir, "customer_events", batches))
-        job.catch_up()
+    with _job(spark, output_dir, state_partitions) as job:
+        tracked = _replay(job, data_dir, batches, "customer_events")
+        store = events.ingest_events(job, tracked.stream)
+        backfill(job, tracked)
     return stack(
         table.read().drop(BATCH).withColumn("status", F.lit(status))
         for status, table in store._asdict().items()
@@ -38,86 +44,83 @@ def stream_customer_events(
 
 
 def stream_event_minute_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = 3,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """Events and active customers for each minute of the tracking stream."""
-    with _backfill_job(spark, data_dir, output_dir, "customer_events") as job:
-        tracked = _replayed(job, data_dir, "customer_events", batches)
-        counts = events.keep_minute_counts(job, tracked)
-        job.catch_up()
+    with _job(spark, output_dir, state_partitions) as job:
+        tracked = _replay(job, data_dir, batches, "customer_events")
+        counts = events.keep_minute_counts(job, tracked.stream)
+        backfill(job, tracked)
     return counts.read()
 
 
 def stream_daily_sales(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = 3,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """Lines, orders and revenue per purchase date, kept current as order lines arrive."""
     shop = Marketplace(spark, data_dir)
-    shop.save("orders")
-    with _backfill_job(spark, data_dir, output_dir, "order_items") as job:
-        lines = _replayed(job, data_dir, "order_items", batches)
-        daily = sales.keep_daily_sales(job, lines, shop.orders)
-        job.catch_up()
+    with _job(spark, output_dir, state_partitions) as job:
+        lines = _replay(job, data_dir, batches, "order_items", "orders")
+        daily = sales.keep_daily_sales(job, lines.stream, shop.orders)
+        backfill(job, lines)
     return daily.read()
 
 
 def stream_customer_segments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = 3,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """Customers' value segments, kept current as orders and lines arrive on two streams."""
     shop = Marketplace(spark, data_dir)
-    shop.save("customers")
-    with _backfill_job(spark, data_dir, output_dir, "order_items") as job:
-        orders = _replayed(job, data_dir, "orders", batches)
-        lines = _replayed(job, data_dir, "order_items", batches)
-        segments = sales.keep_customer_segments(job, orders, lines, shop.customers)
-        job.catch_up()
+    with _job(spark, output_dir, state_partitions) as job:
+        orders = _replay(job, data_dir, batches, "orders", "customers")
+        lines = _replay(job, data_dir, batches, "order_items")
+        segments = sales.keep_customer_segments(job, orders.stream, lines.stream, shop.customers)
+        backfill(job, orders, lines)
     return segments.read()
 
 
 def stream_purchase_edges(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = 3,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """The edges of the purchase graph, created and updated as order lines arrive."""
     shop = Marketplace(spark, data_dir)
-    shop.save("orders", "customers", "products")
-    with _backfill_job(spark, data_dir, output_dir, "order_items") as job:
-        lines = _replayed(job, data_dir, "order_items", batches)
-        graph = sales.keep_purchase_graph(job, lines, shop.orders, shop.customers, shop.products)
-        job.catch_up()
-    return graph.edges.read().select(
-        node_key("src").alias("customer_id"),
-        "order_id",
-        node_key("dst").alias("product_id"),
-        "price",
-        "freight_value",
-        "last_row_no",
+    with _job(spark, output_dir, state_partitions) as job:
+        lines = _replay(job, data_dir, batches, "order_items", "orders", "customers", "products")
+        tables = shop.orders, shop.customers, shop.products
+        graph = sales.keep_purchase_graph(job, lines.stream, *tables)
+        backfill(job, lines)
+    return purchases_in(graph.read())
+
+
+def _job(spark: SparkSession, output_dir: str | None, state_partitions: int) -> StreamingJob:
+    return StreamingJob(spark, output_root(spark, output_dir), state_partitions=state_partitions)
+
+
+def _replay(job: StreamingJob, data_dir: str, batches: int, name: str, *consulted: str) -> Replay:
+    """An input in its order of arrival, valid while it and the `consulted` inputs stay the same."""
+    spark = job.spark
+    size = files.size_in_bytes(spark, locate(spark, data_dir, name))
+    return Replay(
+        read_input(spark, data_dir, name),
+        [ROW_NO] if name in EXPORTS else ["received_at", "event_id"],
+        job.path(f"replayed_{name}"),
+        signature(spark, data_dir, [name, *consulted]),
+        batches,
+        files_per_batch=math.ceil(size / batches / BYTES_PER_FILE),
     )
-
-
-def _backfill_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None, largest_input: str
-) -> StreamingJob:
-    """A job with no more state partitions than its input can fill."""
-    partitions = _useful_tasks(spark, _size(spark, data_dir, largest_input))
-    return StreamingJob(spark, output_root(spark, output_dir), state_partitions=partitions)
-
-
-def _replayed(job: StreamingJob, data_dir: str, name: str, batches: int) -> DataFrame:
-    """An input in its order of arrival, in `batches` batches, or more if those are too large."""
-    order_by = [ROW_NO] if name in EXPORTS else ["received_at", "event_id"]
-    size = _size(job.spark, data_dir, name)
-    files_per_batch = _useful_tasks(job.spark, size / batches)
-    batches = max(batches, math.ceil(size / files_per_batch / MOST_BYTES_PER_TASK))
-    rows = read_input(job.spark, data_dir, name)
-    return replay(rows, order_by, job.path(f"replayed_{name}"), batches, files_per_batch)
-
-
-def _useful_tasks(spark: SparkSession, size: float) -> int:
-    """The session's shuffle partitions, or fewer if `size` bytes would leave them nearly idle."""
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(most, math.ceil(size / FEWEST_BYTES_PER_TASK))
-
-
-def _size(spark: SparkSession, data_dir: str, name: str) -> int:
-    return files.size_in_bytes(spark, locate(spark, data_dir, name))

@@ -67,12 +67,6 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
-def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
-    """Set a file's modification time."""
-    system, location = _resolve(spark, path)
-    system.setTimes(location, epoch_millis, -1)
-
-
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a name that is still free."""
     system, location = _resolve(spark, path)

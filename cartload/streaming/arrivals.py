@@ -1,12 +1,10 @@
-"""Streams of arriving files, replaying a table as one, and dropping the repeats in them."""
+"""Streams of arriving files, and dropping the repeats in them."""
 
-import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartload.sources import files
 from cartload.sources.inputs import ROW_NO
 
 
@@ -18,27 +16,6 @@ def arrivals(
     return reader.parquet(folder)
 
 
-def replay(
-    rows: DataFrame, order_by: Sequence[str], folder: str, batches: int, files_per_batch: int = 1
-) -> DataFrame:
-    """A table as a stream of `batches` batches in order, to backfill a job from history.
-
-    The rows are written to `folder` in consecutive ranges, and the files are dated in that order,
-    which is the order in which Spark then picks them up. A folder that is already prepared is used
-    as it is, so that a stopped backfill can resume.
-    """
-    spark, ready = rows.sparkSession, files.join(folder, "_READY")
-    if not files.exists(spark, ready):
-        ranges = rows.repartitionByRange(batches * files_per_batch, *order_by)
-        ranges.write.parquet(folder, mode="overwrite")
-        parts = [name for name in files.names_in(spark, folder) if name.startswith("part-")]
-        parts.sort(key=lambda name: int(name.split("-")[1]))
-        for second, name in enumerate(parts, int(time.time()) - len(parts)):
-            files.set_modified(spark, files.join(folder, name), second * 1000)
-        files.write_note(spark, ready, "")
-    return arrivals(spark, folder, rows.schema.toDDL(), files_per_batch)
-
-
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """In update mode, each key once: its lowest `row_no` in the batch that first has it.
 

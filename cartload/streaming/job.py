@@ -74,9 +74,9 @@ class StreamingJob:
         batch.write.parquet(path, mode="overwrite")
         return self.spark.read.schema(batch.schema).parquet(path)
 
-    def catch_up(self) -> None:
-        """Wait until everything that has arrived so far has passed through the whole chain."""
-        for query in self.queries:
+    def catch_up(self, first: int | None = None) -> None:
+        """Wait until all that has arrived has passed the whole chain, or its `first` queries."""
+        for query in self.queries[:first]:
             query.processAllAvailable()
 
     def __enter__(self) -> "StreamingJob":

@@ -2,7 +2,7 @@
 
 Records pass through the same cleaning as in the batch jobs, with repeats recognised across
 batches. Each job's final table equals its batch counterpart, wherever the batches are cut. Tables
-that are passed in as they stand are read in every batch and should be stored ones.
+that are passed in as they stand are narrowed and stored once, when the job starts.
 """
 
 from typing import NamedTuple
@@ -14,12 +14,14 @@ from cartload.functions.money import line_amount, total
 from cartload.functions.segments import value_segment
 from cartload.operators.cleaning import clean_order_items, clean_orders
 from cartload.operators.facts import PURCHASED_AT
+from cartload.operators.graph.model import Graph
 from cartload.operators.graph.purchases import purchase_graph, purchases_of
 from cartload.operators.joins import known, stack
 from cartload.sources.datasets import PURCHASE_EDGES, PURCHASE_NODES
 from cartload.sources.inputs import ROW_NO
 from cartload.streaming.arrivals import first_arrivals
 from cartload.streaming.job import StreamingJob
+from cartload.streaming.lookups import Lookup
 from cartload.streaming.tables import AppendTable, UpsertTable
 
 SOLD = "line_count bigint, revenue decimal(22,2)"
@@ -36,6 +38,11 @@ class GraphStore(NamedTuple):
     nodes: UpsertTable
     edges: UpsertTable
 
+    def read(self) -> Graph:
+        """The current graph, for any of the graph operators. Edges are read before their nodes."""
+        edges = self.edges.read()
+        return Graph(self.nodes.read(), edges)
+
 
 def keep_daily_sales(job: StreamingJob, raw_lines: DataFrame, orders: DataFrame) -> UpsertTable:
     """Keep lines, distinct orders and revenue for each purchase date of the cleaned `orders`."""
@@ -44,10 +51,10 @@ def keep_daily_sales(job: StreamingJob, raw_lines: DataFrame, orders: DataFrame)
     )
     daily = UpsertTable(job.spark, job.path("daily_sales"), DAILY_SCHEMA, ["order_date"])
     dates = orders.select("order_id", F.to_date(PURCHASED_AT).alias("order_date")).dropna()
+    dates = Lookup(dates, "order_id")
 
     def date_sales(lines: DataFrame, batch_id: int) -> None:
-        per_order = job.working_copy("sales", _per_order(lines))
-        increments.append(per_order.join(dates, "order_id"), batch_id)
+        increments.append(dates.join(job.working_copy("sales", _per_order(lines))), batch_id)
 
     job.add("daily_increments", _new_lines(raw_lines), date_sales)
 
@@ -80,9 +87,11 @@ def keep_customer_segments(
     sold = AppendTable(spark, job.path("order_increments"), f"order_id string, {SOLD}")
     matched = AppendTable(spark, job.path("customer_increments"), f"{PLACED}, {SOLD}")
     segments = UpsertTable(spark, job.path("customer_segments"), SEGMENT_SCHEMA, ["customer_id"])
+    accounts = Lookup(customers.select("customer_id"), "customer_id")
 
     def note_orders(orders: DataFrame, batch_id: int) -> None:
-        placed.append(known(job.working_copy("orders", orders), customers, "customer_id"), batch_id)
+        orders = job.working_copy("orders", orders)
+        placed.append(known(orders, accounts.rows_for(orders), "customer_id"), batch_id)
 
     def note_lines(lines: DataFrame, batch_id: int) -> None:
         sold.append(_per_order(lines), batch_id)
@@ -116,8 +125,12 @@ def keep_purchase_graph(
     orders: DataFrame,
     customers: DataFrame,
     products: DataFrame,
+    start_from: Graph | None = None,
 ) -> GraphStore:
-    """Merge arriving lines into the purchase graph. A later line overwrites its edge's amounts."""
+    """Merge arriving lines into the purchase graph. A later line overwrites its edge's amounts.
+
+    The graph begins empty, or as `start_from`, such as the one that the last batch load stored.
+    """
     store = GraphStore(
         UpsertTable(job.spark, job.path("graph_nodes"), PURCHASE_NODES.ddl, ["node_id"]),
         UpsertTable(
@@ -128,10 +141,23 @@ def keep_purchase_graph(
             version="last_row_no",
         ),
     )
+    if start_from:
+        store.nodes.start_from(start_from.nodes)
+        store.edges.start_from(start_from.edges.withColumn("last_row_no", F.lit(-1).cast("bigint")))
+    buyers = Lookup(orders.select("order_id", "customer_id"), "order_id")
+    addresses = customers.select("customer_id", "customer_city", "customer_state")
+    homes = Lookup(addresses, "customer_id")
+    kinds = Lookup(products.select("product_id", "product_category_name"), "product_id")
 
     def merge(lines: DataFrame, batch_id: int) -> None:
-        purchases = purchases_of(job.working_copy("lines", lines), orders, customers, products)
-        graph = purchase_graph(job.working_copy("purchases", purchases), customers, products)
+        lines = job.working_copy("lines", lines)
+        placed = job.working_copy("orders", buyers.rows_for(lines))
+        ends = (
+            job.working_copy("customers", homes.rows_for(placed)),
+            job.working_copy("products", kinds.rows_for(lines)),
+        )
+        purchases = job.working_copy("purchases", purchases_of(lines, placed, *ends))
+        graph = purchase_graph(purchases, *ends)
         # Nodes first, so that no reader ever sees an edge without its ends.
         store.nodes.upsert(graph.nodes, batch_id)
         store.edges.upsert(graph.edges, batch_id)

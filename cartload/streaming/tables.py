@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,21 +31,29 @@ class AppendTable:
         rows.write.parquet(draft)
         files.rename(self.spark, draft, published)
 
-    def read(self) -> DataFrame:
-        """All published rows, with the number of their `batch`."""
-        return self.spark.read.schema(f"{self.schema}, {BATCH} bigint").parquet(self.folder)
+    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
+        """All published rows with the number of their `batch`, or only the folders of `batches`."""
+        schema = f"{self.schema}, {BATCH} bigint"
+        reader = self.spark.read.schema(schema).option("basePath", self.folder)
+        if batches is None:
+            return reader.parquet(self.folder)
+        folders = [files.join(self.folder, f"{BATCH}={number}") for number in batches]
+        return reader.parquet(*folders) if folders else self.spark.read.schema(schema).parquet()
 
     def read_stream(self) -> DataFrame:
         """The published rows as the source of a further streaming query."""
         reader = self.spark.readStream.schema(self.schema)
         return reader.parquet(self.folder, recursiveFileLookup=True)
 
-    def last_batch(self) -> int:
-        """The number of the newest published batch, or -1."""
+    def batches(self) -> list[int]:
+        """The numbers of the published batches, in order."""
         names = files.names_in(self.spark, self.folder)
         prefix = f"{BATCH}="
-        numbers = (int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
-        return max(numbers, default=-1)
+        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+
+    def last_batch(self) -> int:
+        """The number of the newest published batch, or -1."""
+        return max(self.batches(), default=-1)
 
 
 class UpsertTable:
@@ -68,6 +77,11 @@ class UpsertTable:
         self.changes = AppendTable(spark, files.join(folder, "changes"), schema)
         self.snapshots = AppendTable(spark, files.join(folder, "snapshots"), schema)
 
+    def start_from(self, rows: DataFrame) -> None:
+        """Take `rows` as the state before the first batch, unless the table has a snapshot."""
+        if not self.snapshots.batches():
+            self.snapshots.append(rows, -1)
+
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace `rows`, which hold each key at most once."""
         self.changes.append(rows, batch_id)
@@ -75,10 +89,10 @@ class UpsertTable:
             self.snapshots.append(self.read(), batch_id)
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        newest = self.snapshots.last_batch()
-        snapshot = self.snapshots.read().where(F.col(BATCH) == newest)
-        versions = stack([snapshot, self.changes.read().where(F.col(BATCH) > newest)])
+        """The current rows. Only the newest snapshot and the later changes are listed."""
+        newest = self.snapshots.batches()[-1:]
+        later = [number for number in self.changes.batches() if number > max(newest, default=-1)]
+        versions = stack([self.snapshots.read(newest), self.changes.read(later)])
         columns = versions.drop(BATCH).columns
         values = [name for name in columns if name not in self.key]
         return (
@@ -86,3 +100,13 @@ class UpsertTable:
             .agg(*(F.max_by(name, self.version).alias(name) for name in values))
             .select(*columns)
         )
+
+
+class StreamSource(NamedTuple):
+    """A streaming job's table as a source for `sources.registry`."""
+
+    table: AppendTable | UpsertTable
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows published so far."""
+        return self.table.read()

@@ -1,5 +1,6 @@
 """Streaming jobs across batches, restarts and crashes."""
 
+import os
 import time
 from datetime import date, datetime
 from pathlib import Path
@@ -8,12 +9,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cartload.errors import InvalidSourceError
+from cartload.jobs.graphs import load_purchase_graph
 from cartload.marketplace import Marketplace
 from cartload.plans import streams
+from cartload.session import overridden
 from cartload.sources.inputs import EXPORTS, FEED_SCHEMAS
 from cartload.streaming import events, sales
-from cartload.streaming.arrivals import arrivals, replay
+from cartload.streaming.arrivals import arrivals
 from cartload.streaming.job import StreamingJob
+from cartload.streaming.lookups import Lookup
+from cartload.streaming.replay import Replay, backfill
 from cartload.streaming.tables import AppendTable, UpsertTable
 from tests.comparison import assert_same_rows, expected, records, tuples
 from tests.shops import as_table, line, order, write_shop
@@ -173,14 +179,49 @@ def test_snapshots_and_repeated_batches_change_nothing(spark, tmp_path):
     assert table.snapshots.last_batch() == 3
 
 
-def test_a_replayed_table_arrives_whole_and_in_order(spark, tmp_path, run):
+def test_a_replayed_table_arrives_whole_and_in_order_whatever_the_file_times(spark, tmp_path):
     batches = []
 
     def note(batch, _):
         batches.append(sorted(number for (number,) in batch.collect()))
 
     shuffled = spark.range(600).repartition(5)
-    stream = replay(shuffled, ["id"], str(tmp_path / "replayed"), batches=4, files_per_batch=3)
-    run(lambda job: job.add("noted", stream, note))
+    replay = Replay(shuffled, ["id"], str(tmp_path / "replay"), "v1", batches=4, files_per_batch=3)
+    for age, path in enumerate(sorted(tmp_path.rglob("*.parquet"))):
+        os.utime(path, (time.time() - age,) * 2)
+    with StreamingJob(spark, str(tmp_path / "job")) as job:
+        job.add("noted", replay.stream, note)
+        backfill(job, replay)
     assert len(batches) == 4
     assert sum(batches, []) == list(range(600))
+
+
+def test_a_backfill_on_changed_input_fails_instead_of_giving_old_figures(spark, tmp_path):
+    orders, sold = [order("o", "c", MAY_DAY)], [line("o", 1, "p", "10")]
+    folder = write_shop(tmp_path / "shop", orders=orders, order_items=sold)
+    root = str(tmp_path / "job")
+    for _ in range(2):
+        assert tuples(streams.stream_daily_sales(spark, folder, root), "revenue") == [(10,)]
+    write_shop(tmp_path / "shop", orders=orders, order_items=[*sold, line("o", 2, "p", "90")])
+    with pytest.raises(InvalidSourceError, match="input changed"):
+        streams.stream_daily_sales(spark, folder, root)
+
+
+def test_a_streamed_graph_can_carry_on_from_the_stored_one(spark, tmp_path, shop, lines, run):
+    loaded = write_shop(tmp_path / "loaded", order_items=[line(o, 1, "p", "1") for o in "ou"])
+    earlier = shop.with_tables(order_items=Marketplace(spark, loaded).lines)
+    stored = load_purchase_graph(earlier, str(tmp_path / "stores"))
+    lines.deliver(line("o", 2, "p", "12"))
+    live = run(sales.keep_purchase_graph, lines, shop.orders, shop.customers, shop.products, stored)
+    assert tuples(live.read().edges, "order_id", "price") == [("o", 12), ("u", 1)]
+    assert tuples(live.read().nodes, "node_id") == [("Customer:c",), ("Product:p",)]
+
+
+def test_a_lookup_shuffles_only_the_batch(spark, capsys):
+    lookup = Lookup(spark.range(1000).selectExpr("string(id) AS key", "id"), "key")
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = lookup.join(spark.range(995, 1005).selectExpr("string(id) AS key"))
+        joined.explain()
+        assert tuples(joined, "id") == [(number,) for number in range(995, 1000)]
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Sort" not in plan
