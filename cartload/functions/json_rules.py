@@ -13,17 +13,19 @@ Kind = Literal["string", "integer", "number", "time", "object", "array"]
 
 ROOT = "$"
 
-# What `schema_of_variant` calls each kind of JSON value. Only an integer that is too large for a
-# bigint becomes a whole decimal of 19 digits or more.
+# What `schema_of_variant` calls each kind of JSON value.
 VARIANT_TYPES = {
     "string": r"^STRING",
-    "integer": r"^(BIGINT|DECIMAL\((19|[23][0-9]),0\))",
+    "integer": r"^BIGINT",
     "number": r"^(BIGINT|DECIMAL|DOUBLE)",
     "time": r"^STRING",
     "object": r"^OBJECT",
     "array": r"^ARRAY",
 }
 
+# An integer that may be too large for a bigint, which the parser would take for another number.
+LONG_INTEGER = r"(?<=[\s:,\[])(-?)[1-9][0-9]{18,}+(?![.eE])"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -53,6 +55,14 @@ def parse_document(body: Column) -> Column:
     return F.coalesce(document, F.parse_json(F.lit("null")))
 
 
+def with_bounded_integers(body: Column) -> Column:
+    """JSON text in which huge integers are still huge, but are parsed as the integers they spell.
+
+    Digits inside strings may change too, so the result serves only for `violations`.
+    """
+    return F.regexp_replace(body, LONG_INTEGER, "$1" + r"\9" * 18)
+
+
 def violations(document: Column, rule: Rule) -> Column:
     """An array with a (path, rule) struct for each faulty member of a parsed document.
 

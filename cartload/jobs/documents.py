@@ -9,18 +9,22 @@ from cartload.marketplace import Marketplace
 from cartload.operators import documents
 from cartload.operators.customers import customer_profiles
 from cartload.operators.facts import PURCHASED_AT
+from cartload.operators.joins import stack
 from cartload.operators.ml.sentiment import review_sentiment
-from cartload.operators.validation import check_writes
+from cartload.operators.validation import STORED, check_all_writes, check_writes, insert_outcomes
 from cartload.session import overridden
 from cartload.sources.datasets import (
+    ACCEPTED_WRITES,
     CUSTOMER_DOCUMENTS,
     CUSTOMER_HISTORY_PAGES,
+    INGESTED,
     PRODUCT_DOCUMENTS,
+    REJECTED_WRITES,
     REVIEW_DOCUMENTS,
-    accepted_writes,
-    rejected_writes,
+    SET_ASIDE,
 )
 from cartload.sources.scratch import materialize
+from cartload.sources.storage import replace_together
 
 # JSON lets a name occur twice in an object, and the last value counts.
 LENIENT_JSON = {"spark.sql.variant.allowDuplicateKeys": "true"}
@@ -40,16 +44,24 @@ def load_reviews(shop: Marketplace, root: str, score_sentiment: bool = False) ->
 
 
 def load_customers(
-    shop: Marketplace, root: str, as_of: date, page_size: int = documents.ORDERS_PER_PAGE
+    shop: Marketplace, root: str, as_of: date, page_size: int | None = None
 ) -> DataFrame:
-    """Replace the customer collection and its overflow pages; return the whole documents."""
+    """Replace the customer collection, with each full order history, and return it.
+
+    For shops with huge customers, `page_size` bounds the orders in one document. Later pages then
+    go to a collection of their own, and are appended again in the documents that are returned.
+    """
     entry = ("order_id", "customer_id", PURCHASED_AT, "total_amount", "order_status")
     totals = materialize(shop.order_totals.select(*entry), "order-totals")
     pages = documents.history_pages(totals, page_size)
-    later_pages = CUSTOMER_HISTORY_PAGES.replace(pages.where(F.col("page") > 0), root)
     profiles = customer_profiles(shop.customers, totals, as_of)
-    stored = CUSTOMER_DOCUMENTS.replace(documents.customer_documents(profiles, pages), root)
-    return documents.with_whole_history(stored, later_pages)
+    contents = {
+        CUSTOMER_DOCUMENTS: documents.customer_documents(profiles, pages),
+        CUSTOMER_HISTORY_PAGES: pages.where(F.col("page") > 0),
+    }
+    replace_together(contents, root)
+    stored, later_pages = (dataset.read(shop.spark, root) for dataset in contents)
+    return documents.with_whole_history(stored, later_pages) if page_size else stored
 
 
 def screen_writes(writes: DataFrame, collection: str, root: str) -> DataFrame:
@@ -57,5 +69,25 @@ def screen_writes(writes: DataFrame, collection: str, root: str) -> DataFrame:
     with overridden(writes.sparkSession, LENIENT_JSON):
         checked = materialize(check_writes(writes, collection), "checked-writes")
     is_valid = F.size("violations") == 0
-    accepted_writes(collection).replace(checked.where(is_valid), root)
-    return rejected_writes(collection).replace(checked.where(~is_valid), root)
+    ACCEPTED_WRITES[collection].replace(checked.where(is_valid), root)
+    return REJECTED_WRITES[collection].replace(checked.where(~is_valid), root)
+
+
+def ingest_writes(writes: DataFrame, root: str) -> DataFrame:
+    """Insert all writes into empty collections, and return each with its outcome, as stored.
+
+    The three collections and the writes set aside replace those of an earlier run in one step.
+    """
+    spark = writes.sparkSession
+    with overridden(spark, LENIENT_JSON):
+        checked = materialize(check_all_writes(writes), "checked-writes")
+    judged = materialize(insert_outcomes(checked), "judged-writes")
+    is_stored, collection = F.col("outcome") == STORED, F.col("collection_name")
+    contents = {INGESTED[name]: judged.where(is_stored & (collection == name)) for name in INGESTED}
+    replace_together(contents | {SET_ASIDE: judged.where(~is_stored)}, root)
+    held = stack(
+        dataset.read(spark, root).withColumn("collection_name", F.lit(name))
+        for name, dataset in INGESTED.items()
+    )
+    held = held.withColumns({"outcome": F.lit(STORED), "violations": F.array()})
+    return stack([SET_ASIDE.read(spark, root), held])

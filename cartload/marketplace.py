@@ -1,5 +1,6 @@
 """One marketplace's cleaned tables, and the models that several reports share."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 from threading import Lock
@@ -18,11 +19,22 @@ from cartload.sources.datasets import CLEANED
 from cartload.sources.folders import read_input
 from cartload.sources.scratch import materialize
 
+# What the sales fact takes from the orders and from their lines.
+ORDER_COLUMNS = (
+    "order_id",
+    "customer_id",
+    "order_status",
+    facts.PURCHASED_AT,
+    "order_delivered_customer_date",
+    "order_estimated_delivery_date",
+)
+LINE_COLUMNS = ("order_id", "product_id", "price", "freight_value")
+
 
 class Marketplace:
     """The marketplace in a folder: the output of the cleaning job, or else raw exports.
 
-    Every property is a lazy DataFrame, so a query reads only the tables and columns it uses.
+    Tables are lazy DataFrames, so a query reads only the tables and columns it uses.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -50,6 +62,13 @@ class Marketplace:
             self._tables.update(run_together(self.spark, saves))
             self._stored.update(unsaved)
 
+    def cleaned_once(self, **columns: Sequence[str]) -> list[DataFrame]:
+        """Some columns of each named table, stored for a plan that would else clean it twice."""
+        tables = {name: self.table(name).select(*columns[name]) for name in columns}
+        unsaved = [name for name in tables if name not in self._stored]
+        saves = {name: partial(materialize, tables[name], name) for name in unsaved}
+        return list((tables | run_together(self.spark, saves)).values())
+
     def with_tables(self, **tables: DataFrame) -> "Marketplace":
         """The same marketplace with some cleaned tables exchanged, by their export's name."""
         variant = Marketplace(self.spark, self.folder)
@@ -123,8 +142,11 @@ class Marketplace:
     @property
     def delivery_fact(self) -> DataFrame:
         """The sales fact with its delivery columns."""
+        orders, lines, reviews = self.cleaned_once(
+            orders=ORDER_COLUMNS, order_items=LINE_COLUMNS, reviews=("order_id", "review_score")
+        )
         return facts.delivery_fact(
-            self.orders, self.lines, self.customers, self.products, self.reviews, self.payments
+            orders, lines, self.customers, self.products, reviews, self.payments
         )
 
     @property
@@ -135,7 +157,8 @@ class Marketplace:
     @property
     def product_rollup(self) -> DataFrame:
         """The sales fact summed up per product."""
-        return facts.product_rollup(self.orders, self.lines, self.reviews)
+        orders, lines = self.cleaned_once(orders=("order_id",), order_items=LINE_COLUMNS)
+        return facts.product_rollup(orders, lines, self.reviews)
 
     @property
     def order_totals(self) -> DataFrame:

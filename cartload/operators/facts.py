@@ -103,6 +103,23 @@ def product_rollup(orders: DataFrame, lines: DataFrame, reviews: DataFrame) -> D
     )
 
 
+def fact_by_order(fact: DataFrame) -> DataFrame:
+    """`order_rollup`, with `customer_state`, from a stored `delivery_fact`.
+
+    There an order without lines has one of the product 'unknown', so every `line_count` is 1.
+    """
+    order = ["order_id", "customer_id", "customer_state", "order_date"]
+    delivery = ["order_delivered_timestamp", "order_estimated_delivery_date", "delivery_time_days"]
+    return fact.groupBy(*order, *delivery).agg(
+        F.lit(1).alias("line_count"), *_fact_measures(), F.sum("review_score").alias("score_sum")
+    )
+
+
+def fact_by_product(fact: DataFrame) -> DataFrame:
+    """`product_rollup`, with `product_category`, from a stored `delivery_fact`."""
+    return fact.groupBy("product_id", "product_category").agg(*_fact_measures())
+
+
 def order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Every order with its `line_count`, `item_total` (prices) and `total_amount` (and freight)."""
     totals = lines.groupBy("order_id").agg(
@@ -197,6 +214,14 @@ def at_least_once(count: str) -> Column:
     return F.greatest(count, F.lit(1))
 
 
+def _fact_measures() -> list[Column]:
+    return [
+        F.count("*").alias("fact_rows"),
+        total("price").alias("item_revenue"),
+        total("total_amount").alias("revenue"),
+    ]
+
+
 def _lines_of_every_order(orders: DataFrame, lines: DataFrame) -> DataFrame:
     sold = lines.select("order_id", "product_id", "price", "freight_value")
     return pad_children(sold, orders, "order_id")

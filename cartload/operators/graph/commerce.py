@@ -26,6 +26,7 @@ from cartload.operators.graph.model import (
 )
 from cartload.operators.graph.purchases import offers_of
 from cartload.operators.joins import balanced_join, known, stack
+from cartload.operators.ml.sentiment import review_sentiment
 
 
 def commerce_nodes(
@@ -60,8 +61,17 @@ def commerce_edges(
     products: DataFrame,
     sellers: DataFrame,
     reviews: DataFrame,
+    score_sentiment: bool = False,
 ) -> DataFrame:
-    """The edges of all six types. Each is kept only if both of its ends are nodes."""
+    """The edges of all six types. Each is kept only if both of its ends are nodes.
+
+    A review's `sentiment` needs a model to be trained, and is null unless it is asked for.
+    """
+    if score_sentiment:
+        classes = review_sentiment(reviews).selectExpr("review_id", "classification AS sentiment")
+        reviews = reviews.join(classes, "review_id", "left")
+    else:
+        reviews = reviews.withColumn("sentiment", F.lit(None).cast("string"))
     customer, order = node_id(CUSTOMER, "customer_id"), node_id(ORDER, "order_id")
     seller, product = node_id(SELLER, "seller_id"), node_id(PRODUCT, "product_id")
     category, city = node_id(CATEGORY, "product_category_name"), node_id(CITY, _city_key())
@@ -78,10 +88,10 @@ def commerce_edges(
     signed = balanced_join(reviews, orders.select("order_id", "customer_id"), "order_id")
     opinions = balanced_join(known(signed, customers, "customer_id"), contents, "order_id")
     opinions = opinions.withColumnRenamed("review_creation_date", "edge_time")
-    verdict = ["review_id", "review_score", "edge_time"]
+    verdict = ["review_id", "review_score", "edge_time", "sentiment"]
     return stack(
         [
-            as_edges(placed, "PLACED", customer, order, "edge_time"),
+            as_edges(placed, "PLACED", customer, order, "edge_time", "order_status"),
             as_edges(contents, "CONTAINS", order, product, "quantity", "price", "freight_value"),
             as_edges(offers, "SELLS", seller, product, "quantity", "edge_time"),
             as_edges(_categorised(products), "BELONGS_TO", product, category),

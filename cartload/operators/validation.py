@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartload.functions.json_rules import Rule, parse_document, violations
+from cartload.functions.json_rules import Rule, parse_document, violations, with_bounded_integers
+from cartload.operators.joins import balanced_join, stack
 from cartload.operators.cleaning import HIGHEST_SCORE, LOWEST_SCORE
 
 STRING, INTEGER, NUMBER, TIME = Rule("string"), Rule("integer"), Rule("number"), Rule("time")
@@ -72,14 +73,57 @@ COLLECTION_RULES = {
 }
 
 
+# The member that holds each collection's id, and the collections in which it must be unique.
+ID_MEMBERS = {"products": "product_id", "reviews": "review_id", "customers": "customer_id"}
+UNIQUE_COLLECTIONS = ("products", "customers")
+
+STORED, DUPLICATE, INVALID, UNROUTED = "stored", "duplicate", "invalid", "unrouted"
+
+
 def check_writes(writes: DataFrame, collection: str) -> DataFrame:
     """The writes meant for `collection`, each with its `violations`; none means it is valid."""
     return (
         writes.where(F.col("collection_name") == collection)
-        .withColumn("document", parse_document(F.col("body")))
+        .withColumn("document", parse_document(with_bounded_integers(F.col("body"))))
         .select(
             "write_no",
+            "collection_name",
             "body",
             violations(F.col("document"), COLLECTION_RULES[collection]).alias("violations"),
         )
     )
+
+
+def check_all_writes(writes: DataFrame) -> DataFrame:
+    """Every write with its `violations`, which are null if it names no known collection."""
+    is_routed = F.col("collection_name").isin(*COLLECTION_RULES).eqNullSafe(True)
+    checked = [check_writes(writes, collection) for collection in COLLECTION_RULES]
+    return stack([*checked, writes.where(~is_routed)])
+
+
+def insert_outcomes(checked: DataFrame) -> DataFrame:
+    """Add what inserting the rows of `check_all_writes`, a stored table, in order would do.
+
+    A valid write has a `document_id`. In a unique collection the first such write of an id is
+    stored, and each later one `conflicts_with` it.
+    """
+    collection, is_valid = F.col("collection_name"), F.size("violations") == 0
+    members = F.from_json("body", ", ".join(f"{member} string" for member in ID_MEMBERS.values()))
+    ids = (F.when(collection == name, members[member]) for name, member in ID_MEMBERS.items())
+    own_id = F.coalesce(*ids)
+    named = checked.withColumn("document_id", F.when(is_valid, own_id))
+    key = ["collection_name", "document_id"]
+    holders = named.where(collection.isin(*UNIQUE_COLLECTIONS) & is_valid).groupBy(*key)
+    holders = holders.agg(F.min("write_no").alias("holder"))
+    is_later = F.col("holder") < F.col("write_no")
+    outcome = (
+        F.when(F.col("violations").isNull(), UNROUTED)
+        .when(~is_valid, INVALID)
+        .when(is_later, DUPLICATE)
+        .otherwise(STORED)
+    )
+    return balanced_join(named, holders, key, "left").select(
+        *named.columns,
+        outcome.alias("outcome"),
+        F.when(is_later, F.col("holder")).alias("conflicts_with"),
+    )

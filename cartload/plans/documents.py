@@ -82,6 +82,21 @@ def validate_customer_documents(
     return _violations(spark, data_dir, output_dir, "customers")
 
 
+def ingest_document_writes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Insert all incoming documents, enforcing schemas and unique ids, and account for each."""
+    writes = read_input(spark, data_dir, "document_writes")
+    return documents.ingest_writes(writes, output_root(spark, output_dir)).select(
+        "write_no",
+        "collection_name",
+        "outcome",
+        F.array_size("violations").alias("violations"),
+        "document_id",
+        "conflicts_with",
+    )
+
+
 def product_sales_with_reviews(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 20
 ) -> DataFrame:

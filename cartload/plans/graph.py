@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartload.jobs import graphs
 from cartload.marketplace import Marketplace
@@ -10,8 +11,9 @@ from cartload.operators.graph import baskets, louvain, model, paths, purchases,
 from cartload.operators.graph.bipartite import LEFT, RIGHT, bipartite
 from cartload.operators.graph.model import CUSTOMER, PRODUCT, SELLER, node_id
 from cartload.operators.graph.pagerank import most_central
-from cartload.operators.joins import known
+from cartload.operators.joins import balanced_join, known
 from cartload.plans.defaults import AS_OF, output_root
+from cartload.session import run_together
 from cartload.sources.folders import read_input
 
 
@@ -52,8 +54,35 @@ def commerce_graph_edges(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store and list the six types of edges of the commerce graph."""
-    shop = Marketplace(spark, data_dir)
-    return graphs.load_commerce_edges(shop, output_root(spark, output_dir))
+    shop, root = Marketplace(spark, data_dir), output_root(spark, output_dir)
+    return graphs.load_commerce_edges(shop, root, AS_OF).drop("order_status", "sentiment")
+
+
+def load_commerce_graph(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Store the whole commerce graph; list orders and reviews with segment, status and tone."""
+    shop, root = Marketplace(spark, data_dir), output_root(spark, output_dir)
+    graph = graphs.load_commerce_graph(shop, root, as_of)
+    buyers = graph.nodes.where(F.col("label") == CUSTOMER).selectExpr("node_id AS src", "segment")
+    acts = graph.edges.where(F.col("edge_type").isin("PLACED", "REVIEWED"))
+    return balanced_join(acts, buyers, "src").select(
+        "edge_type", "src", "dst", "review_id", "segment", "order_status", "sentiment"
+    )
+
+
+def answer_graph_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store both graphs, and answer each request from them: purchases, offers, sellers and path."""
+    shop, root = Marketplace(spark, data_dir), output_root(spark, output_dir)
+    shop.save(*graphs.OFTEN_READ)
+    loads = {
+        "purchases": lambda: graphs.load_purchase_graph(shop, root),
+        "commerce": lambda: graphs.load_commerce_graph(shop, root, AS_OF, score_sentiment=False),
+    }
+    run_together(spark, loads)
+    return graphs.ask_graphs(spark, root, read_input(spark, data_dir, "lookup_requests"))
 
 
 def project_graph(
@@ -65,7 +94,7 @@ def project_graph(
 ) -> DataFrame:
     """Part of the commerce graph as an undirected edge list, for handing to other graph tools."""
     shop, root = Marketplace(spark, data_dir), output_root(spark, output_dir)
-    graph = graphs.load_commerce_graph(shop, root, AS_OF)
+    graph = graphs.load_commerce_graph(shop, root, AS_OF, score_sentiment=False)
     part = model.project(graph, labels, edge_types, undirected=True)
     return part.edges.select("edge_type", "src", "dst")
 

@@ -12,7 +12,11 @@ from cartload.plans.defaults import REPORT_MONTH
 def reviewed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unit of a known product with its category, and with each review of its order."""
     shop = Marketplace(spark, data_dir)
-    return facts.reviewed_lines(shop.lines, shop.products, shop.reviews)
+    lines, scores = shop.cleaned_once(
+        order_items=("row_no", "order_id", "product_id", "price"),
+        reviews=("order_id", "review_id", "review_score"),
+    )
+    return facts.reviewed_lines(lines, shop.products, scores)
 
 
 def category_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +28,7 @@ def category_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The products with the highest revenue."""
     shop = Marketplace(spark, data_dir)
-    return products.top_products(shop.product_rollup, shop.products, k)
+    return products.top_products(products.categorised(shop.product_rollup, shop.products), k)
 
 
 def top_categories_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

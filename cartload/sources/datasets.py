@@ -1,5 +1,7 @@
 """Every dataset that the batch jobs store: its place, format, declared schema and partitioning."""
 
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
 
 from cartload.sources.storage import Dataset
@@ -66,11 +68,16 @@ CUSTOMER_DOCUMENTS = Dataset(
     profile struct<
         segment: string, lifetime_value: decimal(22,2), total_orders: bigint,
         avg_order_value: double, last_purchase_date: timestamp_ntz, signup_date: timestamp_ntz>,
-    {ORDER_HISTORY}""",
+    {ORDER_HISTORY}, history_pages int""",
     format="json",
+    unit="customers",
 )
 CUSTOMER_HISTORY_PAGES = Dataset(
-    "documents", "customer_history", f"customer_id string, page int, {ORDER_HISTORY}", format="json"
+    "documents",
+    "customer_history",
+    f"customer_id string, page int, {ORDER_HISTORY}",
+    format="json",
+    unit="customers",
 )
 
 SALES_FACT = Dataset(
@@ -83,6 +90,13 @@ SALES_FACT = Dataset(
     partition_by=("order_month",),
     sort_by=("order_purchase_timestamp", "order_id"),
 )
+DELIVERY_FACT = replace(
+    SALES_FACT,
+    name="delivery_fact",
+    ddl=f"""{SALES_FACT.ddl}, order_date date, total_amount decimal(13,2),
+    order_delivered_timestamp timestamp_ntz, order_estimated_delivery_date timestamp_ntz,
+    delivery_time_days int""",
+)
 CUSTOMER_SPEND = Dataset(
     "warehouse",
     "customer_spend",
@@ -95,6 +109,7 @@ PURCHASE_NODES = Dataset(
     "nodes",
     "node_id string, label string, city string, state string, category string",
     partition_by=("label",),
+    unit="graph",
 )
 PURCHASE_EDGES = Dataset(
     "graph",
@@ -102,6 +117,7 @@ PURCHASE_EDGES = Dataset(
     """edge_type string, src string, dst string, order_id string, price decimal(12,2),
     freight_value decimal(12,2)""",
     partition_by=("edge_type",),
+    unit="graph",
 )
 COMMERCE_NODES = Dataset(
     "commerce_graph",
@@ -113,13 +129,16 @@ COMMERCE_NODES = Dataset(
     name_length int, description_length int, weight_g int, status string,
     purchase_date timestamp_ntz, delivery_date timestamp_ntz""",
     partition_by=("label",),
+    unit="graph",
 )
 COMMERCE_EDGES = Dataset(
     "commerce_graph",
     "edges",
     """edge_type string, src string, dst string, review_id string, edge_time timestamp_ntz,
-    quantity bigint, price decimal(22,2), freight_value decimal(22,2), review_score int""",
+    quantity bigint, price decimal(22,2), freight_value decimal(22,2), review_score int,
+    order_status string, sentiment string""",
     partition_by=("edge_type",),
+    unit="graph",
 )
 
 ORDERS_BY_DATE = Dataset(
@@ -127,7 +146,10 @@ ORDERS_BY_DATE = Dataset(
     "orders_by_date",
     """order_id string, order_date date, order_hour int, customer_id string, order_status string,
     purchase_timestamp timestamp_ntz, approved_at timestamp_ntz, delivered_at timestamp_ntz,
-    estimated_delivery_date timestamp_ntz, total_amount decimal(22,2), payment_type string""",
+    estimated_delivery_date timestamp_ntz, total_amount decimal(22,2), payment_type string,
+    order_month string""",
+    partition_by=("order_month",),
+    sort_by=("order_date", "-order_hour", "order_id"),
 )
 ORDERS_BY_CUSTOMER = Dataset(
     "serving",
@@ -140,6 +162,8 @@ PRODUCT_SALES = Dataset(
     "product_sales",
     """product_id string, order_id string, year_month string, purchase_timestamp timestamp_ntz,
     quantity bigint, price decimal(22,2), seller_id string""",
+    partition_by=("year_month",),
+    sort_by=("product_id", "-purchase_timestamp", "order_id"),
 )
 CUSTOMER_EVENT_SERIES = Dataset(
     "serving",
@@ -198,13 +222,42 @@ CLEANING_AUDIT = Dataset(
     rows_after bigint""",
 )
 
+COLLECTIONS = ("products", "reviews", "customers")
+VIOLATIONS = "violations array<struct<path: string, rule: string>>"
+
+# What screening one collection's incoming documents lets through, exactly as sent, and what not.
+ACCEPTED_WRITES = {
+    name: Dataset("accepted_writes", name, "write_no bigint, body string") for name in COLLECTIONS
+}
+REJECTED_WRITES = {
+    name: Dataset("rejected_writes", name, f"write_no bigint, body string, {VIOLATIONS}")
+    for name in COLLECTIONS
+}
+# The collections after all incoming documents were inserted, and the writes that were not.
+INGESTED = {
+    name: Dataset("ingested", name, "write_no bigint, document_id string, body string", unit="all")
+    for name in COLLECTIONS
+}
+SET_ASIDE = Dataset(
+    "ingested",
+    "set_aside",
+    f"""write_no bigint, collection_name string, body string, outcome string, {VIOLATIONS},
+    document_id string, conflicts_with bigint""",
+    unit="all",
+)
+
 CATALOG = (
     *CLEANED.values(),
     PRODUCT_DOCUMENTS,
     REVIEW_DOCUMENTS,
     CUSTOMER_DOCUMENTS,
     CUSTOMER_HISTORY_PAGES,
+    *ACCEPTED_WRITES.values(),
+    *REJECTED_WRITES.values(),
+    *INGESTED.values(),
+    SET_ASIDE,
     SALES_FACT,
+    DELIVERY_FACT,
     CUSTOMER_SPEND,
     PURCHASE_NODES,
     PURCHASE_EDGES,
@@ -231,14 +284,3 @@ def register_stored(spark: SparkSession, root: str) -> list[str]:
     for dataset in stored:
         dataset.read(spark, root).createOrReplaceTempView(dataset.view_name)
     return [dataset.view_name for dataset in stored]
-
-
-def accepted_writes(collection: str) -> Dataset:
-    """The incoming documents of a collection that met its schema, exactly as they were sent."""
-    return Dataset("accepted_writes", collection, "write_no bigint, body string")
-
-
-def rejected_writes(collection: str) -> Dataset:
-    """The incoming documents of a collection that broke its schema, and how."""
-    violations = "violations array<struct<path: string, rule: string>>"
-    return Dataset("rejected_writes", collection, f"write_no bigint, body string, {violations}")

@@ -1,11 +1,22 @@
-"""Storing a dataset with a declared schema so that readers never see it half-written."""
+"""Storing datasets with a declared schema so that readers see the old rows or the new, never a mix.
 
-from dataclasses import dataclass, replace
+New rows are first written to a draft folder. One marker then commits the draft, and only after that
+are folders renamed; until a committed draft has been renamed, readers are served from it. What a
+dataset held before is kept under `<store>/_replaced` for the owner to restore or expire.
+"""
+
+import uuid
+from collections.abc import Mapping
+from dataclasses import dataclass
+from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartload.errors import MissingDataError
+from cartload.session import run_together
 from cartload.sources import files
 
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "lineSep": "\n", "mode": "FAILFAST"}
@@ -16,7 +27,11 @@ PENDING, PUBLISHED = "pending", "published"
 
 @dataclass(frozen=True)
 class Dataset:
-    """A table or document collection at `<root>/<store>/<name>`, each file sorted by `sort_by`."""
+    """A table or document collection at `<root>/<store>/<name>`.
+
+    Each file is sorted by `sort_by`, in which a leading minus means descending. The datasets of a
+    store that name the same `unit` can be replaced in one step.
+    """
 
     store: str
     name: str
@@ -24,6 +39,7 @@ class Dataset:
     format: str = "parquet"
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    unit: str | None = None
 
     @property
     def schema(self) -> StructType:
@@ -40,21 +56,19 @@ class Dataset:
         return files.join(root, self.store, self.name)
 
     def is_stored(self, spark: SparkSession, root: str) -> bool:
-        """Whether the dataset has been written, and its last write ran to its end."""
-        return files.is_complete(spark, self.path(root)) and not self._is_pending(spark, root)
+        """Whether there is a complete version to read."""
+        return self._served_from(spark, root) is not None
 
     def read(self, spark: SparkSession, root: str) -> DataFrame:
         """The stored rows. What an interrupted write left behind is never served."""
-        if not self.is_stored(spark, root):
+        folder = self._served_from(spark, root)
+        if folder is None:
             raise MissingDataError(f"missing or incomplete dataset: {self.path(root)}")
-        schema = self.schema
-        reader = spark.read.format(self.format).schema(schema).options(**self._options)
-        return reader.load(self.path(root)).select(*schema.names)
+        return self._load(spark, folder)
 
     def replace(self, rows: DataFrame, root: str) -> DataFrame:
         """Store `rows` in place of everything the dataset held, and return what is stored."""
-        self.resume(rows.sparkSession, root)
-        self._write(rows, root, overwrite="static")
+        replace_together({self: rows}, root)
         return self.read(rows.sparkSession, root)
 
     def replace_partitions(self, rows: DataFrame, root: str) -> None:
@@ -63,23 +77,45 @@ class Dataset:
         `rows` may come from those very partitions. They are staged in full before anything is
         replaced, so that `resume` can finish the work if the job stops half-way.
         """
-        self._staging.replace(rows, root)
+        self._write(rows, self._staging_path(root), overwrite="static")
         files.write_note(rows.sparkSession, self._state_path(root), PENDING)
         self.resume(rows.sparkSession, root)
 
     def resume(self, spark: SparkSession, root: str) -> None:
-        """Publish the staged partitions, if any are waiting."""
+        """Publish a committed draft or staged partitions, if any are waiting."""
+        if draft := self._committed_draft(spark, root):
+            store = files.join(root, self.store)
+            replaced = files.join(store, "_replaced", draft.rpartition("/")[2])
+            for name in files.names_in(spark, draft):
+                if files.exists(spark, files.join(store, name)):
+                    files.make_folder(spark, replaced)
+                    files.rename(spark, files.join(store, name), files.join(replaced, name))
+                files.rename(spark, files.join(draft, name), files.join(store, name))
         if self._is_pending(spark, root):
-            self._write(self._staging.read(spark, root), root, overwrite="dynamic")
+            staged = self._load(spark, self._staging_path(root))
+            self._write(staged, self.path(root), overwrite="dynamic")
             files.write_note(spark, self._state_path(root), PUBLISHED)
 
     @property
     def _options(self) -> dict[str, str]:
         return JSON_OPTIONS if self.format == "json" else {}
 
-    @property
-    def _staging(self) -> "Dataset":
-        return replace(self, name=f"{self.name}_staged")
+    def _commit_path(self, root: str) -> str:
+        return files.join(root, self.store, "_drafts", f"{self.unit or self.name}.committed")
+
+    def _committed_draft(self, spark: SparkSession, root: str) -> str | None:
+        version = files.read_note(spark, self._commit_path(root))
+        return files.join(root, self.store, "_drafts", version) if version else None
+
+    def _served_from(self, spark: SparkSession, root: str) -> str | None:
+        draft = self._committed_draft(spark, root)
+        if draft and files.is_complete(spark, files.join(draft, self.name)):
+            return files.join(draft, self.name)
+        is_whole = files.is_complete(spark, self.path(root)) and not self._is_pending(spark, root)
+        return self.path(root) if is_whole else None
+
+    def _staging_path(self, root: str) -> str:
+        return f"{self.path(root)}_staged"
 
     def _state_path(self, root: str) -> str:
         return f"{self.path(root)}.state"
@@ -87,9 +123,37 @@ class Dataset:
     def _is_pending(self, spark: SparkSession, root: str) -> bool:
         return files.read_note(spark, self._state_path(root)) == PENDING
 
-    def _write(self, rows: DataFrame, root: str, overwrite: str) -> None:
+    def _load(self, spark: SparkSession, folder: str) -> DataFrame:
+        schema = self.schema
+        reader = spark.read.format(self.format).schema(schema).options(**self._options)
+        return reader.load(folder).select(*schema.names)
+
+    def _write(self, rows: DataFrame, folder: str, overwrite: str) -> None:
         rows = rows.to(self.schema)
         if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+            order = [F.desc(key[1:]) if key[0] == "-" else key for key in self.sort_by]
+            rows = rows.sortWithinPartitions(*self.partition_by, *order)
         writer = rows.write.options(**self._options, partitionOverwriteMode=overwrite)
-        writer.partitionBy(*self.partition_by).save(self.path(root), self.format, "overwrite")
+        writer.partitionBy(*self.partition_by).save(folder, self.format, "overwrite")
+
+
+def replace_together(contents: Mapping[Dataset, DataFrame], root: str) -> None:
+    """Replace datasets of one unit in one step. If any write fails, all keep their old rows."""
+    if len({dataset._commit_path(root) for dataset in contents}) != 1:
+        raise ValueError("only datasets of one unit can be replaced together")
+    (first, first_rows), *others = contents.items()
+    spark = first_rows.sparkSession
+    version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+    draft = files.join(root, first.store, "_drafts", version)
+    writes = {
+        dataset.name: partial(dataset._write, rows, files.join(draft, dataset.name), "static")
+        for dataset, rows in contents.items()
+    }
+    if others:
+        run_together(spark, writes)
+    else:
+        writes[first.name]()
+    for dataset in contents:
+        dataset.resume(spark, root)
+    files.write_note(spark, first._commit_path(root), version)
+    first.resume(spark, root)

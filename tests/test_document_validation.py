@@ -12,7 +12,7 @@ from cartload.marketplace import Marketplace
 from cartload.operators.validation import COLLECTION_RULES
 from cartload.plans import documents
 from cartload.plans.defaults import AS_OF
-from cartload.sources.datasets import CUSTOMER_DOCUMENTS, REVIEW_DOCUMENTS, accepted_writes
+from cartload.sources.datasets import ACCEPTED_WRITES, CUSTOMER_DOCUMENTS, REVIEW_DOCUMENTS
 from tests.comparison import tuples
 from tests.shops import write_shop
 
@@ -114,7 +114,7 @@ def test_violations_match_a_check_in_python(spark, sample_dir, tmp_path, collect
     )
     assert tuples(QUERIES[collection](spark, sample_dir, str(tmp_path))) == wanted != []
     valid = bodies.keys() - {number for number, _, _ in wanted}
-    stored = accepted_writes(collection).read(spark, str(tmp_path))
+    stored = ACCEPTED_WRITES[collection].read(spark, str(tmp_path))
     assert tuples(stored) == [(number, bodies[number]) for number in sorted(valid)]
 
 
@@ -143,4 +143,4 @@ def test_the_documents_that_the_jobs_store_meet_their_own_schemas(spark, tiny_di
         bodies = spark.read.text(dataset.path(root)).where(f"contains(value, '{required}')")
         writes = bodies.selectExpr("0L write_no", f"'{dataset.name}' collection_name", "value body")
         assert document_jobs.screen_writes(writes, dataset.name, root).collect() == []
-        assert accepted_writes(dataset.name).read(spark, root).count() > 100
+        assert ACCEPTED_WRITES[dataset.name].read(spark, root).count() > 100

@@ -20,6 +20,7 @@ from cartload.sources.inputs import EXPORTS
 from cartload.sources.scratch import materialize
 from cartload.sources.storage import Dataset
 from tests.comparison import assert_same_rows, expected, records, tuples
+from tests.shops import order, write_shop
 
 
 def fail(*_):
@@ -119,6 +120,14 @@ def test_a_missing_source_fails_only_the_stores_that_need_it(spark, tiny_dir, tm
     assert loaded == ["documents_products", "graph_nodes", "graph_edges"]
 
 
+def test_a_stored_document_holds_its_whole_history_by_default(spark, tmp_path):
+    orders = [order(f"o{number}", "c") for number in range(10_050)]
+    folder = write_shop(tmp_path / "shop", orders=orders, customers=[{"customer_id": "c"}])
+    documents.load_customers(Marketplace(spark, folder), str(tmp_path), AS_OF)
+    stored = datasets.CUSTOMER_DOCUMENTS.read(spark, str(tmp_path))
+    assert tuples(stored.select(F.size("order_history"), "history_pages")) == [(10_050, 1)]
+
+
 def test_long_histories_are_stored_in_pages_and_read_back_whole(spark, awkward_dir, tmp_path):
     root = str(tmp_path)
     whole = documents.load_customers(Marketplace(spark, awkward_dir), root, AS_OF, page_size=4)
@@ -129,6 +138,8 @@ def test_long_histories_are_stored_in_pages_and_read_back_whole(spark, awkward_d
         for rows in (records(whole), expected("load_customer_documents", awkward_dir))
     )
     assert got == wanted
+    pages = {key: max(1, -(-len(history) // 4)) for key, history in wanted.items()}
+    assert dict(tuples(whole, "customer_id", "history_pages")) == pages
 
 
 def test_a_delivery_rewrites_only_its_months_and_keeps_files_sorted(spark, fact, is_late, tmp_path):
@@ -152,9 +163,9 @@ def test_a_delivery_stopped_while_replacing_a_month_loses_nothing(
     warehouse.load_sales_fact(fact.where(~is_late), root)
     write = Dataset._write
 
-    def stop_half_way(dataset, rows, root, overwrite):
-        if dataset != datasets.SALES_FACT:
-            return write(dataset, rows, root, overwrite)
+    def stop_half_way(dataset, rows, folder, overwrite):
+        if folder != datasets.SALES_FACT.path(root):
+            return write(dataset, rows, folder, overwrite)
         for path in data_files(f"{datasets.SALES_FACT.path(root)}/order_month=2018-12"):
             path.unlink()
         return fail()
@@ -174,7 +185,7 @@ def test_a_delivery_stopped_while_replacing_a_month_loses_nothing(
     [
         (loads.orders_by_date, "order_date -order_hour order_id"),
         (loads.orders_by_customer, "customer_id order_rank"),
-        (loads.product_sales, "product_id -year_month -purchase_timestamp"),
+        (loads.product_sales, "product_id -purchase_timestamp"),
         (loads.customer_event_series, "customer_id -minute_start"),
     ],
 )

@@ -4,6 +4,7 @@ import json
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cartload.plans import loads, sales
 from cartload.plans.catalog import named_queries, sql_files
@@ -22,8 +23,23 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def explained_writes(monkeypatch):
+    """Print the plan of every table that is written on the way to a result."""
+
+    def explaining(write):
+        def explain_and_write(writer, *arguments, **options):
+            writer._df.explain()
+            write(writer, *arguments, **options)
+
+        return explain_and_write
+
+    for name in ("parquet", "csv", "save", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, name, explaining(getattr(DataFrameWriter, name)))
+
+
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql(spark, request, capsys, name):
+def test_query_matches_its_sql(spark, request, capsys, explained_writes, name):
     def compare(data_dir):
         result = named_queries()[name](spark.newSession(), data_dir)
         assert_same_rows(records(result), expected(name, data_dir))
@@ -32,10 +48,22 @@ def test_query_matches_its_sql(spark, request, capsys, name):
     checks = {folder: partial(compare, request.getfixturevalue(folder)) for folder in FOLDERS}
     run_together(spark, checks)
     plans = capsys.readouterr().out
-    assert plans.count("== Physical Plan ==") == len(FOLDERS)
+    assert plans.count("== Physical Plan ==") >= len(FOLDERS)
     assert not [step for step in SLOW_AT_SCALE if step in plans]
 
 
+@pytest.mark.parametrize(
+    "name",
+    "delivery_fact global_kpis top_products top_categories_by_revenue abc_segments reviewed_lines "
+    "orders_in_range".split(),
+)
+def test_the_largest_export_is_scanned_once(spark, tiny_dir, capsys, explained_writes, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    named_queries()[name](session, tiny_dir).explain()
+    assert capsys.readouterr().out.count("raw_order_items") == 1
+
+
 def test_quick_figures_are_exact_but_for_a_close_customer_count(spark, data_dir):
     (got,), (want,) = records(sales.approx_kpis(spark, data_dir)), expected("exact_kpis", data_dir)
     assert got.pop("unique_customers") == pytest.approx(want.pop("unique_customers"), 0.05, 2)
