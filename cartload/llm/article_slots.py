@@ -88,14 +88,17 @@ def _weight(term: Term) -> float:
     weight = sum(_weight(part) * part.pages for part in term.body) / term.pages
     if term.tag in LAYOUT:
         weight *= term.pages / term.count
-    declared = term.tag in ("article", "main") and not term.repeated
+    declared = term.tag in ("article", "main") and _declares(term)
     return (weight + 1) * DECLARED_WEIGHT if declared else weight
 
 
 def _declares(term: Term) -> bool:
-    """Whether the markup says that the article is in here."""
-    if term.tag in ("article", "main"):
-        return not term.repeated
+    """Whether the markup says that the article is in here. A teaser's heading links elsewhere."""
+    if term.tag == "main":
+        return True
+    if term.tag == "article":
+        first_heading = next((part for part in term.walk() if part.tag in HEADINGS), None)
+        return not term.repeated and not (first_heading and first_heading.linked)
     return any(_declares(part) for part in term.body if not part.label.endswith(FURNITURE_MARK))
 
 
@@ -104,7 +107,7 @@ def _is_template(term: Term) -> bool:
 
 
 def _is_furniture(term: Term) -> bool:
-    """A box around the title and the article is none, even if it is a form or `has-sidebar`."""
+    """A box around the title and the article is none, even if it is a form or left unclosed."""
     if not term.label.endswith(FURNITURE_MARK):
         return False
     inside = list(term.walk())

@@ -28,14 +28,18 @@ VOID = frozenset("area base br col embed img input link meta source track wbr".s
 BREAKS = frozenset("body head hr html".split())
 BLOCKS = LAYOUT | PROSE | FURNITURE
 
-# Words in a class, id or role that mark what is not part of an article.
-FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
-    "comment comments complementary consent contentinfo cookie cookies dialog disqus footer "
-    "header masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
-    "promo related replies share sharing sidebar signup social sponsor sponsored subscribe "
+# Words in a class, id or role that mark an advert, and other boxes that are no part of an article.
+ADVERT_WORDS = frozenset(
+    "ad ads adsense advert advertisement advertising adverts promo sponsor sponsored".split()
+)
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+    "cookies dialog disqus footer header masthead menu modal nav navbar navigation newsletter "
+    "notice pager pagination popup related replies share sharing sidebar signup social subscribe "
     "toolbar widget".split()
 )
+# A class that starts with one of these, like `has-sidebar`, does not say what its element is.
+QUALIFIERS = frozenset("category has no tag with without".split())
 
 # The open elements that the start of another one ends, besides a paragraph or a heading.
 ENDED_BY = {
@@ -56,6 +60,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Eight digits already name no character, and Python refuses to parse several thousand.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _END_OF = {tag: re.compile(rf"</{tag}(?![^\s/>])|\Z", re.IGNORECASE) for tag in UNSEEN}
 
 
@@ -126,7 +132,7 @@ class _Block:
 
     def add(self, source: str) -> None:
         if source and not self.muted_by:
-            self.parts.append(html.unescape(source))
+            self.parts.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", source)))
             self.linked += len(self.parts[-1]) * self.in_link
 
     def inline(self, tag: str, attributes: str, closes: bool) -> None:
@@ -150,13 +156,16 @@ class _Block:
 
 def _label(tag: str, attributes: str) -> str:
     """The tag with its first class or its id, without the digits that differ from page to page."""
+    if not attributes:
+        return tag + FURNITURE_MARK if tag in FURNITURE or tag in CONTROLS else tag
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
     names = [_WORD.findall(name) for key in naming for name in values.get(key, "").split()]
+    telling = {word.lower() for name in names if QUALIFIERS.isdisjoint(name[:1]) for word in name}
     is_furniture = (
         tag in FURNITURE
         or tag in CONTROLS
-        or any(word.lower() in FURNITURE_WORDS for name in names for word in name)
+        or telling & (FURNITURE_WORDS if tag in BLOCKS else ADVERT_WORDS)
         or "hidden" in values
         or _HIDING_STYLE.search(values.get("style", ""))
     )

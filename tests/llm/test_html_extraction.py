@@ -130,8 +130,12 @@ def test_a_wrapper_accepts_its_pages_and_matching_loses_no_block(pages):
         ("<nav>only a menu</nav>", ""),
         ("just text <a href='never closed", "just text"),
         ("<div>" * 5000 + "deep", "deep"),
+        ("<article class='post tag-ads has-comments'><p>a <span class=comment>b</span>", "a b"),
+        ("<div class=a><p>The story</div><article><h2><a href=/>Next</a></h2><p>Soon", "The story"),
+        ("<div class=ad>Buy<article><h1>Title</h1><p>Text<b class=ad>Buy</b>", "Title\nText"),
+        (f"&#{'9' * 5000}; &#{'0' * 5000}65;", "\N{REPLACEMENT CHARACTER} A"),
     ],
-    ids=range(8),
+    ids=range(12),
 )
 def test_broken_markup_and_references(page, text):
     assert main_text(page) == text
