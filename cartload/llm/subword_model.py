@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from cartload.llm.batches import offsets_of, owners, ranges
+from cartload.llm.batches import SLICE_BYTES, offsets_of, owners, ranges
 from cartload.llm.words import SPACE, Words, mix
 
 GRAM_SIZES = range(3, 7)
@@ -114,16 +114,17 @@ class SubwordModel:
 
 
 def subwords(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For whole words and each size of n-gram: their keys, and each text's offsets in them."""
+    """The keys of all words and n-grams, in several parts, with each text's offsets in a part."""
     words = Words.of(texts)
     yield (words.hashes() >> 64 - KEY_BITS).view(np.int64), words.offsets
     text_starts = np.append(words.starts - 1, len(words.data))[words.offsets]
     inside = words.data != SPACE
     within_word = inside[1:]
     for size in GRAM_SIZES:
-        places = np.flatnonzero(within_word)
-        keys = mix(words.bytes_at(places, size)) >> 64 - KEY_BITS
-        yield keys.view(np.int64), np.searchsorted(places, text_starts)
+        for start in range(0, len(within_word), 2 * SLICE_BYTES):
+            places = start + np.flatnonzero(within_word[start : start + 2 * SLICE_BYTES])
+            keys = mix(words.bytes_at(places, size)) >> 64 - KEY_BITS
+            yield keys.view(np.int64), np.searchsorted(places, text_starts)
         within_word = within_word[:-1] & inside[size - 1 :]
 
 
