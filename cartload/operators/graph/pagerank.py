@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartload.operators.graph.bipartite import LEFT, RIGHT, Bipartite
 from cartload.operators.joins import balanced_join
-from cartload.sources.scratch import materialize
+from cartload.sources.scratch import discard, materialize
 
 OPPOSITE = {LEFT: RIGHT, RIGHT: LEFT}
 
@@ -22,9 +22,12 @@ def pagerank(graph: Bipartite, side: str, iterations: int = 20, damping: float =
     """
     source = side if iterations % 2 == 0 else OPPOSITE[side]
     scores = graph.nodes.where(F.col("side") == source).select("node", F.lit(1.0).alias("score"))
+    saved = scores
     for done in range(iterations):
         if done and done % ITERATIONS_PER_SAVE == 0:
             scores = materialize(scores, "pagerank")
+            discard(saved)
+            saved = scores
         shares = graph.links.select(
             F.col(source).alias("node"),
             F.col(OPPOSITE[source]).alias("receiver"),

@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from cartload.functions.geo import Point
+from cartload.sources import files
 from cartload.sources.scratch import scratch_folder
 
 # Reports are made as of a stated day, never the wall clock, so that they can be reproduced.
@@ -20,5 +21,10 @@ SAO_PAULO = Point(lon=-46.6333, lat=-23.5505)
 
 
 def output_root(spark: SparkSession, output_dir: str | None) -> str:
-    """The caller's output folder, or else a new one in scratch space."""
-    return output_dir or scratch_folder(spark, "output")
+    """The caller's output folder, or else a new one that lasts until the application ends."""
+    if output_dir:
+        return output_dir
+    folder = scratch_folder(spark, "output")
+    files.make_folder(spark, folder)
+    files.discard_on_exit(spark, folder)
+    return folder

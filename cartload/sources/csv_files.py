@@ -57,9 +57,9 @@ def read_csv(
     return rows.drop(*SPLIT, "_counter")
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
-    """Write a folder of CSV parts, one per partition. `mode` is one of Spark's save modes."""
-    rows.write.mode(mode).options(**DIALECT).csv(path)
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write a new folder of CSV parts, one per partition."""
+    rows.write.options(**DIALECT).csv(path)
 
 
 def _has_only_whole_records(lines: DataFrame, header: str) -> bool:

@@ -35,6 +35,9 @@ CLEANED_SCHEMAS = {
         seller_state string""",
 }
 CLEANED = {name: Dataset("cleaned", name, ddl) for name, ddl in CLEANED_SCHEMAS.items()}
+CLEANED_CSV = {
+    name: Dataset("cleaned_csv", f"{name}.csv", ddl, "csv") for name, ddl in CLEANED_SCHEMAS.items()
+}
 
 PRODUCT_DOCUMENTS = Dataset(
     "documents",

@@ -81,6 +81,12 @@ def discard_on_exit(spark: SparkSession, own_folder: str) -> None:
     system.deleteOnExit(location)
 
 
+def discard(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this application created."""
+    system, location = _resolve(spark, own_folder)
+    system.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -6,6 +6,7 @@ executor never loses them.
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ from cartload.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in shared storage that no other call or application uses."""
@@ -25,13 +28,21 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once and return them as a scan of a written table.
 
     This cuts lineage as a checkpoint does. Later steps also read only the columns they need, and
-    Spark plans their joins from the table's true size. The table lasts as long as the application.
+    Spark plans their joins from the table's true size. It lasts until the application ends.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
     rows.write.parquet(path)
     files.discard_on_exit(spark, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _WRITTEN[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Free the space of a table that `materialize` returned. Any other DataFrame is left alone."""
+    if path := _WRITTEN.pop(table, None):
+        files.discard(table.sparkSession, path)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -41,5 +52,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not runs_in_one_process(spark):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cartload-"))
+    own_folder = tempfile.mkdtemp(prefix="cartload-")
+    context.setCheckpointDir(own_folder)
+    files.discard_on_exit(spark, own_folder)
     return context.getCheckpointDir()

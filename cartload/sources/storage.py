@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from cartload.errors import MissingDataError
 from cartload.session import run_together
 from cartload.sources import files
+from cartload.sources.csv_files import DIALECT
 
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "lineSep": "\n", "mode": "FAILFAST"}
 
@@ -98,7 +99,7 @@ class Dataset:
 
     @property
     def _options(self) -> dict[str, str]:
-        return JSON_OPTIONS if self.format == "json" else {}
+        return {"json": JSON_OPTIONS, "csv": DIALECT}.get(self.format, {})
 
     def _commit_path(self, root: str) -> str:
         return files.join(root, self.store, "_drafts", f"{self.unit or self.name}.committed")

@@ -156,6 +156,15 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_only_tables_that_were_materialized_can_be_discarded(spark, tmp_path):
+    given = spark.read.parquet(f"{write_shop(tmp_path)}/raw_sellers.parquet")
+    own = scratch.materialize(given, "sellers")
+    paths = [Path(table.inputFiles()[0].removeprefix("file:")) for table in (given, own)]
+    for table in (given, own):
+        scratch.discard(table)
+    assert [path.exists() for path in paths] == [True, False]
+
+
 def test_jobs_run_to_their_end_beside_a_failing_one(spark):
     finished = []
     jobs = {"broken": lambda: 1 / 0, "sound": lambda: finished.append(spark.range(5).count())}
