@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartload.operators.joins import balanced_join
-from cartload.sources.scratch import materialize
+from cartload.sources.scratch import discard, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,7 +21,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     edges = materialize(edges.distinct(), "links")
     while not _are_stars(edges):
-        edges = materialize(_small_stars(_large_stars(edges)), "stars")
+        earlier, edges = edges, materialize(_small_stars(_large_stars(edges)), "stars")
+        discard(earlier)
     return edges.toDF("node", "root")
 
 
