@@ -26,8 +26,8 @@ from cartload.sources.scratch import materialize
 FIRST_DEPTH_FACTOR = 5
 DEPTH_GROWTH = 4
 
-# Lists up to this length are always read whole.
-SHORT_LIST = 999
+# Lists up to this length are read whole, which costs less than looking a shortlist up in them.
+SHORT_LIST = 300
 
 # An owner with more list entries to read than this is summed across tasks, not inside one.
 ENTRIES_PER_TASK = 1_000_000
