@@ -10,12 +10,13 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 
 from cartload.errors import DataError
-from cartload.jobs import cleaning, marts, recommendations, refresh, stores
+from cartload.jobs import cleaning, graphs, marts, recommendations, refresh, reports, stores
 from cartload.plans.catalog import named_queries
 from cartload.session import build_session
 from cartload.sources.database import Database
 from cartload.sources.datasets import register_stored
 from cartload.sources.folders import read_exports
+from cartload.sources.registry import DatabaseTable, Files, Source, query_sources
 
 Command = Callable[[SparkSession, Namespace], DataFrame | str]
 
@@ -90,18 +91,37 @@ def _recommend(spark: SparkSession, options: Namespace) -> str:
 
 def _publish(spark: SparkSession, options: Namespace) -> str:
     """Replace a database table with a stored dataset, such as marts_customer_segments."""
-    credentials = {
-        key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ
-    }
     register_stored(spark, options.output_dir)
-    database = Database(options.url, credentials)
+    database = _database(options.url)
     return f"saved {database.replace_table(spark.table(options.dataset), options.table)} rows"
 
 
+def _reports(spark: SparkSession, options: Namespace) -> str:
+    """Publish the sales reports from the stored fact and serving tables, without the exports."""
+    as_of = options.as_of
+    days = options.first_day or as_of.replace(month=1, day=1), options.last_day or as_of
+    month = options.month or f"{as_of:%Y-%m}"
+    folders = options.store_dir, options.output_dir
+    return "\n".join(reports.publish_reports(spark, *folders, as_of, *days, month))
+
+
+def _ask(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Ask the stored graphs about one customer, and optionally for a path to a product."""
+    return graphs.ask_graphs(spark, options.store_dir, options.customer_id, options.product)
+
+
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Run Spark SQL across the stored datasets, each named <store>_<name>."""
-    register_stored(spark, options.output_dir)
-    return spark.sql(options.statement)
+    """Run Spark SQL across the stored datasets, each named <store>_<name>, and outside sources."""
+    sources: dict[str, Source] = {name: Files(kind, path) for name, kind, path in options.files}
+    sources |= {name: DatabaseTable(_database(url), table) for name, url, table in options.table}
+    return query_sources(spark, sources, options.statement, options.output_dir)
+
+
+def _database(url: str) -> Database:
+    credentials = {
+        key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ
+    }
+    return Database(url, credentials)
 
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -137,14 +157,21 @@ def _parser() -> ArgumentParser:
     folders = ("input_dir", "output_dir")
     daily = add("refresh", _refresh, *folders)
     daily.add_argument("--retry-after", type=float, default=0, metavar="SECONDS")
-    for dated in (daily, add("load", _load, *folders), add("marts", _marts, *folders)):
+    catalogue = add("reports", _reports, "store_dir", "output_dir")
+    for bound in ("--first-day", "--last-day"):
+        catalogue.add_argument(bound, type=date.fromisoformat, help="default: the year to date")
+    catalogue.add_argument("--month", metavar="YYYY-MM", help="default: that of --as-of")
+    for dated in (daily, catalogue, add("load", _load, *folders), add("marts", _marts, *folders)):
         dated.add_argument(
             "--as-of", type=date.fromisoformat, default=date.today(), help="default: today"
         )
     add("clean", _clean, *folders)
     add("recommend", _recommend, *folders).add_argument("--files", type=int, default=4)
     add("publish", _publish, "output_dir", "dataset", "url", "table")
-    add("sql", _sql, "output_dir", "statement")
+    add("ask", _ask, "store_dir", "customer_id").add_argument("--product")
+    sql = add("sql", _sql, "output_dir", "statement")
+    for option, parts in [("--files", ("FORMAT", "PATH")), ("--table", ("URL", "TABLE"))]:
+        sql.add_argument(option, nargs=3, action="append", default=[], metavar=("NAME", *parts))
     query = add("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("data_dir")

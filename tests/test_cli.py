@@ -52,3 +52,18 @@ def test_jobs_build_on_each_others_output(spark, cartload, tiny_dir, tmp_path):
     url = Database.embedded(spark).url
     published = cartload("publish", tmp_path, "marts_customer_segments", url, "segments")
     assert published == f"saved {buyers} rows\n"
+
+
+def test_loaded_stores_answer_without_the_exports(spark, cartload, tiny_dir, tmp_path):
+    for load in ("publish_reports", "load_purchase_graph", "load_commerce_graph"):
+        cartload("query", load, tiny_dir, "--set", f"output_dir={tmp_path}")
+    assert len(cartload("reports", tmp_path, tmp_path, "--as-of", "2018-06-30").split()) == 13
+    months = spark.read.parquet(f"{tmp_path}/reports/top_products_in_month").select("year_month")
+    assert set(months.collect()) == {("2018-06",)}
+
+    buyer = expected("load_purchase_graph", tiny_dir)[0]["customer_id"]
+    assert "seller_path" in cartload("ask", tmp_path, buyer)
+    (tmp_path / "notes.json").write_text(f'{{"node_id": "Customer:{buyer}", "note": "call back"}}')
+    outside = ("--files", "notes", "json", tmp_path / "notes.json")
+    joined = "SELECT note FROM notes JOIN graph_nodes USING (node_id)"
+    assert "call back" in cartload("sql", tmp_path, *outside, joined)
