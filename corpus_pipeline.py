@@ -3,12 +3,17 @@
 Each stage takes `(spark, docs, sf_dir)`, where the folder also holds the labels and the benchmark.
 All but the last return the documents that they keep, with all the columns that they were given.
 Null texts count as empty, and an empty table passes through every stage as an empty table.
+
+Run it with `spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR`.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.llm import decontamination, packing, queries, secret_scan, simhash, toxicity
+from cartload.session import build_session
 from cartload.sources.scratch import materialize
 
 
@@ -56,3 +61,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    data_dir, output_dir = sys.argv[1:]
+    packing.assemble(run(build_session("corpus-pipeline"), data_dir)).write.parquet(output_dir)
