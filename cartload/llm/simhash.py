@@ -54,7 +54,7 @@ def near_duplicates(
     only if it has no other.
     """
     return _in_components(docs, shingle_words, max_distance).select(
-        "doc_id", "fingerprint", F.col("first.doc_id").alias("component_id")
+        "doc_id", "fingerprint", _doc_id("first").alias("component_id")
     )
 
 
@@ -62,13 +62,14 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row of each component, that with the smallest doc_id, with all its columns."""
-    firsts = _in_components(docs, shingle_words, max_distance).select("first").distinct()
-    rows = docs.select(_row_key().alias("first"), F.struct("*").alias("given"))
-    occurrence = F.row_number().over(Window.partitionBy("first").orderBy("first"))
+    firsts = _in_components(docs, shingle_words, max_distance).select("first.*").distinct()
+    rows = docs.select(_row_key().alias("key"), F.struct("*").alias("given"))
+    occurrence = F.row_number().over(Window.partitionBy(firsts.columns).orderBy("id"))
     return (
-        rows.withColumn("occurrence", occurrence)
+        rows.select("key.*", "given")
+        .withColumn("occurrence", occurrence)
         .where("occurrence = 1")
-        .join(firsts, "first", "left_semi")
+        .join(firsts, firsts.columns, "left_semi")
         .select("given.*")
     )
 
@@ -129,9 +130,15 @@ def _shingles(text: bytes, size: int) -> Iterator[Iterator[bytes]]:
 
 def _row_key() -> Column:
     """Tells rows apart unless both id and text are repeated. Null ids sort last."""
-    doc_id = F.col("doc_id").cast("long")
-    text_hash = F.xxhash64(text_or_empty()).alias("text_hash")
-    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), text_hash)
+    return F.struct(
+        F.isnull("doc_id").alias("unnamed"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"),
+        F.xxhash64(text_or_empty()).alias("text_hash"),
+    )
+
+
+def _doc_id(key: str) -> Column:
+    return F.when(~F.col(key)["unnamed"], F.col(key)["id"]).alias("doc_id")
 
 
 def _in_components(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -146,7 +153,7 @@ def _in_components(docs: DataFrame, shingle_words: int, max_distance: int) -> Da
         "root", F.coalesce("root", "fingerprint")
     )
     firsts = rooted.groupBy("root").agg(F.min("key").alias("first"))
-    return balanced_join(rooted, firsts, "root").select("key.doc_id", "fingerprint", "first")
+    return balanced_join(rooted, firsts, "root").select(_doc_id("key"), "fingerprint", "first")
 
 
 def _split(members: DataFrame, parts: int) -> DataFrame:

@@ -25,7 +25,7 @@ from cartload.llm.batches import cut_at, offsets_of, slices, text_bytes
 ID_TYPE = np.dtype("<u4")
 
 GROUP_BYTES = 16 << 20
-MEMO_BYTES = 48 << 20
+MEMO_BYTES = 24 << 20
 PARTS_PER_CALL = 128
 
 # A tokenizer that encodes this differently when it is cut gets whole texts instead.
@@ -75,6 +75,7 @@ class Encoder:
             for rows, (ids, offsets) in zip(group, encoded, strict=True):
                 ended = np.insert(ids, offsets[1:], self.end_id)
                 yield Tokens(rows["doc_id"], ended, offsets + np.arange(len(offsets)))
+            pa.default_memory_pool().release_unused()
 
     def _workers_tokenizer(self) -> "_MemoTokenizer":
         # A Python worker keeps its copy of a broadcast from task to task, and with it the memo.

@@ -4,6 +4,7 @@ Spark picks the vocabulary and turns a bounded sample of labelled texts into bag
 are collected for fitting. Scoring reads each text where it lies and shuffles nothing.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,9 @@ from cartload.sources.scratch import materialize
 VOCABULARY_SIZE = 8192
 # The G statistic that a subword unrelated to the label exceeds once in a thousand times.
 MIN_ASSOCIATION = 10.8
+# In a large sample nearly every common subword passes that test, and would fill all bags. So it
+# must also be this many times as frequent under one label as under the other.
+MIN_RATIO = 4
 THRESHOLD = 0.5
 
 
@@ -67,9 +71,7 @@ def score_documents(docs: DataFrame, model: SubwordModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: SubwordModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows, with all their columns, that score below `threshold`."""
-    # Spark would move a filter that it takes for deterministic to before the rows are spread.
-    score = toxicity("text", model) + 0 * F.spark_partition_id()
-    return spread(docs).where(score < threshold)
+    return docs.where(toxicity("text", model) < threshold)
 
 
 def _telling_subwords(sample: DataFrame, size: int) -> Vocabulary:
@@ -89,12 +91,14 @@ def _telling_subwords(sample: DataFrame, size: int) -> Vocabulary:
     all_texts, all_positives = map(F.lit, sizes)
     texts, positives = F.sum("texts"), F.sum("positives")
     split = entropy(texts, positives) + entropy(all_texts - texts, all_positives - positives)
+    odds = (positives + 0.5) / (texts - positives + 0.5)
+    lean = F.abs(F.log(odds * (all_texts - all_positives + 1) / (all_positives + 1))).alias("lean")
     best = (
         sample.select("text", "label")
         .mapInArrow(count, "key long, texts long, positives long")
         .groupBy("key")
-        .agg((2 * (entropy(all_texts, all_positives) - split)).alias("association"))
-        .where(F.col("association") >= MIN_ASSOCIATION)
+        .agg((2 * (entropy(all_texts, all_positives) - split)).alias("association"), lean)
+        .where((F.col("association") >= MIN_ASSOCIATION) & (F.col("lean") >= math.log(MIN_RATIO)))
         .orderBy(F.desc("association"), "key")
         .limit(size)
     )
