@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import zstandard
 
 Span = tuple[int, int]
 
@@ -30,6 +31,7 @@ ESCAPE_PATTERNS = {
         r"|\\x([0-9A-Fa-f]{2})|U\+([0-9A-Fa-f]{4}) ?|&#[xX]([0-9A-Fa-f]{1,6});"
         r"|&#(?P<decimal>[0-9]{1,7});"
     ),
+    "quoted": r"""\\(?P<itself>["'/\\])""",
 }
 UTF16_PATTERN = r"(?:[\t-~]\x00){11,}[\t-~]?"
 # The first bytes of each kind of compressed stream.
@@ -38,6 +40,7 @@ STREAM_PATTERNS = {
     "zlib": r"\x78[\x01\x5e\x9c\xda]",
     "bzip2": r"BZh[1-9]1AY&SY",
     "xz": r"\xfd7zXZ\x00",
+    "zstd": r"\x28\xb5\x2f\xfd",
 }
 # A text that matches none of these has no layer below it.
 ENCODED_PATTERNS = (
@@ -51,6 +54,7 @@ _BASE64 = re.compile(BASE64_PATTERN)
 _WRAPPED_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])(?:[A-Za-z0-9+/]{60,}\r?\n)+[A-Za-z0-9+/]+")
 _LINE_BREAK = re.compile(r"\r?\n")
 _LINE = re.compile(r".+")
+_PLUS = re.compile(r"\+")
 _ESCAPES = {name: re.compile(pattern) for name, pattern in ESCAPE_PATTERNS.items()}
 _UTF16 = re.compile(UTF16_PATTERN)
 _STREAM = re.compile("|".join(f"(?P<{name}>{start})" for name, start in STREAM_PATTERNS.items()))
@@ -94,11 +98,16 @@ Decoder = Callable[[Layer, int], Iterator[Layer]]
 
 
 def escape_layers(layer: Layer, room: int) -> Iterator[Layer]:
-    """Each line that has escapes, with them resolved, since a secret may be escaped in part."""
+    """Each line that has escapes, with them resolved, since a secret may be escaped in part.
+
+    A line with URL escapes is also read as a web form, in which a plus sign stands for a space.
+    """
     for encoding, escape in _ESCAPES.items():
         for line in _LINE.finditer(layer.text) if escape.search(layer.text) else ():
             if escape.search(line[0]):
                 yield _substituted(layer, encoding, line.span(), escape, _escaped_character)
+                if encoding == "url" and "+" in line[0]:
+                    yield _substituted(layer, "form", line.span(), _PLUS, lambda _: " ")
 
 
 def base64_layers(layer: Layer, room: int) -> Iterator[Layer]:
@@ -126,9 +135,11 @@ def compressed_layers(layer: Layer, room: int) -> Iterator[Layer]:
         try:
             while not stream.eof and end < len(layer.text) and len(content) <= room:
                 feed = layer.text[end : end + _FEED_BYTES].encode("latin-1", "replace")
-                content += stream.decompress(feed, room + 1 - len(content))
+                # Zstandard takes no limit, but no feed can yield more than 64 blocks of 128 KB.
+                limit = [] if magic.lastgroup == "zstd" else [room + 1 - len(content)]
+                content += stream.decompress(feed, *limit)
                 end += len(feed) - len(stream.unused_data)
-        except (zlib.error, lzma.LZMAError, OSError):
+        except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
             pass
         if content:
             yield Layer(content.decode("latin-1"), layer, magic.lastgroup, (magic.start(), end))
@@ -187,6 +198,8 @@ def _substituted(
 
 
 def _escaped_character(escape: re.Match) -> str:
+    if escape.lastgroup == "itself":
+        return escape["itself"]
     code = int(escape[escape.lastindex], 10 if escape.lastgroup == "decimal" else 16)
     return chr(code) if code <= 0x10FFFF else "�"
 
@@ -204,4 +217,6 @@ def _decompressor(encoding: str):
         return bz2.BZ2Decompressor()
     if encoding == "xz":
         return lzma.LZMADecompressor(lzma.FORMAT_XZ, memlimit=256 << 20)
+    if encoding == "zstd":
+        return zstandard.ZstdDecompressor().decompressobj()
     return zlib.decompressobj(zlib.MAX_WBITS | 32)

@@ -5,12 +5,14 @@ import bz2
 import codecs
 import gzip
 import hashlib
+import json
 import lzma
 import re
 import zlib
-from urllib.parse import quote
+from urllib.parse import quote, quote_plus
 
 import pytest
+import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -38,6 +40,7 @@ WRAPPINGS = {
     "zlib": lambda data: quote(zlib.compress(data), safe="").encode(),
     "bzip2": lambda data: base64.b64encode(bz2.compress(data)),
     "xz": lambda data: base64.b64encode(lzma.compress(data, preset=0)),
+    "zstd": lambda data: base64.b64encode(zstandard.compress(data)),
 }
 
 
@@ -59,7 +62,8 @@ def test_a_key_is_found_under_any_layers_and_located_within_them(layers):
     found = find_secrets(f"né 😀 {payload.decode()} end")
     (secret,) = [one for one in found if one.kind == "access"]
     assert 5 <= secret.start < secret.end <= 5 + len(payload)
-    assert len(secret.encodings) >= len(layers)
+    # Zstandard stores a short text as it is, so that it shows without that layer being undone.
+    assert len(secret.encodings) >= len(layers) - layers.count("zstd")
 
 
 @pytest.mark.parametrize(
@@ -68,6 +72,8 @@ def test_a_key_is_found_under_any_layers_and_located_within_them(layers):
         ("a?password%3Dhunter%32hunter&b", "hunter%32hunter", ["url"]),
         (r'{"pass\u0077ord": "opensesame"}', "opensesame", ["unicode"]),
         ("see token%253Dabcdef%2520now", "abcdef", ["url", "url"]),
+        (quote_plus('{"token": "abcdef"}'), "abcdef", ["form", "url"]),
+        (json.dumps(json.dumps('{"token": "abcdef"}')), "abcdef", ["quoted", "quoted"]),
         ("x " + base64.b64encode(b"token=abcdef !!").decode(), "YWJjZGVm", ["base64"]),
         ("host/p/" + base64.b64encode(b"token=abcdef !!").decode(), "YWJjZGVm", ["base64"]),
     ],
@@ -93,15 +99,22 @@ def test_a_cycle_of_decodings_ends():
     assert [layer.text for layer in unwrap(" abc", decoders=(rotations,))] == [" abc", "nop", "abc"]
 
 
-def test_a_decompression_bomb_is_reported_instead_of_unpacked():
-    bomb = base64.b64encode(gzip.compress(bytes(20_000_000))).decode()
+@pytest.mark.parametrize("compression", ["gzip", "zstd"])
+def test_a_decompression_bomb_is_reported_instead_of_unpacked(compression):
+    bomb = WRAPPINGS[compression](bytes(20_000_000)).decode()
     found = find_secrets(f"{bomb} {KEY}", max_decoded_chars=100_000)
     assert [(one.kind, one.encodings) for one in found] == [
-        ("opaque", ["base64", "gzip"]),
+        ("opaque", ["base64", compression]),
         ("access", []),
     ]
 
 
+@pytest.mark.parametrize("compression", ["gzip", "zlib", "bzip2", "xz", "zstd"])
+def test_a_key_that_only_decompression_shows_is_found(compression):
+    text = WRAPPINGS[compression](f"{KEY[:12]} {KEY[8:]} ".encode() * 20 + KEY.encode()).decode()
+    assert [(one.kind, one.encodings[-1]) for one in find_secrets(text)] == [("access", compression)]
+
+
 def test_a_stream_that_is_cut_off_is_read_as_far_as_it_goes():
     cut_off = base64.b64encode(gzip.compress(f"{KEY} and more".encode())[:-9]).decode()
     assert [secret.kind for secret in find_secrets(cut_off)] == ["access"]
