@@ -11,7 +11,7 @@ lanes are 1 or -1 modulo 2^16, so their sums are random projections of the parag
 Everything is a column expression over one row, and nothing is shuffled.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,12 +33,24 @@ def vector(text: Column | str) -> Column:
 
 def insert(total: Column, text: Column | str) -> Column:
     """A vector with the paragraphs of `text` added."""
-    return _accumulate(total, text, 1)
+    return _accumulate(total, paragraphs(text), 1)
 
 
 def delete(total: Column, text: Column | str) -> Column:
     """A vector with the paragraphs of `text` taken out."""
-    return _accumulate(total, text, -1)
+    return _accumulate(total, paragraphs(text), -1)
+
+
+def revise(total: Column, old: Column | str, new: Column | str) -> Column:
+    """The vector of the text `new`, from that of `old`. Only paragraphs that changed are hashed."""
+
+    def changed(text: Column | str, other: Column | str) -> Column:
+        unless_kept = F.zip_with(
+            paragraphs(text), paragraphs(other), lambda own, met: F.when(~own.eqNullSafe(met), own)
+        )
+        return F.array_compact(unless_kept)
+
+    return _accumulate(_accumulate(total, changed(old, new), -1), changed(new, old), 1)
 
 
 def union(left: Column, right: Column) -> Column:
@@ -91,25 +103,38 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", to_hex(vector("text")).alias("fingerprint"))
 
 
-def compare_texts(rows: DataFrame, text: str, others: Mapping[str, str]) -> DataFrame:
+def compare_texts(
+    rows: DataFrame, text: str, others: Mapping[str, str], revisions: Collection[str] = ()
+) -> DataFrame:
     """Add the `fingerprint` of one text column, and compare it with other columns of the row.
 
     For each name and column in `others`, this adds `<name>_fingerprint` and the likeness
-    `near_<name>`. Earlier columns of those names are replaced, and all others pass through.
+    `near_<name>`. Earlier columns of those names are replaced, and all others pass through. The
+    names in `revisions` are edits of the text, whose vectors follow from its own by `revise`.
     """
+
+    def with_others(total: Column) -> Column:
+        return F.array(
+            total,
+            *(
+                revise(total, text, column) if name in revisions else vector(column)
+                for name, column in others.items()
+            ),
+        )
+
     own = F.col("vectors")[0]
     added = {"fingerprint": to_hex(own)}
     for place, name in enumerate(others, 1):
         other = F.col("vectors")[place]
         added |= {f"{name}_fingerprint": to_hex(other), f"near_{name}": likeness(own, other)}
-    vectors = F.transform(F.array(text, *others.values()), lambda each: vector(each))
+    vectors = F.transform(F.array(vector(text)), with_others)[0]
     kept = F.struct(*(rows[name] for name in rows.columns if name not in added))
     return rows.select(kept.alias("given"), vectors.alias("vectors")).select(
         "given.*", *(column.alias(name) for name, column in added.items())
     )
 
 
-def _accumulate(total: Column, text: Column | str, sign: int) -> Column:
+def _accumulate(total: Column, lines: Column, sign: int) -> Column:
     def add_paragraph(lanes: Column, digest: Column) -> Column:
         def add_lane(value: Column, lane: Column) -> Column:
             drawn = F.xxhash64(lane, digest)
@@ -119,7 +144,7 @@ def _accumulate(total: Column, text: Column | str, sign: int) -> Column:
 
         return F.transform(lanes, add_lane)
 
-    digests = F.transform(paragraphs(text), lambda paragraph: F.unhex(F.sha2(paragraph, 256)))
+    digests = F.transform(lines, lambda paragraph: F.unhex(F.sha2(paragraph, 256)))
     return F.aggregate(digests, total, add_paragraph, _reduced)
 
 

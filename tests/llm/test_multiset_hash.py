@@ -2,6 +2,7 @@
 
 import hashlib
 import struct
+from itertools import product
 
 import pytest
 import xxhash
@@ -61,6 +62,13 @@ def test_order_is_ignored_repeats_count_and_edits_are_incremental(spark):
     assert verdicts.asDict() == dict.fromkeys(laws, True)
 
 
+def test_a_revised_vector_equals_that_of_the_new_text(spark):
+    texts = [None, "", "a", "a\na", "a\nb\nc", "a\n\nB\nc\n", "new\na\nb\nc", "c\nb\na"]
+    pairs = spark.createDataFrame(product(texts, texts), "old string, new string")
+    revised = hashing.compare_texts(pairs, "old", {"new": "new"}, revisions=["new"]).collect()
+    assert [row.new_fingerprint for row in revised] == [plain_fingerprint(row.new) for row in revised]
+
+
 def test_likeness_follows_the_share_of_common_paragraphs(spark):
     shares = [0, 25, 50, 75, 100]
     rows = [(n / 100, lines(range(100)), lines(range(100 - n, 200 - n))) for n in shares]
