@@ -1,12 +1,14 @@
 """A quality classifier that stretches few labels by co-training, after Blum and Mitchell (1998).
 
 One classifier sees only a document's content and another only its metadata. In each exchange, both
-label a fresh pool of unlabelled documents, and each is refitted with those that the other is sure
-of. A last small model combines their calibrated log odds.
+judge every unlabelled document, and each is refitted with the labels that the other is sure of. A
+last small model combines their calibrated log odds.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartload.llm import logistic
-from cartload.llm.labelled import MAX_PER_LABEL, at_most, examples
+from cartload.llm.labelled import MAX_PER_LABEL, examples
 from cartload.llm.quality_views import WIDTHS, as_matrices, document_views
 from cartload.operators.joins import balanced_join
-from cartload.sources.scratch import materialize
+from cartload.session import run_together
+from cartload.sources.scratch import discard, materialize
 
 RIDGES = {"content": 0.003, "metadata": 0.3}
 TEACHERS = {"content": "metadata", "metadata": "content"}
@@ -25,13 +28,16 @@ TEACHERS = {"content": "metadata", "metadata": "content"}
 
 @dataclass(frozen=True)
 class CoTraining:
-    """How much is learned from. `max_per_label` true labels of each kind are used at most, and in
-    each of `exchanges` up to `pool_size` pseudo-labels of probability `confidence` or more.
+    """How much is learned from.
+
+    A classifier is fitted on at most `max_per_label` true labels of each kind. In each of
+    `exchanges`, it also gets up to `max_per_pseudo_label` of each kind that its teacher gives a
+    probability of `confidence` or more. They replace the earlier ones, so a mistake can be revoked.
     """
 
     max_per_label: int = MAX_PER_LABEL
     exchanges: int = 3
-    pool_size: int = 2000
+    max_per_pseudo_label: int = 3000
     confidence: float = 0.95
     pseudo_label_weight: float = 0.3
 
@@ -45,6 +51,14 @@ class QualityModel:
     received: dict[str, int]
 
 
+class _Lesson(NamedTuple):
+    """Each view's features of some documents, their labels, and weights that average 1."""
+
+    features: dict[str, np.ndarray]
+    labels: np.ndarray
+    weights: np.ndarray
+
+
 def classify_quality(
     docs: DataFrame, labels: DataFrame, how: CoTraining = CoTraining()
 ) -> DataFrame:
@@ -59,32 +73,16 @@ def classify_quality(
 
 def co_train(views: DataFrame, labels: DataFrame, how: CoTraining = CoTraining()) -> QualityModel:
     """Fit both classifiers on the result of `document_views`. Only true labels calibrate them."""
-    seed = examples(views, labels, how.max_per_label).toArrow().sort_by("doc_id")
-    truth, weights = seed["label"].to_numpy(), seed["weight"].to_numpy()
-    weights = weights * len(weights) / max(1, weights.sum())
-    lessons = {view: [(features, truth, weights)] for view, features in as_matrices(seed).items()}
-
-    def refit() -> tuple[dict[str, logistic.Linear], np.ndarray]:
-        models, left_out = {}, {}
-        for view, parts in lessons.items():
-            model, odds = logistic.fit(*map(np.concatenate, zip(*parts)), RIDGES[view])
-            seed_odds = odds[: len(truth)]
-            models[view], left_out[view] = logistic.calibrate(model, seed_odds, truth, weights)
-        return models, np.column_stack(list(left_out.values()))
-
-    models, left_out = refit()
-    for pool in _pools(views, labels, how):
-        chances = {view: logistic.probability(models[view].log_odds(pool[view])) for view in pool}
-        for student, teacher in TEACHERS.items():
-            label = chances[teacher] >= 0.5
-            sure = np.abs(label - chances[teacher]) <= 1 - how.confidence
-            sure &= np.abs(label - chances[student]) < how.confidence
-            weight = np.full(sure.sum(), how.pseudo_label_weight)
-            lessons[student].append((pool[student][sure], label[sure], weight))
-        models, left_out = refit()
-    combination, _ = logistic.fit(left_out, truth, weights, ridge=1.0)
-    received = {view: sum(len(part[1]) for part in parts[1:]) for view, parts in lessons.items()}
-    return QualityModel(models, combination, received)
+    truth = _lesson(views, labels, how.max_per_label)
+    labelled = labels.where(F.col("label").isin(0, 1)).select("doc_id")
+    # Unlabelled documents go by a hash of their views, so that a group of copies counts once.
+    unlabelled = balanced_join(views, labelled, "doc_id", "left_anti")
+    unlabelled = materialize(unlabelled.withColumn("doc_id", F.xxhash64(*WIDTHS)), "unlabelled")
+    model = _fit(truth, {}, how)
+    for _ in range(how.exchanges):
+        model = _fit(truth, _exchange(unlabelled, model, how), how)
+    discard(unlabelled)
+    return model
 
 
 def score_views(views: DataFrame, model: QualityModel) -> DataFrame:
@@ -101,14 +99,40 @@ def score_views(views: DataFrame, model: QualityModel) -> DataFrame:
     return views.mapInArrow(score, ", ".join(["doc_id long", *(f"{n} double" for n in names)]))
 
 
-def _pools(views: DataFrame, labels: DataFrame, how: CoTraining) -> Iterator[dict[str, np.ndarray]]:
-    """For each exchange, other documents drawn from all the unlabelled. Copies count once."""
-    labelled = labels.where(F.col("label").isin(0, 1)).select("doc_id")
-    ids = views.select("doc_id").where(F.col("doc_id").isNotNull()).distinct()
-    unlabelled = balanced_join(ids, labelled, "doc_id", "left_anti")
-    draw, size = F.xxhash64("doc_id"), how.exchanges * how.pool_size
-    drawn = at_most(unlabelled, draw, unlabelled.count(), size)
-    rows = views.join(F.broadcast(drawn), "doc_id").groupBy(*WIDTHS).agg(F.min(draw).alias("draw"))
-    table = rows.toArrow().sort_by("draw")
-    for exchange in range(how.exchanges):
-        yield as_matrices(table.take(np.arange(exchange, len(table), how.exchanges)))
+def _exchange(unlabelled: DataFrame, model: QualityModel, how: CoTraining) -> dict[str, _Lesson]:
+    """What each view learns: labels that its teacher is sure of, unless it is sure of the other."""
+    scores = materialize(score_views(unlabelled, model), "verdicts")
+
+    def lesson(student: str) -> _Lesson:
+        own, teacher = (F.col(f"{view}_score") for view in (student, TEACHERS[student]))
+        label = (teacher >= 0.5).cast("int")
+        is_sure = F.abs(label - teacher) <= 1 - how.confidence
+        taught = scores.where(is_sure & (F.abs(label - own) < how.confidence))
+        return _lesson(unlabelled, taught.withColumn("label", label), how.max_per_pseudo_label)
+
+    lessons = run_together(scores.sparkSession, {view: partial(lesson, view) for view in WIDTHS})
+    discard(scores)
+    return lessons
+
+
+def _lesson(views: DataFrame, labels: DataFrame, max_per_label: int) -> _Lesson:
+    rows = examples(views, labels, max_per_label).toArrow().sort_by("doc_id")
+    weights = rows["weight"].to_numpy()
+    weights = weights * len(weights) / max(1, weights.sum())
+    return _Lesson(as_matrices(rows), rows["label"].to_numpy(), weights)
+
+
+def _fit(truth: _Lesson, taught: dict[str, _Lesson], how: CoTraining) -> QualityModel:
+    models, left_out = {}, {}
+    for view, ridge in RIDGES.items():
+        parts = [(truth.features[view], truth.labels, truth.weights)]
+        if lesson := taught.get(view):
+            weights = how.pseudo_label_weight * lesson.weights
+            parts.append((lesson.features[view], lesson.labels, weights))
+        model, odds = logistic.fit(*map(np.concatenate, zip(*parts)), ridge)
+        odds = odds[: len(truth.labels)]
+        models[view], left_out[view] = logistic.calibrate(model, odds, truth.labels, truth.weights)
+    both = np.column_stack([left_out[view] for view in WIDTHS])
+    combination, _ = logistic.fit(both, truth.labels, truth.weights, ridge=1.0)
+    received = {view: len(lesson.labels) for view, lesson in taught.items()}
+    return QualityModel(models, combination, received)
