@@ -126,8 +126,7 @@ def publish_reports(
 
     def publish(name: str, report: Callable[[], DataFrame]) -> DataFrame:
         rows = report()
-        ddl = ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
-        return Dataset("reports", name, ddl).replace(rows, output_dir)
+        return Dataset.shaped_like(rows, "reports", name).replace(rows, output_dir)
 
     return run_together(spark, {name: partial(publish, name, reports[name]) for name in reports})
 

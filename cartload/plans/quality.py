@@ -1,17 +1,14 @@
 """Queries that read, check and clean the seven exports."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cartload.jobs import cleaning
 from cartload.marketplace import Marketplace
 from cartload.operators import quality, subset
 from cartload.plans.defaults import output_root
-from cartload.session import run_together
-from cartload.sources import files
 from cartload.sources.folders import read_exports, write_csv_exports
 from cartload.sources.inputs import EXPORTS
+from cartload.sources.storage import Dataset, replace_together
 
 
 def read_source_files(
@@ -93,9 +90,9 @@ def consistent_subset(
     """Store a small sample of lines with their orders, customers and products; return the lines."""
     shop, root = Marketplace(spark, data_dir), output_root(spark, output_dir)
     sample = subset.consistent_subset(shop.orders, shop.lines, shop.customers, shop.products)
-    writes = {
-        name: partial(rows.write.parquet, files.join(root, "subset", name), mode="overwrite")
+    tables = {
+        Dataset.shaped_like(rows, "subset", name, unit="subset"): rows
         for name, rows in sample._asdict().items()
     }
-    run_together(spark, writes)
+    replace_together(tables, root)
     return sample.lines

@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +23,6 @@ from cartload.sources.csv_files import DIALECT
 
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "lineSep": "\n", "mode": "FAILFAST"}
 
-# What has become of the partitions that were staged last.
-PENDING, PUBLISHED = "pending", "published"
-
 
 @dataclass(frozen=True)
 class Dataset:
@@ -42,6 +40,11 @@ class Dataset:
     sort_by: tuple[str, ...] = ()
     unit: str | None = None
 
+    @classmethod
+    def shaped_like(cls, rows: DataFrame, store: str, name: str, unit: str | None = None) -> Self:
+        """A Parquet table with the columns of `rows`."""
+        return cls(store, name, ", ".join(map(" ".join, rows.dtypes)), unit=unit)
+
     @property
     def schema(self) -> StructType:
         """The declared columns and types."""
@@ -65,7 +68,15 @@ class Dataset:
         folder = self._served_from(spark, root)
         if folder is None:
             raise MissingDataError(f"missing or incomplete dataset: {self.path(root)}")
-        return self._load(spark, folder)
+        rows = self._load(spark, folder)
+        draft = self._committed_draft(spark, root, self._partitions_marker)
+        if not draft or not _data_folders(spark, files.join(draft, self.name)):
+            return rows
+        waiting = self._load(spark, files.join(draft, self.name))
+        partition = F.struct(*self.partition_by).alias("_partition")
+        replaced = waiting.select(partition).distinct()
+        kept = rows.select("*", partition).join(replaced, "_partition", "left_anti")
+        return kept.drop("_partition").union(waiting)
 
     def replace(self, rows: DataFrame, root: str) -> DataFrame:
         """Store `rows` in place of everything the dataset held, and return what is stored."""
@@ -73,81 +84,73 @@ class Dataset:
         return self.read(rows.sparkSession, root)
 
     def replace_partitions(self, rows: DataFrame, root: str) -> None:
-        """Replace the partitions that `rows` fall into, and leave the others' files alone.
+        """Replace the partitions that `rows` fall into in one step, and leave the others' files.
 
-        `rows` may come from those very partitions. They are staged in full before anything is
-        replaced, so that `resume` can finish the work if the job stops half-way.
+        `rows` may come from those very partitions.
         """
-        self._write(rows, self._staging_path(root), overwrite="static")
-        files.write_note(rows.sparkSession, self._state_path(root), PENDING)
-        self.resume(rows.sparkSession, root)
+        _publish({self: rows}, root, self._partitions_marker)
 
     def resume(self, spark: SparkSession, root: str) -> None:
-        """Publish a committed draft or staged partitions, if any are waiting."""
-        if draft := self._committed_draft(spark, root):
-            store = files.join(root, self.store)
-            replaced = files.join(store, "_replaced", draft.rpartition("/")[2])
-            for name in files.names_in(spark, draft):
-                if files.exists(spark, files.join(store, name)):
-                    files.make_folder(spark, replaced)
-                    files.rename(spark, files.join(store, name), files.join(replaced, name))
-                files.rename(spark, files.join(draft, name), files.join(store, name))
-        if self._is_pending(spark, root):
-            staged = self._load(spark, self._staging_path(root))
-            self._write(staged, self.path(root), overwrite="dynamic")
-            files.write_note(spark, self._state_path(root), PUBLISHED)
+        """Rename the folders of a committed draft into place, if a stop has left any waiting."""
+        store = files.join(root, self.store)
+        for marker, below in ((self._marker, []), (self._partitions_marker, [self.name])):
+            if draft := self._committed_draft(spark, root, marker):
+                replaced = files.join(store, "_replaced", draft.rpartition("/")[2])
+                _move_in(spark, *(files.join(top, *below) for top in (draft, store, replaced)))
 
     @property
     def _options(self) -> dict[str, str]:
         return {"json": JSON_OPTIONS, "csv": DIALECT}.get(self.format, {})
 
-    def _commit_path(self, root: str) -> str:
-        return files.join(root, self.store, "_drafts", f"{self.unit or self.name}.committed")
-
-    def _committed_draft(self, spark: SparkSession, root: str) -> str | None:
-        version = files.read_note(spark, self._commit_path(root))
-        return files.join(root, self.store, "_drafts", version) if version else None
+    @property
+    def _marker(self) -> str:
+        return f"{self.unit or self.name}.committed"
 
-    def _served_from(self, spark: SparkSession, root: str) -> str | None:
-        draft = self._committed_draft(spark, root)
-        if draft and files.is_complete(spark, files.join(draft, self.name)):
-            return files.join(draft, self.name)
-        is_whole = files.is_complete(spark, self.path(root)) and not self._is_pending(spark, root)
-        return self.path(root) if is_whole else None
+    @property
+    def _partitions_marker(self) -> str:
+        return f"{self.name}.partitions.committed"
 
-    def _staging_path(self, root: str) -> str:
-        return f"{self.path(root)}_staged"
+    def _in_drafts(self, root: str, name: str) -> str:
+        return files.join(root, self.store, "_drafts", name)
 
-    def _state_path(self, root: str) -> str:
-        return f"{self.path(root)}.state"
+    def _committed_draft(self, spark: SparkSession, root: str, marker: str) -> str | None:
+        version = files.read_note(spark, self._in_drafts(root, marker))
+        return self._in_drafts(root, version) if version else None
 
-    def _is_pending(self, spark: SparkSession, root: str) -> bool:
-        return files.read_note(spark, self._state_path(root)) == PENDING
+    def _served_from(self, spark: SparkSession, root: str) -> str | None:
+        draft = self._committed_draft(spark, root, self._marker)
+        folders = [files.join(draft, self.name), self.path(root)] if draft else [self.path(root)]
+        return next((folder for folder in folders if files.is_complete(spark, folder)), None)
 
     def _load(self, spark: SparkSession, folder: str) -> DataFrame:
         schema = self.schema
         reader = spark.read.format(self.format).schema(schema).options(**self._options)
         return reader.load(folder).select(*schema.names)
 
-    def _write(self, rows: DataFrame, folder: str, overwrite: str) -> None:
+    def _write(self, rows: DataFrame, folder: str) -> None:
         rows = rows.to(self.schema)
         if self.sort_by:
             order = [F.desc(key[1:]) if key[0] == "-" else key for key in self.sort_by]
             rows = rows.sortWithinPartitions(*self.partition_by, *order)
-        writer = rows.write.options(**self._options, partitionOverwriteMode=overwrite)
-        writer.partitionBy(*self.partition_by).save(folder, self.format, "overwrite")
+        writer = rows.write.options(**self._options).partitionBy(*self.partition_by)
+        writer.save(folder, self.format)
 
 
 def replace_together(contents: Mapping[Dataset, DataFrame], root: str) -> None:
     """Replace datasets of one unit in one step. If any write fails, all keep their old rows."""
-    if len({dataset._commit_path(root) for dataset in contents}) != 1:
+    markers = {(dataset.store, dataset._marker) for dataset in contents}
+    if len(markers) != 1:
         raise ValueError("only datasets of one unit can be replaced together")
+    _publish(contents, root, markers.pop()[1])
+
+
+def _publish(contents: Mapping[Dataset, DataFrame], root: str, marker: str) -> None:
     (first, first_rows), *others = contents.items()
     spark = first_rows.sparkSession
     version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
-    draft = files.join(root, first.store, "_drafts", version)
+    draft = first._in_drafts(root, version)
     writes = {
-        dataset.name: partial(dataset._write, rows, files.join(draft, dataset.name), "static")
+        dataset.name: partial(dataset._write, rows, files.join(draft, dataset.name))
         for dataset, rows in contents.items()
     }
     if others:
@@ -156,5 +159,18 @@ def replace_together(contents: Mapping[Dataset, DataFrame], root: str) -> None:
         writes[first.name]()
     for dataset in contents:
         dataset.resume(spark, root)
-    files.write_note(spark, first._commit_path(root), version)
+    files.write_note(spark, first._in_drafts(root, marker), version)
     first.resume(spark, root)
+
+
+def _move_in(spark: SparkSession, draft: str, target: str, replaced: str) -> None:
+    """Move a draft's folders into `target`, and those that they take the place of to `replaced`."""
+    for name in _data_folders(spark, draft):
+        if files.exists(spark, files.join(target, name)):
+            files.make_folder(spark, replaced)
+            files.rename(spark, files.join(target, name), files.join(replaced, name))
+        files.rename(spark, files.join(draft, name), files.join(target, name))
+
+
+def _data_folders(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in files.names_in(spark, folder) if not name.startswith(("_", "."))]

@@ -14,11 +14,10 @@ from cartload.marketplace import Marketplace
 from cartload.operators.facts import FACT_COLUMNS, PURCHASED_AT
 from cartload.plans import loads, sales
 from cartload.plans.defaults import AS_OF, LOADED_AT
-from cartload.sources import datasets
+from cartload.sources import datasets, files
 from cartload.sources.folders import read_exports, write_csv_exports
 from cartload.sources.inputs import EXPORTS
 from cartload.sources.scratch import materialize
-from cartload.sources.storage import Dataset
 from tests.comparison import assert_same_rows, expected, records, tuples
 from tests.shops import order, write_shop
 
@@ -156,28 +155,18 @@ def test_a_delivery_rewrites_only_its_months_and_keeps_files_sorted(spark, fact,
         assert rows == rows.sort_by([(name, "ascending") for name in rows.column_names])
 
 
-def test_a_delivery_stopped_while_replacing_a_month_loses_nothing(
-    spark, fact, is_late, tmp_path, monkeypatch
+@pytest.mark.parametrize("renames", range(3))
+def test_a_delivery_stopped_while_replacing_its_months_is_served_whole_and_loses_nothing(
+    spark, fact, is_late, tmp_path, monkeypatch, renames
 ):
-    root = str(tmp_path)
+    root, steps = str(tmp_path), iter([files.rename] * renames)
     warehouse.load_sales_fact(fact.where(~is_late), root)
-    write = Dataset._write
-
-    def stop_half_way(dataset, rows, folder, overwrite):
-        if folder != datasets.SALES_FACT.path(root):
-            return write(dataset, rows, folder, overwrite)
-        for path in data_files(f"{datasets.SALES_FACT.path(root)}/order_month=2018-12"):
-            path.unlink()
-        return fail()
-
-    with monkeypatch.context() as outage:
-        outage.setattr(Dataset, "_write", stop_half_way)
-        with pytest.raises(OSError):
-            warehouse.add_delivery(fact.where(is_late), root)
-    with pytest.raises(MissingDataError):
-        datasets.SALES_FACT.read(spark, root)
-    warehouse.add_delivery(fact.where(is_late), root)
+    with monkeypatch.context() as outage, pytest.raises(OSError):
+        outage.setattr(files, "rename", lambda *paths: next(steps, fail)(*paths))
+        warehouse.add_delivery(fact.where(is_late), root)
     assert tuples(datasets.SALES_FACT.read(spark, root), *FACT_COLUMNS) == tuples(fact)
+    warehouse.add_delivery(fact.where(is_late), root)
+    assert tuples(spark.read.parquet(datasets.SALES_FACT.path(root)), *FACT_COLUMNS) == tuples(fact)
 
 
 @pytest.mark.parametrize(
