@@ -10,7 +10,9 @@ so this is the threshold algorithm (Fagin, Lotem and Naor, 2001), run for all ow
 2. Shortlist each owner's `depth` items with the highest possible score, and complete their scores
    by looking them up in the long lists.
 3. An owner whose `k`-th best beats the bound on everything off the shortlist is done. The others
-   go again with a greater depth, until at the latest every list is read whole.
+   go again with a greater depth.
+4. No row holds more of a list than the greatest depth. Owners still undecided there have their
+   lists summed whole, entry by entry, across tasks.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -22,9 +24,10 @@ from cartload.operators.joins import balanced_join, known, stack
 from cartload.operators.ranking import top_per_group
 from cartload.sources.scratch import materialize
 
-# The first depth as a multiple of `k`, and the factor by which it grows.
+# The first depth as a multiple of `k`, the factor by which it grows, and where it stops growing.
 FIRST_DEPTH_FACTOR = 5
 DEPTH_GROWTH = 4
+GREATEST_DEPTH = 5000
 
 # Lists up to this length are read whole, which costs less than looking a shortlist up in them.
 SHORT_LIST = 300
@@ -40,6 +43,7 @@ def best_items(
     k: int,
     short_list: int = SHORT_LIST,
     entries_per_task: int = ENTRIES_PER_TASK,
+    greatest_depth: int = GREATEST_DEPTH,
 ) -> DataFrame:
     """Each owner's `k` best items as (`owner`, `rank`, `item`, `score`), ties by ascending item.
 
@@ -62,6 +66,9 @@ def best_items(
         weights = materialize(known(weights, undecided, "owner"), "undecided-weights")
         excluded = materialize(known(excluded, undecided, "owner"), "undecided-exclusions")
         depth *= DEPTH_GROWTH
+        if depth > greatest_depth:
+            finished.append(_summed_whole(lists, weights, excluded, k))
+            break
         if depth > short_list:
             packed = _pack(known(lists, weights.select("list").distinct(), "list"), depth)
     best = F.arrays_zip(F.slice("items", 1, k).alias("item"), F.slice("sums", 1, k).alias("score"))
@@ -111,8 +118,8 @@ def _shortlists(
     terms = F.when(weight == 1, F.col("values")).otherwise(
         F.transform("values", lambda value: weight * value)
     )
-    bars = excluded.select("owner", F.array("item").alias("items"), F.lit([-1]).alias("terms"))
-    vectors = stack([balanced_join(weights, read, "list").withColumn("terms", terms), bars])
+    weighted = balanced_join(weights, read, "list").withColumn("terms", terms)
+    vectors = stack([weighted, _single_terms(excluded, F.lit(-1))])
     owners = vectors.groupBy("owner").agg(
         (F.sum(F.size("items")) > entries_per_task).alias("is_large"),
         F.sum(weight * F.col("cut")).alias("slack"),
@@ -160,6 +167,16 @@ def _complete(
     return materialize(completed, "completed-shortlists")
 
 
+def _summed_whole(lists: DataFrame, weights: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
+    terms = _single_terms(balanced_join(lists, weights, "list"), F.col("weight") * F.col("value"))
+    return highest_sums_by_shuffle(stack([terms, _single_terms(excluded, F.lit(-1))]), k)
+
+
+def _single_terms(rows: DataFrame, term: Column) -> DataFrame:
+    """A vector of one entry for each `owner` and `item`. A negative term bars the item."""
+    return rows.select("owner", F.array("item").alias("items"), F.array(term).alias("terms"))
+
+
 def _standing(score: Column, item: Column) -> Column:
     """A value that sorts lower the better the item ranks."""
     return F.struct((-score).alias("negated_score"), item.alias("item"))

@@ -57,8 +57,13 @@ def test_tiles_neither_lose_nor_repeat_a_pair(spark):
     assert tuples(found) == sorted(every_pair(entries))
 
 
-@pytest.mark.parametrize(("highest_value", "entries_per_task"), [(1, 10_000), (3, 90), (40, 30)])
-def test_best_items_equal_the_best_of_the_full_sums(spark, highest_value, entries_per_task):
+@pytest.mark.parametrize(
+    ("highest_value", "entries_per_task", "greatest_depth"),
+    [(1, 10_000, 5000), (3, 90, 5000), (40, 30, 5000), (5, 10_000, 10)],
+)
+def test_best_items_equal_the_best_of_the_full_sums(
+    spark, highest_value, entries_per_task, greatest_depth
+):
     chance, k = random.Random(highest_value), 2
     lists = {
         name: {item: chance.randint(1, highest_value) for item in chance.sample(range(90), length)}
@@ -92,6 +97,7 @@ def test_best_items_equal_the_best_of_the_full_sums(spark, highest_value, entrie
         k,
         short_list=1,
         entries_per_task=entries_per_task,
+        greatest_depth=greatest_depth,
     )
     assert tuples(found) == wanted
 
