@@ -65,8 +65,8 @@ def test_order_is_ignored_repeats_count_and_edits_are_incremental(spark):
 def test_a_revised_vector_equals_that_of_the_new_text(spark):
     texts = [None, "", "a", "a\na", "a\nb\nc", "a\n\nB\nc\n", "new\na\nb\nc", "c\nb\na"]
     pairs = spark.createDataFrame(product(texts, texts), "old string, new string")
-    revised = hashing.compare_texts(pairs, "old", {"new": "new"}, revisions=["new"]).collect()
-    assert [row.new_fingerprint for row in revised] == [plain_fingerprint(row.new) for row in revised]
+    rows = hashing.compare_texts(pairs, "old", {"new": "new"}, revisions=["new"]).collect()
+    assert [row.new_fingerprint for row in rows] == [plain_fingerprint(row.new) for row in rows]
 
 
 def test_likeness_follows_the_share_of_common_paragraphs(spark):

@@ -112,7 +112,8 @@ def test_a_decompression_bomb_is_reported_instead_of_unpacked(compression):
 @pytest.mark.parametrize("compression", ["gzip", "zlib", "bzip2", "xz", "zstd"])
 def test_a_key_that_only_decompression_shows_is_found(compression):
     text = WRAPPINGS[compression](f"{KEY[:12]} {KEY[8:]} ".encode() * 20 + KEY.encode()).decode()
-    assert [(one.kind, one.encodings[-1]) for one in find_secrets(text)] == [("access", compression)]
+    (secret,) = find_secrets(text)
+    assert (secret.kind, secret.encodings[-1]) == ("access", compression)
 
 
 def test_a_stream_that_is_cut_off_is_read_as_far_as_it_goes():
