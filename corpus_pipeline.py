@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartload.llm import decontamination, packing, queries, secret_scan, simhash, toxicity
 from cartload.session import build_session
-from cartload.sources.scratch import materialize
+from cartload.sources.scratch import discard, materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,10 +56,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
+    """Apply the stages to the folder's documents, storing each result as Parquet for the next.
+
+    A stage's result is freed once the next is stored, so copies of the corpus do not pile up.
+    """
     docs = queries.table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        earlier, docs = docs, materialize(stage(spark, docs, sf_dir), name)
+        discard(earlier)
     return docs
 
 
