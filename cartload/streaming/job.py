@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartload.session import overridden
 from cartload.sources import files
+from cartload.sources.scratch import scratch_folder
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -36,6 +37,7 @@ class StreamingJob:
     ) -> None:
         self.spark, self.root, self.interval = spark, root, interval
         self.queries: list[StreamingQuery] = []
+        self._working_copies: dict[str, str] = {}
         self._settings = dict(STATE_SETTINGS)
         if state_partitions:
             self._settings["spark.sql.shuffle.partitions"] = str(state_partitions)
@@ -70,8 +72,11 @@ class StreamingJob:
         The table belongs to the job's own session, in which adaptive execution can split skewed
         joins; a stateful query turns that off. The next batch of the same `name` replaces it.
         """
-        path = files.join(self.root, "current_batch", name)
-        batch.write.parquet(path, mode="overwrite")
+        if earlier := self._working_copies.get(name):
+            files.discard(self.spark, earlier)
+        path = self._working_copies[name] = earlier or scratch_folder(self.spark, name)
+        batch.write.parquet(path)
+        files.discard_on_exit(self.spark, path)
         return self.spark.read.schema(batch.schema).parquet(path)
 
     def catch_up(self, first: int | None = None) -> None:

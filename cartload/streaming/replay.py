@@ -1,5 +1,6 @@
 """Replaying tables as streams, to backfill a job from history."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from cartload.sources import files
 from cartload.streaming.job import StreamingJob
 
 TURN = "replay_turn"
+SIGNATURE = "_SIGNATURE"
 
 
 class Replay:
@@ -31,14 +33,15 @@ class Replay:
     ) -> None:
         self.spark = rows.sparkSession
         self.waiting, self.released = files.join(folder, "waiting"), files.join(folder, "released")
-        marker = files.join(folder, "_PREPARED")
-        prepared_from = files.read_note(self.spark, marker)
-        if not prepared_from:
+        prepared_from = files.read_note(self.spark, files.join(self.waiting, SIGNATURE))
+        if prepared_from is None:
+            draft = files.join(folder, f"_draft-{uuid.uuid4().hex}")
             ranges = rows.repartitionByRange(batches * files_per_batch, *order_by)
             turns = ranges.withColumn(TURN, F.floor(F.spark_partition_id() / files_per_batch))
-            turns.write.partitionBy(TURN).parquet(self.waiting, mode="overwrite")
+            turns.write.partitionBy(TURN).parquet(draft)
+            files.write_note(self.spark, files.join(draft, SIGNATURE), signature)
             files.make_folder(self.spark, self.released)
-            files.write_note(self.spark, marker, signature)
+            files.rename(self.spark, draft, self.waiting)
         elif prepared_from != signature:
             raise InvalidSourceError(f"the input changed after {folder} was made: use a new folder")
         reader = self.spark.readStream.schema(rows.schema)
