@@ -22,7 +22,7 @@ from cartload.operators.graph.bipartite import LEFT, RIGHT, Bipartite, bipartite
 from cartload.operators.graph.model import CUSTOMER, PRODUCT, node_id, node_key
 from cartload.operators.joins import balanced_join, stack
 from cartload.operators.ranking import top_per_group
-from cartload.sources.scratch import materialize
+from cartload.sources.scratch import discard, materialize
 
 # Says of a node number whether that node may move now.
 Turn = Callable[[Column], Column]
@@ -129,6 +129,7 @@ def _settle(
         for turn in next(sweeps):
             wishes = materialize(_wishes(links, moved, turn, total_degree), "louvain-wishes")
             moved = _with_volumes(_admit(wishes, seed=next(seeds)))
+            discard(wishes)
         if (reached := _quality(links, moved, total_degree)) <= best:
             return members
         members, best = moved, reached

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartload.operators.graph.model import both_ways
 from cartload.operators.joins import balanced_join, stack
-from cartload.sources.scratch import materialize
+from cartload.sources.scratch import discard, materialize
 
 ENDS = ("src", "dst")
 
@@ -41,7 +41,9 @@ def shortest_paths(edges: DataFrame, requests: DataFrame, few_edges: int = FEW_E
         running = searches.where(F.col("path").isNull()).drop("path").dropna()
         if running.isEmpty():
             return stack(found).select("request_id", (F.size("path") - 1).alias("hops"), "path")
-        rings = materialize(_widen(rings, running, adjacency, few_edges), "path-rings")
+        wider = materialize(_widen(rings, running, adjacency, few_edges), "path-rings")
+        discard(rings)
+        rings = wider
 
 
 def _progress(rings: DataFrame, degrees: DataFrame) -> DataFrame:
