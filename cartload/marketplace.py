@@ -19,17 +19,6 @@ from cartload.sources.datasets import CLEANED
 from cartload.sources.folders import read_input
 from cartload.sources.scratch import materialize
 
-# What the sales fact takes from the orders and from their lines.
-ORDER_COLUMNS = (
-    "order_id",
-    "customer_id",
-    "order_status",
-    facts.PURCHASED_AT,
-    "order_delivered_customer_date",
-    "order_estimated_delivery_date",
-)
-LINE_COLUMNS = ("order_id", "product_id", "price", "freight_value")
-
 
 class Marketplace:
     """The marketplace in a folder: the output of the cleaning job, or else raw exports.
@@ -142,11 +131,11 @@ class Marketplace:
     @property
     def delivery_fact(self) -> DataFrame:
         """The sales fact with its delivery columns."""
-        orders, lines, reviews = self.cleaned_once(
-            orders=ORDER_COLUMNS, order_items=LINE_COLUMNS, reviews=("order_id", "review_score")
+        lines, reviews = self.cleaned_once(
+            order_items=facts.LINE_COLUMNS, reviews=("order_id", "review_score")
         )
         return facts.delivery_fact(
-            orders, lines, self.customers, self.products, reviews, self.payments
+            self.orders, lines, self.customers, self.products, reviews, self.payments
         )
 
     @property
@@ -157,8 +146,8 @@ class Marketplace:
     @property
     def product_rollup(self) -> DataFrame:
         """The sales fact summed up per product."""
-        orders, lines = self.cleaned_once(orders=("order_id",), order_items=LINE_COLUMNS)
-        return facts.product_rollup(orders, lines, self.reviews)
+        (lines,) = self.cleaned_once(order_items=facts.LINE_COLUMNS)
+        return facts.product_rollup(self.orders, lines, self.reviews)
 
     @property
     def order_totals(self) -> DataFrame:

@@ -4,6 +4,9 @@ The sales fact has a row for each combination of an order's lines and reviews, a
 row per order. Two reviews therefore double an order's revenue in every report that is defined on
 the fact. Those reports never build it: `order_rollup` and `product_rollup` sum up lines and
 reviews separately and multiply, which gives the same figures from far smaller joins.
+
+A left join from the orders would hand all lines of a huge order to one task. So lines and reviews
+are joined inwards, which can be split, and orders that lack them are found from their totals.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,11 +16,24 @@ from cartload.functions.arithmetic import or_zero
 from cartload.functions.money import line_amount, total
 from cartload.functions.periods import days_between
 from cartload.functions.text import category_label, or_unknown
-from cartload.operators.joins import balanced_join, pad_children
+from cartload.operators.joins import balanced_join, pad_children, stack
 from cartload.sources.inputs import ROW_NO
+from cartload.sources.scratch import materialize
 
 PURCHASED_AT = "order_purchase_timestamp"
 
+# What the sales fact takes from the orders and from their lines.
+ORDER_COLUMNS = (
+    "order_id",
+    "customer_id",
+    "order_status",
+    PURCHASED_AT,
+    "order_delivered_customer_date",
+    "order_estimated_delivery_date",
+)
+LINE_COLUMNS = ("order_id", "product_id", "price", "freight_value")
+_COUNTS = ("line_count", "review_count")
+
 FACT_COLUMNS = (
     "order_id",
     "customer_id",
@@ -41,14 +57,21 @@ def delivery_fact(
     reviews: DataFrame,
     payments: DataFrame,
 ) -> DataFrame:
-    """The sales fact (`FACT_COLUMNS`), widened with order date, amount and delivery times."""
-    paid = orders.join(first_payments(payments), "order_id", "left")
-    scores = pad_children(reviews.select("order_id", "review_score"), orders, "order_id")
-    reviewed = with_state(balanced_join(scores, paid, "order_id"), customers)
-    sold = with_category(_lines_of_every_order(orders, lines), products)
+    """The sales fact (`FACT_COLUMNS`), widened with order date, amount and delivery times.
+
+    `lines` and `reviews` are read twice and should be stored tables.
+    """
+    counted = _with_totals(orders, lines, reviews).select(*ORDER_COLUMNS, *_COUNTS)
+    paid = counted.join(first_payments(payments), "order_id", "left")
+    placed = materialize(with_state(paid, customers), "placed-orders")
+    scores = balanced_join(reviews.select("order_id", "review_score"), placed, "order_id")
+    reviewed = stack([scores, placed.where("review_count = 0")]).drop(*_COUNTS)
+    sold = with_category(lines.select(*LINE_COLUMNS), products)
+    sold = stack([sold, placed.where("line_count = 0").select("order_id")])
     filled = balanced_join(sold, reviewed, "order_id").withColumns(
         {
             "product_id": or_unknown("product_id"),
+            "product_category": or_unknown("product_category"),
             "price": or_zero("price"),
             "freight_value": or_zero("freight_value"),
             "review_score": or_zero("review_score"),
@@ -70,20 +93,16 @@ def order_rollup(orders: DataFrame, lines: DataFrame, reviews: DataFrame) -> Dat
     price, their price plus freight and their review score.
     """
     per_line, per_review = at_least_once("line_count"), at_least_once("review_count")
-    return (
-        order_totals(orders, lines)
-        .join(review_totals(reviews), "order_id", "left")
-        .select(
-            "order_id",
-            "customer_id",
-            F.to_date(PURCHASED_AT).alias("order_date"),
-            *_delivery_columns(),
-            "line_count",
-            (per_line * per_review).alias("fact_rows"),
-            (F.col("item_total") * per_review).alias("item_revenue"),
-            (F.col("total_amount") * per_review).alias("revenue"),
-            (or_zero("score_sum") * per_line).alias("score_sum"),
-        )
+    return _with_totals(orders, lines, reviews).select(
+        "order_id",
+        "customer_id",
+        F.to_date(PURCHASED_AT).alias("order_date"),
+        *_delivery_columns(),
+        "line_count",
+        (per_line * per_review).alias("fact_rows"),
+        (F.col("item_total") * per_review).alias("item_revenue"),
+        (F.col("total_amount") * per_review).alias("revenue"),
+        (F.col("score_sum") * per_line).alias("score_sum"),
     )
 
 
@@ -91,15 +110,15 @@ def product_rollup(orders: DataFrame, lines: DataFrame, reviews: DataFrame) -> D
     """The sales fact summed up per product, with the measures of `order_rollup`.
 
     Orders without lines and lines without a product make up the row with a null `product_id`.
+    `lines` is read twice and should be a stored table.
     """
-    weighted_orders = orders.join(review_totals(reviews), "order_id", "left").select(
-        "order_id", at_least_once("review_count").alias("copies")
-    )
-    sold = balanced_join(_lines_of_every_order(orders, lines), weighted_orders, "order_id")
+    counted = _with_totals(orders, lines, reviews).select("order_id", *_COUNTS)
+    counted, copies = materialize(counted, "counted-orders"), at_least_once("review_count")
+    sold = stack([balanced_join(lines, counted, "order_id"), counted.where("line_count = 0")])
     return sold.groupBy("product_id").agg(
-        F.sum("copies").alias("fact_rows"),
-        or_zero(total(F.col("price") * F.col("copies"))).alias("item_revenue"),
-        or_zero(total(line_amount() * F.col("copies"))).alias("revenue"),
+        F.sum(copies).alias("fact_rows"),
+        or_zero(total(F.col("price") * copies)).alias("item_revenue"),
+        or_zero(total(line_amount() * copies)).alias("revenue"),
     )
 
 
@@ -122,14 +141,7 @@ def fact_by_product(fact: DataFrame) -> DataFrame:
 
 def order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Every order with its `line_count`, `item_total` (prices) and `total_amount` (and freight)."""
-    totals = lines.groupBy("order_id").agg(
-        F.count("*").alias("line_count"),
-        total("price").alias("item_total"),
-        total(line_amount()).alias("total_amount"),
-    )
-    return orders.join(totals, "order_id", "left").withColumns(
-        {name: or_zero(name) for name in ("line_count", "item_total", "total_amount")}
-    )
+    return _joined_or_zero(orders, lines.groupBy("order_id").agg(*_line_measures()))
 
 
 def sold_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -139,9 +151,7 @@ def sold_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def review_totals(reviews: DataFrame) -> DataFrame:
     """`review_count` and `score_sum` for each reviewed order."""
-    return reviews.groupBy("order_id").agg(
-        F.count("*").alias("review_count"), F.sum("review_score").alias("score_sum")
-    )
+    return reviews.groupBy("order_id").agg(*_review_measures())
 
 
 def first_payments(payments: DataFrame) -> DataFrame:
@@ -222,9 +232,28 @@ def _fact_measures() -> list[Column]:
     ]
 
 
-def _lines_of_every_order(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    sold = lines.select("order_id", "product_id", "price", "freight_value")
-    return pad_children(sold, orders, "order_id")
+def _with_totals(orders: DataFrame, lines: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Every order with the figures of `order_totals` and `review_totals`, summed in one shuffle."""
+    children = stack([lines.select(*LINE_COLUMNS), reviews.select("order_id", "review_score")])
+    totals = children.groupBy("order_id").agg(*_line_measures(), *_review_measures())
+    return _joined_or_zero(orders, totals)
+
+
+def _joined_or_zero(orders: DataFrame, totals: DataFrame) -> DataFrame:
+    zeros = {name: or_zero(name) for name in totals.drop("order_id").columns}
+    return orders.join(totals, "order_id", "left").withColumns(zeros)
+
+
+def _line_measures() -> list[Column]:
+    return [
+        F.count("price").alias("line_count"),
+        total("price").alias("item_total"),
+        total(line_amount()).alias("total_amount"),
+    ]
+
+
+def _review_measures() -> list[Column]:
+    return [F.count("review_score").alias("review_count"), F.sum("review_score").alias("score_sum")]
 
 
 def _delivery_columns() -> list[Column]:

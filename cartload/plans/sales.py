@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartload.marketplace import LINE_COLUMNS, ORDER_COLUMNS, Marketplace
+from cartload.marketplace import Marketplace
 from cartload.operators import facts, orders, sales
 from cartload.plans.defaults import AS_OF, REPORT_FIRST_DAY, REPORT_LAST_DAY
 
@@ -35,7 +35,7 @@ def sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def global_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures: orders, customers, products, revenue and the mean amount."""
     shop = Marketplace(spark, data_dir)
-    placed, lines = shop.cleaned_once(orders=ORDER_COLUMNS, order_items=LINE_COLUMNS)
+    placed, lines = shop.cleaned_once(orders=facts.ORDER_COLUMNS, order_items=facts.LINE_COLUMNS)
     shop = shop.with_tables(orders=placed, order_items=lines)
     return sales.global_kpis(shop.order_rollup, shop.ordered_lines)
 

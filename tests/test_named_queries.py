@@ -52,16 +52,39 @@ def test_query_matches_its_sql(spark, request, capsys, explained_writes, name):
     assert not [step for step in SLOW_AT_SCALE if step in plans]
 
 
+@pytest.fixture
+def plans_at_scale(spark, tiny_dir, capsys, explained_writes):
+    """All plans of a query, as they are when no table is small enough to broadcast."""
+
+    def plans_of(name):
+        session = spark.newSession()
+        session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        named_queries()[name](session, tiny_dir).explain()
+        return capsys.readouterr().out
+
+    return plans_of
+
+
 @pytest.mark.parametrize(
     "name",
     "delivery_fact global_kpis top_products top_categories_by_revenue abc_segments reviewed_lines "
     "orders_in_range".split(),
 )
-def test_the_largest_export_is_scanned_once(spark, tiny_dir, capsys, explained_writes, name):
-    session = spark.newSession()
-    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
-    named_queries()[name](session, tiny_dir).explain()
-    assert capsys.readouterr().out.count("raw_order_items") == 1
+def test_the_largest_export_is_scanned_once(plans_at_scale, name):
+    assert plans_at_scale(name).count("raw_order_items") == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "shuffles"), [("delivery_fact", 16), ("top_products", 9), ("global_kpis", 10)]
+)
+def test_reports_on_the_fact_stay_within_their_shuffles(plans_at_scale, name, shuffles):
+    assert plans_at_scale(name).count(" Exchange ") <= shuffles
+
+
+def test_a_dated_report_drops_other_lines_before_it_cleans_them(plans_at_scale):
+    plan = plans_at_scale("orders_in_range")
+    assert plan.index("min_by(price") < plan.index("LeftSemi") < plan.index("raw_order_items")
 
 
 def test_quick_figures_are_exact_but_for_a_close_customer_count(spark, data_dir):
