@@ -7,6 +7,9 @@ import pytest
 from cartload.session import build_session
 from tests.shops import awkward_shop, write_shop
 
+# The tests run thousands of tiny plans, for which the JVM's optimising compiler never pays off.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +20,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.driver.memory": "4g",
         "spark.buffer.pageSize": "2m",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder} {QUICK_COMPILER}",
         # A zone whose clocks change at midnight shows up any time that is not zone-free.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         "spark.log.level": "ERROR",
