@@ -1,6 +1,7 @@
 """Every named query that SQL can state returns exactly what that SQL does."""
 
 import json
+import re
 from functools import partial
 
 import pytest
@@ -14,6 +15,7 @@ from tests.comparison import assert_same_rows, expected, records
 STATED_IN_SQL = sorted(named_queries().keys() & sql_files().keys())
 
 SLOW_AT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+SCAN_OF_LINES = re.compile("FileScan .*raw_order_items")
 
 FOLDERS = ("sample_dir", "awkward_dir", "unopened_dir")
 
@@ -72,7 +74,7 @@ def plans_at_scale(spark, tiny_dir, capsys, explained_writes):
     "orders_in_range".split(),
 )
 def test_the_largest_export_is_scanned_once(plans_at_scale, name):
-    assert plans_at_scale(name).count("raw_order_items") == 1
+    assert len(SCAN_OF_LINES.findall(plans_at_scale(name))) == 1
 
 
 @pytest.mark.parametrize(
@@ -84,7 +86,7 @@ def test_reports_on_the_fact_stay_within_their_shuffles(plans_at_scale, name, sh
 
 def test_a_dated_report_drops_other_lines_before_it_cleans_them(plans_at_scale):
     plan = plans_at_scale("orders_in_range")
-    assert plan.index("min_by(price") < plan.index("LeftSemi") < plan.index("raw_order_items")
+    assert plan.index("min_by(price") < plan.index("LeftSemi") < SCAN_OF_LINES.search(plan).start()
 
 
 def test_quick_figures_are_exact_but_for_a_close_customer_count(spark, data_dir):
