@@ -6,8 +6,7 @@ that a page leaves out are supplied, and stray ones ignored.
 
 import html
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
 from typing import NamedTuple
 
 OPEN, CLOSE, TEXT = "open", "close", "#text"
@@ -41,7 +40,8 @@ FURNITURE_WORDS = ADVERT_WORDS | frozenset(
 # A class that starts with one of these, like `has-sidebar`, does not say what its element is.
 QUALIFIERS = frozenset("category has no tag with without".split())
 
-# The open elements that the start of another one ends, besides a paragraph or a heading.
+# The open elements that the start of any block ends, and those that only certain blocks end.
+ENDED_BY_ANY = HEADINGS | {"p"}
 ENDED_BY = {
     "li": {"li"},
     "dd": {"dd", "dt"},
@@ -58,6 +58,7 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_TELLING_ATTRIBUTE = re.compile("class|id|role|hidden|style")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Eight digits already name no character, and Python refuses to parse several thousand.
@@ -76,64 +77,75 @@ class Token(NamedTuple):
     linked: int = 0
 
 
-def tokens(page: str) -> Iterator[Token]:
+_END = Token(CLOSE)
+
+
+def tokens(page: str) -> list[Token]:
     """The tokens of a whole page. Text has its references decoded and its white space collapsed."""
-    elements, block = _OpenElements(), _Block()
-    position = 0
+    stream, position = [], 0
+    elements, block = _OpenElements(stream), _Block(stream)
     while markup := _MARKUP.search(page, position):
-        block.add(page[position : markup.start()])
-        position = markup.end()
-        closes, tag, attributes = markup[1], (markup[2] or "").lower(), markup[3]
-        if tag in BLOCKS or tag in BREAKS:
-            yield from block.finish()
-            if tag in BLOCKS:
-                yield from elements.close(tag) if closes else elements.open(tag, attributes)
+        if markup.start() > position:
+            block.add(page[position : markup.start()])
+        closes, tag, attributes = markup.groups("")
+        position, tag = markup.end(), tag.lower()
+        if tag in BLOCKS:
+            block.finish()
+            if closes:
+                elements.close(tag)
+            else:
+                elements.open(tag, attributes)
+        elif tag in BREAKS:
+            block.finish()
         elif tag in UNSEEN and not closes and not attributes.endswith("/"):
             position = _END_OF[tag].search(page, position).start()
         elif tag:
             block.inline(tag, attributes, bool(closes))
     block.add(page[position:])
-    yield from block.finish()
+    block.finish()
     while elements.tags:
-        yield from elements.pop()
+        elements.pop()
+    return stream
 
 
 class _OpenElements:
     """The elements around the current place. Those below `MAX_DEPTH` only separate blocks."""
 
-    def __init__(self):
-        self.tags, self.counts = [], Counter()
+    def __init__(self, stream: list[Token]):
+        self.stream, self.tags, self.counts = stream, [], defaultdict(int)
 
-    def open(self, tag: str, attributes: str) -> Iterator[Token]:
+    def open(self, tag: str, attributes: str) -> None:
         ended = ENDED_BY.get(tag, ())
-        while self.tags and (self.tags[-1] in ("p", *ended) or self.tags[-1] in HEADINGS):
-            yield from self.pop()
+        while self.tags and (self.tags[-1] in ENDED_BY_ANY or self.tags[-1] in ended):
+            self.pop()
         self.tags.append(tag)
         self.counts[tag] += 1
         if len(self.tags) <= MAX_DEPTH:
-            yield Token(OPEN, _label(tag, attributes))
+            self.stream.append(Token(OPEN, _label(tag, attributes)))
 
-    def close(self, tag: str) -> Iterator[Token]:
-        remaining = max(0, self.counts[tag] - 1)
-        while self.counts[tag] > remaining:
-            yield from self.pop()
+    def close(self, tag: str) -> None:
+        if self.counts[tag]:
+            while self.tags[-1] != tag:
+                self.pop()
+            self.pop()
 
-    def pop(self) -> Iterator[Token]:
+    def pop(self) -> None:
         if len(self.tags) <= MAX_DEPTH:
-            yield Token(CLOSE)
+            self.stream.append(_END)
         self.counts[self.tags.pop()] -= 1
 
 
 class _Block:
     """The text since the last block tag, without that of inline furniture."""
 
-    def __init__(self):
-        self.parts, self.linked, self.in_link, self.muted_by = [], 0, False, []
+    def __init__(self, stream: list[Token]):
+        self.stream, self.parts, self.linked, self.in_link, self.muted_by = stream, [], 0, False, []
 
     def add(self, source: str) -> None:
-        if source and not self.muted_by:
-            self.parts.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", source)))
-            self.linked += len(self.parts[-1]) * self.in_link
+        if not self.muted_by:
+            text = html.unescape(_LONG_REFERENCE.sub(r"&#\1", source)) if "&" in source else source
+            self.parts.append(text)
+            self.linked += len(text) * self.in_link
 
     def inline(self, tag: str, attributes: str, closes: bool) -> None:
         if tag == "a":
@@ -144,16 +156,20 @@ class _Block:
             if tag in self.muted_by[-1:]:
                 self.muted_by.pop()
         elif tag not in VOID and not attributes.endswith("/"):
-            starts_furniture = not self.muted_by and _label(tag, attributes)[-1] == FURNITURE_MARK
-            if starts_furniture or tag in self.muted_by[-1:]:
+            if tag == self.muted_by[-1] if self.muted_by else _is_inline_furniture(tag, attributes):
                 self.muted_by.append(tag)
 
-    def finish(self) -> Iterator[Token]:
-        if text := " ".join("".join(self.parts).split()):
-            yield Token(TEXT, text, min(self.linked, len(text)))
+    def finish(self) -> None:
+        if self.parts and (text := " ".join("".join(self.parts).split())):
+            self.stream.append(Token(TEXT, text, min(self.linked, len(text))))
         self.parts, self.linked, self.muted_by = [], 0, []
 
 
+def _is_inline_furniture(tag: str, attributes: str) -> bool:
+    telling = attributes if _TELLING_ATTRIBUTE.search(attributes.lower()) else ""
+    return _label(tag, telling).endswith(FURNITURE_MARK)
+
+
 def _label(tag: str, attributes: str) -> str:
     """The tag with its first class or its id, without the digits that differ from page to page."""
     if not attributes:

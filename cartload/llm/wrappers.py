@@ -99,7 +99,7 @@ def generalise(left: Term, right: Term, same_pages: bool = False) -> Term:
     return Term(
         left.label,
         left.key,
-        tuple(_align(left.body, right.body, same_pages)) if left.body or right.body else (),
+        _merge_bodies(left.body, right.body, same_pages) if left.body or right.body else (),
         left.chars + right.chars,
         left.linked + right.linked,
         constant,
@@ -141,35 +141,41 @@ def from_json(text: str) -> Term:
 def _enclose(label: str, body: Sequence[Term]) -> Term:
     if label == GROUP:
         key = f"({' '.join(_keys(body))})"
-    else:
+    elif label in ("div", "td"):
         # A box without a name is known by what it starts with.
         firsts = (inner.label for term in body for inner in term.walk() if inner.label != GROUP)
-        key = f"{label}>{next(firsts, '')}" if label in ("div", "td") else label
-    checksums = [term.constant for term in body]
-    return Term(
-        label,
-        key,
-        tuple(body),
-        sum(term.chars for term in body),
-        sum(term.linked for term in body),
-        None if None in checksums else sum(checksums),
-        None if body and all(term.blocks is None for term in body) else (),
-        pages := max((term.pages for term in body), default=1),
-        pages,
-    )
+        key = f"{label}>{next(firsts, '')}"
+    else:
+        key = label
+    chars, linked, constant, blocks, pages = 0, 0, 0, None if body else (), 1
+    for term in body:
+        chars += term.chars
+        linked += term.linked
+        constant = None if constant is None or term.constant is None else constant + term.constant
+        blocks = blocks if term.blocks is None else ()
+        pages = max(pages, term.pages)
+    return Term(label, key, tuple(body), chars, linked, constant, blocks, pages, pages)
 
 
 def _keys(terms: Sequence[Term]) -> Pattern:
-    return tuple(term.key for term in terms)
+    return tuple([term.key for term in terms])
+
+
+def _merge_bodies(
+    left: Sequence[Term], right: Sequence[Term], same_pages: bool
+) -> tuple[Term, ...]:
+    if _keys(left) == _keys(right):
+        return tuple([generalise(one, other, same_pages) for one, other in zip(left, right)])
+    return tuple(_align(left, right, same_pages))
 
 
 def _align(left: Sequence[Term], right: Sequence[Term], same_pages: bool) -> Iterator[Term]:
-    if _keys(left) != _keys(right):
-        known = (term for term in (*left, *right) if term.repeated or term.label == GROUP)
-        patterns = {_keys(term.body) if term.label == GROUP else (term.key,) for term in known}
-        left, right = _fold(left, patterns), _fold(right, patterns)
-        patterns = set(_surplus_repeats(_keys(left), _keys(right)))
-        left, right = _fold(left, patterns), _fold(right, patterns)
+    """Resolve mismatches into known repeats, then into new ones, and else into optional terms."""
+    known = (term for term in (*left, *right) if term.repeated or term.label == GROUP)
+    patterns = {_keys(term.body) if term.label == GROUP else (term.key,) for term in known}
+    left, right = _fold(left, patterns), _fold(right, patterns)
+    patterns = set(_surplus_repeats(_keys(left), _keys(right)))
+    left, right = _fold(left, patterns), _fold(right, patterns)
     for change, left_at, left_end, right_at, right_end in _differences(_keys(left), _keys(right)):
         ours, theirs = left[left_at:left_end], right[right_at:right_end]
         if change == "equal":
@@ -197,17 +203,17 @@ def _surplus_repeats(left: Pattern, right: Pattern) -> Iterator[Pattern]:
 
 
 def _fold_evident(terms: Sequence[Term]) -> Sequence[Term]:
-    for period in range(1, MAX_PERIOD + 1):
-        if len(terms) < 2 * period:
-            break
+    period = 1
+    while period <= MAX_PERIOD and len(terms) >= 2 * period:
         keys, patterns = _keys(terms), set()
         for at in range(len(keys) - 2 * period + 1):
-            pattern = keys[at : at + period]
+            if keys[at] != keys[at + period] or (pattern := keys[at : at + period]) in patterns:
+                continue
             times = SURE_REPEAT if terms[at].tag in LAYOUT else 2
             rotation = at and (keys[at - 1], *pattern[:-1]) in patterns
             if keys[at : at + times * period] == pattern * times and not rotation:
                 patterns.add(pattern)
-        terms = _fold(terms, patterns)
+        terms, period = _fold(terms, patterns), period + 1
     return terms
 
 
