@@ -6,7 +6,6 @@ optional if not. The method is that of Crescenzi, Mecca and Merialdo (2001). Str
 so they are aligned level by level and nothing is backtracked.
 """
 
-import heapq
 import json
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
@@ -19,7 +18,6 @@ ROOT, GROUP = "#page", "#group"
 MAX_PERIOD = 4
 # Fewer like boxes than this may be different parts of a layout, until pages differ in their number.
 SURE_REPEAT = 4
-MAX_TERMS = 1000
 
 Pattern = tuple[str, ...]
 
@@ -111,21 +109,13 @@ def generalise(left: Term, right: Term, same_pages: bool = False) -> Term:
     )
 
 
-def to_json(wrapper: Term, max_terms: int = MAX_TERMS) -> str:
-    """A wrapper's `max_terms` most common terms. A page that needs others brings them along."""
-    kept, frontier = set(), [(0, 0, (), wrapper)]
-    while frontier and len(kept) < max_terms:
-        *_, path, term = heapq.heappop(frontier)
-        kept.add(path)
-        for place, inner in enumerate(term.body):
-            heapq.heappush(frontier, (-inner.pages, -inner.chars, (*path, place), inner))
+def to_json(wrapper: Term) -> str:
+    """All of a wrapper's terms with their figures, but without the blocks of any one page."""
 
-    def pruned(term: Term, path: tuple[int, ...]) -> Term:
-        inside = (((*path, place), inner) for place, inner in enumerate(term.body))
-        body = tuple(pruned(inner, where) for where, inner in inside if where in kept)
-        return term._replace(body=body, blocks=None)
+    def stored(term: Term) -> Term:
+        return term._replace(body=tuple(map(stored, term.body)), blocks=None)
 
-    return json.dumps(pruned(wrapper, ()), separators=(",", ":"))
+    return json.dumps(stored(wrapper), separators=(",", ":"))
 
 
 def from_json(text: str) -> Term:

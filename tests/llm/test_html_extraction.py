@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from cartload.llm import queries, wrappers
 from cartload.llm.article_slots import main_text
-from cartload.llm.html_extraction import infer_wrappers
+from cartload.llm.html_extraction import extract_articles, infer_wrappers
 from cartload.llm.html_tokens import CLOSE, OPEN, TEXT, tokens
 from tests.comparison import tuples
 from tests.llm.corpora import prose, write_tables
@@ -69,6 +69,21 @@ def wrapper_of(*pages):
     return wrappers.from_json(wrappers.to_json(reduce(wrappers.generalise, expressions)))
 
 
+def first_terms(term, count):
+    """A wrapper that lacks all but its first `count` terms."""
+    body = []
+    for inner in term.body:
+        if count > 1:
+            body.append(first_terms(inner, count - 1))
+            count -= len(list(body[-1].walk()))
+    return term._replace(body=tuple(body))
+
+
+def class_name(number):
+    """A name for each number, spelled in letters since labels leave digits out."""
+    return "x" + "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
 def match_ends(term, stream, starts):
     """The places in a token stream at which a match of the term can end."""
 
@@ -107,7 +122,7 @@ def test_mismatches_become_slots_optional_terms_and_repeated_groups():
 @settings(deadline=None, max_examples=400, derandomize=True)
 def test_a_wrapper_accepts_its_pages_and_matching_loses_no_block(pages):
     wrapper = wrapper_of(*pages)
-    pruned = wrappers.from_json(wrappers.to_json(wrapper, max_terms=5))
+    pruned = wrappers.from_json(wrappers.to_json(first_terms(wrapper, 5)))
     assert len(list(pruned.walk())) <= 5
     for page in pages:
         stream = list(tokens(page))
@@ -153,6 +168,27 @@ def test_a_short_article_beats_a_long_sidebar_only_with_the_hosts_wrapper():
     assert main_text(page, wrapper) == "Hi\nBrief" != main_text(page)
 
 
+def test_a_host_with_many_layouts_keeps_the_template_of_the_rare_ones(spark):
+    menu = "".join(f"<li class={class_name(item)}><a href=/>Link</a>" for item in range(70))
+    cases = [
+        (
+            f"<div class={class_name(layout)}><nav><ul>{menu}</ul></nav>"
+            f"<div class=xs><h1>Title {layout} {n}</h1><p>Brief {layout} {n}</div>"
+            f"<div class=xt><p>{'All rights reserved. ' * 8}</div></div>",
+            f"Title {layout} {n}\nBrief {layout} {n}",
+        )
+        for layout in range(10)
+        for n in range(2 + layout)
+    ]
+    whole = reduce(wrappers.generalise, (wrapper_of(page) for page, _ in cases))
+    rows = [(n, "https://a.test/", page) for n, (page, _) in enumerate(cases)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = [text for _, text in sorted(tuples(extract_articles(pages), "page_id", "text"))]
+    assert found == [main_text(page, whole) for page, _ in cases] == [text for _, text in cases]
+    stored = wrappers.from_json(infer_wrappers(pages).first().wrapper)
+    assert len(list(stored.walk())) == len(list(whole.walk())) > 1000
+
+
 def test_articles_of_several_hosts_and_odd_rows(spark, tmp_path):
     cases = [
         (f"https://{layout}.test/{seed}", *made_up_page(layout, seed))
