@@ -12,7 +12,7 @@ import re
 import zlib
 from collections import deque
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import zstandard
@@ -66,7 +66,8 @@ _FEED_BYTES = 256
 class Layer:
     """A text, or what `encoding` hid in the `extent` of its parent. `locate` maps spans upwards.
 
-    A layer is `opaque` if it was too large to unwrap. Its text is then empty.
+    A layer is `opaque` if it was too large to decompress. Its text is then empty, as is that of a
+    `parent`, so that a deep layer does not keep all those above it in memory.
     """
 
     text: str
@@ -100,7 +101,8 @@ Decoder = Callable[[Layer, int], Iterator[Layer]]
 def escape_layers(layer: Layer, room: int) -> Iterator[Layer]:
     """Each line that has escapes, with them resolved, since a secret may be escaped in part.
 
-    A line with URL escapes is also read as a web form, in which a plus sign stands for a space.
+    Lines stay whole, as a secret or an escaped stream can reach any distance from an escape. A
+    line with URL escapes is also read as a web form, in which a plus sign stands for a space.
     """
     for encoding, escape in _ESCAPES.items():
         for line in _LINE.finditer(layer.text) if escape.search(layer.text) else ():
@@ -155,25 +157,29 @@ def unwrap(
 
     Content that was already decoded from the same place is not taken up again. That ends cycles,
     and merges encodings that can be undone in either order. To bound the harm of a decompression
-    bomb, the layers may hold `max_chars` characters plus eight for each one of the text. Those
-    that would exceed this are not skipped in silence but returned as opaque.
+    bomb, compressed streams may yield `max_chars` characters plus eight for each one of the text.
+    Those that would exceed this are not skipped in silence but returned as opaque. No other
+    decoding lengthens a text, so all others go on until they show nothing new.
     """
-    room = max_chars + DECODED_PER_CHAR * len(text)
+    room = limit = max_chars + DECODED_PER_CHAR * len(text)
     worklist, seen = deque([Layer(text)]), set()
     while worklist:
         layer = worklist.popleft()
         yield layer
-        for inner in (inner for decode in decoders for inner in decode(layer, room)):
+        # Given the full limit, a stream that is met again decodes alike and is not charged twice.
+        for inner in (inner for decode in decoders for inner in decode(layer, limit)):
             digest = hashlib.blake2b(inner.text.encode("utf-8", "surrogatepass")).digest()
             state = digest, layer.origin(*inner.extent)
             if state in seen or inner.text == text:
                 continue
             seen.add(state)
-            if len(inner.text) > room:
-                yield Layer("", layer, inner.encoding, inner.extent, opaque=True)
+            parent = replace(layer, text="")
+            charge = len(inner.text) if inner.encoding in STREAM_PATTERNS else 0
+            if charge > room:
+                yield Layer("", parent, inner.encoding, inner.extent, opaque=True)
             else:
-                room -= len(inner.text)
-                worklist.append(inner)
+                room -= charge
+                worklist.append(replace(inner, parent=parent))
 
 
 def _substituted(

@@ -27,6 +27,7 @@ ASSIGNMENT = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
     re.IGNORECASE | re.ASCII,
 )
+ALL_ESCAPES = r'a%20b%2520c d+e \u00e9 \"f\" \\\"g\\\"'
 
 WRAPPINGS = {
     "url": lambda data: "".join(f"%{byte:02X}" for byte in data).encode(),
@@ -91,6 +92,24 @@ def test_there_is_no_depth_limit():
     assert [len(one.encodings) for one in find_secrets(text) if one.kind == "assign"] == [300]
 
 
+def test_escapes_take_nothing_from_the_room_for_decompression():
+    text = f"{'word ' * 2000}{ALL_ESCAPES} {quote(quote(quote('token=abcdef')))} end"
+    found = find_secrets(text, max_decoded_chars=0)
+    assert [(one.kind, text[one.start : one.end]) for one in found] == [("assign", "abcdef")]
+
+
+def test_a_stream_that_several_readings_of_a_line_show_is_charged_once():
+    stream = WRAPPINGS["zlib"](f"{'word ' * 15_000}{KEY}".encode()).decode()
+    found = find_secrets(f"{ALL_ESCAPES} {stream}", max_decoded_chars=100_000)
+    assert [one.kind for one in found] == ["access"]
+
+
+def test_a_long_clean_line_with_all_kinds_of_escapes_is_not_redacted(spark, tmp_path):
+    rows = [(1, f"{'word ' * 1000}{ALL_ESCAPES} " * 600)]
+    docs = queries.table(spark, write_tables(tmp_path, documents=rows), "documents")
+    assert [row.text == rows[0][1] for row in redact_documents(docs).collect()] == [True]
+
+
 def test_a_cycle_of_decodings_ends():
     def rotations(layer, room):
         rotated = codecs.encode(layer.text.strip(), "rot13")
