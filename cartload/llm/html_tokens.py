@@ -105,14 +105,24 @@ def tokens(page: str) -> list[Token]:
     block.finish()
     while elements.tags:
         elements.pop()
-    return stream
+    return list(filter(None, stream))
 
 
 class _OpenElements:
-    """The elements around the current place. Those below `MAX_DEPTH` only separate blocks."""
+    """The elements around the current place.
 
-    def __init__(self, stream: list[Token]):
+    Below `MAX_DEPTH` the tree is kept flat. Tokens go to headings and paragraphs, which hold no
+    other element, and to the outermost `main`, `article` and furniture. A box around the article
+    is no furniture. Other elements only separate blocks. A token that proves needless becomes None.
+    """
+
+    def __init__(self, stream: list[Token | None]):
         self.stream, self.tags, self.counts = stream, [], defaultdict(int)
+        # Places in the stream of the deep elements that are open, and of deep furniture's tokens.
+        self.starts, self.furniture = [], []
+        # By tag, the start of the outermost deep element that is open, and of the latest one.
+        self.outermost, self.latest = {}, defaultdict(int)
+        self.just_closed = None
 
     def open(self, tag: str, attributes: str) -> None:
         ended = ENDED_BY.get(tag, ())
@@ -122,6 +132,9 @@ class _OpenElements:
         self.counts[tag] += 1
         if len(self.tags) <= MAX_DEPTH:
             self.stream.append(Token(OPEN, _label(tag, attributes)))
+        else:
+            self._open_deep(tag, _label(tag, attributes))
+        self.just_closed = None
 
     def close(self, tag: str) -> None:
         if self.counts[tag]:
@@ -132,7 +145,38 @@ class _OpenElements:
     def pop(self) -> None:
         if len(self.tags) <= MAX_DEPTH:
             self.stream.append(_END)
-        self.counts[self.tags.pop()] -= 1
+        elif (start := self.starts.pop()) is not None:
+            self._close_deep(self.tags[-1], start)
+        self.just_closed = self.tags.pop()
+        self.counts[self.just_closed] -= 1
+
+    def _open_deep(self, tag: str, label: str) -> None:
+        start = len(self.stream)
+        # A run of paragraphs shows an article as well as its tag does.
+        self.latest["article" if tag == self.just_closed == "p" else tag] = start
+        if is_outermost := tag in ("article", "main") and tag not in self.outermost:
+            self.outermost[tag] = start
+        has_token = is_outermost or tag in ENDED_BY_ANY or label.endswith(FURNITURE_MARK)
+        self.starts.append(start if has_token else None)
+        if has_token:
+            self.stream.append(Token(OPEN, label))
+
+    def _close_deep(self, tag: str, start: int) -> None:
+        def holds(inner: str) -> bool:
+            return inner == tag or self.latest[inner] > start
+
+        has_article = holds("main") or holds("h1") and holds("article") and tag != "header"
+        if self.outermost.get(tag) == start:
+            del self.outermost[tag]
+        elif has_article:
+            self.stream[start] = None
+            return
+        self.stream.append(_END)
+        is_marked = self.stream[start].value.endswith(FURNITURE_MARK)
+        if is_marked and not has_article and tag not in ENDED_BY_ANY:
+            while self.furniture and self.furniture[-1] > start:
+                self.stream[self.furniture.pop()] = None
+            self.furniture += [start, len(self.stream) - 1]
 
 
 class _Block:

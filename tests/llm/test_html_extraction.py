@@ -156,6 +156,29 @@ def test_broken_markup_and_references(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("depth", [3, 47, 48, 60, 2000])
+def test_furniture_is_left_out_at_any_depth(depth):
+    lines = [f"Paragraph {number}" for number in range(depth)]
+    page = "<article>" + "".join(f"<div><p>{line}" for line in lines)
+    page += "<nav><ul><li>Home</ul></nav><div class=ad><form>Buy</form>now</div><p class=ad>Sale"
+    page += "<p>The end<footer>" + "<div class=comment>Nice" * depth
+    assert main_text(page) == "\n".join([*lines, "The end"])
+
+
+@pytest.mark.parametrize("depth", [0, 45, 46, 47, 48, 60])
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<form><nav>Home</nav><h1>Title</h1><p>One<p>Two<footer>Bye",
+        "<div class=ad><article><h1>Title</h1>One<p>Two<aside>More",
+        "<form><main><p>Title<ul><li>One<li>Two</ul><aside>More",
+        "<article><header><h1>Title</h1>Share this</header><p>One<p>Two",
+    ],
+)
+def test_an_article_or_title_inside_furniture_is_kept_at_any_depth(page, depth):
+    assert main_text("<div>" * depth + page) == "Title\nOne\nTwo"
+
+
 def test_copies_of_one_page_are_not_mistaken_for_template():
     page, article = made_up_page("named", 1)
     assert main_text(page, wrapper_of(page, page, page.replace("Bye", "So long"))) == article
