@@ -15,7 +15,6 @@ from typing import NamedTuple
 from cartload.llm.html_tokens import CLOSE, FURNITURE_MARK, LAYOUT, OPEN, TEXT, Token
 
 ROOT, GROUP = "#page", "#group"
-MAX_PERIOD = 4
 # Fewer like boxes than this may be different parts of a layout, until pages differ in their number.
 SURE_REPEAT = 4
 
@@ -177,7 +176,7 @@ def _align(left: Sequence[Term], right: Sequence[Term], same_pages: bool) -> Ite
 def _differences(left: Pattern, right: Pattern) -> list[tuple[str, int, int, int, int]]:
     if left == right:
         return [("equal", 0, len(left), 0, len(right))]
-    return SequenceMatcher(None, left, right).get_opcodes()
+    return SequenceMatcher(None, left, right, autojunk=False).get_opcodes()
 
 
 def _surplus_repeats(left: Pattern, right: Pattern) -> Iterator[Pattern]:
@@ -185,7 +184,9 @@ def _surplus_repeats(left: Pattern, right: Pattern) -> Iterator[Pattern]:
     for change, left_at, left_end, right_at, right_end in _differences(left, right):
         sides = [(left, left_at, left_end), (right, right_at, right_end)]
         for keys, at, end in sides if change != "equal" else ():
-            for period in range(1, min(MAX_PERIOD, end - at) + 1):
+            for period in range(1, end - at + 1):
+                if keys[at] != keys[at - period] and keys[at] != keys[(at + period) % len(keys)]:
+                    continue
                 before, after = keys[max(0, at - period) : at], keys[at + period : at + 2 * period]
                 if (pattern := keys[at : at + period]) in (before, after):
                     yield pattern
@@ -193,20 +194,41 @@ def _surplus_repeats(left: Pattern, right: Pattern) -> Iterator[Pattern]:
 
 
 def _fold_evident(terms: Sequence[Term]) -> Sequence[Term]:
-    period = 1
-    while period <= MAX_PERIOD and len(terms) >= 2 * period:
-        keys, patterns = _keys(terms), set()
-        for at in range(len(keys) - 2 * period + 1):
-            if keys[at] != keys[at + period] or (pattern := keys[at : at + period]) in patterns:
+    if len(terms) < 2:
+        return terms
+    keys, period = _keys(terms), 1
+    while len(keys) >= 2 * period:
+        patterns = set()
+        for at in _doubled(keys, period):
+            if (pattern := keys[at : at + period]) in patterns:
                 continue
             times = SURE_REPEAT if terms[at].tag in LAYOUT else 2
             rotation = at and (keys[at - 1], *pattern[:-1]) in patterns
             if keys[at : at + times * period] == pattern * times and not rotation:
                 patterns.add(pattern)
-        terms, period = _fold(terms, patterns), period + 1
+        if patterns:
+            terms = _fold(terms, patterns)
+            keys = _keys(terms)
+        period += 1
     return terms
 
 
+def _doubled(keys: Pattern, period: int) -> Iterator[int]:
+    """The places, in order, from which `period` keys are followed by their copy.
+
+    Any `period` places in a row include one probe, so only the keys around probes are compared.
+    """
+    last = len(keys) - period
+    for probe in range(period - 1, last, period):
+        if keys[probe] == keys[probe + period]:
+            start, end = probe, probe + 1
+            while start > probe - period + 1 and keys[start - 1] == keys[start - 1 + period]:
+                start -= 1
+            while end < probe + period and end < last and keys[end] == keys[end + period]:
+                end += 1
+            yield from range(start, end - period + 1)
+
+
 def _fold(terms: Sequence[Term], patterns: set[Pattern]) -> Sequence[Term]:
     """Make one term of each run of a pattern."""
     for period in sorted({len(pattern) for pattern in patterns}):

@@ -118,6 +118,25 @@ def test_mismatches_become_slots_optional_terms_and_repeated_groups():
     )
 
 
+@pytest.mark.parametrize("fields", [5, 6, 23])
+@pytest.mark.parametrize(("tag", "counts"), [("p", [2]), ("div", [1, 2])])
+def test_a_record_of_any_length_becomes_a_repeated_group(fields, tag, counts):
+    record = "".join(f"<{tag} class={class_name(n)}>text</{tag}>" for n in range(fields))
+    wrapper = wrapper_of(*("<h1>List</h1>" + record * count for count in counts))
+    assert [(len(term.body), term.repeated) for term in wrapper.body[1:]] == [(fields, True)]
+    stream = tokens("<h1>List</h1>" + record * 7)
+    assert len(stream) in match_ends(wrapper, stream, {0})
+
+
+def test_frequent_siblings_are_aligned_in_long_lists():
+    pages = (
+        "".join(f"<h2 class={class_name(first + n)}>Part</h2><p>Text {first}" for n in range(120))
+        for first in (0, 120)
+    )
+    paragraphs = [term for term in wrapper_of(*pages).body if term.tag == "p"]
+    assert [(term.pages, term.optional) for term in paragraphs] == [(2, False)] * 120
+
+
 @given(st.lists(SOUP, min_size=1, max_size=5))
 @settings(deadline=None, max_examples=400, derandomize=True)
 def test_a_wrapper_accepts_its_pages_and_matching_loses_no_block(pages):
