@@ -27,6 +27,7 @@ OPAQUE = "opaque"
 class Rule:
     """A secret is `group` of a leftmost match of `pattern`, if it has `min_length` characters.
 
+    With `whole_match`, its span is all of the match, such as a value with the name it is given to.
     The pattern must mean the same to Python and to RE2, so it cannot look ahead or behind.
     """
 
@@ -34,12 +35,13 @@ class Rule:
     pattern: str
     min_length: int
     group: int = 0
+    whole_match: bool = False
 
     def spans(self, text: str) -> Iterator[tuple[int, int]]:
         """Where the rule finds secrets in a text."""
         for match in re.finditer(self.pattern, text, re.ASCII):
             if len(match[self.group]) >= self.min_length:
-                yield match.span(self.group)
+                yield match.span(0 if self.whole_match else self.group)
 
 
 # Values assigned to a credential's name, cloud access key ids, and long hexadecimal keys.

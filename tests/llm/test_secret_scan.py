@@ -46,8 +46,9 @@ WRAPPINGS = {
 
 
 def plain_spans(text):
+    assignments = [m for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 6]
     found = [
-        *((m.start(2), 0, "assign", m.end(2), 6) for m in ASSIGNMENT.finditer(text)),
+        *((m.start(), 0, "assign", m.end(), 6) for m in assignments),
         *((m.start(), 1, "access", m.end(), 20) for m in re.finditer("AKIA[A-Z0-9]+", text)),
         *((m.start(), 2, "hex", m.end(), 24) for m in re.finditer("[0-9a-f]+", text)),
     ]
@@ -165,6 +166,13 @@ def test_plain_spans_match_the_patterns_applied_directly(spark, tmp_path):
     assert_same_rows(records(found.drop("n_encoded")), [wanted(*row) for row in rows])
 
 
+def test_an_assignment_is_listed_from_its_name_but_judged_by_its_value(spark, tmp_path):
+    rows = [(1, 'é token = "abcdef" password=abcde secret%3Dabcdef')]
+    (found,) = queries.secret_scan(spark, write_tables(tmp_path, documents=rows)).collect()
+    assert (found.n_assign, found.spans) == (1, "assign:2:17,assign:34:49")
+    assert found.base_sha256 == hashlib.sha256(b"assign:2:17").hexdigest()
+
+
 def test_redaction_leaves_no_secret_and_changes_nothing_else(spark, tmp_path):
     rows = [*enumerate(TRICKY), *odd_documents()]
     docs = queries.table(spark, write_tables(tmp_path, documents=rows), "documents")
