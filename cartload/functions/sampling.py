@@ -1,5 +1,7 @@
 """Random draws made from a row's key, so that a retried task or a rerun draws the same."""
 
+import numpy as np
+from numpy.typing import ArrayLike
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,12 +10,39 @@ TEST = "test"
 
 RESOLUTION = 1 << 30
 
+# The five primes of XXH64, and the seed with which Spark starts it.
+_P1, _P2, _P3 = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9
+_P4, _P5 = 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5
+_HASH_SEED = 42
+
 
 def draw(*keys: Column | str, seed: int) -> Column:
     """A number from 0 up to 1, evenly spread and fixed by the keys and the seed."""
     return F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(RESOLUTION)) / RESOLUTION
 
 
+def draws(*keys: ArrayLike, seed: int) -> np.ndarray:
+    """What `draw` gives for keys of 32 or 64 bits, computed on arrays inside a task."""
+    state = np.full(1, _HASH_SEED, np.uint64)
+    for key in (np.int32(seed), *keys):
+        state = _xxh64(np.atleast_1d(key), state)
+    return state % RESOLUTION / RESOLUTION
+
+
 def train_or_test(*keys: Column | str, test_share: float, seed: int) -> Column:
     """'test' for a random `test_share` of the keys and 'train' for the rest."""
     return F.when(draw(*keys, seed=seed) < test_share, TEST).otherwise(TRAIN)
+
+
+def _xxh64(keys: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    def rotated(bits: np.ndarray, by: int) -> np.ndarray:
+        return bits << by | bits >> (64 - by)
+
+    bits, state = keys.astype(f"u{keys.itemsize}").astype(np.uint64), seeds + _P5 + keys.itemsize
+    if keys.itemsize == 4:
+        state = rotated(state ^ bits * _P1, 23) * _P2 + _P3
+    else:
+        state = rotated(state ^ rotated(bits * _P2, 31) * _P1, 27) * _P1 + _P4
+    state = (state ^ state >> 33) * _P2
+    state = (state ^ state >> 29) * _P3
+    return state ^ state >> 32

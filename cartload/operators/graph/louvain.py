@@ -1,4 +1,4 @@
-"""Communities by the Louvain method (Blondel et al., 2008), with every level run as joins.
+"""Communities by the Louvain method (Blondel et al., 2008), with every level cut into blocks.
 
 On each level, nodes move to the neighbouring community that raises modularity most, for as long as
 a sweep over all of them raises it. The communities then become the nodes of the next level, until
@@ -7,25 +7,37 @@ a level adds nothing. Finally the original nodes settle once more, between the f
 Neighbours that move at the same moment would chase each other, so the nodes take turns in two
 halves: the graph's two sides, or on merged levels two halves drawn from the node numbers. All
 draws are hashes of those numbers, so the same graph always gives the same division.
+
+A level's links are dealt into blocks once. Sweeps only send news of the nodes between the blocks.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import count, repeat
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartload.functions.arithmetic import or_zero
-from cartload.functions.sampling import draw
+from cartload.functions.sampling import draws
+from cartload.operators.blocks import ROWS_PER_BLOCK, TO, Blocks, Step, block_count, unpack
 from cartload.operators.graph.bipartite import LEFT, RIGHT, Bipartite, bipartite
 from cartload.operators.graph.model import CUSTOMER, PRODUCT, node_id, node_key
+from cartload.operators.graph.sweeps import (
+    Turn,
+    list_members,
+    quality_steps,
+    start_steps,
+    turn_steps,
+)
 from cartload.operators.joins import balanced_join, stack
 from cartload.operators.ranking import top_per_group
 from cartload.sources.scratch import discard, materialize
 
-# Says of a node number whether that node may move now.
-Turn = Callable[[Column], Column]
+# A node whose degree is above this share of a block is a hub. This only moves work.
+HUB_SHARE = 0.1
+
+MEMBER_SCHEMA = "node bigint, degree bigint, community bigint, volume bigint"
 
 
 class _Level(NamedTuple):
@@ -68,8 +80,10 @@ def community_summary(communities: DataFrame, samples: int = 5) -> DataFrame:
     return sizes.join(lowest, "community_id")
 
 
-def louvain(graph: Bipartite, max_levels: int = 10) -> DataFrame:
-    """Each `node` with a number for its `community`."""
+def louvain(
+    graph: Bipartite, max_levels: int = 10, links_per_block: int = ROWS_PER_BLOCK
+) -> DataFrame:
+    """Each `node` with a number for its `community`. `links_per_block` only moves work."""
     left_nodes, total_degree = graph.nodes.agg(
         F.count_if(F.col("side") == LEFT), F.sum("degree")
     ).first()
@@ -82,14 +96,14 @@ def louvain(graph: Bipartite, max_levels: int = 10) -> DataFrame:
     for depth in range(max_levels):
         alone = _alone(level.nodes)
         sweeps = _drawn_halves(depth) if depth else sides
-        members = _settle(level.links, alone, sweeps, total_degree)
+        members = _settle(level, alone, sweeps, total_degree, links_per_block)
         divisions.append(members.select("node", "community"))
         if members is alone:
             break
         level = _merge(level.links, members)
 
-    members = _with_volumes(original.nodes.join(_compose(divisions), "node"))
-    return _settle(original.links, members, sides, total_degree).select("node", "community")
+    members = _settle(original, _compose(divisions), sides, total_degree, links_per_block)
+    return members.select("node", "community")
 
 
 def _first_level(graph: Bipartite) -> _Level:
@@ -106,75 +120,61 @@ def _alone(nodes: DataFrame) -> DataFrame:
     return nodes.withColumns({"community": F.col("node"), "volume": F.col("degree")})
 
 
-def _with_volumes(members: DataFrame) -> DataFrame:
-    members = materialize(members, "louvain-members")
-    volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
-    return balanced_join(members, volumes, "community", "left")
-
-
 def _drawn_halves(depth: int) -> Iterator[list[Turn]]:
     def half(sweep: int, lower: bool) -> Turn:
-        return lambda node: (draw(node, F.lit(depth), seed=sweep) < 0.5) == lower
+        return lambda node: (draws(node, np.int32(depth), seed=sweep) < 0.5) == lower
 
     return ([half(sweep, True), half(sweep, False)] for sweep in count())
 
 
 def _settle(
-    links: DataFrame, members: DataFrame, sweeps: Iterator[list[Turn]], total_degree: int
+    level: _Level,
+    members: DataFrame,
+    sweeps: Iterator[list[Turn]],
+    total_degree: int,
+    links_per_block: int,
 ) -> DataFrame:
-    """The members (node, degree, community, volume) before the first sweep that gains nothing."""
-    seeds, best = count(), _quality(links, members, total_degree)
-    while True:
-        moved = members
-        for turn in next(sweeps):
-            wishes = materialize(_wishes(links, moved, turn, total_degree), "louvain-wishes")
-            moved = _with_volumes(_admit(wishes, seed=next(seeds)))
-            discard(wishes)
-        if (reached := _quality(links, moved, total_degree)) <= best:
-            return members
-        members, best = moved, reached
-
-
-def _wishes(links: DataFrame, members: DataFrame, turn: Turn, total_degree: int) -> DataFrame:
-    """Each node's best community as its `target`: its own on a tie, or if it is not its turn.
-
-    `tolerance` is how much the target's volume could grow before the move stopped paying.
-    """
-    node, degree = F.col("node"), F.col("degree")
-    community, volume = F.col("community"), F.col("volume")
-    neighbours = members.select(
-        node.alias("neighbour"), community, volume, (turn(node) & (volume == degree)).alias("loose")
-    )
-    # Two lone nodes that both move would only swap places, so the higher one joins the lower.
-    offers = balanced_join(links.where(turn(node)), neighbours, "neighbour").where(
-        ~F.col("loose") | (F.col("neighbour") < node)
-    )
-    is_own = F.count("is_own")
-    gain = or_zero(F.sum("weight")) - degree * ((volume - is_own * degree) / total_degree)
-    options = (
-        stack([offers, members.withColumn("is_own", F.lit(True))])
-        .groupBy(node, degree, community, volume)
-        .agg(gain.alias("gain"), is_own.alias("is_own"))
-    )
-    advantage = F.max("gain") - F.max_by("gain", "is_own")
-    return options.groupBy(node, degree).agg(
-        F.max_by(community, "is_own").alias("community"),
-        F.max_by(community, F.struct("gain", "is_own", community)).alias("target"),
-        (advantage * total_degree / degree).alias("tolerance"),
-    )
-
+    """The members (node, degree, community, volume) before the first sweep that gains nothing.
 
-def _admit(wishes: DataFrame, seed: int) -> DataFrame:
-    """Grant wishes, but only a share of those for a community that too many want to join at once.
-
-    Each node wished as if it moved alone. Without this, all of a hub's neighbours would join it.
+    If that is the very first, `members` itself is returned.
     """
-    degree, target = F.col("degree"), F.col("target")
-    movers = wishes.where(target != F.col("community"))
-    inflows = movers.groupBy(target).agg(F.sum(degree).alias("inflow"))
-    is_admitted = draw("node", seed=seed) * (F.col("inflow") - degree) <= F.col("tolerance")
-    return balanced_join(wishes, inflows, "target", "left").select(
-        "node", degree, F.when(is_admitted, target).otherwise(F.col("community")).alias("community")
+    # There is at most one hub for each 100,000 link ends, at the default size of a block.
+    large = level.nodes.where(F.col("degree") > HUB_SHARE * links_per_block)
+    hubs = [node for (node,) in large.select("node").collect()]
+    with _in_blocks(level, hubs, links_per_block) as blocks:
+
+        def after(parcels: DataFrame, steps: list[Step]) -> tuple[DataFrame, int]:
+            parcels = blocks.run(parcels, [*steps, *quality_steps(hubs, total_degree)])
+            parcels = materialize(parcels, "louvain-sweep")
+            parts = unpack(parcels, "quality", "part string").collect()
+            return parcels, sum(int(part) for (part,) in parts)
+
+        given = members.select("node", "community", F.col("node").alias(TO))
+        first, best = after(blocks.pack("members", given), start_steps())
+        settled, seeds = first, count()
+        while True:
+            turns = [turn_steps(turn, next(seeds), hubs, total_degree) for turn in next(sweeps)]
+            moved, reached = after(settled, [step for steps in turns for step in steps])
+            if reached <= best:
+                break
+            discard(settled)
+            settled, best = moved, reached
+        if settled is not first:
+            listed = unpack(blocks.run(settled, [list_members]), "members", MEMBER_SCHEMA)
+            members = materialize(listed, "louvain-members")
+        discard(moved)
+        discard(settled)
+        return members
+
+
+def _in_blocks(level: _Level, hubs: list[int], links_per_block: int) -> Blocks:
+    node, links = F.col("node"), level.links.select("node", "neighbour", "degree", "weight")
+    size = max(links.count(), level.nodes.count())
+    return Blocks(
+        block_count(links.sparkSession, size, links_per_block),
+        nodes=level.nodes.withColumn(TO, node),
+        links=links.where(~node.isin(hubs)).withColumn(TO, node),
+        hub_links=links.where(node.isin(hubs)).withColumn(TO, F.col("neighbour")),
     )
 
 
@@ -193,18 +193,6 @@ def _merge(links: DataFrame, members: DataFrame) -> _Level:
     return _Level(nodes, materialize(between, "louvain-links"))
 
 
-def _quality(links: DataFrame, members: DataFrame, total_degree: int) -> int:
-    """A division's modularity, scaled to a whole number and less a constant of its level."""
-    own = members.select("node", "community")
-    theirs = own.toDF("neighbour", "community")
-    inside = balanced_join(balanced_join(links, own, "node"), theirs, theirs.columns, "left_semi")
-    volume = F.sum("degree").cast("decimal(18,0)")
-    squares = members.groupBy("community").agg((volume * volume).alias("square"))
-    figures = stack([inside.select("weight"), squares])
-    weight, square = figures.agg(or_zero(F.sum("weight")), F.sum("square")).first()
-    return weight * total_degree - int(square)
-
-
 def _compose(divisions: list[DataFrame]) -> DataFrame:
     """Follow each node up through the levels, joining the small upper levels first."""
     final = divisions[-1]
