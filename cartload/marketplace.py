@@ -2,32 +2,42 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.operators import facts
+from cartload.operators.blocks import block_count
 from cartload.operators.cleaning import CLEANERS, clean_order_items
 from cartload.operators.customers import customer_spend, merge_accounts
 from cartload.operators.graph.baskets import order_baskets
 from cartload.operators.graph.purchases import offers_of, purchases_of
-from cartload.operators.joins import known
+from cartload.operators.joins import EVEN, known, mostly_known, spreads_evenly
+from cartload.operators.ranking import first_by_key
 from cartload.session import run_together
 from cartload.sources.datasets import CLEANED
 from cartload.sources.folders import read_input
-from cartload.sources.scratch import materialize
+from cartload.sources.scratch import materialize, materialize_in_buckets
+
+# The tables whose rows belong to an order.
+ORDER_TABLES = ("orders", "order_items", "reviews", "payments")
+ORDERS_PER_BUCKET = 100_000
 
 
 class Marketplace:
     """The marketplace in a folder: the output of the cleaning job, or else raw exports.
 
     Tables are lazy DataFrames, so a query reads only the tables and columns it uses.
+
+    `by_order` is for jobs that join on the order again and again. The `ORDER_TABLES` are then dealt
+    into the same buckets while they are cleaned, and need no further shuffle by order. A table in
+    which huge orders would overfill a bucket is left as it is, for joins that split hot keys.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark, self.folder = spark, folder
+    def __init__(self, spark: SparkSession, folder: str, by_order: bool = False) -> None:
+        self.spark, self.folder, self.by_order = spark, folder, by_order
         self._tables: dict[str, DataFrame] = {}
         self._stored: set[str] = set()
         self._saving = Lock()
@@ -35,11 +45,17 @@ class Marketplace:
     def table(self, name: str) -> DataFrame:
         """The cleaned table of the export `name`."""
         if name not in self._tables:
-            if self._has_cleaned(name):
-                self._tables[name] = CLEANED[name].read(self.spark, self.folder)
+            is_clean = self._has_cleaned(name)
+            read = CLEANED[name].read if is_clean else partial(read_input, name=name)
+            rows = read(self.spark, self.folder)
+            if self._fits_buckets(name, rows):
+                rows = self._dealt(rows) if is_clean else self._cleaned_in_buckets(name, rows)
+                self._tables[name] = rows.withMetadata("order_id", EVEN)
+            elif is_clean:
+                self._tables[name] = rows
                 self._stored.add(name)
             else:
-                self._tables[name] = CLEANERS[name](read_input(self.spark, self.folder, name))
+                self._tables[name] = CLEANERS[name](rows)
         return self._tables[name]
 
     def save(self, *names: str) -> None:
@@ -47,7 +63,7 @@ class Marketplace:
         with self._saving:
             tables = {name: self.table(name) for name in names}
             unsaved = [name for name in names if name not in self._stored]
-            saves = {name: partial(materialize, tables[name], name) for name in unsaved}
+            saves = {name: partial(self._store, tables[name], name) for name in unsaved}
             self._tables.update(run_together(self.spark, saves))
             self._stored.update(unsaved)
 
@@ -55,7 +71,7 @@ class Marketplace:
         """Some columns of each named table, stored for a plan that would else clean it twice."""
         tables = {name: self.table(name).select(*columns[name]) for name in columns}
         unsaved = [name for name in tables if name not in self._stored]
-        saves = {name: partial(materialize, tables[name], name) for name in unsaved}
+        saves = {name: partial(self._store, tables[name], name) for name in unsaved}
         return list((tables | run_together(self.spark, saves)).values())
 
     def with_tables(self, **tables: DataFrame) -> "Marketplace":
@@ -167,7 +183,9 @@ class Marketplace:
     @property
     def purchases(self) -> DataFrame:
         """The edges of the purchase graph: one per known customer, order and product."""
-        return purchases_of(self.lines, self.orders, self.customers, self.products)
+        tables = self.lines, self.orders, self.customers, self.products
+        are_stored = self.by_order and {"orders", "order_items"} <= self._stored
+        return purchases_of(*tables, among=mostly_known if are_stored else known)
 
     @property
     def offers(self) -> DataFrame:
@@ -181,3 +199,32 @@ class Marketplace:
 
     def _has_cleaned(self, name: str) -> bool:
         return CLEANED[name].is_stored(self.spark, self.folder)
+
+    @cached_property
+    def _buckets(self) -> int:
+        if self._has_cleaned("orders"):
+            orders = CLEANED["orders"].read(self.spark, self.folder)
+        else:
+            orders = read_input(self.spark, self.folder, "orders")
+        return block_count(self.spark, orders.count(), ORDERS_PER_BUCKET)
+
+    def _fits_buckets(self, name: str, rows: DataFrame) -> bool:
+        is_wanted = self.by_order and name in ORDER_TABLES
+        return is_wanted and spreads_evenly(rows, "order_id", self._buckets)
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self._buckets, "order_id")
+
+    def _cleaned_in_buckets(self, name: str, raw: DataFrame) -> DataFrame:
+        """Where the order is part of a table's key, one shuffle deals it and removes repeats."""
+        clean = CLEANERS[name]
+        if name == "reviews":
+            return self._dealt(clean(raw))
+        if name == "payments":
+            return clean(self._dealt(raw))
+        return clean(raw, lambda typed, key: first_by_key(self._dealt(typed), key))
+
+    def _store(self, rows: DataFrame, name: str) -> DataFrame:
+        if any(field.metadata == EVEN for field in rows.schema):
+            return materialize_in_buckets(rows, name, "order_id", self._buckets)
+        return materialize(rows, name)

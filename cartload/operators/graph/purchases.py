@@ -1,5 +1,7 @@
 """The purchase graph, in which customers point at the products they bought, and its short paths."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,20 +25,24 @@ from cartload.sources.scratch import materialize
 
 
 def purchases_of(
-    lines: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame
+    lines: DataFrame,
+    orders: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    among: Callable[[DataFrame, DataFrame, str], DataFrame] = known,
 ) -> DataFrame:
     """One purchase per customer, order and product, all three known.
 
     Several units in one order are one purchase, with the price and freight of the last of their
-    lines, whose place is `last_row_no`.
+    lines, whose place is `last_row_no`. `among` keeps the rows whose key is known.
     """
     units = lines.groupBy("order_id", "product_id").agg(
         F.max_by("price", ROW_NO).alias("price"),
         F.max_by("freight_value", ROW_NO).alias("freight_value"),
         F.max(ROW_NO).alias("last_row_no"),
     )
-    buyers = known(orders.select("order_id", "customer_id"), customers, "customer_id")
-    bought = balanced_join(known(units, products, "product_id"), buyers, "order_id")
+    ordered = balanced_join(units, orders.select("order_id", "customer_id"), "order_id")
+    bought = among(among(ordered, customers, "customer_id"), products, "product_id")
     return bought.select("customer_id", *units.columns)
 
 

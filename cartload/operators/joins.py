@@ -6,6 +6,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartload.sources.scratch import materialize
+
+# The metadata of a column in which no value was found to be hot.
+EVEN = {"evenly_spread": True}
+
+# How many times its share the fullest bucket of an evenly spread key may hold.
+MOST_UNEVEN = 1.5
+
+KEY_HASHES = 1 << 20
+
 
 def balanced_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -19,9 +29,14 @@ def balanced_join(
     Spark by default partitions both sides by all of a join's keys.
 
     An inner join may be skewed on either side; for the other kinds, put the skewed side left.
-    Spark still broadcasts a side that it has measured to be small.
+    Spark still broadcasts a side that it has measured to be small. A key that is marked `EVEN` on
+    both sides needs no splitting, so the sides keep whatever partitioning they have.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    even = _even_columns(left).intersection(keys)
+    if even and even & _even_columns(right):
+        return left.join(right, keys, how)
+    left = _unmarked(left, even)
     key_hash = F.hash(*keys)
     return (
         left.withColumn("_key_hash", key_hash)
@@ -35,6 +50,32 @@ def known(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return balanced_join(rows, table.select(key), key, "left_semi")
 
 
+def mostly_known(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """`known` for stored `rows`. While few keys are unknown, only keys are shuffled, not rows."""
+    unknown = rows.select(key).distinct().join(table.select(key), key, "left_anti")
+    keyed = rows.where(F.col(key).isNotNull())
+    return balanced_join(keyed, materialize(unknown, "unknown-keys"), key, "left_anti")
+
+
+def narrowed(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """Without a shuffle, all rows whose `key` occurs in `few`, and some others that hash alike.
+
+    This goes before an exact join. At most `KEY_HASHES` numbers are broadcast, whatever the keys.
+    """
+    key_hash = F.pmod(F.hash(F.col(key).cast("string")), F.lit(KEY_HASHES))
+    wanted = few.select(key_hash.alias("_wanted")).distinct()
+    return rows.join(F.broadcast(wanted), key_hash == F.col("_wanted"), "left_semi")
+
+
+def spreads_evenly(rows: DataFrame, key: str, buckets: int) -> bool:
+    """Whether partitioning by `key` would leave no bucket with much more than its share."""
+    if buckets == 1:
+        return True
+    sizes = rows.groupBy(F.pmod(F.hash(key), F.lit(buckets))).count()
+    fullest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    return not total or fullest <= MOST_UNEVEN * total / buckets
+
+
 def pad_children(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """`children`, plus a row of nulls for each parent that has none.
 
@@ -47,4 +88,18 @@ def pad_children(children: DataFrame, parents: DataFrame, key: str) -> DataFrame
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all tables, matched by column name, with null for a column that one lacks."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+    def below(upper: DataFrame, lower: DataFrame) -> DataFrame:
+        if even := _even_columns(upper):
+            upper = _unmarked(upper, even - _even_columns(lower))
+        return upper.unionByName(lower, allowMissingColumns=True)
+
+    return reduce(below, tables)
+
+
+def _even_columns(rows: DataFrame) -> set[str]:
+    return {field.name for field in rows.schema if field.metadata == EVEN}
+
+
+def _unmarked(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    return reduce(lambda table, name: table.withMetadata(name, {}), columns, rows)

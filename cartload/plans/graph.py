@@ -194,7 +194,7 @@ def seller_pagerank(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
 
 def louvain_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and products divided into communities of shared purchases."""
-    return louvain.purchase_communities(Marketplace(spark, data_dir).purchases)
+    return louvain.purchase_communities(Marketplace(spark, data_dir, by_order=True).purchases)
 
 
 def community_summary(spark: SparkSession, data_dir: str, samples: int = 5) -> DataFrame:

@@ -15,6 +15,9 @@ from cartload.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Unlike Spark's default, this codec also shrinks text without repeats, such as ids.
+PARQUET_OPTIONS = {"compression": "zstd"}
+
 _WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -32,13 +35,26 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
     files.discard_on_exit(spark, path)
     table = spark.read.schema(rows.schema).parquet(path)
     _WRITTEN[table] = path
     return table
 
 
+def materialize_in_buckets(rows: DataFrame, purpose: str, key: str, buckets: int) -> DataFrame:
+    """Like `materialize`, for rows partitioned by `key`, which stay so when they are read."""
+    spark, name = rows.sparkSession, f"scratch_{uuid.uuid4().hex}"
+    path = scratch_folder(spark, purpose)
+    writer = rows.write.format("parquet").options(**PARQUET_OPTIONS, path=path)
+    writer.bucketBy(buckets, key).saveAsTable(name)
+    files.discard_on_exit(spark, path)
+    table = spark.table(name)
+    # The table is external, so this only takes its name out of the catalogue.
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def discard(table: DataFrame) -> None:
     """Free the space of a table that `materialize` returned. Any other DataFrame is left alone."""
     if path := _WRITTEN.pop(table, None):
