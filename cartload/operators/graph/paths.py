@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartload.operators.graph.model import both_ways
-from cartload.operators.joins import balanced_join, stack
+from cartload.operators.joins import balanced_join, narrowed, stack
 from cartload.sources.scratch import discard, materialize
 
 ENDS = ("src", "dst")
@@ -20,7 +20,7 @@ def shortest_paths(edges: DataFrame, requests: DataFrame, few_edges: int = FEW_E
     nodes around each end and widens the ring with fewer edges leaving it, which keeps clear of
     hubs such as a best-seller or a large city for as long as possible. It ends when the rings
     touch or one of them runs out; there is no limit on length. `edges` is read once per step and
-    should be a stored table.
+    should be a stored table. Edges that cannot leave a ring are dropped before any shuffle.
     """
     adjacency = both_ways(edges.select(*ENDS)).toDF("node", "neighbour")
     degrees = materialize(adjacency.groupBy("node").agg(F.count("*").alias("degree")), "degrees")
@@ -55,7 +55,7 @@ def _progress(rings: DataFrame, degrees: DataFrame) -> DataFrame:
     outward = F.when(F.col("age") == 0, F.col("degree"))
     through_node = F.concat("src", F.reverse(F.array_remove("dst", F.col("node"))))
     return (
-        balanced_join(rings, degrees, "node")
+        balanced_join(rings, narrowed(degrees, rings, "node"), "node")
         .groupBy("request_id", "node")
         .agg(
             *(at(end, F.col("path")).alias(end) for end in ENDS),
@@ -82,7 +82,7 @@ def _widen(
     leaving = F.when(F.col("end") == "src", F.col("src_edges")).otherwise(F.col("dst_edges"))
     is_widened = (leaving <= few_edges) | (leaving == F.least("src_edges", "dst_edges"))
     outer = current.where(is_widened & (F.col("age") == 0))
-    reached = balanced_join(adjacency, outer, "node").withColumns(
+    reached = balanced_join(narrowed(adjacency, outer, "node"), outer, "node").withColumns(
         {"node": F.col("neighbour"), "path": F.array_append("path", F.col("neighbour"))}
     )
     visited = current.withColumn("age", F.col("age") + is_widened.cast("int"))

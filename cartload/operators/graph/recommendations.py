@@ -13,7 +13,7 @@ from cartload.operators.graph.model import both_ways
 from cartload.operators.graph.pairs import PAIR, pair_scores
 from cartload.operators.graph.purchases import purchase_counts, with_product_category
 from cartload.operators.graph.weighted_lists import FIRST_DEPTH_FACTOR, best_items
-from cartload.operators.joins import balanced_join, known, stack
+from cartload.operators.joins import balanced_join, known, narrowed, stack
 from cartload.operators.ranking import top_per_group
 from cartload.sources.scratch import materialize
 
@@ -57,7 +57,7 @@ def recommend_to_few(counts: DataFrame, asked: DataFrame, k: int) -> DataFrame:
     own = known(counts, asked, "customer_id")
     others = counts.toDF("peer", "product_id", "peer_weight")
     peers = (
-        balanced_join(others, own, "product_id")
+        balanced_join(narrowed(others, own, "product_id"), own, "product_id")
         .groupBy("customer_id", "peer")
         .agg(F.sum(F.col("weight") * F.col("peer_weight")).alias("overlap"))
     )

@@ -75,7 +75,7 @@ def answer_graph_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store both graphs, and answer each request from them: purchases, offers, sellers and path."""
-    shop, root = Marketplace(spark, data_dir), output_root(spark, output_dir)
+    shop, root = Marketplace(spark, data_dir, by_order=True), output_root(spark, output_dir)
     shop.save(*graphs.OFTEN_READ)
     loads = {
         "purchases": lambda: graphs.load_purchase_graph(shop, root),
