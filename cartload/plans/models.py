@@ -13,7 +13,7 @@ from cartload.sources.datasets import RECOMMENDATION_STATS, RECOMMENDATIONS
 
 def rating_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases and their reviews as the ratings that the recommender learns from."""
-    shop = Marketplace(spark, data_dir)
+    shop = Marketplace(spark, data_dir, by_order=True)
     return interactions.rating_interactions(shop.orders, shop.lines, shop.reviews)
 
 

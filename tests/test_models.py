@@ -164,3 +164,16 @@ def test_a_best_sellers_factors_are_summed_across_tasks_from_all_its_ratings(spa
     by_hand = least_squares.solve_non_negative(gram[None], (scores @ tastes)[None])[0]
     assert split[1][0] == pytest.approx(by_hand, abs=1e-4)
     assert np.vstack(split) == pytest.approx(np.vstack(whole), abs=1e-4)
+
+
+def test_factors_do_not_depend_on_blocks_even_if_both_sides_have_a_popular_id(spark):
+    rng = np.random.default_rng(1)
+    pairs = [(n % 4 and n // 3, int(n % 3 and rng.integers(1, 40))) for n in range(900)]
+    rows = [(*pair, rng.uniform(1, 5)) for pair in pairs]
+    ratings = spark.createDataFrame(rows, "customer int, product int, rating double")
+
+    def factors(**layout):
+        tables = least_squares.factorise(ratings, 3, 2, 0.1, 1, **layout)
+        return np.array([[key, *features] for table in tables for key, features in tuples(table)])
+
+    assert factors(popular_above=30, ratings_per_block=2000) == pytest.approx(factors(), abs=1e-5)
