@@ -58,3 +58,14 @@ def explained_saves(monkeypatch):
         save(writer, *arguments)
 
     monkeypatch.setattr(DataFrameWriter, "save", explain_and_save)
+
+
+def test_the_model_job_joins_its_ratings_in_buckets(spark, tmp_path, capsys, monkeypatch):
+    def explain_instead(interactions, training):
+        interactions.explain()
+        raise InterruptedError
+
+    monkeypatch.setattr("cartload.jobs.recommendations.train_recommender", explain_instead)
+    with pytest.raises(InterruptedError):
+        named_queries()["als_recommendations"](spark, shop_dir(tmp_path))
+    assert "_key_hash" not in capsys.readouterr().out
