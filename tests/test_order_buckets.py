@@ -60,6 +60,13 @@ def explained_saves(monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "save", explain_and_save)
 
 
+@pytest.mark.parametrize("name", ["commerce_graph_nodes", "commerce_graph_edges"])
+def test_the_commerce_graph_is_built_in_buckets(spark, tmp_path, capsys, explained_saves, name):
+    folder = shop_dir(tmp_path)
+    assert_same_rows(records(named_queries()[name](spark, folder)), expected(name, folder))
+    assert "Bucketed: true" in capsys.readouterr().out
+
+
 def test_the_model_job_joins_its_ratings_in_buckets(spark, tmp_path, capsys, monkeypatch):
     def explain_instead(interactions, training):
         interactions.explain()
