@@ -25,7 +25,7 @@ from cartload.operators.graph.model import (
     node_id,
 )
 from cartload.operators.graph.purchases import offers_of
-from cartload.operators.joins import balanced_join, known, stack
+from cartload.operators.joins import balanced_join, known, mostly_known, stack
 from cartload.operators.ml.sentiment import review_sentiment
 
 
@@ -66,6 +66,7 @@ def commerce_edges(
     """The edges of all six types. Each is kept only if both of its ends are nodes.
 
     A review's `sentiment` needs a model to be trained, and is null unless it is asked for.
+    `orders` and `lines` are read several times and should be stored tables.
     """
     if score_sentiment:
         classes = review_sentiment(reviews).selectExpr("review_id", "classification AS sentiment")
@@ -76,17 +77,19 @@ def commerce_edges(
     seller, product = node_id(SELLER, "seller_id"), node_id(PRODUCT, "product_id")
     category, city = node_id(CATEGORY, "product_category_name"), node_id(CITY, _city_key())
 
-    placed = known(orders, customers, "customer_id").withColumnRenamed(PURCHASED_AT, "edge_time")
+    placed = mostly_known(orders, customers, "customer_id")
+    placed = placed.withColumnRenamed(PURCHASED_AT, "edge_time")
+    lines = mostly_known(lines, products, "product_id")
     contents = lines.groupBy("order_id", "product_id").agg(
         F.count("*").alias("quantity"),
         total("price").alias("price"),
         total("freight_value").alias("freight_value"),
     )
-    contents = known(known(contents, orders, "order_id"), products, "product_id")
-    offers = known(known(offers_of(lines, orders), sellers, "seller_id"), products, "product_id")
+    contents = known(contents, orders, "order_id")
+    offers = known(offers_of(lines, orders), sellers, "seller_id")
     offers = offers.withColumnRenamed("first_sale", "edge_time")
-    signed = balanced_join(reviews, orders.select("order_id", "customer_id"), "order_id")
-    opinions = balanced_join(known(signed, customers, "customer_id"), contents, "order_id")
+    signed = balanced_join(reviews, placed.select("order_id", "customer_id"), "order_id")
+    opinions = balanced_join(signed, contents, "order_id")
     opinions = opinions.withColumnRenamed("review_creation_date", "edge_time")
     verdict = ["review_id", "review_score", "edge_time", "sentiment"]
     return stack(

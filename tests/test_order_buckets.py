@@ -76,3 +76,10 @@ def test_the_model_job_joins_its_ratings_in_buckets(spark, tmp_path, capsys, mon
     with pytest.raises(InterruptedError):
         named_queries()["als_recommendations"](spark, shop_dir(tmp_path))
     assert "_key_hash" not in capsys.readouterr().out
+
+
+def test_the_graph_looks_up_each_customer_key_only_once(spark, tmp_path, capsys, explained_saves):
+    named_queries()["load_commerce_graph"](spark, shop_dir(tmp_path))
+    plans = capsys.readouterr().out
+    assert "Bucketed: true" in plans
+    assert not [step for step in plans.splitlines() if "LeftSemi" in step and "customer_id" in step]
