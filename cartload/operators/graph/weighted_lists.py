@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cartload.functions.arithmetic import or_zero
 from cartload.operators.graph.sparse_sums import highest_sums_by_shuffle, highest_sums_in_tasks
-from cartload.operators.joins import balanced_join, known, stack
+from cartload.operators.joins import balanced_join, known, narrowed, stack
 from cartload.operators.ranking import top_per_group
 from cartload.sources.scratch import materialize
 
@@ -70,7 +70,7 @@ def best_items(
             finished.append(_summed_whole(lists, weights, excluded, k))
             break
         if depth > short_list:
-            packed = _pack(known(lists, weights.select("list").distinct(), "list"), depth)
+            packed = _pack(narrowed(lists, weights, "list"), depth)
     best = F.arrays_zip(F.slice("items", 1, k).alias("item"), F.slice("sums", 1, k).alias("score"))
     return (
         stack(finished)
@@ -120,8 +120,10 @@ def _shortlists(
     )
     weighted = balanced_join(weights, read, "list").withColumn("terms", terms)
     vectors = stack([weighted, _single_terms(excluded, F.lit(-1))])
-    owners = vectors.groupBy("owner").agg(
-        (F.sum(F.size("items")) > entries_per_task).alias("is_large"),
+    sizes = read.select("list", F.size("items").alias("size"), "cut", "cut_item")
+    sizes = stack([balanced_join(weights, sizes, "list"), excluded.withColumn("size", F.lit(1))])
+    owners = sizes.groupBy("owner").agg(
+        (F.sum("size") > entries_per_task).alias("is_large"),
         F.sum(weight * F.col("cut")).alias("slack"),
         F.max("cut_item").alias("cut_item"),
     )
@@ -148,7 +150,7 @@ def _complete(
     )
     up_to_cut = F.col("weight") * F.least(or_zero("value"), "cut")
     exact = (
-        balanced_join(probes, known(lists, cuts, "list"), ["list", "item"], "left")
+        balanced_join(probes, narrowed(lists, cuts, "list"), ["list", "item"], "left")
         .groupBy("owner", "item", "seen")
         .agg(_standing(F.col("seen") + F.sum(up_to_cut), F.col("item")).alias("standing"))
         .groupBy("owner")

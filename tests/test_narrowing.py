@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from cartload.operators import joins
-from cartload.operators.graph import paths
+from cartload.operators.graph import paths, weighted_lists
 from tests.comparison import tuples
 
 
@@ -33,3 +33,13 @@ def test_a_path_search_joins_only_the_edges_at_its_rings(spark, monkeypatch):
     requests = spark.createDataFrame([(1, "7", "9")], ["request_id", "src", "dst"])
     assert tuples(paths.shortest_paths(chain, requests)) == [(1, 2, ["7", "8", "9"])]
     assert max(sizes) < 20
+
+
+def test_shortlists_are_looked_up_without_shuffling_the_short_lists(spark, monkeypatch):
+    sizes = joined_sizes(monkeypatch, joins, "list")
+    lists = spark.range(5000).selectExpr("greatest(id, 19) AS list", "id AS item", "id + 1 value")
+    weights = spark.createDataFrame([(1, 19, 2)], ["owner", "list", "weight"])
+    excluded = spark.createDataFrame([(1, 19)], ["owner", "item"])
+    best = weighted_lists.best_items(lists, weights, excluded, k=1, short_list=1)
+    assert tuples(best) == [(1, 1, 18, 38)]
+    assert max(sizes, default=0) < 100
