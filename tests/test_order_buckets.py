@@ -83,3 +83,8 @@ def test_the_graph_looks_up_each_customer_key_only_once(spark, tmp_path, capsys,
     plans = capsys.readouterr().out
     assert "Bucketed: true" in plans
     assert not [step for step in plans.splitlines() if "LeftSemi" in step and "customer_id" in step]
+
+
+def test_a_projection_builds_its_graph_in_buckets(spark, tmp_path, capsys, explained_saves):
+    named_queries()["project_graph"](spark, shop_dir(tmp_path))
+    assert "Bucketed: true" in capsys.readouterr().out
