@@ -88,3 +88,11 @@ def test_the_graph_looks_up_each_customer_key_only_once(spark, tmp_path, capsys,
 def test_a_projection_builds_its_graph_in_buckets(spark, tmp_path, capsys, explained_saves):
     named_queries()["project_graph"](spark, shop_dir(tmp_path))
     assert "Bucketed: true" in capsys.readouterr().out
+
+
+def test_the_three_stores_are_loaded_from_buckets(spark, tmp_path, capsys, explained_saves):
+    folder = shop_dir(tmp_path)
+    counts = dict(tuples(named_queries()["load_all_stores"](spark, folder), "dataset", "row_count"))
+    assert "Bucketed: true" in capsys.readouterr().out
+    assert counts["sales_fact"] == len(expected("load_sales_fact", folder))
+    assert counts["PURCHASED"] == len(expected("load_purchase_graph", folder))
