@@ -65,7 +65,7 @@ def load_product_sales(shop: Marketplace, root: str) -> DataFrame:
 
 def load_report_stores(shop: Marketplace, root: str) -> None:
     """Replace the four tables that the reports are answered from."""
-    shop.save("orders", "order_items")
+    shop.save("orders", "order_items", "payments")
     loads = (load_delivery_fact, load_orders_by_customer, load_orders_by_date, load_product_sales)
     run_together(shop.spark, {load.__name__: partial(load, shop, root) for load in loads})
 

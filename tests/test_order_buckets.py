@@ -67,6 +67,15 @@ def test_the_commerce_graph_is_built_in_buckets(spark, tmp_path, capsys, explain
     assert "Bucketed: true" in capsys.readouterr().out
 
 
+def test_the_report_stores_are_built_in_buckets(spark, tmp_path, capsys, explained_saves):
+    folder, root = shop_dir(tmp_path / "shop"), str(tmp_path / "stores")
+    named_queries()["publish_reports"](spark, folder, root)
+    assert "Bucketed: true" in capsys.readouterr().out
+    for dataset in (DELIVERY_FACT, ORDERS_BY_DATE, PRODUCT_SALES):
+        stored = dataset.read(spark, root).drop("order_month")
+        assert_same_rows(records(stored), expected(dataset.name, folder))
+
+
 def test_the_model_job_joins_its_ratings_in_buckets(spark, tmp_path, capsys, monkeypatch):
     def explain_instead(interactions, training):
         interactions.explain()
