@@ -31,7 +31,8 @@ def test_a_step_sends_one_row_from_each_block_to_each_other(spark):
         assert tuples(unpack(parcels, "sent", "id bigint")) == [(n,) for n in range(9000)]
 
 
-def test_communities_do_not_depend_on_blocks_or_hubs(spark):
+def test_communities_do_not_depend_on_blocks_or_hubs(spark, monkeypatch):
+    monkeypatch.setattr("cartload.operators.blocks.LEAST_FILL", 0.3)
     chance = random.Random(1)
     edges = [(chance.randrange(20) * (n % 5 > 0), chance.randrange(12)) for n in range(50)]
     edges += [(customer, 0) for customer in range(0, 20, 2)]
