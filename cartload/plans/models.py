@@ -24,8 +24,9 @@ def index_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_evaluation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every rating with its split and the model's prediction, and the error on held-out ones."""
-    predictions = train_recommender(rating_interactions(spark, data_dir)).predictions()
-    evaluation = report_evaluation(predictions, output_root(spark, output_dir))
+    model = train_recommender(rating_interactions(spark, data_dir))
+    predictions = model.predictions()
+    evaluation = report_evaluation(predictions, output_root(spark, output_dir), model.ratings)
     return predictions.select(
         "line_row_no",
         "review_id",
